@@ -70,7 +70,7 @@ def fit_centers(scores: DataFrame, groups: int = PEER_GROUPS) -> list[list[float
     with cached(grid) as cells:
         if not cells.count():
             return []
-        model = KMeans(k=groups, weightCol="count", seed=0, tol=0.01).fit(cells)
+        model = KMeans(k=groups, weightCol="count", seed=0, tol=0.01, solver="row").fit(cells)
         return sorted(center.tolist() for center in model.clusterCenters())
 
 

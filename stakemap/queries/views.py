@@ -35,7 +35,7 @@ def words(column: str) -> str:
 
 def defined(value: str) -> str:
     """A double with NaN as null."""
-    return f"nullif({value}, 'nan'::DOUBLE)"
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
 
 
 def total(value: str) -> str:

@@ -14,6 +14,7 @@ from stakemap.sources.store import Store
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,11 +33,18 @@ def read_csv(
     A file whose fields may span lines cannot be split among tasks. Deliver a large table as many
     files, or turn ``multi_line`` off if no field holds a line break.
     """
-    table = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    lines = {"multiLine": True, "lineSep": _crlf_if_used(spark, path)} if multi_line else {}
+    table = spark.read.csv(path, enforceSchema=False, **lines, **_DIALECT)
     named = table.toDF(*[_TABLE_NAMES.get(header, header) for header in table.columns])
     return blank_markers(named, markers)
 
 
+def _crlf_if_used(spark: SparkSession, path: str) -> str | None:
+    """CRLF if it ends the header. Left to detect it, Spark also rewrites it within quotes."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else None
+
+
 def read_holdings_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read holdings with any columns. Without a ``row_id`` they get one that follows file order."""
     holdings = read_csv(spark, path, **options)

@@ -1,15 +1,71 @@
 """Helpers to build small tables and to compare results."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from stakemap.operators.cleaning import clean
 from stakemap.schemas import TABLE_SCHEMAS
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+# Small tables fit one partition and are broadcast. These settings plan them like large ones.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+def arrow_table(schema: str, rows: Iterable) -> pa.Table:
+    """Rows given as tuples, or as dictionaries that may leave out null columns."""
+    fields = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    named = [row if isinstance(row, Mapping) else dict(zip(fields, row)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(fields))
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
+    """A small DataFrame; ``schema`` may also be the name of an input table."""
+    return spark.createDataFrame(arrow_table(TABLE_SCHEMAS.get(schema, schema), rows))
+
+
+def raw_holdings(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    """Holdings as delivered: all values as text, and ``row_id`` in the order given."""
+    texts = [{key: str(value) for key, value in row.items() if value is not None} for row in rows]
+    return table(spark, "holdings", [{**row, "row_id": n} for n, row in enumerate(texts, 1)])
+
+
+def holdings(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    """Typed holdings."""
+    return clean(raw_holdings(spark, rows))
+
+
+def at(day: int, hour: float = 0) -> datetime:
+    """A moment in UTC, where day 1 is 1 January 2024."""
+    return datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(days=day - 1, hours=hour)
+
+
+def found(lat: float, lon: float) -> str:
+    """The body of a geocoder reply with one result."""
+    return json.dumps({"results": [{"geometry": {"location": {"lat": lat, "lng": lon}}}]})
+
+
+def column(table: DataFrame, name: str) -> list:
+    """One column's values."""
+    return table.select(name).toArrow().column(0).to_pylist()
+
 
 def rows_of(table: DataFrame) -> list[dict]:
     """The table's rows as dictionaries, with timestamps in UTC."""
