@@ -6,7 +6,7 @@ from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.functions.text import joined_words
+from stakemap.functions.text import words
 from stakemap.schemas import SUMMARY
 from stakemap.sources.scratch import cached
 
@@ -17,7 +17,7 @@ _MIN_SUMMARIES = 3
 
 def _with_words(rows: DataFrame) -> DataFrame:
     # Every summary gets the word "*", so that even summaries without words have a feature.
-    return rows.withColumn("_words", F.split(F.concat_ws(" ", F.lit("*"), joined_words(SUMMARY)), " "))
+    return rows.withColumn("_words", F.array_union(F.lit(["*"]), words(SUMMARY)))
 
 
 def train(rows: DataFrame, label: str) -> PipelineModel | None:

@@ -10,9 +10,9 @@ from stakemap.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that the links (``a``, ``b``) join to another.
 
-    In each step every node follows the neighbour, or itself, with the smallest hash, and nodes
-    with one leader merge. The graph shrinks by a constant factor whatever its shape, so even a
-    long chain takes a logarithmic number of steps. A component is named after one of its nodes.
+    In each step every node follows the one with the smallest hash within two links, and nodes with
+    one leader merge. A star of any size takes one step, and a long chain a logarithmic number of
+    them. A component is named after one of its nodes.
     """
     steps = []
     links = materialize(_undirected(links))
@@ -38,11 +38,13 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = [f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in "ab"]
+    ends = [f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in ("node", "other")]
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    one_link_away = both_ways.groupBy("other").agg(F.expr(f"min(least({', '.join(ends)})) AS best"))
     return (
-        links.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS leader")
+        join_on(both_ways, one_link_away, ["other"])
         .groupBy("node")
-        .agg(F.min("leader")["node"].alias("component"))
+        .agg(F.expr("min(best).node AS component"))
     )
 
 

@@ -16,22 +16,30 @@ def key_phrases(holdings: DataFrame, n: int = 3, min_texts: int = 5) -> DataFram
     Phrases found in fewer than ``min_texts`` summaries are mostly names, and do not count.
     """
     texts = holdings.where(F.col(SUMMARY).isNotNull()).select("row_id", SUMMARY)
+    listed = spread(texts).select("row_id", phrases(SUMMARY).alias("phrases"))
     rarities = materialize(
-        spread(texts)
-        .select(F.explode(F.array_distinct(phrases(SUMMARY))).alias("phrase"))
+        listed.selectExpr("explode(array_distinct(phrases)) AS phrase")
         .groupBy("phrase")
         .count()
         .where(F.col("count") >= min_texts)
         .select("phrase", F.log(texts.agg(F.count("*")).scalar() / F.col("count")).alias("rarity"))
     )
-    # Shuffling the texts once is cheaper than shuffling their phrases to count and to rank them.
-    scored = (
-        texts.repartition("row_id")
-        .select("row_id", F.explode(phrases(SUMMARY)).alias("phrase"))
-        .groupBy("row_id", "phrase")
-        .agg(F.count("*").alias("occurrences"))
-        .join(rarities, "phrase")
-        .withColumn("score", F.expr("occurrences * rarity"))
+    scored = _occurrences(listed).join(rarities, "phrase")
+    best = top(
+        scored.selectExpr("row_id", "phrase", "occurrences", "occurrences * rarity AS score"),
+        largest_first("rint(score * 1e9)", "phrase"),
+        n,
+        ["row_id"],
     )
-    best = top(scored, largest_first("rint(score * 1e9)", "phrase"), n, ["row_id"])
     return best.select("row_id", "rank_no", "phrase", "occurrences", "score")
+
+
+def _occurrences(listed: DataFrame) -> DataFrame:
+    """Count each text's phrases without a shuffle, as the lengths of runs in their sorted list."""
+    repeats = "IF(phrase = get(phrases, place - 1), place + 2 - array_position(phrases, phrase), 1)"
+    return (
+        listed.withColumn("phrases", F.sort_array("phrases"))
+        .selectExpr("*", "posexplode_outer(phrases) AS (place, phrase)")
+        .where("NOT phrase <=> get(phrases, place + 1)")
+        .selectExpr("row_id", "phrase", f"{repeats} AS occurrences")
+    )

@@ -55,9 +55,7 @@ def metro_areas(
     An area is named after its location with the most market cap.
     """
     locations = _placed(holdings, cache, radius_km)
-    links = _within_radius(locations.select(*_AXES).distinct(), []).selectExpr(
-        f"{_cell(0)} AS a", f"{_cell(0, 'low_')} AS b"
-    )
+    links = _within_radius(locations.select(*_AXES).distinct(), links_only=True)
     members = materialize(
         with_component(locations.withColumn("cell", F.expr(_cell(0))), "cell", links)
     )
@@ -89,8 +87,14 @@ def _cell(level: int, prefix: str = "") -> str:
     return f"struct({', '.join(indexes)})"
 
 
-def _within_radius(points: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """Pair each point with boxes that together hold each point within its radius exactly once."""
+def _within_radius(
+    points: DataFrame, figures: Sequence[str] = (), links_only: bool = False
+) -> DataFrame:
+    """Pair each point with boxes that together hold each point within its radius exactly once.
+
+    A pair also links the level 0 cells ``a`` and ``b`` of the point and the box. With
+    ``links_only``, the search between two such cells ends once they are linked.
+    """
     nearest = " + ".join(f"pow(greatest(low_{a} - {a}, {a} - high_{a}, 0), 2)" for a in _AXES)
     farthest = " + ".join(f"pow(greatest({a} - low_{a}, high_{a} - {a}), 2)" for a in _AXES)
     touches, covers = (F.expr(squared) <= _RADIUS**2 for squared in (nearest, farthest))
@@ -103,12 +107,19 @@ def _within_radius(points: DataFrame, figures: Sequence[str]) -> DataFrame:
             "cell", *figures, *[f"{a} AS {end}_{a}" for a in _AXES for end in ("low", "high")]
         )
         boxes = stack([crowded, single]).withColumn("parent", F.expr(_cell(level - 1, "low_")))
-        met = join_on(probes, boxes, ["parent"])
+        met = join_on(probes, boxes, ["parent"]).selectExpr(
+            "*", f"{_cell(0)} AS a", f"{_cell(0, 'low_')} AS b"
+        )
         found.append(met.where(covers))
         if crowded.isEmpty():
             break
-        probes = materialize(met.where(touches & ~covers).selectExpr(*_AXES, "cell AS parent"))
-        members = materialize(join_on(members, crowded.select("cell"), ["cell"], "left_semi"))
+        undecided = met.where(touches & ~covers)
+        if links_only:
+            linked = found[-1].select("a", "b").distinct()
+            undecided = join_on(undecided, linked, ["a", "b"], "left_anti")
+        probes = materialize(undecided.selectExpr(*_AXES, "cell AS parent"))
+        opened = probes.selectExpr("parent AS cell").distinct()
+        members = materialize(join_on(members, opened, ["cell"], "left_semi"))
     return stack(found)
 
 

@@ -5,8 +5,9 @@ all rows. The functions here either shrink each group before the shuffle, or cut
 into even slices that only exchange their subtotals.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from stakemap.sources.scratch import materialize
 # Up to this rank, Spark discards the losers of a top-n in every task before the shuffle.
 _PARTIAL_TOP_LIMIT = 1000
 
-_EARLIER = (Window.unboundedPreceding, -1)
-_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+# The window frames of all earlier rows, and of all rows.
+_FRAMES = ((Window.unboundedPreceding, -1), (Window.unboundedPreceding, Window.unboundedFollowing))
 
 
 def first_by(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -33,7 +34,9 @@ def last_by(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -
     return _pick(rows, by, order, F.max_by)
 
 
-def _pick(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], choose) -> DataFrame:
+def _pick(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], choose: Callable[..., Column]
+) -> DataFrame:
     row = F.expr(f"struct({', '.join(quoted(name) for name in rows.columns if name not in by)})")
     return rows.groupBy(*by).agg(choose(row, F.struct(*order)).alias("_row")).select(*by, "_row.*")
 
@@ -81,12 +84,13 @@ def medians(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> Dat
 class SortedGroups:
     """Rows in order within their groups, cut into slices of even size.
 
-    Windows run within one slice of one group. Only a slice's first and last group can reach into
-    another slice, so what crosses the cuts is at most two rows per slice, and is broadcast.
+    Windows run within one slice of one group. Each cut divides at most one group, so what must
+    cross the cuts is at most two rows per slice, however many rows and groups there are.
     """
 
     sliced: DataFrame
     by: Sequence[str]
+    is_divided: Column
 
     @classmethod
     def sort(
@@ -94,15 +98,15 @@ class SortedGroups:
     ) -> "SortedGroups":
         """Sort the rows. ``order`` should leave no ties, as tied rows share a slice."""
         keys = [*by, *order]
-        sliced = (
+        # The cuts come from a sample, so they are stored to be the same for every later reader.
+        sliced = materialize(
             rows.repartitionByRange(*keys)
             .sortWithinPartitions(*keys)
             .selectExpr(
                 "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
             )
         )
-        # The cuts come from a sample, so every later reader must get the same stored ones.
-        return cls(materialize(sliced), by)
+        return cls(sliced, by, _in_divided_group(sliced, by))
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -110,22 +114,22 @@ class SortedGroups:
 
     def where(self, condition: Column | str) -> "SortedGroups":
         """Keep some rows, in the same order and slices."""
-        return SortedGroups(materialize(self.sliced.where(condition)), self.by)
+        return replace(self, sliced=self.sliced.where(condition))
 
     def with_sums(self, **values: Column) -> "SortedGroups":
-        """Sum values over a group's earlier rows as ``<name>_before``, and all as ``<name>_total``."""
-        subtotals, carried, results = {}, {}, {}
+        """Add each value's sum over the group: ``<name>_before`` a row, and ``<name>_total``."""
+        earlier_slices, all_slices = (self._across().rowsBetween(*rows) for rows in _FRAMES)
+        earlier_rows, all_rows = (self._within().rowsBetween(*rows) for rows in _FRAMES)
+        per_slice, carried, results = {}, {}, {}
         for name, value in values.items():
-            own, earlier, whole = f"_own{name}", f"_earlier{name}", f"_whole{name}"
-            subtotals[own] = F.sum(value)
-            carried[earlier] = F.sum(own).over(self._across().rowsBetween(*_EARLIER))
-            carried[whole] = F.sum(own).over(self._across().rowsBetween(*_WHOLE))
-            before = subtotals[own].over(self._within().rowsBetween(*_EARLIER))
-            results[f"{name}_before"] = F.zeroifnull(earlier) + F.zeroifnull(before)
-            results[f"{name}_total"] = F.coalesce(
-                whole, subtotals[own].over(self._within().rowsBetween(*_WHOLE))
-            )
-        return self._extend(subtotals, carried, results)
+            own, earlier, whole = f"_own_{name}", f"_earlier_{name}", f"_whole_{name}"
+            per_slice[own] = summed = F.sum(value)
+            carried[earlier] = F.sum(own).over(earlier_slices)
+            carried[whole] = F.sum(own).over(all_slices)
+            before = F.zeroifnull(earlier) + F.zeroifnull(summed.over(earlier_rows))
+            results[f"{name}_before"] = before
+            results[f"{name}_total"] = F.coalesce(whole, summed.over(all_rows))
+        return self._extend(per_slice, carried, results)
 
     def with_previous(self, name: str, value: Column) -> "SortedGroups":
         """Add the value of the group's previous row, null for its first."""
@@ -135,7 +139,9 @@ class SortedGroups:
         """Add the value of the group's next row, null for its last."""
         return self._with_neighbour(name, value, F.lead, F.min_by)
 
-    def _with_neighbour(self, name: str, value: Column, shift, at_edge) -> "SortedGroups":
+    def _with_neighbour(
+        self, name: str, value: Column, shift: Callable[..., Column], at_edge: Callable[..., Column]
+    ) -> "SortedGroups":
         # The box tells a neighbour whose value is null from no neighbour in this slice.
         boxed = F.struct(value.alias("value"))
         return self._extend(
@@ -146,25 +152,34 @@ class SortedGroups:
 
     def _extend(
         self,
-        per_slice: Mapping[str, Column],
-        carried: Mapping[str, Column],
-        results: Mapping[str, Column],
+        per_slice: dict[str, Column],
+        carried: dict[str, Column],
+        results: dict[str, Column],
     ) -> "SortedGroups":
+        """Add results that draw on figures which are carried over from the group's other slices."""
         keys = ["_slice", *self.by]
         crossing = (
-            self.sliced.groupBy(*keys)
+            self.sliced.where(self.is_divided)
+            .groupBy(*keys)
             .agg(*[figure.alias(name) for name, figure in per_slice.items()])
-            .withColumns(
-                {**carried, "_slices": F.count("*").over(self._across().rowsBetween(*_WHOLE))}
-            )
-            .where("_slices > 1")
-            .select(*keys, *carried)
+            .coalesce(1)
+            .select(*keys, *[figure.alias(name) for name, figure in carried.items()])
         )
         joined = join_on(self.sliced, F.broadcast(crossing), keys, "left")
-        return SortedGroups(joined.withColumns(dict(results)).drop(*carried), self.by)
+        return replace(self, sliced=joined.withColumns(results).drop(*carried))
 
     def _within(self) -> WindowSpec:
         return Window.partitionBy("_slice", *self.by).orderBy("_place")
 
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.by).orderBy("_slice")
+
+
+def _in_divided_group(sliced: DataFrame, by: Sequence[str]) -> Column:
+    """A test that holds for every group which ends one slice and begins the next."""
+    group = f"xxhash64({', '.join(['0', *by])})"
+    ends = sliced.groupBy("_slice").agg(
+        F.expr(f"min_by({group}, _place) AS first"), F.expr(f"max_by({group}, _place) AS last")
+    )
+    divided = {a.last for a, b in pairwise(sorted(ends.collect())) if a.last == b.first}
+    return F.expr(f"{group} IN ({', '.join(map(str, divided))})" if divided else "false")

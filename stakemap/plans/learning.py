@@ -41,7 +41,7 @@ def learn_sectors(holdings: DataFrame, folder: str) -> Version:
 def learn_marketcaps(holdings: DataFrame, folder: str) -> Version:
     """Learn market caps from other fundamentals, so that no holding need drop out of a ranking."""
     known = F.when(is_positive_finite("marketcap"), F.col("marketcap")).alias("known_marketcap")
-    rows = holdings.select("row_id", known, *marketcap.INPUTS)
+    rows = materialize(spread(holdings.select("row_id", known, *marketcap.INPUTS)))
     measure = "sqrt(avg(pow(ln(predicted_marketcap) - ln(known_marketcap), 2))) AS log_rmse"
     return _learn(
         marketcap, rows, "known_marketcap", "predicted_marketcap", measure, f"{folder}/marketcaps"

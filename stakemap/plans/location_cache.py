@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from stakemap.operators import cache_upkeep, geocoding
 from stakemap.operators.cities import city_marketcaps
-from stakemap.operators.joins import stack
+from stakemap.operators.joins import join_on, stack
 from stakemap.operators.repeated_runs import schedule_runs
 from stakemap.schemas import CACHE_COLUMNS, LOCATION, TABLE_SCHEMAS, require_columns
 from stakemap.sources.scratch import materialize
-from stakemap.sources.store import Store, Version
+from stakemap.sources.store import Store, Version, read_together
+
+_MAX_APPENDS = 32
 
 
 def cache_store(spark: SparkSession, folder: str) -> Store:
@@ -25,10 +27,9 @@ def load_cache(spark: SparkSession, folder: str, with_response_id: bool = False)
     """The last saved cache and the rows that a stream has appended since. It must exist."""
     saved, *appended = cache_store(spark, folder).since("locations")
     cache = require_columns(saved.read("locations"), CACHE_COLUMNS, "The location cache")
-    if not appended:
-        return cache
-    added = spark.read.parquet(*[f"{version.path}/added" for version in appended])
-    return stack([cache, added if with_response_id else added.drop("response_id")])
+    if appended:
+        cache = stack([cache, read_together(appended, "added")])
+    return cache if with_response_id else cache.drop("response_id")
 
 
 def load_cache_or_empty(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +45,15 @@ def save_cache(cache: DataFrame, folder: str, **reports: DataFrame) -> Version:
     return cache_store(cache.sparkSession, folder).publish({"locations": cache, **reports})
 
 
+def append_to_cache(rows: DataFrame, folder: str, tag: str = "") -> Version:
+    """Publish new rows alone, and only now and then the whole cache, to keep reading it cheap."""
+    spark = rows.sparkSession
+    store, tables = cache_store(spark, folder), {"added": rows}
+    if len(store.since("locations")) > _MAX_APPENDS:
+        tables["locations"] = stack([load_cache(spark, folder, with_response_id=True), rows])
+    return store.publish(tables, tag)
+
+
 def refresh_cache(
     cities: DataFrame,
     answers: DataFrame,
@@ -82,6 +92,13 @@ def backfill_cache(holdings: DataFrame, answers: DataFrame, folder: str) -> Vers
     )
 
 
+def add_new_locations(holdings: DataFrame, answers: DataFrame, folder: str) -> Version:
+    """Backfill, but only the locations without any cache row, so that no holding is doubled."""
+    cache = load_cache_or_empty(holdings.sparkSession, folder)
+    new = join_on(holdings.select(*LOCATION).distinct(), cache, LOCATION, "left_anti")
+    return backfill_cache(new, answers, folder)
+
+
 def refresh_until_stalled(
     holdings: DataFrame, answers: DataFrame, folder: str, budget: int = geocoding.LOOKUP_BUDGET
 ) -> Version:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakemap.operators import geocoding
-from stakemap.operators.joins import join_on
+from stakemap.operators.geocoding import latest_answers
 from stakemap.plans.dashboard import run_dashboard
 from stakemap.plans.end_to_end import run_all
 from stakemap.plans.extract import run_extract
-from stakemap.plans.location_cache import load_cache, save_cache
+from stakemap.plans.location_cache import add_new_locations
 from stakemap.plans.transform import reenrich, run_transform
 from stakemap.queries.staging import extracted_folder, folder_with_cache, table_as_csv
 from stakemap.queries.views import ALLOCATION, BY_MARKETCAP, LABEL, PLACE, same_place, statement, total
@@ -105,10 +104,7 @@ def reenrich_new_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched rows that gain coordinates when the cache learns the locations that it lacks."""
     folder = extracted_folder(spark, data_dir)
     enriched = run_transform(spark, folder, deliver_csv=False).enriched
-    cache = load_cache(spark, folder)
-    new = join_on(geocoding.uncached_locations(enriched, cache), cache, LOCATION, "left_anti")
-    answers = geocoding.latest_answers(load(spark, data_dir, "geocode_responses"))
-    save_cache(geocoding.append_locations(cache, geocoding.resolve(new, answers)), folder)
+    add_new_locations(enriched, latest_answers(load(spark, data_dir, "geocode_responses")), folder)
     return reenrich(spark, folder).select("row_id", "symbol", *CACHE_COLUMNS)
 
 

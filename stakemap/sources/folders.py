@@ -1,5 +1,7 @@
 """Folders on whatever file system Spark reads: local disk, HDFS or an object store."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -11,13 +13,11 @@ class Folder:
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries in order; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        if not self._files.getFileStatus(self._path).isDirectory():
-            raise NotADirectoryError(self._path.toString())
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def last_to_first(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob, in descending order and fetched only as they are needed."""
+        entries = self._files.globStatus(self._make_path(self._path, pattern)) or []
+        for index in reversed(range(len(entries))):
+            yield entries[index].getPath().getName()
 
     def has(self, name: str) -> bool:
         """Whether there is an entry at this relative path."""

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakemap.sources.folders import Folder
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -51,6 +53,12 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few files among all cores before costly per-row work; leave others alone."""
+    """Share a scan among all cores before costly per-row work, if it could not occupy them itself.
+
+    A task reads whole row groups, so a few files of modest size keep only a few cores busy. Any
+    larger input is left alone, and is not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    is_narrow = size < cores * _ROW_GROUP_BYTES and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_narrow else scan

@@ -10,7 +10,7 @@ without the mark, and nothing is ever changed or removed::
 A store has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import chain
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from stakemap.sources.folders import Folder
 
 _COMPLETE = "_COMPLETE"
+_NUMBER = "v" + "[0-9]" * 8
 
 
 class MissingTableError(FileNotFoundError):
@@ -79,6 +80,11 @@ class Version:
         return self
 
 
+def read_together(versions: Sequence[Version], name: str) -> DataFrame:
+    """One scan over the same table of several versions."""
+    return versions[0].spark.read.parquet(*[f"{version.path}/{name}" for version in versions])
+
+
 class Store:
     """A folder of versions."""
 
@@ -87,27 +93,23 @@ class Store:
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name[0] == "v" and name[1:9].isdigit()]
-
     def version(self, name: str) -> Version:
         """The version with this name."""
         return Version(self.spark, f"{self.path}/{name}")
 
-    def versions(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
-        for name in reversed(self._names()):
+    def versions(self, tag: str = "") -> Iterator[Version]:
+        """The complete versions, or those with a tag, newest first."""
+        for name in self._folder.last_to_first(f"{_NUMBER}-{tag}" if tag else f"{_NUMBER}*"):
             if self._folder.has(f"{name}/{_COMPLETE}"):
                 yield self.version(name)
 
     def is_empty(self) -> bool:
         """Whether no run has completed yet."""
-        return next(self.versions(), None) is None
+        return not any(self.versions())
 
     def has_tag(self, tag: str) -> bool:
         """Whether a run with this tag has completed, which lets a repeated batch be skipped."""
-        tagged = (name for name in self._names() if name.partition("-")[2] == tag)
-        return any(self._folder.has(f"{name}/{_COMPLETE}") for name in tagged)
+        return any(self.versions(tag))
 
     def latest(self) -> Version:
         """The newest complete version."""
@@ -131,14 +133,15 @@ class Store:
 
     def read_appended(self, name: str) -> DataFrame:
         """A table that each run adds to: the rows of all runs."""
-        paths = [f"{version.path}/{name}" for version in self.versions() if version.has(name)]
-        if not paths:
+        versions = [version for version in self.versions() if version.has(name)]
+        if not versions:
             raise MissingTableError(f"No run has completed {name} in {self.path}")
-        return self.spark.read.parquet(*paths)
+        return read_together(versions, name)
 
     def draft(self, tag: str = "") -> Version:
         """The next version, which stays invisible until it is committed."""
-        number = max((int(name[1:9]) for name in self._names()), default=0) + 1
+        newest = next(self._folder.last_to_first(f"{_NUMBER}*"), "v0")
+        number = int(newest[1:].partition("-")[0]) + 1
         return self.version(f"v{number:08d}-{tag}" if tag else f"v{number:08d}")
 
     def publish(self, tables: Mapping[str, DataFrame], tag: str = "") -> Version:

@@ -8,7 +8,7 @@ from stakemap.functions.values import utc_day
 from stakemap.operators.geocoding import LOOKUP_BUDGET, parse_responses, uncached_locations
 from stakemap.operators.joins import stack
 from stakemap.operators.ranking import first_by
-from stakemap.plans.location_cache import cache_store, load_cache
+from stakemap.plans.location_cache import append_to_cache, cache_store, load_cache
 from stakemap.schemas import CACHE_COLUMNS
 from stakemap.sources.store import Store
 from stakemap.streaming.runner import start
@@ -22,7 +22,7 @@ def grow_cache(
     The waiting locations are listed at the first start, so that no batch reads the holdings.
     """
     spark = responses.sparkSession
-    store, listed = cache_store(spark, folder), Store(spark, f"{folder}/waiting")
+    listed = Store(spark, f"{folder}/waiting")
     if listed.is_empty():
         listed.publish({"waiting": uncached_locations(holdings, load_cache(spark, folder))})
     waiting = listed.read("waiting")
@@ -34,9 +34,9 @@ def grow_cache(
             .join(load_cache(spark, folder), "full_location", "left_anti")
             .join(waiting, "full_location")
         )
-        store.publish({"added": added.select(*CACHE_COLUMNS, "response_id")}, tag)
+        append_to_cache(added.select(*CACHE_COLUMNS, "response_id"), folder, tag)
 
-    return start(responses, store, append, every)
+    return start(responses, cache_store(spark, folder), append, every)
 
 
 def usage_store(spark: SparkSession, folder: str) -> Store:

@@ -91,11 +91,11 @@ def test_words(evaluate):
     assert evaluate(text.words("x"), inputs) == [
         ["côte", "d", "ambrel", "商事", "１2", "x"],
         ["İstanbul".lower()],
-        None,
+        [],
         None,
     ]
 
 
 def test_phrases_overlap_and_stop_at_anything_but_ascii_space(evaluate):
     inputs = ["Oat  milk\n\tBAR, oat\xa0milk one", "one"]
-    assert evaluate(text.phrases("x"), inputs) == [["oat milk", "milk bar", "milk one"], None]
+    assert evaluate(text.phrases("x"), inputs) == [["oat milk", "milk bar", "milk one"], []]
