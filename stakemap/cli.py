@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakemap.operators import live_reports
 from stakemap.operators.cities import TOP_CITIES, city_rollup
 from stakemap.operators.geocoding import LOOKUP_BUDGET, latest_answers
 from stakemap.operators.quality import list_problems
@@ -49,25 +50,14 @@ _OPTIONS = {
     "save": {"help": "write the result to this new Parquet folder"},
 }
 
-# Each streaming job's input table, and how to start it on that stream.
+# The table whose rows each streaming job reads.
 _STREAMS = {
-    "files": ("holding_files", lambda s, a: arriving_files.transform_files(s, a.out, a.every)),
-    "enrich": (
-        "holding_updates",
-        lambda s, a: updates.enrich_updates(s, _cache(s, a), a.out, a.every),
-    ),
-    "holdings": (
-        "holding_updates",
-        lambda s, a: updates.merge_updates(
-            s, _current(s.sparkSession, a), updates.live_reports(_cache(s, a)), a.every
-        ),
-    ),
-    "prices": ("holding_updates", lambda s, a: updates.daily_prices(s, a.out, a.every)),
-    "cache": (
-        "geocode_responses",
-        lambda s, a: geocoder.grow_cache(s, _holdings(s.sparkSession, a), a.out, a.every),
-    ),
-    "usage": ("geocode_responses", lambda s, a: geocoder.track_usage(s, a.out, a.budget, a.every)),
+    "files": "holding_files",
+    "enrich": "holding_updates",
+    "holdings": "holding_updates",
+    "prices": "holding_updates",
+    "cache": "geocode_responses",
+    "usage": "geocode_responses",
 }
 
 _MODELS = {
@@ -86,8 +76,8 @@ def _answers(spark: SparkSession, args: Arguments) -> DataFrame:
     return latest_answers(load(spark, args.data, "geocode_responses"))
 
 
-def _cache(stream: DataFrame, args: Arguments) -> DataFrame:
-    return location_cache.load_cache(stream.sparkSession, args.out)
+def _cache(spark: SparkSession, args: Arguments) -> DataFrame:
+    return location_cache.load_cache(spark, args.out)
 
 
 def _current(spark: SparkSession, args: Arguments) -> CurrentHoldings:
@@ -164,7 +154,7 @@ def _ingest_files(spark: SparkSession, args: Arguments) -> list[DataFrame]:
 
 def _transform_files(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Enrich and summarise each delivered holdings file, and list the refused ones."""
-    files, cache = load(spark, args.data, "holding_files"), location_cache.load_cache(spark, args.out)
+    files, cache = load(spark, args.data, "holding_files"), _cache(spark, args)
     return [deliveries.transform_files(files, cache, args.out).read("refused")]
 
 
@@ -197,8 +187,22 @@ def _learn(spark: SparkSession, args: Arguments) -> list[DataFrame]:
 
 def _stream(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Run a streaming job over the files in an inbox."""
-    table, start = _STREAMS[args.name]
-    start(read_inbox(spark, args.inbox, table), args).awaitTermination()
+    stream, out, every = read_inbox(spark, args.inbox, _STREAMS[args.name]), args.out, args.every
+    match args.name:
+        case "files":
+            query = arriving_files.transform_files(stream, out, every)
+        case "enrich":
+            query = updates.enrich_updates(stream, _cache(spark, args), out, every)
+        case "holdings":
+            reports = [live_reports.sector_summary(), live_reports.top_cities(_cache(spark, args))]
+            query = updates.merge_updates(stream, _current(spark, args), reports, every)
+        case "prices":
+            query = updates.daily_prices(stream, out, every)
+        case "cache":
+            query = geocoder.grow_cache(stream, _holdings(spark, args), out, every)
+        case "usage":
+            query = geocoder.track_usage(stream, out, args.budget, every)
+    query.awaitTermination()
     return []
 
 

@@ -1,24 +1,9 @@
-"""Strict reading of the JSON that remote services reply with. No body makes a job fail."""
+"""Values of parsed JSON, taken only if they have the right type."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_object(body: str) -> Column:
-    """The body as a variant if it is one complete JSON object, else null.
-
-    Spark stops parsing after the first value and ignores what follows. So the body is parsed
-    inside a list that ends with its own hash, and counts only if the hash comes second.
-    """
-    sealed = f"try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']'))"
-    return F.expr(rf"""
-        transform(array({sealed}), parsed -> CASE
-          WHEN try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({body})
-           AND {body} RLIKE r'\A\s*+\{{'
-          THEN try_variant_get(parsed, '$[0]')
-        END)[0]""")
-
-
 def json_number(variant: str, path: str) -> Column:
     """The JSON number at a path as a double; null for anything else, a quoted number included."""
     return F.expr(f"""

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CATEGORIES = ("sector", "industry", "country")
@@ -76,3 +76,8 @@ def predict(model: PipelineModel | None, rows: DataFrame, output: str) -> DataFr
         return rows.withColumn(output, F.lit(None).cast("double"))
     estimate = F.expr(f"exp(greatest(-{_LOG_LIMIT}, least({_LOG_LIMIT}, _predicted)))")
     return model.transform(_with_numbers(rows)).select(*rows.columns, estimate.alias(output))
+
+
+def quality(label: str, output: str) -> Column:
+    """Aggregate: the root mean square of the logarithm of estimate over truth."""
+    return F.expr(f"sqrt(avg(pow(ln({output}) - ln({label}), 2))) AS log_rmse")

@@ -2,11 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakemap.functions.values import is_finite, is_positive_finite
 from stakemap.operators.enrich import first_rows
+from stakemap.operators.joins import one_row
 from stakemap.sources.scratch import cached
 
 PEER_GROUPS = 8
@@ -30,8 +31,9 @@ def company_features(holdings: DataFrame) -> DataFrame:
         & is_positive_finite("fulltimeemployees")
         & is_finite("revenuegrowth")
     )
-    companies = first_rows(holdings, "marketcap", "fulltimeemployees", "revenuegrowth").where(usable)
-    return companies.selectExpr("symbol", *[f"{sql} AS {name}" for name, sql in FEATURES.items()])
+    companies = first_rows(holdings, "marketcap", "fulltimeemployees", "revenuegrowth")
+    features = [f"{value} AS {name}" for name, value in FEATURES.items()]
+    return companies.where(usable).selectExpr("symbol", *features)
 
 
 def fit_scaling(features: DataFrame) -> DataFrame:
@@ -74,6 +76,13 @@ def fit_centers(scores: DataFrame, groups: int = PEER_GROUPS) -> list[list[float
         return sorted(center.tolist() for center in model.clusterCenters())
 
 
+def list_centers(spark: SparkSession, centers: list[list[float]]) -> DataFrame:
+    """The centres as a table of ``cluster_no`` and standard scores."""
+    listed = F.posexplode(F.lit(centers).cast("array<array<double>>")).alias("place", "center")
+    scores = [f"center[{index}] AS {name}" for index, name in enumerate(SCORES)]
+    return one_row(spark, listed).selectExpr("place + 1 AS cluster_no", *scores)
+
+
 def assign(scores: DataFrame, centers: list[list[float]]) -> DataFrame:
     """Add each company's ``cluster_no``: the place of its nearest centre, from 1."""
     distances = ", ".join(

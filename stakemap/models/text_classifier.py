@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakemap.functions.text import words
@@ -52,3 +52,8 @@ def predict(model: PipelineModel | None, rows: DataFrame, output: str) -> DataFr
         return rows.withColumn(output, F.lit(None).cast("string"))
     label = F.get(F.lit(list(model.stages[0].labels)), F.col("_predicted").cast("int"))
     return model.transform(_with_words(rows)).select(*rows.columns, label.alias(output))
+
+
+def quality(label: str, output: str) -> Column:
+    """Aggregate: the share of rows whose label is predicted exactly."""
+    return F.expr(f"avg(double({output} = {label})) AS accuracy")

@@ -49,13 +49,11 @@ def allocation_cube(holdings: DataFrame) -> DataFrame:
 def geography_rollup(holdings: DataFrame) -> DataFrame:
     """Countries, states and cities, each with its share of and rank in its parent's market cap."""
     levels = ("country", "state", "city")
+    grain = F.expr("elt(1 + grouping(city) + grouping(state), 'city', 'state', 'country')")
     groups = (
         subtotals(holdings, levels, _FIGURES)
         .groupingSets([levels[:1], levels[:2], levels], *levels)
-        .agg(
-            F.expr("elt(1 + grouping(city) + grouping(state), 'city', 'state', 'country') AS grain"),
-            *sums(_FIGURES),
-        )
+        .agg(grain.alias("grain"), *sums(_FIGURES))
         .selectExpr(
             "*",
             "IF(grain = 'country', NULL, country) AS parent_country",

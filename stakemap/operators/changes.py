@@ -42,3 +42,24 @@ def apply_changes(companies: DataFrame, changes: DataFrame) -> DataFrame:
         touched = companies.join(upserted.select("symbol"), "symbol", "left_semi")
         upserted = upserted.join(touched.select("symbol", *carried), "symbol", "left")
     return stack([untouched, upserted])
+
+
+def moved_rows(companies: DataFrame, earlier: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows that incoming updates take out of the table (``sign`` -1) and put in (``sign`` 1).
+
+    ``earlier`` are the updates that were applied before. Both must be valid.
+    """
+    touched = incoming.select("symbol").distinct()
+    known = stack([companies.withColumn("op", F.lit("upsert")), earlier])
+    known = known.join(touched, "symbol", "left_semi").withColumn("is_known", F.lit(True))
+    values = ", ".join(quoted(name) for name in companies.columns if name in incoming.columns)
+    # A company's own row has no change order, which sorts before that of any update.
+    row = f"max_by(IF(op = 'upsert', struct({values}), NULL), struct({', '.join(CHANGE_ORDER)}))"
+    return (
+        stack([known, incoming])
+        .groupBy("symbol")
+        .agg(F.expr(f"{row} FILTER (WHERE is_known) AS old"), F.expr(f"{row} AS new"))
+        .selectExpr("stack(2, -1, old, 1, new) AS (sign, moved)")
+        .where("moved IS NOT NULL")
+        .select("sign", "moved.*")
+    )

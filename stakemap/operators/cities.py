@@ -68,9 +68,9 @@ def point_totals(holdings: DataFrame, cache: DataFrame) -> DataFrame:
     return located.withColumns({name: F.zeroifnull(name) for name in ALLOCATION})
 
 
-def top_cities_with_points(holdings: DataFrame, cache: DataFrame, n: int = TOP_CITIES) -> DataFrame:
-    """The largest cities, each with its point if it has one."""
-    ranked = top(city_marketcaps(holdings), by_marketcap(), n)
+def largest_with_points(cities: DataFrame, cache: DataFrame, n: int = TOP_CITIES) -> DataFrame:
+    """The ``n`` largest of the totalled cities, each with its point if it has one."""
+    ranked = top(cities, by_marketcap(), n)
     # Narrowing the cache to the ranked cities first spares aggregating all of it.
     points = location_points(join_on(cache, ranked, LOCATION, "left_semi"))
     return join_on(ranked, points, LOCATION, "left").select(

@@ -1,8 +1,9 @@
 """Turn delivered text into typed values. No row is dropped and no other text changes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stakemap.functions.values import NULL_MARKERS, marker_to_null, nan_to_null, to_number
 from stakemap.schemas import CACHE_COLUMNS, COORDINATES, MEASURES, quoted, require_columns
@@ -46,3 +47,14 @@ def clean(table: DataFrame, numbers: Iterable[str] = MEASURES) -> DataFrame:
 def clean_cache(cache: DataFrame) -> DataFrame:
     """Check and type a location cache. Columns beyond its six are kept."""
     return clean(require_columns(cache, CACHE_COLUMNS, "The location cache"), COORDINATES)
+
+
+def with_costly_columns(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns that are computed once per row, however later filters use them.
+
+    Spark pushes a filter below a projection by repeating the projected expression at each mention.
+    It does not push one below a generator.
+    """
+    fresh = {f"_costly_{name}": name for name in columns}
+    values = F.struct(*[columns[name].alias(alias) for alias, name in fresh.items()])
+    return table.select("*", F.inline(F.array(values))).drop(*columns).withColumnsRenamed(fresh)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stakemap.functions.formatting import percentage, scientific, two_decimals
 from stakemap.functions.ordering import ascending
 from stakemap.functions.places import location_label
+from stakemap.operators.joins import one_row
 from stakemap.operators.ranking import first_by, number_rows, rank_in_task
 from stakemap.operators.totals import with_all_choice
 from stakemap.schemas import LOCATION, SUMMARY, column_names, require_columns
@@ -36,10 +37,9 @@ def distinct_values(holdings: DataFrame, column: str) -> DataFrame:
 
 def options_with_all(holdings: DataFrame, column: str) -> DataFrame:
     """A filter's list: its entry for all, then the values that occur."""
-    heading = holdings.sparkSession.range(1, 2, numPartitions=1).select(
-        F.col("id").alias("sort_no"), F.lit(ALL_CHOICES[column]).alias("choice")
-    )
-    return heading.union(distinct_values(holdings, column).selectExpr("sort_no + 1", "choice"))
+    heading = one_row(holdings.sparkSession, F.lit(1), F.lit(ALL_CHOICES[column]))
+    values = distinct_values(holdings, column).selectExpr("sort_no + 1", "choice")
+    return heading.union(values).toDF("sort_no", "choice")
 
 
 def sector_options(holdings: DataFrame, country: str | None = None) -> DataFrame:

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.functions.json_bodies import json_is_empty, json_number, json_object
+from stakemap.functions.json_bodies import json_is_empty, json_number
 from stakemap.functions.places import has_coordinates, lookup_label
 from stakemap.functions.values import strip
 from stakemap.operators.cities import by_marketcap
-from stakemap.operators.joins import stack
+from stakemap.operators.joins import one_row, stack
 from stakemap.operators.ranking import SortedGroups, last_by
+from stakemap.operators.replies import with_reply
 from stakemap.schemas import CACHE_COLUMNS, COORDINATES, LOCATION, column_names
 
 LOOKUP_BUDGET = 50
@@ -40,7 +41,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .otherwise("error")
     )
     return (
-        responses.withColumn("reply", F.when(F.col("http_status") < 400, json_object("body")))
+        with_reply(responses)
         .withColumns(
             {
                 "lat": json_number("reply", f"{position}.lat"),
@@ -144,5 +145,5 @@ def compare_budgets(queue: DataFrame, cache: DataFrame, budgets: Sequence[int])
     each_budget = F.explode(F.lit(sorted(set(budgets))))
     runs = apply_budget(queue.withColumn("budget", each_budget), F.col("budget"))
     # A row without a status counts as nothing, and reports a budget even if no city is ranked.
-    idle = queue.sparkSession.range(0, 1, numPartitions=1).select(each_budget.alias("budget"))
+    idle = one_row(queue.sparkSession, each_budget.alias("budget"))
     return run_report(stack([runs.select("budget", "status"), idle]), cache, ["budget"])

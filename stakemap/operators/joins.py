@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,8 @@ def join_on(
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Constant columns as a table, to be stacked on a result that must never lack them."""
+    return spark.range(0, 1, numPartitions=1).select(*columns)

@@ -47,7 +47,7 @@ def find_names(texts: DataFrame, names: DataFrame, capitalised: bool = False) ->
     kept = [name for name in texts.columns if name not in ("row_id", "text")]
     names = materialize(
         names.where("name IS NOT NULL")
-        .selectExpr("name", "substring_index(name, ' ', 1) AS head", "size(split(name, ' ')) AS span")
+        .selectExpr("name", "split(name, ' ')[0] AS head", "size(split(name, ' ')) AS span")
         .distinct()
     )
     longest = F.coalesce(names.agg(F.max("span")).scalar(), F.lit(0))
@@ -55,11 +55,12 @@ def find_names(texts: DataFrame, names: DataFrame, capitalised: bool = False) ->
         texts.withColumn("text", tokens("text"))
         .selectExpr("*", "posexplode_outer(text) AS (place, token)")
         .where(F.col("token").rlike(f"^{_CAPITAL}") if capitalised else F.lit(True))
-        .withColumns({"head": F.lower("token"), "text": F.slice("text", F.col("place") + 1, longest)})
+        .withColumn("head", F.lower("token"))
+        .withColumn("ahead", F.slice("text", F.col("place") + 1, longest))
     )
     matches = (
         join_on(starts, names.select("head", "span").distinct(), ["head"])
-        .withColumn("name", F.expr("lower(array_join(slice(text, 1, span), ' '))"))
+        .withColumn("name", F.expr("lower(array_join(slice(ahead, 1, span), ' '))"))
         .join(names, ["name", "span"], "left_semi")
     )
     without_overlaps = """aggregate(
@@ -112,17 +113,25 @@ def named_entities(holdings: DataFrame) -> DataFrame:
         .groupBy("row_id", "entity_type", "entity")
         .agg(F.count("*").alias("occurrences"))
     )
-    spellings = holdings.selectExpr("explode(array(city, country)) AS entity").groupBy("entity").count()
-    places = materialize(
-        first_by(
-            spellings.withColumns({"name": joined_words("entity"), "entity": strip("entity")}),
-            ["name"],
-            [-F.col("count"), "entity"],
-        )
-    )
+    places = materialize(_known_places(holdings))
     rest = texts.withColumn("text", F.regexp_replace("text", _ENTITY, "0"))
-    placed = find_names(rest, places, capitalised=True).join(places, "name")
-    return stack([shaped, placed.selectExpr("row_id", "'place' AS entity_type", "entity", "occurrences")])
+    placed = (
+        find_names(rest, places, capitalised=True)
+        .join(places, "name")
+        .selectExpr("row_id", "'place' AS entity_type", "entity", "occurrences")
+    )
+    return stack([shaped, placed])
+
+
+def _known_places(holdings: DataFrame) -> DataFrame:
+    """Each headquarters city and country as a ``name``, with its usual spelling as ``entity``."""
+    spellings = (
+        holdings.selectExpr("explode(array(city, country)) AS entity")
+        .groupBy("entity")
+        .count()
+        .withColumns({"name": joined_words("entity"), "entity": strip("entity")})
+    )
+    return first_by(spellings, ["name"], [-F.col("count"), "entity"])
 
 
 def _summaries(holdings: DataFrame, *columns: str) -> DataFrame:

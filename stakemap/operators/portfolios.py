@@ -44,10 +44,12 @@ def symbol_weights(positions: DataFrame) -> DataFrame:
 def statement_shares(positions: DataFrame) -> DataFrame:
     """Each statement's ``share`` per symbol, and the ``num_companies`` that have one."""
     weights = symbol_weights(positions.where("symbol IS NOT NULL"))
-    held = materialize(weights.where(is_positive_finite("weight")))
+    held = weights.where(is_positive_finite("weight"))
     totals = subtotals(held, STATEMENT, WEIGHT | COMPANIES)
-    return join_on(held, totals, STATEMENT).selectExpr(
-        *STATEMENT, "symbol", "weight / total_weight AS share", "num_companies"
+    return materialize(
+        join_on(held, totals, STATEMENT).selectExpr(
+            *STATEMENT, "symbol", "weight / total_weight AS share", "num_companies"
+        )
     )
 
 
@@ -147,7 +149,7 @@ def cap_weights(positions: DataFrame, cap: float = WEIGHT_CAP) -> DataFrame:
     ranks = top(shares, largest_first("share", "symbol"), leaders, STATEMENT)
     # All shares behind the leaders form one entry, so the window sees ``leaders + 1`` rows at most.
     entries = (
-        join_on(shares, ranks.select(*STATEMENT, "symbol", "rank_no"), [*STATEMENT, "symbol"], "left")
+        join_on(shares, ranks.drop("share", "num_companies"), [*STATEMENT, "symbol"], "left")
         .groupBy(*STATEMENT, F.expr(f"nvl(rank_no - 1, {leaders})").alias("cut"))
         .agg(F.sum("share").alias("share"))
     )
@@ -172,14 +174,14 @@ def look_through(positions: DataFrame, max_links: int = MAX_FUND_LINKS) -> DataF
     link, and only the result is expanded into the funds' companies. Circles count up to
     ``max_links``.
     """
-    weighted = distinct_positions(positions.where("weight IS NOT NULL"), "symbol", "fund_id", "weight")
+    weighted = positions.where("weight IS NOT NULL")
     held = materialize(
-        weighted.groupBy(
-            *STATEMENT, "symbol", F.expr("IF(symbol IS NULL, fund_id, NULL)").alias("fund_id")
-        ).agg(F.sum("weight").alias("weight"))
+        distinct_positions(weighted, "symbol", "fund_id", "weight")
+        .groupBy(*STATEMENT, "symbol", F.expr("IF(symbol IS NULL, fund_id, NULL)").alias("fund_id"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    links = held.where("fund_id IS NOT NULL").selectExpr(*STATEMENT, "fund_id", "weight", "1 AS links")
-    direct = held.where("symbol IS NOT NULL").selectExpr(*STATEMENT, "symbol", "weight", "0 AS links")
+    links = held.where("fund_id IS NOT NULL").drop("symbol").withColumn("links", F.lit(1))
+    direct = held.where("symbol IS NOT NULL").drop("fund_id").withColumn("links", F.lit(0))
 
     reach = links.where(F.lit(max_links > 0))
     for _ in range(max_links - 1):

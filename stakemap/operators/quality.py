@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakemap.functions.values import marker_to_null, to_number
-from stakemap.operators.cleaning import clean
-from stakemap.operators.joins import join_on
+from stakemap.operators.cleaning import clean, with_costly_columns
+from stakemap.operators.joins import join_on, one_row, stack
+from stakemap.operators.totals import aggregates
 from stakemap.schemas import ATTRIBUTES, MEASURES, NEEDED_COLUMNS, quoted, require_columns
 from stakemap.sources.scratch import materialize
 
@@ -29,40 +30,40 @@ def repeated_symbols(holdings: DataFrame) -> DataFrame:
     )
 
 
-def find_problems(raw: DataFrame) -> DataFrame:
-    """The raw holdings, each with its list of ``problems``: at most one per column."""
+def split_by_problems(raw: DataFrame) -> dict[str, DataFrame]:
+    """The ``sound`` holdings, cleaned, and a ``quarantine`` of the others.
+
+    Those stay raw and get a list of their ``problems``, with at most one per column.
+    """
     require_columns(raw, ("row_id", *NEEDED_COLUMNS), "The holdings table")
     checked = [name for name in NEEDED_COLUMNS if any(name in rule[1] for rule in _RULES)]
-    readings = {f"_{name}_text": marker_to_null(name) for name in checked}
-    readings |= {f"_{name}_value": to_number(name) for name in MEASURES}
+    texts = raw.withColumns({f"_{name}_text": marker_to_null(name) for name in checked})
+    read = with_costly_columns(texts, {f"_{name}_value": to_number(name) for name in MEASURES})
     repeats = materialize(repeated_symbols(clean(raw.select("row_id", "symbol"))))
-    findings = ", ".join(map(_finding, checked))
-    return join_on(
-        raw.withColumns(readings),
-        repeats.withColumnRenamed("symbol", "_symbol_text"),
-        ["_symbol_text"],
-        "left",
-    ).selectExpr(
-        *map(quoted, raw.columns),
-        f"filter(array({findings}), finding -> finding.problem IS NOT NULL) AS problems",
+    judged = join_on(
+        read, repeats.withColumnRenamed("symbol", "_symbol_text"), ["_symbol_text"], "left"
+    )
+
+    is_sound = F.expr(f"coalesce({', '.join(map(_problem, checked))}) IS NULL")
+    findings = ", ".join(
+        f"named_struct('column_name', '{name}', 'problem', {_problem(name)}, 'raw_text', {name})"
+        for name in checked
     )
+    problems = f"filter(array({findings}), finding -> finding.problem IS NOT NULL) AS problems"
+    columns = list(map(quoted, raw.columns))
+    return {
+        "sound": clean(judged.where(is_sound).select(*columns)),
+        "quarantine": judged.where(~is_sound).selectExpr(*columns, problems),
+    }
 
 
-def _finding(name: str) -> str:
+def _problem(name: str) -> str:
     cases = " ".join(
         f"WHEN {test.format(text=f'_{name}_text', value=f'_{name}_value')} THEN '{problem}'"
         for problem, columns, test in _RULES
         if name in columns
     )
-    return f"named_struct('column_name', '{name}', 'problem', CASE {cases} END, 'raw_text', {name})"
-
-
-def split_by_problems(checked: DataFrame) -> dict[str, DataFrame]:
-    """The ``sound`` holdings, cleaned, and a ``quarantine`` of the others, raw with problems."""
-    return {
-        "sound": clean(checked.where("size(problems) = 0").drop("problems")),
-        "quarantine": checked.where("size(problems) > 0"),
-    }
+    return f"CASE {cases} END"
 
 
 def list_problems(quarantine: DataFrame) -> DataFrame:
@@ -76,19 +77,23 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     is_measure = F.col("column_name").isin(*MEASURES)
     # Long texts are compared by digest, so that they are not shuffled.
     digest = F.expr("IF(octet_length(text) < 64, text, sha2(text, 256))")
+    counts = {"rows": "count(1)", "raws": "count(raw)", "texts": "count(text)"}
     values = (
         raw.unpivot([], list(map(quoted, names)), "column_name", "raw")
-        .withColumns({"text": marker_to_null("raw"), "number": F.when(is_measure, to_number("raw"))})
-        .groupBy("column_name", "number", F.when(~is_measure, digest).alias("label"))
-        .agg(F.count("*").alias("rows"), F.count("raw").alias("raws"), F.count("text").alias("texts"))
-    )
-    no_rows = raw.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(names)).alias("column_name"),
-        *[F.lit(0).alias(name) for name in ("rows", "raws", "texts")],
+        .withColumn("text", marker_to_null("raw"))
+        .groupBy(
+            "column_name",
+            F.when(is_measure, to_number("raw")).alias("number"),
+            F.when(~is_measure, digest).alias("label"),
+        )
+        .agg(*aggregates(counts))
     )
+    # Rows of zeros report every column even if the table is empty.
+    zeros = [F.lit(0).alias(name) for name in counts]
+    no_rows = one_row(raw.sparkSession, F.explode(F.lit(names)).alias("column_name"), *zeros)
     is_value = "number IS NOT NULL OR label IS NOT NULL"
     return (
-        values.unionByName(no_rows, allowMissingColumns=True)
+        stack([values, no_rows])
         .groupBy("column_name")
         .agg(
             F.expr("sum(rows - raws) AS num_null"),

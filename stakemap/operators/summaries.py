@@ -33,7 +33,12 @@ def sector_summary(
         "billions_sum": f"sum({billions})",
         "billions_count": f"count({billions})",
     }
-    return subtotals(holdings, [*by, "sector"], figures, cache).select(
+    return finish_sector_summary(subtotals(holdings, [*by, "sector"], figures, cache), by)
+
+
+def finish_sector_summary(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sector summary from the sums and counts behind its means."""
+    return sums.select(
         *by,
         "sector",
         nan_to_null("total_weight").alias("total_weight"),
@@ -52,21 +57,15 @@ def country_summary(
 
 def headline_metrics(holdings: DataFrame, cache: DataFrame | None = None) -> DataFrame:
     """One row: the exact numbers of companies, sectors and countries, and the total weight."""
-    weight = without_nan(subtotals(holdings, [], WEIGHT, cache))
-    return (
-        holdings.selectExpr(
-            "count(DISTINCT symbol) AS total_companies",
-            "count(DISTINCT sector) AS total_sectors",
-            "count(DISTINCT country) AS total_countries",
-        )
-        .withColumn("_weight", _with_text(weight).scalar())
-        .select("total_companies", "total_sectors", "total_countries", "_weight.*")
+    weight = without_nan(subtotals(holdings, [], WEIGHT, cache)).select(
+        F.struct("total_weight", two_decimals("total_weight").alias("total_weight_text"))
     )
-
-
-def _with_text(weight: DataFrame) -> DataFrame:
-    text = two_decimals("total_weight").alias("total_weight_text")
-    return weight.select(F.struct("total_weight", text))
+    counts = holdings.selectExpr(
+        "count(DISTINCT symbol) AS total_companies",
+        "count(DISTINCT sector) AS total_sectors",
+        "count(DISTINCT country) AS total_countries",
+    )
+    return counts.withColumn("weight", weight.scalar()).select(*counts.columns, "weight.*")
 
 
 def rank_sectors(

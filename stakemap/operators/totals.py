@@ -36,15 +36,19 @@ def subtotals(
     """The figures per group. An undefined sum stays NaN, so that it carries into coarser sums.
 
     With a ``cache``, the result is that of the holdings enriched from it, and ``by`` may name the
-    coordinates. The holdings are then totalled per location first, so that the join sees a busy
-    city only once per group.
+    coordinates. Both tables are then aggregated by location first, so that the join sees neither a
+    busy city nor a much repeated cache row more than once per group.
     """
     if cache is None:
         return holdings.groupBy(*by).agg(*aggregates(figures))
     own = [name for name in by if name not in (*LOCATION, *COORDINATES)]
+    cached = [name for name in by if name in COORDINATES]
     per_location = subtotals(holdings, [*own, *LOCATION], figures)
-    located = join_on(per_location, cache.select(*LOCATION, *COORDINATES), LOCATION, "left")
-    return located.groupBy(*by).agg(*sums(figures))
+    copies = subtotals(cache, [*LOCATION, *cached], {"copies": "count(1)"})
+    located = join_on(per_location, copies, LOCATION, "left").selectExpr(
+        *by, *[f"{name} * nvl(copies, 1) AS {name}" for name in figures]
+    )
+    return located if set(LOCATION) <= set(by) else located.groupBy(*by).agg(*sums(figures))
 
 
 def without_nan(table: DataFrame) -> DataFrame:

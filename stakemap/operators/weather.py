@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from stakemap.functions.json_bodies import json_number, json_object
+from stakemap.functions.json_bodies import json_number
 from stakemap.operators.cities import point_totals
 from stakemap.operators.joins import join_on
 from stakemap.operators.ranking import last_by
+from stakemap.operators.replies import with_reply
 from stakemap.operators.totals import without_nan
 from stakemap.schemas import COORDINATES, LOCATION
 
@@ -13,8 +14,7 @@ from stakemap.schemas import COORDINATES, LOCATION
 def latest_readings(responses: DataFrame) -> DataFrame:
     """The latest reading with a temperature per coordinate pair. Failed calls hide nothing."""
     readings = (
-        responses.where("http_status < 400")
-        .withColumn("reply", json_object("body"))
+        with_reply(responses)
         .select(
             *COORDINATES,
             "requested_at",

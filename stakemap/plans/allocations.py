@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from stakemap.operators.joins import stack
 from stakemap.operators.portfolios import allocations
-from stakemap.sources.store import Store
+from stakemap.sources.store import MissingTableError, Store
 
 _ALL_DATES = "all"
-_SCHEMA = (
-    "portfolio_id bigint, as_of date, dimension string, group_name string, "
-    "total_weight double, num_companies bigint"
-)
+_COLUMNS = {
+    "portfolio_id": "bigint",
+    "as_of": "date",
+    "dimension": "string",
+    "group_name": "string",
+    "total_weight": "double",
+    "num_companies": "bigint",
+}
 
 
 def _store(spark: SparkSession, folder: str) -> Store:
@@ -33,14 +37,13 @@ def publish_allocations(
 
 def load_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each date's allocations as the last run that covered it wrote them."""
-    store = _store(spark, folder)
-    store.latest()
-    parts, rerun = [], set()
-    for version in store.versions():
-        if version.tag not in rerun:
-            rows = spark.read.schema(_SCHEMA).parquet(version.path)
-            parts.append(rows.where(~F.col("as_of").isin([date.fromisoformat(d) for d in rerun])))
+    reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items()))
+    parts, replaced = [], []
+    for version in _store(spark, folder).versions():
+        parts.append(reader.parquet(version.path).where(~F.col("as_of").isin(replaced)))
         if version.tag == _ALL_DATES:
             break
-        rerun.add(version.tag)
-    return stack(parts).select(*[field.split()[0] for field in _SCHEMA.split(", ")])
+        replaced.append(date.fromisoformat(version.tag))
+    if not parts:
+        raise MissingTableError(f"No allocations have been published in {folder}")
+    return stack(parts).select(*_COLUMNS)

@@ -8,9 +8,9 @@ from stakemap.sources.store import Store, Version
 
 
 def validate_holdings(raw: DataFrame, folder: str) -> Version:
-    """Publish each raw holding as either ``sound`` or in ``quarantine``, in ``<folder>/validated``."""
+    """Publish each raw holding as ``sound`` or in ``quarantine``, in ``<folder>/validated``."""
     store = Store(raw.sparkSession, f"{folder}/validated")
-    return store.publish(quality.split_by_problems(quality.find_problems(raw)))
+    return store.publish(quality.split_by_problems(raw))
 
 
 def dedupe_holdings(holdings: DataFrame, folder: str) -> Version:

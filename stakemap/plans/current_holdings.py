@@ -1,21 +1,22 @@
 """The stored table of current holdings, and the jobs that merge updates into it."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakemap.functions.values import utc_day
-from stakemap.operators import changes
+from stakemap.operators import changes, live_reports
 from stakemap.operators.enrich import first_rows
-from stakemap.operators.summaries import country_summary
+from stakemap.operators.joins import stack
+from stakemap.operators.live_reports import LiveReport
+from stakemap.operators.running_sums import from_terms, merge_terms, to_terms
 from stakemap.schemas import ATTRIBUTES
 from stakemap.sources.store import KeyedTable, Store
 
-# The tables that are published together with a merge, each made from the holdings after it.
-Reports = Mapping[str, Callable[[DataFrame], DataFrame]]
+_MONTHLY_SCHEMA = "batch_month date, country string, total_weight double, num_companies bigint"
 
 
 class CurrentHoldings:
@@ -36,25 +37,29 @@ class CurrentHoldings:
         """Open the table, creating it from each symbol's first row unless it exists."""
         table = cls(holdings.sparkSession, folder)
         if table.store.is_empty():
-            table.store.publish({"start": first_rows(holdings, *columns)})
+            table.store.publish({"start": first_rows(holdings, *columns)}, tag="start")
         return table
 
     @cached_property
     def _start(self) -> DataFrame:
-        return self.store.since("start")[0].read("start")
+        return self.store.latest(tag="start").read("start")
+
+    def _is_untouched(self) -> bool:
+        return self.store.latest().tag == "start"
 
     def read(self) -> DataFrame:
         """The holdings after all merges, with the deciding ``update_id`` and ``changed_at``."""
-        if self.store.latest().has("start"):
+        if self._is_untouched():
             return self._start.selectExpr(
                 "*", "bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at"
             )
         return changes.apply_changes(self._start, self._changes.read())
 
-    def merge(self, updates: DataFrame, tag: str = "", reports: Reports | None = None) -> None:
+    def merge(self, updates: DataFrame, tag: str = "", reports: Sequence[LiveReport] = ()) -> None:
         """Merge cleaned updates, setting the invalid ones aside in the table ``quarantine``.
 
-        Merging updates again changes nothing, and a batch whose tag is stored is not even read.
+        The reports are published with the merge, each under its name. Merging updates again
+        changes nothing, and a batch whose tag is stored is not even read.
         """
         if tag and self.store.has_tag(tag):
             return
@@ -62,13 +67,27 @@ class CurrentHoldings:
         valid = changes.valid_updates(updates).select(*columns, "update_id", "changed_at", "op")
         version = self.store.draft(tag)
         version.write(
-            {**self._changes.updated_with(valid), "quarantine": changes.invalid_updates(updates)}
+            {
+                **self._changes.updated_with(valid),
+                **{f"{report.name}_terms": self._terms(report, valid) for report in reports},
+                "quarantine": changes.invalid_updates(updates),
+            }
         )
-        if reports:
-            current = changes.apply_changes(self._start, self._changes.read(version))
-            version.write({name: report(current) for name, report in reports.items()})
+        for name, by, values, finish in reports:
+            version.write({name: finish(from_terms(version.read(f"{name}_terms"), by, [*values]))})
         version.commit()
 
+    def _terms(self, report: LiveReport, valid: DataFrame) -> DataFrame:
+        """A report's sums after the updates: those stored by the last merge, plus what moves."""
+        earlier = valid.limit(0) if self._is_untouched() else self._changes.pieces()
+        moved = to_terms(changes.moved_rows(self._start, earlier, valid), report.by, report.values)
+        last, name = self.store.latest(), f"{report.name}_terms"
+        if last.has(name):
+            before = last.read(name)
+        else:
+            before = to_terms(self.read().withColumn("sign", F.lit(1)), report.by, report.values)
+        return merge_terms(stack([before, moved]), report.by)
+
 
 def merge_by_month(holdings: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Merge the updates by month of arrival, and return the country summary after each month.
@@ -78,15 +97,16 @@ def merge_by_month(holdings: DataFrame, updates: DataFrame, folder: str) -> Data
     table = CurrentHoldings.start_from(holdings, f"{folder}/monthly", ["country", "weight"])
     months = updates.select(F.trunc(utc_day("received_at"), "month")).distinct()
     for (month,) in sorted(months.collect()):
-        batch = updates.where(_received_in(month))
-        table.merge(batch, f"month{month:%Y%m}", {"country_summary": partial(_summary, month)})
-    if table.store.latest().has("start"):
-        return _summary(None, table.read()).limit(0)
+        table.merge(updates.where(_received_in(month)), f"month{month:%Y%m}", [_summary_of(month)])
+    if not table.store.latest().has("country_summary"):
+        return holdings.sparkSession.createDataFrame([], _MONTHLY_SCHEMA)
     return table.store.read_appended("country_summary")
 
 
-def _summary(month: date | None, current: DataFrame) -> DataFrame:
-    return country_summary(current).select(F.lit(month).cast("date").alias("batch_month"), "*")
+def _summary_of(month: date) -> LiveReport:
+    report = live_reports.country_summary()
+    label = F.lit(month).alias("batch_month")
+    return report._replace(finish=lambda sums: report.finish(sums).select(label, "*"))
 
 
 def _received_in(month: date) -> str:

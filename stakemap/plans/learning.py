@@ -4,6 +4,7 @@ A fifth of the labelled rows is held out of training, and ``report`` measures th
 """
 
 from types import ModuleType
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -19,33 +20,34 @@ SENTIMENTS = ("positive", "neutral", "negative")
 HOLDOUT_EVERY = 5
 
 
+class _Task(NamedTuple):
+    """What to learn: the learner is a module with ``train``, ``predict`` and ``quality``."""
+
+    learner: ModuleType
+    label: str
+    output: str
+
+
 def learn_sentiment(holdings: DataFrame, labels: DataFrame, folder: str) -> Version:
     """Learn the tone of the labelled business summaries and label them all."""
+    task = _Task(text_classifier, "known_sentiment", "predicted_sentiment")
     known = labels.where(F.col("sentiment").isin(*SENTIMENTS))
-    rows = _summaries(holdings).join(
-        known.selectExpr("row_id", "sentiment AS known_sentiment"), "row_id", "left"
-    )
-    measure = "avg(double(predicted_sentiment = known_sentiment)) AS accuracy"
-    return _learn(
-        text_classifier, rows, "known_sentiment", "predicted_sentiment", measure, f"{folder}/sentiment"
-    )
+    rows = _summaries(holdings).join(known, "row_id", "left")
+    return _learn(task, rows.withColumnRenamed("sentiment", task.label), f"{folder}/sentiment")
 
 
 def learn_sectors(holdings: DataFrame, folder: str) -> Version:
     """Learn sectors from business summaries, to classify the holdings that have none."""
-    rows = _summaries(holdings, "sector")
-    measure = "avg(double(predicted_sector = sector)) AS accuracy"
-    return _learn(text_classifier, rows, "sector", "predicted_sector", measure, f"{folder}/sectors")
+    task = _Task(text_classifier, "sector", "predicted_sector")
+    return _learn(task, _summaries(holdings, "sector"), f"{folder}/sectors")
 
 
 def learn_marketcaps(holdings: DataFrame, folder: str) -> Version:
     """Learn market caps from other fundamentals, so that no holding need drop out of a ranking."""
-    known = F.when(is_positive_finite("marketcap"), F.col("marketcap")).alias("known_marketcap")
+    task = _Task(marketcap, "known_marketcap", "predicted_marketcap")
+    known = F.when(is_positive_finite("marketcap"), F.col("marketcap")).alias(task.label)
     rows = materialize(spread(holdings.select("row_id", known, *marketcap.INPUTS)))
-    measure = "sqrt(avg(pow(ln(predicted_marketcap) - ln(known_marketcap), 2))) AS log_rmse"
-    return _learn(
-        marketcap, rows, "known_marketcap", "predicted_marketcap", measure, f"{folder}/marketcaps"
-    )
+    return _learn(task, rows, f"{folder}/marketcaps")
 
 
 def load_model(version: Version) -> PipelineModel | None:
@@ -63,12 +65,12 @@ def learn_peer_groups(
     version.write({"scaling": peer_groups.fit_scaling(features)})
     scores = peer_groups.standardize(features, version.read("scaling"))
     centers = peer_groups.fit_centers(scores, groups)
-    listed = F.posexplode(F.lit(centers).cast("array<array<double>>")).alias("place", "center")
-    numbered = spark.range(0, 1, numPartitions=1).select(listed).selectExpr(
-        "place + 1 AS cluster_no",
-        *[f"center[{index}] AS {name}" for index, name in enumerate(peer_groups.SCORES)],
+    version.write(
+        {
+            "centers": peer_groups.list_centers(spark, centers),
+            "predictions": peer_groups.assign(scores, centers),
+        }
     )
-    version.write({"centers": numbered, "predictions": peer_groups.assign(scores, centers)})
     return version.commit()
 
 
@@ -76,10 +78,8 @@ def _summaries(holdings: DataFrame, *columns: str) -> DataFrame:
     return spread(holdings.where(F.col(SUMMARY).isNotNull()).select("row_id", SUMMARY, *columns))
 
 
-def _learn(
-    learner: ModuleType, rows: DataFrame, label: str, output: str, measure: str, path: str
-) -> Version:
-    spark = rows.sparkSession
+def _learn(task: _Task, rows: DataFrame, path: str) -> Version:
+    spark, (learner, label, output) = rows.sparkSession, task
     is_known = F.col(label).isNotNull()
     rows = rows.withColumn("is_holdout", is_known & (F.col("row_id") % HOLDOUT_EVERY == 0))
     model = learner.train(rows.where(is_known & ~F.col("is_holdout")), label)
@@ -89,7 +89,8 @@ def _learn(
         predictions = learner.predict(model, rows, output)
         version.write({"predictions": predictions.select("row_id", label, "is_holdout", output)})
         held_out = version.read("predictions").where("is_holdout")
-        version.write({"report": held_out.selectExpr("count(1) AS num_holdout", measure)})
+        report = held_out.agg(F.count("*").alias("num_holdout"), learner.quality(label, output))
+        version.write({"report": report})
 
     def write_model() -> None:
         if model:

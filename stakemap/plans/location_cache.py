@@ -95,8 +95,8 @@ def backfill_cache(holdings: DataFrame, answers: DataFrame, folder: str) -> Vers
 def add_new_locations(holdings: DataFrame, answers: DataFrame, folder: str) -> Version:
     """Backfill, but only the locations without any cache row, so that no holding is doubled."""
     cache = load_cache_or_empty(holdings.sparkSession, folder)
-    new = join_on(holdings.select(*LOCATION).distinct(), cache, LOCATION, "left_anti")
-    return backfill_cache(new, answers, folder)
+    held, cached = (table.select(*LOCATION).distinct() for table in (holdings, cache))
+    return backfill_cache(join_on(held, cached, LOCATION, "left_anti"), answers, folder)
 
 
 def refresh_until_stalled(

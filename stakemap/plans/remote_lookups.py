@@ -11,12 +11,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakemap.functions.json_bodies import json_object
 from stakemap.functions.ordering import ascending, largest_first
 from stakemap.operators import geocoding
 from stakemap.operators.cities import city_marketcaps, location_points
 from stakemap.operators.joins import join_on
 from stakemap.operators.ranking import last_by, top
+from stakemap.operators.replies import with_reply
 from stakemap.plans.location_cache import load_cache, load_cache_or_empty, save_cache
 from stakemap.schemas import COORDINATES, LOCATION
 from stakemap.sources.scratch import materialize
@@ -68,20 +68,20 @@ def fetch_place_details(
     places = geocoding.with_lookup_labels(location_points(load_cache(spark, folder)))
     wanted = places.select(*keys).distinct()
     replies = _call(service, wanted, keys, ascending(*keys), folder, "place_replies", quota)
-    result = "try_variant_get(reply, '$.result{}', '{}')".format
+    details = "struct<name: string, formatted_address: string, types: array<string>>"
     return (
-        join_on(places, last_by(replies, keys, ["response_id"]), keys, "left")
-        .withColumn("reply", F.when(F.col("http_status") < 400, json_object("body")))
+        with_reply(join_on(places, last_by(replies, keys, ["response_id"]), keys, "left"))
+        .withColumn("result", F.try_variant_get("reply", "$.result", details))
         .selectExpr(
             *LOCATION,
             *COORDINATES,
-            f"""CASE WHEN http_status IS NULL THEN 'deferred'
-                     WHEN reply IS NULL THEN 'error'
-                     WHEN {result("", "map<string, variant>")} IS NULL THEN 'no_result'
-                     ELSE 'ok' END AS outcome""",
-            f"{result('.name', 'string')} AS place_name",
-            f"{result('.formatted_address', 'string')} AS address",
-            f"array_join({result('.types', 'array<string>')}, ',') AS place_types",
+            """CASE WHEN http_status IS NULL THEN 'deferred'
+                    WHEN reply IS NULL THEN 'error'
+                    WHEN result IS NULL THEN 'no_result'
+                    ELSE 'ok' END AS outcome""",
+            "result.name AS place_name",
+            "result.formatted_address AS address",
+            "array_join(result.types, ',') AS place_types",
         )
     )
 
@@ -118,9 +118,8 @@ def _call(
     last_id = F.lit(0)
     if not store.is_empty():
         earlier = store.read_appended("replies")
-        answered = (F.col("http_status") < 400) & json_object("body").isNotNull()
-        settled = earlier.where(answered | (F.col("quota_day") == quota.day))
-        wanted = join_on(wanted, settled, keys, "left_anti")
+        is_settled = F.col("reply").isNotNull() | (F.col("quota_day") == quota.day)
+        wanted = join_on(wanted, with_reply(earlier).where(is_settled), keys, "left_anti")
         last_id = F.zeroifnull(earlier.agg(F.max("response_id")).scalar())
 
     requests = materialize(

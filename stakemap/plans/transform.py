@@ -35,7 +35,7 @@ def serving_store(spark: SparkSession, folder: str) -> Store:
 
 
 def run_transform(spark: SparkSession, folder: str, deliver_csv: bool = True) -> ServingTables:
-    """Enrich the stored snapshot and summarise it. CSV copies go to the version's ``csv`` folder."""
+    """Enrich and summarise the stored snapshot. CSV copies go to the version's ``csv`` folder."""
     snapshot = snapshot_store(spark, folder).latest()
     holdings = require_columns(snapshot.read("holdings"), NEEDED_COLUMNS, "The raw snapshot")
     cache = load_cache(spark, folder)
@@ -96,7 +96,10 @@ def reenrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _summaries(enriched: DataFrame) -> dict[str, DataFrame]:
-    return {"sector_summary": sector_summary(enriched), "country_summary": country_summary(enriched)}
+    return {
+        "sector_summary": sector_summary(enriched),
+        "country_summary": country_summary(enriched),
+    }
 
 
 def _sorted_by_key(summary: DataFrame) -> DataFrame:

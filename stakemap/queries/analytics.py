@@ -27,8 +27,8 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 GEOGRAPHY_ROLLUP_SQL = statement(f"""
     SELECT * EXCLUDE (cap, parent),
            {ratio("cap", "sum(cap) OVER (PARTITION BY parent)")} AS parent_share,
-           row_number() OVER (PARTITION BY parent ORDER BY total_marketcap DESC, country, state, city)
-               AS rank_no
+           row_number() OVER (
+               PARTITION BY parent ORDER BY total_marketcap DESC, country, state, city) AS rank_no
     FROM (SELECT ['city', 'state', NULL, 'country'][grouping(state, city) + 1] AS grain,
                  [[country, state], [country], NULL, []][grouping(state, city) + 1] AS parent,
                  country, state, city, {ALLOCATION}, coalesce(sum(marketcap), 0) AS cap

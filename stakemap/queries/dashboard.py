@@ -138,9 +138,9 @@ def company_drilldown(
     country: str | None = "Veldoria",
 ) -> DataFrame:
     """One company's formatted profile."""
+    raw = load_raw(spark, data_dir, "holdings")
     # Cleaning only turns text into null, so the filters can run first and reach the scan.
-    matches = explore.filter_holdings(load_raw(spark, data_dir, "holdings"), country, sector, symbol)
-    holdings = add_derived_measures(clean(matches))
+    holdings = add_derived_measures(clean(explore.filter_holdings(raw, country, sector, symbol)))
     return explore.company_drilldown(holdings, sector, symbol, country).drop("sector", "symbol")
 
 

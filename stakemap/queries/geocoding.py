@@ -1,7 +1,6 @@
 """Filling and mending the location cache."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stakemap.operators import cache_upkeep, geocoding
 from stakemap.operators.cities import by_marketcap, city_marketcaps
@@ -36,7 +35,8 @@ def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_geocode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored geocoder reply as coordinates, an empty result or a failure."""
-    return geocoding.parse_responses(load(spark, data_dir, "geocode_responses").drop("requested_at"))
+    responses = load(spark, data_dir, "geocode_responses")
+    return geocoding.parse_responses(responses).drop("requested_at")
 
 
 PARSE_GEOCODE_RESPONSES_SQL = statement("SELECT * EXCLUDE (requested_at) FROM outcomes")
@@ -139,17 +139,16 @@ def geocode_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of one day's calls to the geocoder, which stored replies answer in its place."""
-    service = RecordedService(
-        load(spark, data_dir, "geocode_responses"), ["full_location"], ["requested_at", "response_id"]
-    )
+    responses = load(spark, data_dir, "geocode_responses")
+    service = RecordedService(responses, ["full_location"], ["requested_at", "response_id"])
     holdings, folder = load(spark, data_dir, "holdings"), folder_with_cache(spark, data_dir)
     return geocode_live(holdings, service, folder).drop("requested_at")
 
 
 def repair_location_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """How compacting the cache to one sound row per location treats each location."""
-    saved = location_cache.repair_cache(_answers(spark, data_dir), folder_with_cache(spark, data_dir))
-    return saved.read("repairs")
+    folder = folder_with_cache(spark, data_dir)
+    return location_cache.repair_cache(_answers(spark, data_dir), folder).read("repairs")
 
 
 REPAIR_LOCATION_CACHE_SQL = statement(f"""

@@ -9,8 +9,16 @@ from stakemap.plans.extract import run_extract
 from stakemap.plans.location_cache import add_new_locations
 from stakemap.plans.transform import reenrich, run_transform
 from stakemap.queries.staging import extracted_folder, folder_with_cache, table_as_csv
-from stakemap.queries.views import ALLOCATION, BY_MARKETCAP, LABEL, PLACE, same_place, statement, total
-from stakemap.schemas import CACHE_COLUMNS, LOCATION
+from stakemap.queries.views import (
+    ALLOCATION,
+    BY_MARKETCAP,
+    LABEL,
+    PLACE,
+    same_place,
+    statement,
+    total,
+)
+from stakemap.schemas import CACHE_COLUMNS
 from stakemap.sources.scratch import scratch_folder
 from stakemap.sources.tables import load
 
@@ -75,7 +83,8 @@ DASHBOARD_JOB_SQL = statement(
     SELECT 'center', unnest([1, 2]), unnest(['lat', 'lon']), unnest([avg(lat), avg(lon)])
     FROM shown HAVING count(*) > 0""",
     bars=f"""
-    SELECT 'sectors' AS panel, sector AS item, {total("weight")} AS amount FROM enriched GROUP BY ALL
+    SELECT 'sectors' AS panel, sector AS item, {total("weight")} AS amount
+    FROM enriched GROUP BY ALL
     UNION ALL SELECT 'countries', country, {total("weight")} FROM enriched GROUP BY ALL""",
     shown=f"""
     SELECT *, row_number() OVER (ORDER BY {BY_MARKETCAP}, lat, lon) AS rank_no FROM markers

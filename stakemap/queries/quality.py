@@ -73,7 +73,8 @@ HOLDINGS_COLUMN_PROFILE_SQL = statement(
 def dedupe_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row of each symbol, and whether the symbol's rows disagree."""
     deduped = curated.dedupe_holdings(load(spark, data_dir, "holdings"), scratch_folder(spark))
-    return deduped.read("kept").select("symbol", *ATTRIBUTES, "row_id", "num_rows", "is_conflicting")
+    kept = deduped.read("kept")
+    return kept.select("symbol", *ATTRIBUTES, "row_id", "num_rows", "is_conflicting")
 
 
 DEDUPE_HOLDINGS_SQL = statement(f"""

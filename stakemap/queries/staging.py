@@ -2,9 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from stakemap.operators.cleaning import blank_markers
 from stakemap.plans.extract import store_snapshot
 from stakemap.plans.location_cache import save_cache
-from stakemap.operators.cleaning import blank_markers
 from stakemap.sources.csv_files import write_csv
 from stakemap.sources.scratch import scratch_folder, spread
 from stakemap.sources.store import run_together
@@ -30,5 +30,7 @@ def extracted_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark)
     holdings = blank_markers(spread(load_raw(spark, data_dir, "holdings")))
     cache = load(spark, data_dir, "location_cache")
-    run_together(spark, [lambda: store_snapshot(holdings, folder), lambda: save_cache(cache, folder)])
+    run_together(
+        spark, [lambda: store_snapshot(holdings, folder), lambda: save_cache(cache, folder)]
+    )
     return folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakemap.functions import places
 from stakemap.operators import cities, enrich, explore
-from stakemap.operators.cleaning import blank_markers, coerce_numbers
+from stakemap.operators.cleaning import blank_markers, clean, coerce_numbers
 from stakemap.operators.geocoding import with_lookup_labels
 from stakemap.operators.ranking import top
 from stakemap.queries.dashboard import PROFILE_FIGURES, PROFILE_LABELS
@@ -97,7 +97,7 @@ FILTER_GEOCODED_SQL = f"{JOIN_LOCATIONS_SQL} WHERE lat IS NOT NULL AND lon IS NO
 
 def filter_country(spark: SparkSession, data_dir: str, country: str = "Veldoria") -> DataFrame:
     """The holdings that the country filter leaves."""
-    return explore.filter_holdings(load(spark, data_dir, "holdings"), country=country)
+    return clean(explore.filter_holdings(load_raw(spark, data_dir, "holdings"), country=country))
 
 
 FILTER_COUNTRY_SQL = statement("SELECT * FROM typed WHERE country = 'Veldoria'")
@@ -105,7 +105,7 @@ FILTER_COUNTRY_SQL = statement("SELECT * FROM typed WHERE country = 'Veldoria'")
 
 def filter_sector(spark: SparkSession, data_dir: str, sector: str = "Digital Systems") -> DataFrame:
     """The holdings that the sector filter leaves."""
-    return explore.filter_holdings(load(spark, data_dir, "holdings"), sector=sector)
+    return clean(explore.filter_holdings(load_raw(spark, data_dir, "holdings"), sector=sector))
 
 
 FILTER_SECTOR_SQL = statement("SELECT * FROM typed WHERE sector = 'Digital Systems'")
@@ -217,7 +217,8 @@ PROJECT_COMPANY_PROFILE_SQL = statement("""
 
 def format_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holding's weight, market cap and growth as display text."""
-    profiles = explore.format_profiles(enrich.add_derived_measures(load(spark, data_dir, "holdings")))
+    holdings = enrich.add_derived_measures(load(spark, data_dir, "holdings"))
+    profiles = explore.format_profiles(holdings)
     return profiles.select("row_id", "weight_text", "marketcap_text", "growth_text")
 
 

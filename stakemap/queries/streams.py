@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stakemap.operators import live_reports
+from stakemap.operators.live_reports import LiveReport
 from stakemap.plans.current_holdings import CurrentHoldings
 from stakemap.plans.location_cache import load_cache
 from stakemap.queries.staging import folder_with_cache
@@ -17,7 +19,7 @@ from stakemap.queries.views import (
     statement,
     total,
 )
-from stakemap.schemas import ATTRIBUTES, LOCATION
+from stakemap.schemas import ATTRIBUTES
 from stakemap.sources.scratch import scratch_folder
 from stakemap.sources.tables import load, load_raw
 from stakemap.streaming import deliveries, geocoder, updates
@@ -37,12 +39,11 @@ def _start_holdings(spark: SparkSession, data_dir: str, *columns: str) -> Curren
     return CurrentHoldings.start_from(holdings, scratch_folder(spark), columns)
 
 
-def _live_report(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    table = _start_holdings(spark, data_dir, *columns)
-    reports = {name: updates.live_reports(load(spark, data_dir, "location_cache"))[name]}
-    job = partial(updates.merge_updates, table=table, reports=reports)
+def _kept_live(spark: SparkSession, data_dir: str, report: LiveReport, *columns: str) -> DataFrame:
+    table = _start_holdings(spark, data_dir, *report.by, *columns)
+    job = partial(updates.merge_updates, table=table, reports=[report])
     _replay(spark, data_dir, "holding_updates", job)
-    return table.store.read(name)
+    return table.store.read(report.name)
 
 
 def stream_holding_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,8 @@ STREAM_CURRENT_HOLDINGS_SQL = statement("SELECT * FROM current_rows")
 
 def stream_sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector summary, kept live while holdings change."""
-    columns = ("sector", "weight", "revenuegrowth", "marketcap")
-    return _live_report(spark, data_dir, "sector_summary", *columns)
+    report = live_reports.sector_summary()
+    return _kept_live(spark, data_dir, report, "weight", "revenuegrowth", "marketcap")
 
 
 STREAM_SECTOR_SUMMARY_SQL = statement(f"""
@@ -88,7 +89,8 @@ STREAM_SECTOR_SUMMARY_SQL = statement(f"""
 
 def stream_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest headquarters cities, kept live while holdings change."""
-    return _live_report(spark, data_dir, "top_cities", *LOCATION, "marketcap")
+    report = live_reports.top_cities(load(spark, data_dir, "location_cache"))
+    return _kept_live(spark, data_dir, report, "marketcap")
 
 
 STREAM_TOP_CITIES_SQL = statement(f"""

@@ -65,7 +65,8 @@ def json_number(path: str) -> str:
 
 
 def _cleaned(*columns: str) -> str:
-    return ", ".join(f"{(number if name in MEASURES else text)(name)} AS {name}" for name in columns)
+    values = {name: number(name) if name in MEASURES else text(name) for name in columns}
+    return ", ".join(f"{value} AS {name}" for name, value in values.items())
 
 
 LOOKUP_LABEL = stripped(LABEL)
@@ -145,8 +146,8 @@ _VIEWS = {
         SELECT *, 'upsert' AS op FROM first_rows UNION ALL BY NAME SELECT * FROM valid_updates""",
     "current_rows": f"""
         SELECT symbol, {VALUES}, update_id, changed_at FROM timeline
-        QUALIFY op = 'upsert'
-            AND row_number() OVER (PARTITION BY symbol ORDER BY changed_at DESC, update_id DESC) = 1""",
+        QUALIFY op = 'upsert' AND row_number() OVER (
+            PARTITION BY symbol ORDER BY changed_at DESC, update_id DESC) = 1""",
     "positions": f"""
         SELECT DISTINCT position_id, portfolio_id, as_of, fund_id, {_cleaned("symbol", "weight")}
         FROM portfolio_positions""",

@@ -64,7 +64,7 @@ class HttpService:
         return requests.repartition(self.tasks).mapInPandas(self._call_each, schema)
 
     def _call_each(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A lost attempt may have spent its share of the quota, so its requests wait for a later run.
+        # A lost attempt may have spent its quota, so its requests stay open for a later run.
         if TaskContext.get().attemptNumber():
             return
         for batch in batches:

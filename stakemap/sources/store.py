@@ -13,7 +13,6 @@ A store has one writer at a time.
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -111,9 +110,9 @@ class Store:
         """Whether a run with this tag has completed, which lets a repeated batch be skipped."""
         return any(self.versions(tag))
 
-    def latest(self) -> Version:
-        """The newest complete version."""
-        version = next(self.versions(), None)
+    def latest(self, tag: str = "") -> Version:
+        """The newest complete version, or the newest with a tag."""
+        version = next(self.versions(tag), None)
         if version is None:
             raise MissingTableError(f"No run has completed in {self.path}")
         return version
@@ -166,26 +165,28 @@ class KeyedTable:
         self._fold = fold
         self._max_pieces = max_pieces
 
-    def _paths(self, draft: Version | None = None) -> list[str]:
+    def _paths(self) -> list[str]:
         paths = []
-        for version in chain([draft] if draft else [], self._store.versions()):
+        for version in self._store.versions():
             if version.has(self._whole):
                 return [*paths, f"{version.path}/{self._whole}"]
             if version.has(self._piece):
                 paths.append(f"{version.path}/{self._piece}")
         return paths
 
-    def read(self, draft: Version | None = None) -> DataFrame:
-        """The table as committed, or as it will be once the draft is."""
-        paths = self._paths(draft)
+    def pieces(self) -> DataFrame:
+        """The stored rows before folding, for readers that only want some keys."""
+        paths = self._paths()
         if not paths:
             raise MissingTableError(f"No run has completed {self._piece} in {self._store.path}")
-        pieces = self._store.spark.read.parquet(*paths)
-        return self._fold(pieces) if len(paths) > 1 else pieces
+        return self._store.spark.read.parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The table after the last complete batch."""
+        return self._fold(self.pieces())
 
     def updated_with(self, rows: DataFrame) -> dict[str, DataFrame]:
         """What the next version must hold to merge the rows into the table."""
-        paths = self._paths()
-        if len(paths) < self._max_pieces:
+        if len(self._paths()) < self._max_pieces:
             return {self._piece: self._fold(rows)}
-        return {self._whole: self._fold(rows.unionByName(self._store.spark.read.parquet(*paths)))}
+        return {self._whole: self._fold(rows.unionByName(self.pieces()))}

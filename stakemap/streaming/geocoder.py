@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakemap.functions.values import utc_day
-from stakemap.operators.geocoding import LOOKUP_BUDGET, parse_responses, uncached_locations
+from stakemap.operators.geocoding import (
+    LOOKUP_BUDGET,
+    cache_misses,
+    parse_responses,
+    uncached_locations,
+)
 from stakemap.operators.joins import stack
 from stakemap.operators.ranking import first_by
 from stakemap.plans.location_cache import append_to_cache, cache_store, load_cache
@@ -29,11 +34,8 @@ def grow_cache(
 
     def append(batch: DataFrame, tag: str) -> None:
         found = parse_responses(batch).where("outcome = 'ok'")
-        added = (
-            first_by(found, ["full_location"], ["response_id"])
-            .join(load_cache(spark, folder), "full_location", "left_anti")
-            .join(waiting, "full_location")
-        )
+        first = first_by(found, ["full_location"], ["response_id"])
+        added = cache_misses(first.join(waiting, "full_location"), load_cache(spark, folder))
         append_to_cache(added.select(*CACHE_COLUMNS, "response_id"), folder, tag)
 
     return start(responses, cache_store(spark, folder), append, every)

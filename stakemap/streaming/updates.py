@@ -4,16 +4,17 @@ An update or its copy may arrive any time later, so no watermark drops rows or f
 have been seen.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stakemap.operators import prices
 from stakemap.operators.changes import invalid_updates, valid_updates
-from stakemap.operators.cities import top_cities_with_points
 from stakemap.operators.cleaning import clean
 from stakemap.operators.enrich import enrich
-from stakemap.operators.summaries import sector_summary
-from stakemap.plans.current_holdings import CurrentHoldings, Reports
+from stakemap.operators.live_reports import LiveReport
+from stakemap.plans.current_holdings import CurrentHoldings
 from stakemap.sources.store import KeyedTable, Store
 from stakemap.streaming.runner import publish_batches, start
 
@@ -39,7 +40,7 @@ def enrich_updates(
 def merge_updates(
     updates: DataFrame,
     table: CurrentHoldings,
-    reports: Reports | None = None,
+    reports: Sequence[LiveReport] = (),
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the current holdings up to date, publishing any reports together with each batch."""
@@ -48,14 +49,6 @@ def merge_updates(
     )
 
 
-def live_reports(cache: DataFrame) -> Reports:
-    """The panels that are worth keeping live: ``sector_summary`` and ``top_cities``."""
-    return {
-        "sector_summary": sector_summary,
-        "top_cities": lambda current: top_cities_with_points(current, cache),
-    }
-
-
 def prices_store(spark: SparkSession, folder: str) -> Store:
     """The daily prices, and the appended table ``late``."""
     return Store(spark, f"{folder}/daily_prices")

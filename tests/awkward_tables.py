@@ -28,6 +28,7 @@ PLACES = [
     *[(f"Town {n}", [None, "KV", "QL"][n % 3], ["Veldoria", "Zanthe"][n % 2]) for n in range(200)],
 ]
 SYMBOLS = ["NA", None, "", "abc", "ABC", "ABC ", *[f"S{n}" for n in range(150)]]
+NAMES = [None, "--", "Acme, Inc.", "ACME inc", *[f"Co {n}" for n in range(400)]]
 SECTORS = ["Digital Systems", "digital systems", "Fuels", "Fuels ", "All Sectors", "N/A", None]
 SUMMARIES = [
     None,
@@ -39,6 +40,7 @@ SUMMARIES = [
     "Brews dark ale. Dark ale sells well",
     "#1 in café culture",
 ]
+READINGS = ["61.5", "-3", "1e1", "null", '"7"', "true"]
 BODIES = [None, "", "{}", '{"results": []}', '{"results": [{}]}', '{"results": [', "[]", "7"]
 
 
@@ -86,7 +88,8 @@ class _Maker:
         return repr(self.random.randint(-2, 12) * unit)
 
     def moment(self):
-        return at(self.random.choice([1, 2, 31, 32, 60, 61, 91]), self.random.choice([0, 12, 23.99]))
+        pick = self.random.choice
+        return at(pick([1, 2, 31, 32, 60, 61, 91]), pick([0, 12, 23.99]))
 
     def holding(self) -> dict:
         pick = self.random.choice
@@ -94,7 +97,7 @@ class _Maker:
         infinite = 0.4 if is_wild else 0.0
         return {
             "symbol": self.hot("ZQABX", SYMBOLS),
-            "longname": pick([None, "--", "Acme, Inc.", "ACME inc", *[f"Co {n}" for n in range(400)]]),
+            "longname": pick(NAMES),
             "sector": pick(["Wild", "Wilder"] if is_wild else SECTORS),
             "industry": pick([None, "Chips", "Coal"]),
             **dict(zip(LOCATION, pick(PLACES[9:12]) if is_wild else self.hot(PLACES[0], PLACES))),
@@ -143,7 +146,7 @@ class _Maker:
         return response_id, asked, self.moment(), self.random.choice([200] * 9 + [400]), body
 
     def weather_response(self, reading_id: int) -> tuple:
-        values = [self.random.choice(["61.5", "-3", "1e1", "null", '"7"', "true"]) for _ in range(2)]
+        values = [self.random.choice(READINGS) for _ in range(2)]
         body = '{{"current": {{"temperature": {}, "wind_speed": {}}}}}'.format(*values)
         status = self.random.choice([200, 200, 399, 500])
         return reading_id, *self.point(), self.moment(), status, self.hot(body[:-1], [body])

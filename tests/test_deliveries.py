@@ -1,20 +1,22 @@
 """Delivered CSV files, against a parser that reads them one character at a time."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
 from stakemap.functions.values import NULL_MARKERS
 from stakemap.operators import deliveries
 from stakemap.plans.deliveries import ingest_files, transform_files
-from stakemap.schemas import CSV_HEADERS, NEEDED_COLUMNS
+from stakemap.queries.files import ingest_holding_files, transform_holding_files
+from stakemap.queries.streams import stream_holding_files
+from stakemap.schemas import CSV_HEADERS, HOLDING_COLUMNS, LOCATION, MEASURES, NEEDED_COLUMNS
 from stakemap.sources.tables import load
 from tests.support import assert_same_rows, at, column, rows_of, table
 
 NEEDED = [CSV_HEADERS[name] for name in NEEDED_COLUMNS]
 HEADER = ",".join(NEEDED)
-TEXT_COLUMNS = ("symbol", "sector", "city", "longbusinesssummary")
 
 
 def files_of(spark, texts):
@@ -33,7 +35,8 @@ def _records(text: str) -> list[list[str] | None]:
             fields[-1] += '"' if state == "closed" else ""
             state = "quoted"
         elif character == ",":
-            fields, state = [*fields, ""], "fresh"
+            fields.append("")
+            state = "fresh"
         elif character == "\n":
             if text[start : place + 1].removesuffix("\r\n").strip(" \t\n"):
                 records.append(fields)
@@ -44,23 +47,33 @@ def _records(text: str) -> list[list[str] | None]:
     return [*records, None] if state == "quoted" else records
 
 
-def _expected(files: list[dict]) -> tuple[list[tuple], list[tuple]]:
+def _value(name: str, text: str) -> str | float | None:
+    if name not in MEASURES:
+        return None if text in NULL_MARKERS else text
+    try:
+        return float(text) if text.isascii() and not set(text) & set("_aA") else None
+    except ValueError:
+        return None
+
+
+def _expected(files: list[dict]) -> tuple[list[dict], list[tuple]]:
+    """The good records of the files, and the audit of each."""
     good, audits = [], []
     for file in files:
         header, *records = _records(file["csv_text"]) or [None]
-        header, shapes = header or [], Counter()
+        header, bad, short = header or [], 0, 0
         for record_no, fields in enumerate(records, 1):
             if fields is None or len(fields) > len(header):
-                shapes["bad"] += 1
+                bad += 1
                 continue
-            shapes["short"] += len(fields) < len(header)
+            short += len(fields) < len(header)
             named = dict(reversed(list(zip(header, fields + [""] * len(header)))))
-            values = [named.get(CSV_HEADERS[name], "") for name in TEXT_COLUMNS]
-            good.append((file["file_id"], record_no, *[None if v in NULL_MARKERS else v for v in values]))
+            row = {name: _value(name, named.get(CSV_HEADERS[name], "")) for name in HOLDING_COLUMNS}
+            good.append({"file_id": file["file_id"], "record_no": record_no, **row})
         missing = ",".join(name for name in NEEDED if name not in header)
-        tests = {"empty": not records, "refused": missing, "damaged": shapes["bad"], "ok": True}
+        tests = {"empty": not records, "refused": missing, "damaged": bad, "ok": True}
         status = next(name for name, applies in tests.items() if applies)
-        audits.append((file["file_id"], len(records), shapes["bad"], shapes["short"], missing, status))
+        audits.append((file["file_id"], len(records), bad, short, missing, status))
     return good, audits
 
 
@@ -89,7 +102,41 @@ def test_files_parse_as_by_a_plain_parser(request, source):
     good, audits = _expected(rows_of(files))
     parsed = deliveries.parse_files(files)
     assert_same_rows(deliveries.audit_files(parsed), audits)
-    assert_same_rows(deliveries.good_records(parsed).select("file_id", "record_no", *TEXT_COLUMNS), good)
+    assert_same_rows(deliveries.good_records(parsed), good)
+
+
+def test_the_file_queries_equal_plain_sums_over_the_records(spark, delivered, sample_dir):
+    good, audits = _expected(rows_of(delivered))
+    assert_same_rows(ingest_holding_files(spark, sample_dir), good)
+
+    accepted = {file_id for file_id, *_, missing, _ in audits if not missing}
+    copies = Counter(load(spark, sample_dir, "location_cache").select(*LOCATION).collect())
+    countries, sectors = defaultdict(list), defaultdict(list)
+    for row in (row for row in good if row["file_id"] in accepted):
+        countries[row["file_id"], row["country"]].append(row)
+        repeats = copies[tuple(row[name] for name in LOCATION)] or 1
+        sectors[row["file_id"], row["sector"]] += [row] * repeats
+
+    def known(rows, name):
+        return [row[name] for row in rows if row[name] is not None]
+
+    def mean(rows, name, unit=1):
+        return fmean(known(rows, name)) / unit if known(rows, name) else None
+
+    def figures(rows, *means):
+        return sum(known(rows, "weight"), 0.0), *means, len(known(rows, "symbol"))
+
+    assert_same_rows(
+        stream_holding_files(spark, sample_dir),
+        [(*group, *figures(rows)) for group, rows in countries.items()],
+    )
+    assert_same_rows(
+        transform_holding_files(spark, sample_dir),
+        [
+            (*group, *figures(rows, mean(rows, "revenuegrowth"), mean(rows, "marketcap", 1e9)))
+            for group, rows in sectors.items()
+        ],
+    )
 
 
 def test_loading_files_again_adds_only_the_new_ones(spark, folder):
@@ -108,11 +155,13 @@ def test_loading_files_again_adds_only_the_new_ones(spark, folder):
 
 def test_each_file_is_transformed_as_a_portfolio_of_its_own(spark, folder):
     records = "\nA,Tech,Twice,,X,1,2e9,1,0.5,1,0.25\n,Tech,Else,,X,1,5e9,1,,1,0.5"
-    texts = [HEADER + records, HEADER + "\nB\n" + "," * 20, HEADER.replace("Symbol", "Ticker") + records]
+    renamed = HEADER.replace("Symbol", "Ticker")
+    texts = [HEADER + records, HEADER + "\nB\n" + "," * 20, renamed + records]
     cache = table(spark, "location_cache", [("Twice", None, "X")] * 2)
     version = transform_files(files_of(spark, texts), cache, folder)
     assert_same_rows(
-        version.read("sector_summary"), [(1, "Tech", 1.0, 0.5, 3.0, 2), (2, None, 0.0, None, None, 1)]
+        version.read("sector_summary"),
+        [(1, "Tech", 1.0, 0.5, 3.0, 2), (2, None, 0.0, None, None, 1)],
     )
     assert_same_rows(version.read("country_summary"), [(1, "X", 1.0, 2), (2, None, 0.0, 1)])
     assert_same_rows(version.read("refused"), [(3, "Symbol")])

@@ -48,7 +48,8 @@ def test_quantiles(typed):
     assert len(found) == len(groups) * len(estimates.PERCENTILES)
     for row in found:
         values = sorted(groups[row["sector"], row["measure_name"]])
-        first, last = bisect_left(values, row["est_value"]) + 1, bisect_right(values, row["est_value"])
+        first = bisect_left(values, row["est_value"]) + 1
+        last = bisect_right(values, row["est_value"])
         allowed = 0.005 * len(values) + 1
         assert row["num_values"] == len(values) and first <= last
         assert first - allowed <= row["pct"] / 100 * len(values) <= last + allowed

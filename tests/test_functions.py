@@ -6,7 +6,6 @@ import struct
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from stakemap.functions import formatting, places, text, values
 from stakemap.operators.cleaning import blank_markers, coerce_numbers
@@ -40,8 +39,9 @@ def test_readable_numbers(evaluate):
 
 
 def test_unreadable_numbers(evaluate):
-    inputs = ["1,000", "5%", "1d", "1f", "1_000", "0x1p3", "NaN", "+nan", ".", "1e", "1 2", "１", " "]
-    assert set(evaluate(values.to_number("x"), [*inputs, "1\xa0", "\x001", None])) == {None}
+    inputs = ["1,000", "5%", "1d", "1f", "1_000", "0x1p3", "NaN", "+nan", ".", "1e", "1 2"]
+    inputs += ["１", " ", "1\xa0", "\x001", None]
+    assert set(evaluate(values.to_number("x"), inputs)) == {None}
 
 
 def test_measures_that_are_already_numbers_become_doubles(spark):
@@ -52,7 +52,7 @@ def test_measures_that_are_already_numbers_become_doubles(spark):
 def test_labels_keep_the_separators_of_missing_parts(spark):
     parts = [("Dublin", None, "Ireland"), (None, None, None), ("\u3000\tA", " B ", "C\xa0")]
     rows = table(spark, "city string, state string, country string", parts)
-    assert [tuple(row) for row in rows.select(places.location_label(), places.lookup_label()).collect()] == [
+    assert rows.select(places.location_label(), places.lookup_label()).collect() == [
         ("Dublin, , Ireland", "Dublin, , Ireland"),
         (", , ", ", ,"),
         ("\u3000\tA,  B , C\xa0", "A,  B , C"),
@@ -78,7 +78,11 @@ def _hard_doubles() -> list[float]:
 
 @pytest.mark.parametrize(
     "formatter, spec",
-    [(formatting.two_decimals, ".2f"), (formatting.scientific, ".2e"), (formatting.percentage, ".2%")],
+    [
+        (formatting.two_decimals, ".2f"),
+        (formatting.scientific, ".2e"),
+        (formatting.percentage, ".2%"),
+    ],
 )
 def test_formatting_equals_pythons(evaluate, formatter, spec):
     numbers = _hard_doubles()

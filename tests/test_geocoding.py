@@ -20,8 +20,8 @@ def _cities(spark, labels):
 
 def test_outcomes_of_replies(spark):
     # Made-up replies, most of them damaged on purpose.
-    two_results = found(1.5, 2).replace("]", ", 7]")
-    ok = [found(1.5, 2), two_results, f"\n {found(1.5, 2)}\t", found(1.5, 2).replace("1.5", "15e-1")]
+    sound = found(1.5, 2)
+    ok = [sound, sound.replace("]", ", 7]"), f"\n {sound}\t", sound.replace("1.5", "15e-1")]
     empty = ["{}", '{"results": [ ]}', '{"results": null}', '{"Results": [1]}']
     broken = [None, "", "oops", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'results': []}"]
     useless = ['{"results": [{}]}', '{"results": "[]"}', '{"results": {}}', '{"results": [null]}']
@@ -43,7 +43,8 @@ def test_outcomes_of_replies(spark):
 def test_only_the_asked_label_is_stripped_and_blank_ones_are_skipped(spark):
     cities = _cities(spark, [" \xa0", None, "\tHit\t", "Padded", ", , "])
     cache = table(spark, "location_cache", [{"full_location": n} for n in ("Hit", "Padded ", None)])
-    assert sorted(column(geocoding.cache_misses(cities, cache), "full_location")) == [", ,", "Padded"]
+    misses = geocoding.cache_misses(cities, cache)
+    assert sorted(column(misses, "full_location")) == [", ,", "Padded"]
 
 
 def test_errors_are_free_and_empty_answers_are_charged(spark):
@@ -94,7 +95,8 @@ def test_scheduled_runs_equal_runs_played_one_by_one(spark, budget, empty_share,
         f"{CITIES}, status string, lat double, lon double",
         [(str(place), None, None, -place, *lookup, 1, 2) for place, lookup in enumerate(queue)],
     )
-    assert_same_rows(schedule_runs(lookups, budget).select("city", "run_no"), _play_runs(queue, budget))
+    scheduled = schedule_runs(lookups, budget).select("city", "run_no")
+    assert_same_rows(scheduled, _play_runs(queue, budget))
 
 
 def _edits(left: str, right: str) -> int:

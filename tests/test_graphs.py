@@ -43,10 +43,8 @@ def points():
     rng = random.Random(7)
 
     def around(lat, lon, spread, count):
-        return [
-            (lat + rng.uniform(-spread, spread), (lon + rng.uniform(-spread, spread) + 180) % 360 - 180)
-            for _ in range(count)
-        ]
+        steps = [(rng.uniform(-spread, spread), rng.uniform(-spread, spread)) for _ in range(count)]
+        return [(lat + north, (lon + east + 180) % 360 - 180) for north, east in steps]
 
     crowded = around(40, -70, 0.2, 400) + around(40.1, -70.2, 0.002, 100) + [(40.0, -70.0)] * 50
     polar = [(rng.uniform(89.5, 90), rng.uniform(-180, 180)) for _ in range(30)]
@@ -55,7 +53,9 @@ def points():
 
 @pytest.fixture(scope="module")
 def sited(spark, points):
-    rows = [{"city": f"{n:04}", "symbol": "S", "marketcap": n, "weight": 1} for n in range(len(points))]
+    rows = [
+        {"city": f"{n:04}", "symbol": "S", "marketcap": n, "weight": 1} for n in range(len(points))
+    ]
     cache = [(f"{n:04}", None, None, None, *point) for n, point in enumerate(points)]
     return holdings(spark, rows), table(spark, "location_cache", cache)
 

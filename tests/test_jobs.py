@@ -1,5 +1,6 @@
 """The extract, transform and dashboard jobs, from a CSV file and through stops and restarts."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,8 @@ from stakemap.sources.store import MissingTableError, Version
 from tests.support import assert_same_rows, at, column, found, table
 
 HOLDINGS = """\
-Symbol,Sector,City,State,Country,Currentprice,Marketcap,Ebitda,Revenuegrowth,Fulltimeemployees,Weight
+Symbol,Sector,City,State,Country,Currentprice,Marketcap,Ebitda,Revenuegrowth,\
+Fulltimeemployees,Weight
 AAA,Tech,Boston,MA,USA,10,3000000000,5,0.25,100,0.5
 BBB,Health,Dublin,,Ireland,10,2e9,5,N/A,100,0.25
 CCC,,Nowhere,,USA,10,1e9,5,0.5,100,0.125
@@ -72,11 +74,12 @@ def test_a_snapshot_takes_any_columns(spark, tmp_path, folder):
 def test_an_extract_that_stops_while_saving_loses_and_doubles_nothing(
     spark, source, folder, responses, monkeypatch
 ):
-    run_extract(spark, source, folder, responses, cities=1)
-    _stop_before_commit(monkeypatch, "locations", lambda: run_extract(spark, source, folder, responses))
+    extract = partial(run_extract, spark, source, folder, responses)
+    extract(cities=1)
+    _stop_before_commit(monkeypatch, "locations", extract)
     assert_same_rows(load_cache(spark, folder), [BOSTON])
 
-    version = run_extract(spark, source, folder, responses)
+    version = extract()
     assert_same_rows(load_cache(spark, folder), [BOSTON, DUBLIN])
     assert_same_rows(
         version.read("lookups").select("rank_no", "city", "total_marketcap", "status"),
@@ -112,8 +115,13 @@ def test_the_transform_delivers_sorted_csv(spark, extracted):
         "Tech,0.5,0.25,3.0,1",
         ",0.125,0.5,1.0,1",
     ]
-    assert texts["country_summary"] == ["Country,total_weight,num_companies", "Ireland,0.25,1", "USA,0.625,2"]
-    assert texts["enriched"][0].endswith("Weight,MarketcapBillions,WeightPercent,full_location,lat,lon")
+    assert texts["country_summary"] == [
+        "Country,total_weight,num_companies",
+        "Ireland,0.25,1",
+        "USA,0.625,2",
+    ]
+    header = texts["enriched"][0]
+    assert header.endswith("Weight,MarketcapBillions,WeightPercent,full_location,lat,lon")
 
 
 def test_readers_never_get_tables_of_two_transform_runs(spark, extracted, monkeypatch):
@@ -135,7 +143,8 @@ def test_reenriching_equals_a_full_run_and_touches_only_changed_locations(spark,
     for rows, changed in [([BOSTON, DUBLIN, DUBLIN], ["BBB", "BBB"]), ([DUBLIN, DUBLIN], ["AAA"])]:
         _cache(spark, extracted, *rows)
         assert column(reenrich(spark, extracted), "symbol") == changed
-        tables, full = load_serving_tables(spark, extracted), enrich(snapshot, load_cache(spark, extracted))
+        tables = load_serving_tables(spark, extracted)
+        full = enrich(snapshot, load_cache(spark, extracted))
         assert_same_rows(tables.enriched, full)
         assert_same_rows(tables.country_summary, country_summary(full))
     assert reenrich(spark, extracted).isEmpty()
@@ -156,7 +165,8 @@ def test_the_dashboard_follows_the_viewers_choices(spark, extracted):
     )
     page = Dashboard(tables, Choices(sector="Tech"))
     assert page.profile().first().marketcap_text == "3.00"
-    assert {name: column(entries.orderBy("sort_no"), "choice") for name, entries in page.options().items()} == {
+    lists = page.options().items()
+    assert {name: column(entries.orderBy("sort_no"), "choice") for name, entries in lists} == {
         "country": ["All Countries", "Ireland", "USA"],
         "sector": ["Health", "Tech"],
         "map_sector": ["All Sectors", "Health", "Tech"],
@@ -164,10 +174,14 @@ def test_the_dashboard_follows_the_viewers_choices(spark, extracted):
     }
 
 
-def test_the_command_line_runs_the_stages(spark, source, folder, awkward_dir, tmp_path, capsys, monkeypatch):
+def test_the_command_line_runs_the_stages(
+    spark, source, folder, awkward_dir, tmp_path, capsys, monkeypatch
+):
     monkeypatch.setattr("stakemap.cli.build_session", lambda: spark)
     cache = tmp_path / "cache.csv"
-    cache.write_text('City,State,Country,full_location,lat,lon\nBoston,MA,USA,"Boston, MA, USA",42.5,-71')
+    cache.write_text(
+        'City,State,Country,full_location,lat,lon\nBoston,MA,USA,"Boston, MA, USA",42.5,-71'
+    )
     main(["import-cache", "--source", str(cache), "--out", folder])
     main(["run-all", "--source", source, "--data", awkward_dir, "--out", folder])
     capsys.readouterr()

@@ -51,14 +51,14 @@ def test_a_saved_sentiment_model_predicts_as_it_did(spark, typed, sample_dir, fo
 def test_market_caps_are_learnt_without_weights_or_held_out_caps(typed, folder):
     version = learning.learn_marketcaps(typed, folder)
     held_out = rows_of(version.read("predictions").where("is_holdout"))
-    known, predicted = (
-        np.log([row[name] for row in held_out]) for name in ("known_marketcap", "predicted_marketcap")
-    )
+    known = np.log([row["known_marketcap"] for row in held_out])
+    predicted = np.log([row["predicted_marketcap"] for row in held_out])
     error = math.sqrt(np.mean((predicted - known) ** 2))
     assert error <= 0.35 * known.std()
     assert_same_rows(version.read("report"), [(len(held_out), error)])
 
-    blinded = learning.learn_marketcaps(_held_out_as(typed, "marketcap", 1.0).drop("weight"), folder)
+    without_clues = _held_out_as(typed, "marketcap", 1.0).drop("weight")
+    blinded = learning.learn_marketcaps(without_clues, folder)
     assert _predicted(blinded, "predicted_marketcap") == _predicted(version, "predicted_marketcap")
 
 
@@ -77,16 +77,16 @@ def test_peer_groups_are_tight_and_repeatable(typed, folder):
 
 
 def test_nothing_to_learn_from_predicts_null(spark, folder):
-    unlabelled = holdings(spark, [{SUMMARY: "Sells oats"}])
-    assert _predicted(learning.learn_sectors(unlabelled, folder), "predicted_sector") == [None]
-    assert _predicted(learning.learn_marketcaps(unlabelled, folder), "predicted_marketcap") == [None]
-    assert _predicted(learning.learn_peer_groups(unlabelled, folder), "cluster_no") == []
+    bare = holdings(spark, [{SUMMARY: "Sells oats"}])
+    assert _predicted(learning.learn_sectors(bare, folder), "predicted_sector") == [None]
+    assert _predicted(learning.learn_marketcaps(bare, folder), "predicted_marketcap") == [None]
+    assert _predicted(learning.learn_peer_groups(bare, folder), "cluster_no") == []
 
 
 def test_a_single_example_is_enough(spark, folder):
-    known = {"symbol": "A", "sector": "Fuels", "marketcap": 5, "fulltimeemployees": 1, "revenuegrowth": 0}
+    known = {"sector": "Fuels", "marketcap": 5, "fulltimeemployees": 1, "revenuegrowth": 0}
     wild = {"ebitda": "-inf", "currentprice": 1e308, "revenuegrowth": "inf", SUMMARY: "Other words"}
-    rows = holdings(spark, [{**known, SUMMARY: "?"}, wild])
+    rows = holdings(spark, [{**known, "symbol": "A", SUMMARY: "?"}, wild])
     assert _predicted(learning.learn_sectors(rows, folder), "predicted_sector") == ["Fuels"] * 2
     caps = _predicted(learning.learn_marketcaps(rows, folder), "predicted_marketcap")
     assert caps == pytest.approx([5, 5], rel=0.01)

@@ -67,10 +67,10 @@ def test_capping_ends_where_repeated_cutting_does(spark, sample_dir, cap):
 def test_no_overlapping_pair_is_missed(spark, like_a_cluster, threshold):
     rng = random.Random(8)
     symbols, popularity = [f"S{n}" for n in range(40)], [1 / (n + 1) ** 1.5 for n in range(40)]
-    statements = {
-        portfolio: {s: rng.randint(1, 4) for s in rng.choices(symbols, popularity, k=rng.randint(1, 14))}
-        for portfolio in range(250)
-    }
+    statements = {}
+    for portfolio in range(250):
+        held = rng.choices(symbols, popularity, k=rng.randint(1, 14))
+        statements[portfolio] = {symbol: rng.randint(1, 4) for symbol in held}
     shares = {portfolio: _shares(weights) for portfolio, weights in statements.items()}
     expected = []
     for a, b in combinations(shares, 2):
@@ -85,10 +85,8 @@ def test_funds_are_followed_through_circles_and_up_to_eight_links(spark):
     chain = {n: {n + 1: 0.5} for n in range(1, 10)} | {10: {"DEEP": 1.0}}
     circle = {20: {20: 0.5, "OWN": 1.0, 99: 1.0}}
     reached = portfolios.look_through(positions_of(spark, chain | circle)).drop("as_of")
-    assert_same_rows(
-        reached,
-        [(20, "OWN", 2 - 0.5**8, 0), *[(10 - links, "DEEP", 0.5**links, links) for links in range(9)]],
-    )
+    deep = [(10 - links, "DEEP", 0.5**links, links) for links in range(9)]
+    assert_same_rows(reached, [(20, "OWN", 2 - 0.5**8, 0), *deep])
 
 
 def test_rerunning_a_date_replaces_only_its_rows(spark, folder):

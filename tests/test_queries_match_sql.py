@@ -13,7 +13,8 @@ QUERIES = {name: query for name, query in catalog().items() if query.sql}
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The rows of each selected case. Small queries mostly wait, so several run at a time."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
 
     def run(name: str, data_dir: str) -> list[dict]:
         return rows_of(QUERIES[name].run(spark, data_dir))

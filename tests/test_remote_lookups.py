@@ -47,16 +47,16 @@ def network(tmp_path):
 
 @pytest.mark.parametrize("method", ["GET", "POST"])
 def test_a_request_carries_its_values_constants_and_headers(spark, network, method):
-    service = network.service(
-        {"text": "summary"}, "{}", constants={"a": "b"}, headers={"Key": "made-up"}, post=method == "POST"
-    )
+    options = {"constants": {"a": "b"}, "headers": {"Key": "made-up"}, "post": method == "POST"}
+    service = network.service({"text": "summary"}, "{}", **options)
     replies = service(table(spark, "id bigint, summary string", [(7, "é & more")]))
     assert_same_rows(replies.drop("requested_at"), [(7, "é & more", 200, "{}")])
     assert network.calls() == [{"method": method, "key": "made-up", "a": "b", "text": "é & more"}]
 
 
 @pytest.mark.parametrize(
-    "failure, status", [(HTTPError("", 429, "", {}, io.BytesIO()), 429), (TimeoutError(), UNREACHABLE)]
+    "failure, status",
+    [(HTTPError("", 429, "", {}, io.BytesIO()), 429), (TimeoutError(), UNREACHABLE)],
 )
 def test_a_failed_call_is_a_status(monkeypatch, failure, status):
     def fail(request, timeout):
@@ -91,14 +91,16 @@ def test_a_run_that_dies_keeps_its_calls_booked(spark, folder):
 
 
 def test_services_share_one_quota(spark, folder, network):
-    cache = table(spark, "location_cache", [("A", None, None, None, 1, 2), ("B", None, None, None, 3, 4)])
+    points = [{"city": "A", "lat": 1, "lon": 2}, {"city": "B", "lat": 3, "lon": 4}]
+    cache = table(spark, "location_cache", points)
     save_cache(cache, folder)
     quota = Quota(3, MONDAY)
     weather = network.service({"lat": "lat", "lon": "lon"}, '{"current": {"temperature": 61}}')
     readings = fetch_weather(spark, weather, folder, quota)
     assert column(city_weather(holdings(spark, []), cache, readings), "temperature") == [61.0, 61.0]
 
-    places = network.service({"q": "full_location"}, '{"result": {"name": "Ay", "types": ["x", "y"]}}')
+    body = '{"result": {"name": "Ay", "types": ["x", "y"]}}'
+    places = network.service({"q": "full_location"}, body)
     details = fetch_place_details(spark, places, folder, quota)
     assert_same_rows(
         details.select("city", "outcome", "place_name", "place_types"),

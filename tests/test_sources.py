@@ -54,13 +54,15 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 
 def test_an_export_supersedes_the_one_before(spark, folder):
-    paths = [csv_files.export_csv(table(spark, "sector string", [(name,)]), folder) for name in "AB"]
-    assert Store(spark, folder).latest().path == paths[1]
-    assert_same_rows(csv_files.read_csv(spark, paths[1]), [("B",)])
+    for name in "AB":
+        path = csv_files.export_csv(table(spark, "sector string", [(name,)]), folder)
+    assert Store(spark, folder).latest().path == path
+    assert_same_rows(csv_files.read_csv(spark, path), [("B",)])
 
 
 def test_geojson_has_one_valid_feature_per_line(spark, folder):
-    points = table(spark, "city string, state string, lat double, lon double", [("A\n", None, 1, 2)])
+    schema = "city string, state string, lat double, lon double"
+    points = table(spark, schema, [("A\n", None, 1, 2)])
     path = Path(geojson.export_points(points, folder))
     lines = [line for file in path.glob("*.json") for line in file.read_text().splitlines()]
     assert list(map(json.loads, lines)) == [

@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stakemap.operators.summaries import country_summary
+from stakemap.operators import live_reports
+from stakemap.operators.cleaning import clean
 from stakemap.plans.current_holdings import CurrentHoldings, merge_by_month
 from stakemap.plans.location_cache import load_cache, save_cache
-from stakemap.operators.cleaning import clean
 from stakemap.schemas import CSV_HEADERS, NEEDED_COLUMNS, TABLE_SCHEMAS
 from stakemap.sources.store import Version
 from stakemap.streaming import deliveries, geocoder, updates
@@ -21,7 +21,7 @@ from tests.support import arrow_table, assert_same_rows, at, column, found, hold
 
 @pytest.fixture
 def run_with_stops(spark, tmp_path, monkeypatch):
-    """Deliver two batches. The job dies just after publishing the first, and just before the second."""
+    """Deliver two batches, dying just after the first is published and just before the second."""
     inbox, numbers, commit = tmp_path / "inbox", count(), Version.commit
     inbox.mkdir()
 
@@ -34,7 +34,8 @@ def run_with_stops(spark, tmp_path, monkeypatch):
 
     def run(name, job, *batches):
         for rows, dying in zip(batches, (die_after, die_before), strict=True):
-            pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), inbox / f"{next(numbers)}.parquet")
+            delivery = inbox / f"{next(numbers)}.parquet"
+            pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), delivery)
             with monkeypatch.context() as patch:
                 patch.setattr(Version, "commit", dying)
                 with pytest.raises(StreamingQueryException, match="stopped for the test"):
@@ -64,10 +65,10 @@ def test_each_file_counts_once(spark, folder, run_with_stops):
 
 def test_each_upsert_is_enriched_once(spark, folder, run_with_stops):
     first = update(1, "A", (90, 0), city="Hub", weight=0.5)
-    later = [first, update(2, "B", (1, 0)), update(3, "NA", (1, 0)), update(4, "A", (1, 0), "delete")]
+    later = [update(2, "B", (1, 0)), update(3, "NA", (1, 0)), update(4, "A", (1, 0), "delete")]
     cache = table(spark, "location_cache", [("Hub", None, None, "Hub, ,", 1, 2)])
     job = partial(updates.enrich_updates, cache=cache, folder=folder)
-    run_with_stops("holding_updates", job, [first, first], later)
+    run_with_stops("holding_updates", job, [first, first], [first, *later])
     store = updates.enriched_store(spark, folder)
     enriched = store.read_appended("enriched").select("update_id", "weightpercent", "lat")
     assert_same_rows(enriched, [(1, 50.0, 1.0), (2, None, None)])
@@ -79,16 +80,19 @@ def test_a_late_update_neither_overrides_nor_revives(spark, folder, run_with_sto
     current = CurrentHoldings.start_from(start, folder)
     newer = [update(1, "A", (5, 0), "delete"), update(2, "B", (5, 0), country="Y", weight=2)]
     late = [update(3, "A", (4, 0)), update(4, "B", (4, 0)), update(5, "D", (1, 0), weight=4)]
-    job = partial(updates.merge_updates, table=current, reports={"countries": country_summary})
+    job = partial(updates.merge_updates, table=current, reports=[live_reports.country_summary()])
     run_with_stops("holding_updates", job, newer, late)
-    assert_same_rows(current.read().select("symbol", "update_id"), [("B", 2), ("C", None), ("D", 5)])
-    assert_same_rows(current.store.read("countries"), [("X", 1.0, 1), ("Y", 2.0, 1), (None, 4.0, 1)])
+    deciding = current.read().select("symbol", "update_id")
+    assert_same_rows(deciding, [("B", 2), ("C", None), ("D", 5)])
+    summary = current.store.read("country_summary")
+    assert_same_rows(summary, [("X", 1.0, 1), ("Y", 2.0, 1), (None, 4.0, 1)])
 
 
 def test_a_month_that_is_merged_again_changes_nothing(spark, folder):
     start = holdings(spark, [{"symbol": "A", "country": "X", "weight": 1}])
-    rows = [update(1, "A", (31, 23.5), country="Y", weight=2), update(2, "A", (31, 23), "delete", 1)]
-    for known in (rows[:1], rows):
+    in_january = update(1, "A", (31, 23.5), country="Y", weight=2)
+    in_february = update(2, "A", (31, 23), "delete", delay=1)
+    for known in ([in_january], [in_january, in_february]):
         summaries = merge_by_month(start, clean(table(spark, "holding_updates", known)), folder)
     assert_same_rows(summaries, [(date(2024, month, 1), "Y", 2.0, 1) for month in (1, 2)])
 
@@ -101,7 +105,8 @@ def test_a_days_prices_span_batches(spark, folder, run_with_stops):
         update(3, "A", (1, 0), delay=24, currentprice=9),
         update(4, "A", (1, 23), delay=24.001, currentprice=1),
     ]
-    run_with_stops("holding_updates", partial(updates.daily_prices, folder=folder), [noon, far_ahead], later)
+    job = partial(updates.daily_prices, folder=folder)
+    run_with_stops("holding_updates", job, [noon, far_ahead], later)
     assert_same_rows(
         updates.load_daily_prices(spark, folder),
         [("A", at(1).date(), 9.0, 9.0, 5.0, 5.0, 2), ("A", at(99).date(), 7.0, 7.0, 7.0, 7.0, 1)],
@@ -126,7 +131,8 @@ def test_a_location_is_cached_at_its_first_good_reply(spark, folder, run_with_st
 def test_usage_counts_late_replies_on_their_own_day(spark, folder, run_with_stops):
     first = [(1, "A", at(1), 200, found(1, 1)), (2, "A", at(50), 500, None)]
     late = [(3, "A", at(1, 23), 200, "{}"), (4, "B", at(1), 500, None)]
-    run_with_stops("geocode_responses", partial(geocoder.track_usage, folder=folder, budget=1), first, late)
+    job = partial(geocoder.track_usage, folder=folder, budget=1)
+    run_with_stops("geocode_responses", job, first, late)
     assert_same_rows(
         geocoder.usage_store(spark, folder).read("usage"),
         [(at(1).date(), 1, 1, 1, 2, 2, True), (at(50).date(), 0, 0, 1, 0, 1, False)],

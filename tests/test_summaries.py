@@ -72,9 +72,8 @@ def test_no_holdings_still_give_a_headline_and_the_entry_for_all(spark, cache):
 
 
 def test_a_sector_without_a_value_ranks_last_in_both_directions(spark):
-    summary = table(
-        spark, "sector string, avg_marketcap_bil double", [("A", None), (None, 1), ("C", 1), ("D", 2)]
-    )
+    rows = [("A", None), (None, 1), ("C", 1), ("D", 2)]
+    summary = table(spark, "sector string, avg_marketcap_bil double", rows)
     ranked = summaries.rank_sectors(summary, ["avg_marketcap_bil"], summaries.DIRECTIONS)
     assert column(ranked.orderBy("direction", "rank_no"), "sector") == [
         *("C", None, "D", "A"),
@@ -85,7 +84,8 @@ def test_a_sector_without_a_value_ranks_last_in_both_directions(spark):
 
 
 def test_a_stored_summary_is_served_unless_it_lacks_a_column(spark):
-    enriched = holdings(spark, [{"symbol": "A", "marketcap": cap, "weight": 1} for cap in (1e9, 3e9)])
+    rows = [{"symbol": "A", "marketcap": cap, "weight": 1} for cap in (1e9, 3e9)]
+    enriched = holdings(spark, rows)
     stale = table(
         spark,
         "sector string, total_weight double, avg_marketcap_bil double, num_companies bigint",
@@ -97,7 +97,8 @@ def test_a_stored_summary_is_served_unless_it_lacks_a_column(spark):
     )
     countries = stale.withColumnRenamed("sector", "country")
     assert_same_rows(summaries.serve_countries(countries, enriched), [("Old", 9.0)])
-    assert_same_rows(summaries.serve_countries(countries.drop("total_weight"), enriched), [(None, 2.0)])
+    recomputed = summaries.serve_countries(countries.drop("total_weight"), enriched)
+    assert_same_rows(recomputed, [(None, 2.0)])
 
 
 @pytest.fixture

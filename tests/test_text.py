@@ -19,8 +19,9 @@ def _words(text: str | None) -> tuple[str, ...]:
 
 
 def test_the_longest_name_wins_and_matches_do_not_overlap(spark):
-    names = table(spark, "name string", [("a b",), ("b c",), ("c",), ("a b c d",), ("a a",), (None,)])
-    texts = table(spark, "row_id bigint, text string", [(1, "A b. C a-b c D"), (2, "a a a b c"), (3, "")])
+    names = table(spark, "name string", zip(["a b", "b c", "c", "a b c d", "a a", None]))
+    numbered = [(1, "A b. C a-b c D"), (2, "a a a b c"), (3, "")]
+    texts = table(spark, "row_id bigint, text string", numbered)
     assert_same_rows(
         mentions.find_names(texts, names),
         [(1, "a b", 1), (1, "c", 1), (1, "a b c d", 1), (2, "a a", 1), (2, "a b", 1), (2, "c", 1)],
@@ -44,8 +45,8 @@ def test_country_mentions_equal_a_scan_from_the_left(request, spark, data):
             with np.errstate(invalid="ignore"):
                 totals[name] += [count, 1, weight, 0 if name == _words(row["country"]) else weight]
     expected = [
-        (" ".join(name), *map(int, sums[:2]), *[None if np.isnan(s) else float(s) for s in sums[2:]])
-        for name, sums in totals.items()
+        (" ".join(name), int(count), int(texts), *[None if np.isnan(w) else float(w) for w in sums])
+        for name, (count, texts, *sums) in totals.items()
     ]
     assert_same_rows(mentions.country_mentions(typed), expected)
 
@@ -53,11 +54,14 @@ def test_country_mentions_equal_a_scan_from_the_left(request, spark, data):
 def test_named_entities(spark):
     # A made-up company.
     summary = (
-        'Zanthe Mills & Sons, Inc. sells "Oat Gold" and Crispo® in North Zanthe. On 3 March 2019 it '
-        "took over Belvo Frontier. The Quill Group has been based in Port Averlin since 1935, and "
-        "ships 20190 tons of port averlin clay to PORT AVERLIN."
+        'Zanthe Mills & Sons, Inc. sells "Oat Gold" and Crispo® in North Zanthe. On 3 March 2019 '
+        "it took over Belvo Frontier. The Quill Group has been based in Port Averlin since 1935, "
+        "and ships 20190 tons of port averlin clay to PORT AVERLIN."
     )
-    rows = [{"city": "Port Averlin", "country": "Zanthe", SUMMARY: summary}, {"country": "North Zanthe "}]
+    rows = [
+        {"city": "Port Averlin", "country": "Zanthe", SUMMARY: summary},
+        {"country": "North Zanthe "},
+    ]
     assert_same_rows(
         mentions.named_entities(holdings(spark, rows)).drop("row_id"),
         [
@@ -93,7 +97,8 @@ def test_similar_companies_come_close_to_the_true_best(spark, sample_dir):
     typed = load(spark, sample_dir, "holdings")
     sets = {row["symbol"]: set(_words(row[SUMMARY])) for row in rows_of(first_rows(typed, SUMMARY))}
     sets = {symbol: words for symbol, words in sets.items() if words}
-    shared = [word for word, count in Counter(w for s in sets.values() for w in s).items() if count > 1]
+    counts = Counter(word for words in sets.values() for word in words)
+    shared = [word for word, count in counts.items() if count > 1]
     has_word = np.array([[word in words for word in shared] for words in sets.values()], np.float32)
     sizes, common = np.array(list(map(len, sets.values())), np.float32), has_word @ has_word.T
     np.fill_diagonal(common, 0)
@@ -119,4 +124,5 @@ def test_a_crowd_of_identical_summaries_gets_five_peers_each(spark):
 
 def test_a_few_companies_are_all_compared(spark):
     rows = [{"symbol": s, SUMMARY: text} for s, text in zip("ABC", ["a b c", "c d", "e"])]
-    assert_same_rows(similar_companies(holdings(spark, rows)), [("A", "B", 0.25, 1), ("B", "A", 0.25, 1)])
+    found = similar_companies(holdings(spark, rows))
+    assert_same_rows(found, [("A", "B", 0.25, 1), ("B", "A", 0.25, 1)])
