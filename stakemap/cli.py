@@ -23,7 +23,7 @@ from stakemap.schemas import ATTRIBUTES, SUMMARY
 from stakemap.session import build_session
 from stakemap.sources.csv_files import read_locations_csv
 from stakemap.sources.geojson import export_points
-from stakemap.sources.tables import load, load_all, load_raw
+from stakemap.sources.tables import load, load_all, load_as_stored
 from stakemap.streaming import deliveries as arriving_files
 from stakemap.streaming import geocoder, updates
 from stakemap.streaming.runner import read_inbox
@@ -160,7 +160,7 @@ def _transform_files(spark: SparkSession, args: Arguments) -> list[DataFrame]:
 
 def _validate(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Split the holdings into sound rows and a quarantine."""
-    version = curated.validate_holdings(load_raw(spark, args.data, "holdings"), args.out)
+    version = curated.validate_holdings(load_as_stored(spark, args.data, "holdings"), args.out)
     return [list_problems(version.read("quarantine")).groupBy("column_name", "problem").count()]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakemap.functions.values import marker_to_null, to_number
-from stakemap.operators.cleaning import clean, with_costly_columns
+from stakemap.operators.cleaning import clean
 from stakemap.operators.joins import join_on, one_row, stack
 from stakemap.operators.totals import aggregates
 from stakemap.schemas import ATTRIBUTES, MEASURES, NEEDED_COLUMNS, quoted, require_columns
@@ -20,50 +20,49 @@ _RULES = (
 )
 
 
-def repeated_symbols(holdings: DataFrame) -> DataFrame:
-    """The symbols with several rows: their ``first_row_id`` and ``num_rows``."""
-    return (
-        holdings.where("symbol IS NOT NULL")
-        .groupBy("symbol")
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("num_rows"))
-        .where("num_rows > 1")
-    )
+def mark_repeats(holdings: DataFrame) -> DataFrame:
+    """Add ``first_row_id`` to the rows, raw or cleaned, whose symbol has several; else null.
 
+    Only those symbols are joined back, so the wide rows need no shuffle while they are few. Cache
+    the result before deriving several outputs from it.
+    """
+    keyed = holdings.withColumn("_symbol", marker_to_null("symbol"))
+    repeated = (
+        keyed.where("_symbol IS NOT NULL")
+        .groupBy("_symbol")
+        .agg(F.expr("IF(count(1) > 1, min(row_id), NULL) AS first_row_id"))
+        .where("first_row_id IS NOT NULL")
+    )
+    return join_on(keyed, materialize(repeated), ["_symbol"], "left").drop("_symbol")
 
-def split_by_problems(raw: DataFrame) -> dict[str, DataFrame]:
-    """The ``sound`` holdings, cleaned, and a ``quarantine`` of the others.
 
-    Those stay raw and get a list of their ``problems``, with at most one per column.
-    """
+def find_problems(raw: DataFrame) -> DataFrame:
+    """The raw holdings, each with its list of ``problems``: at most one per column."""
     require_columns(raw, ("row_id", *NEEDED_COLUMNS), "The holdings table")
     checked = [name for name in NEEDED_COLUMNS if any(name in rule[1] for rule in _RULES)]
-    texts = raw.withColumns({f"_{name}_text": marker_to_null(name) for name in checked})
-    read = with_costly_columns(texts, {f"_{name}_value": to_number(name) for name in MEASURES})
-    repeats = materialize(repeated_symbols(clean(raw.select("row_id", "symbol"))))
-    judged = join_on(
-        read, repeats.withColumnRenamed("symbol", "_symbol_text"), ["_symbol_text"], "left"
-    )
-
-    is_sound = F.expr(f"coalesce({', '.join(map(_problem, checked))}) IS NULL")
-    findings = ", ".join(
-        f"named_struct('column_name', '{name}', 'problem', {_problem(name)}, 'raw_text', {name})"
-        for name in checked
-    )
-    problems = f"filter(array({findings}), finding -> finding.problem IS NOT NULL) AS problems"
-    columns = list(map(quoted, raw.columns))
-    return {
-        "sound": clean(judged.where(is_sound).select(*columns)),
-        "quarantine": judged.where(~is_sound).selectExpr(*columns, problems),
-    }
+    readings = {f"_{name}_text": marker_to_null(name) for name in checked}
+    readings |= {f"_{name}_value": to_number(name) for name in MEASURES}
+    problems = f"concat({', '.join(map(_findings, checked))}) AS problems"
+    return mark_repeats(raw).withColumns(readings).selectExpr(*map(quoted, raw.columns), problems)
 
 
-def _problem(name: str) -> str:
-    cases = " ".join(
-        f"WHEN {test.format(text=f'_{name}_text', value=f'_{name}_value')} THEN '{problem}'"
+def _findings(name: str) -> str:
+    """SQL for a list with the column's first problem, or with none."""
+    cases = [
+        f"WHEN {test.format(text=f'_{name}_text', value=f'_{name}_value')} THEN "
+        f"array(struct('{name}' AS column_name, '{problem}' AS problem, {name} AS raw_text))"
         for problem, columns, test in _RULES
         if name in columns
-    )
-    return f"CASE {cases} END"
+    ]
+    return f"CASE {' '.join(cases)} ELSE array() END"
+
+
+def split_by_problems(checked: DataFrame) -> dict[str, DataFrame]:
+    """The ``sound`` holdings, cleaned, and a ``quarantine`` of the others, raw with problems."""
+    return {
+        "sound": clean(checked.where("size(problems) = 0").drop("problems")),
+        "quarantine": checked.where("size(problems) > 0"),
+    }
 
 
 def list_problems(quarantine: DataFrame) -> DataFrame:
@@ -107,24 +106,20 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def split_repeats(holdings: DataFrame) -> dict[str, DataFrame]:
+def split_repeats(marked: DataFrame) -> dict[str, DataFrame]:
     """Each symbol's first row as ``kept``; later rows and those without a symbol as ``set_aside``.
 
-    A kept row says how many rows its symbol has and whether they disagree. Only the repeated
-    symbols are joined back, so the wide rows need no shuffle while those are few.
+    A kept row says how many rows its symbol has, and whether they disagree.
     """
     values = f"struct({', '.join(ATTRIBUTES)})"
-    repeats = (
-        join_on(holdings, repeated_symbols(holdings), ["symbol"])
-        .groupBy("symbol", "first_row_id", "num_rows")
-        .agg(F.expr(f"min({values}) != max({values}) AS is_conflicting"))
-    )
-    marked = join_on(holdings, materialize(repeats), ["symbol"], "left")
-    is_first = F.expr("symbol IS NOT NULL AND row_id = nvl(first_row_id, row_id)")
-    columns = list(map(quoted, holdings.columns))
+    verdicts = {"num_rows": "count(1)", "is_conflicting": f"min({values}) != max({values})"}
+    repeats = marked.where("first_row_id IS NOT NULL").groupBy("symbol").agg(*aggregates(verdicts))
+    single = marked.where("symbol IS NOT NULL AND first_row_id IS NULL")
+    kept = [
+        single.selectExpr("*", "1L AS num_rows", "false AS is_conflicting"),
+        marked.where("row_id = first_row_id").join(repeats, "symbol"),
+    ]
     return {
-        "kept": marked.where(is_first).selectExpr(
-            *columns, "nvl(num_rows, 1) AS num_rows", "nvl(is_conflicting, false) AS is_conflicting"
-        ),
-        "set_aside": marked.where(~is_first).select(*columns, "first_row_id"),
+        "kept": stack(kept).drop("first_row_id"),
+        "set_aside": marked.where("symbol IS NULL OR row_id > first_row_id"),
     }

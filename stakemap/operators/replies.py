@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.operators.cleaning import with_costly_columns
-
 
 def with_reply(responses: DataFrame) -> DataFrame:
     """Add the body as the variant ``reply``, if the call succeeded with a complete JSON object.
@@ -20,4 +18,5 @@ def with_reply(responses: DataFrame) -> DataFrame:
         F.expr("try_variant_get(reply, '$[1]', 'bigint') = xxhash64(body)"),
         F.expr("try_variant_get(reply, '$[0]')"),
     )
-    return with_costly_columns(responses.withColumn("reply", sealed), {"reply": reply})
+    # A later filter is not pushed below the generator, where it would parse the body again.
+    return responses.withColumn("reply", sealed).withColumn("reply", F.explode(F.array(reply)))

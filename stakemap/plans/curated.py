@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame
 
 from stakemap.operators import explore, history, quality
 from stakemap.operators.enrich import add_derived_measures
+from stakemap.sources.scratch import cached
 from stakemap.sources.store import Store, Version
 
 
 def validate_holdings(raw: DataFrame, folder: str) -> Version:
     """Publish each raw holding as ``sound`` or in ``quarantine``, in ``<folder>/validated``."""
     store = Store(raw.sparkSession, f"{folder}/validated")
-    return store.publish(quality.split_by_problems(raw))
+    with cached(quality.find_problems(raw)) as checked:
+        return store.publish(quality.split_by_problems(checked))
 
 
 def dedupe_holdings(holdings: DataFrame, folder: str) -> Version:
     """Publish each holding as either ``kept`` or ``set_aside``, in ``<folder>/deduped``."""
     store = Store(holdings.sparkSession, f"{folder}/deduped")
-    return store.publish(quality.split_repeats(holdings))
+    with cached(quality.mark_repeats(holdings)) as marked:
+        return store.publish(quality.split_repeats(marked))
 
 
 def publish_profiles(holdings: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from stakemap.queries.views import (
 )
 from stakemap.schemas import ATTRIBUTES, MEASURES
 from stakemap.sources.scratch import scratch_folder, spread
-from stakemap.sources.tables import load, load_all, load_raw
+from stakemap.sources.tables import load, load_all, load_as_stored, load_raw
 
 _CELLS = f"""
     SELECT *, {text("raw_text")} AS cleaned,
@@ -29,7 +29,7 @@ _CELLS = f"""
 
 def validate_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each problem that sends a holding to the quarantine."""
-    raw = spread(load_raw(spark, data_dir, "holdings"))
+    raw = spread(load_as_stored(spark, data_dir, "holdings"))
     validated = curated.validate_holdings(raw, scratch_folder(spark))
     return quality.list_problems(validated.read("quarantine"))
 

@@ -46,7 +46,7 @@ def _crlf_if_used(spark: SparkSession, path: str) -> str | None:
 
 
 def read_holdings_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read holdings with any columns. Without a ``row_id`` they get one that follows file order."""
+    """Read holdings with any columns. Without a ``row_id`` they get one, in each file's order."""
     holdings = read_csv(spark, path, **options)
     if "row_id" in column_names(holdings):
         return holdings.withColumn("row_id", F.col("row_id").try_cast("bigint"))

@@ -13,8 +13,13 @@ _CLEANERS = {
 }
 
 
+def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table with the columns that its files have, for jobs that check those."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def load_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table as it was delivered."""
+    """Scan a table's declared columns, with their values as they were delivered."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
