@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import os
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
@@ -14,25 +15,31 @@ from stakemap.operators.quality import list_problems
 from stakemap.operators.summaries import DIRECTIONS, SECTOR_METRICS
 from stakemap.plans import allocations, curated, deliveries, learning, location_cache
 from stakemap.plans.current_holdings import CurrentHoldings
-from stakemap.plans.dashboard import Choices, run_dashboard
+from stakemap.plans.dashboard import Choices, Dashboard, run_dashboard
 from stakemap.plans.end_to_end import run_all
 from stakemap.plans.extract import run_extract
 from stakemap.plans.transform import load_serving_tables, reenrich, run_transform
 from stakemap.queries.catalog import catalog
-from stakemap.schemas import ATTRIBUTES, SUMMARY
+from stakemap.schemas import ATTRIBUTES, SUMMARY, MissingColumnsError
 from stakemap.session import build_session
 from stakemap.sources.csv_files import read_locations_csv
 from stakemap.sources.geojson import export_points
-from stakemap.sources.tables import load, load_all, load_as_stored
+from stakemap.sources.services import HttpService
+from stakemap.sources.store import MissingTableError
+from stakemap.sources.tables import load, load_all, load_as_stored, load_raw
 from stakemap.streaming import deliveries as arriving_files
 from stakemap.streaming import geocoder, updates
 from stakemap.streaming.runner import read_inbox
 
 Arguments = argparse.Namespace
 
+_KEY_VARIABLE = "STAKEMAP_API_KEY"
+
 _OPTIONS = {
     "source": {"required": True, "help": "a CSV file, or a folder of CSV files with one header"},
     "data": {"required": True, "help": "the folder of the input tables, each <name>.parquet"},
+    "replies": {"help": "a Parquet table of stored geocoder replies"},
+    "geocoder": {"help": f"the URL of a live geocoder, whose key is in ${_KEY_VARIABLE}"},
     "out": {"required": True, "help": "the output folder that the jobs share"},
     "inbox": {"required": True, "help": "the folder in which new Parquet files land"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -84,9 +91,18 @@ def _current(spark: SparkSession, args: Arguments) -> CurrentHoldings:
     return CurrentHoldings.start_from(_holdings(spark, args), args.out, (*ATTRIBUTES, SUMMARY))
 
 
+def _geocoder(spark: SparkSession, args: Arguments) -> DataFrame | HttpService:
+    if bool(args.replies) == bool(args.geocoder):
+        raise SystemExit("stakemap: give either --replies or --geocoder")
+    if args.replies:
+        return spark.read.parquet(args.replies)
+    headers = {"X-API-Key": os.environ[_KEY_VARIABLE]} if _KEY_VARIABLE in os.environ else {}
+    return HttpService(args.geocoder, {"location": "full_location"}, headers=headers)
+
+
 def _extract_options(spark: SparkSession, args: Arguments) -> dict:
     return {
-        "responses": load(spark, args.data, "geocode_responses"),
+        "geocoder": _geocoder(spark, args),
         "cities": args.cities,
         "budget": args.budget,
         "multi_line": not args.single_line,
@@ -102,13 +118,15 @@ def _extract(spark: SparkSession, args: Arguments) -> list[DataFrame]:
 def _transform(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Publish the enriched table and both summaries."""
     tables = run_transform(spark, args.out, deliver_csv=not args.no_csv)
-    return [tables.sector_summary, tables.country_summary]
+    return [tables.sector_summary.orderBy("sector"), tables.country_summary.orderBy("country")]
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Show the data of every dashboard panel."""
     choices = Choices(**{field.name: getattr(args, field.name) for field in fields(Choices)})
-    return [run_dashboard(spark, args.out, choices).orderBy("panel", "sort_no")]
+    overview = run_dashboard(spark, args.out, choices).orderBy("panel", "sort_no")
+    profile = Dashboard(load_serving_tables(spark, args.out), choices).profile().drop("row_id")
+    return [overview, profile.unpivot([], profile.columns, "field", "value")]
 
 
 def _run_all(spark: SparkSession, args: Arguments) -> list[DataFrame]:
@@ -167,7 +185,7 @@ def _validate(spark: SparkSession, args: Arguments) -> list[DataFrame]:
 def _merge(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Merge the holding updates into the table of current holdings."""
     table = _current(spark, args)
-    table.merge(load(spark, args.data, "holding_updates"))
+    table.merge(load_raw(spark, args.data, "holding_updates"))
     return [table.read().selectExpr("count(1) AS current_holdings")]
 
 
@@ -217,10 +235,10 @@ def _query(spark: SparkSession, args: Arguments) -> list[DataFrame]:
 
 # Each command's function, its options, and the names among which its first argument chooses.
 _COMMANDS = {
-    "extract": (_extract, "source data out cities budget single-line", None),
+    "extract": (_extract, "source out replies geocoder cities budget single-line", None),
     "transform": (_transform, "out no-csv", None),
     "dashboard": (_dashboard, "out metric direction country sector symbol map-sector", None),
-    "run-all": (_run_all, "source data out cities budget single-line", None),
+    "run-all": (_run_all, "source out replies geocoder cities budget single-line", None),
     "import-cache": (_import_cache, "source out", None),
     "backfill-cache": (_backfill_cache, "data out", None),
     "repair-cache": (_repair_cache, "data out", None),
@@ -240,6 +258,7 @@ _COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stakemap")
     parser.add_argument("--rows", type=int, default=100, help="how many rows of a result to show")
+    parser.add_argument("--width", type=int, default=80, help="characters per cell; 0 for all")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.")
     for name, (run, options, names) in _COMMANDS.items():
@@ -259,5 +278,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30} {query.purpose}")
         return
     run = _COMMANDS[args.command][0]
-    for table in run(build_session(), args):
-        table.show(args.rows, truncate=60)
+    try:
+        tables = run(build_session(), args)
+    except (MissingTableError, MissingColumnsError) as missing:
+        raise SystemExit(f"stakemap: {missing}") from missing
+    for table in tables:
+        table.show(args.rows, truncate=args.width)

@@ -72,7 +72,9 @@ def match_misspelled(holdings: DataFrame, cache: DataFrame) -> DataFrame:
     offers = first_by(
         cached.withColumnsRenamed(dict(zip(LOCATION, _MATCHED))), ["place", "pattern"], _MATCHED
     )
-    found = join_on(_patterns(misses), offers, ["place", "pattern"]).selectExpr(
+    # Size estimates overlook that each name has many patterns, so they must not pick a broadcast.
+    met = _patterns(misses).join(offers.hint("merge"), ["place", "pattern"])
+    found = met.selectExpr(
         *LOCATION, *_MATCHED, "IF(place = 0, 0, 1) AS edits", *COORDINATES
     )
     return first_by(found, LOCATION, ["edits", *_MATCHED])

@@ -7,22 +7,24 @@ and how often, never matters.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakemap.functions.values import marker_to_null
 from stakemap.operators.joins import stack
 from stakemap.operators.ranking import last_by
 from stakemap.schemas import quoted
 
 CHANGE_ORDER = ("changed_at", "update_id")
-_IS_VALID = "symbol IS NOT NULL AND nvl(op IN ('upsert', 'delete'), false)"
+OPERATIONS = ("upsert", "delete")
 
 
 def valid_updates(updates: DataFrame) -> DataFrame:
-    """The updates that name a symbol and a known operation."""
-    return updates.where(_IS_VALID)
+    """The cleaned updates that name a symbol and a known operation."""
+    return updates.where(F.col("symbol").isNotNull() & F.col("op").isin(*OPERATIONS))
 
 
 def invalid_updates(updates: DataFrame) -> DataFrame:
-    """The updates that cannot be applied."""
-    return updates.where(~F.expr(_IS_VALID))
+    """The updates, raw or cleaned, that cannot be applied."""
+    is_unknown = F.col("op").isNull() | ~F.col("op").isin(*OPERATIONS)
+    return updates.where(marker_to_null("symbol").isNull() | is_unknown)
 
 
 def latest_changes(valid: DataFrame) -> DataFrame:

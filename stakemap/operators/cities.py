@@ -13,8 +13,8 @@ from stakemap.operators.joins import join_on
 from stakemap.operators.ranking import first_by, top
 from stakemap.operators.totals import (
     ALLOCATION,
-    COMPANIES,
     HOLDINGS,
+    MARKETCAP,
     WEIGHT,
     subtotals,
     sums,
@@ -43,9 +43,8 @@ def geocoded(rows: DataFrame) -> DataFrame:
 
 
 def city_marketcaps(holdings: DataFrame) -> DataFrame:
-    """Market cap and companies per location, over the holdings that have a market cap."""
-    figures = {"total_marketcap": "sum(marketcap)", **COMPANIES}
-    return without_nan(subtotals(with_marketcap(holdings), LOCATION, figures))
+    """The total market cap per location, over the holdings that have one."""
+    return without_nan(subtotals(with_marketcap(holdings), LOCATION, MARKETCAP))
 
 
 def top_cities(holdings: DataFrame, n: int | None = TOP_CITIES) -> DataFrame:

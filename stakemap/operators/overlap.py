@@ -81,6 +81,7 @@ def _candidates(leading: DataFrame, needed: float, block_size: int) -> DataFrame
     small = shared.selectExpr("symbol", "holder AS a", f"{own_block} AS i", f"{every_block} AS j")
     large = shared.selectExpr("symbol", "holder AS b", f"{every_block} AS i", f"{own_block} AS j")
     at_most = "sum(least(a.share, b.share)) + min(least(a.left_after, b.left_after))"
+    # The hint keeps the blocks in separate tasks; a broadcast would pair them where they lie.
     return (
         small.join(large.hint("merge"), ["symbol", "i", "j"])
         .where("a < b")

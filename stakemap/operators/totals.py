@@ -45,6 +45,8 @@ def subtotals(
     cached = [name for name in by if name in COORDINATES]
     per_location = subtotals(holdings, [*own, *LOCATION], figures)
     copies = subtotals(cache, [*LOCATION, *cached], {"copies": "count(1)"})
+    if not cached:
+        copies = copies.where("copies > 1")
     located = join_on(per_location, copies, LOCATION, "left").selectExpr(
         *by, *[f"{name} * nvl(copies, 1) AS {name}" for name in figures]
     )

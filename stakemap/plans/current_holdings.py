@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stakemap.functions.values import utc_day
 from stakemap.operators import changes, live_reports
+from stakemap.operators.cleaning import clean
 from stakemap.operators.enrich import first_rows
 from stakemap.operators.joins import stack
 from stakemap.operators.live_reports import LiveReport
@@ -56,7 +57,7 @@ class CurrentHoldings:
         return changes.apply_changes(self._start, self._changes.read())
 
     def merge(self, updates: DataFrame, tag: str = "", reports: Sequence[LiveReport] = ()) -> None:
-        """Merge cleaned updates, setting the invalid ones aside in the table ``quarantine``.
+        """Merge updates, setting the invalid ones aside as they came in the table ``quarantine``.
 
         The reports are published with the merge, each under its name. Merging updates again
         changes nothing, and a batch whose tag is stored is not even read.
@@ -64,7 +65,9 @@ class CurrentHoldings:
         if tag and self.store.has_tag(tag):
             return
         columns = [name for name in self._start.columns if name in updates.columns]
-        valid = changes.valid_updates(updates).select(*columns, "update_id", "changed_at", "op")
+        valid = changes.valid_updates(clean(updates)).select(
+            *columns, "update_id", "changed_at", "op"
+        )
         version = self.store.draft(tag)
         version.write(
             {

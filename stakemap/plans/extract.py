@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakemap.operators import geocoding
 from stakemap.operators.cities import TOP_CITIES, top_cities
 from stakemap.operators.cleaning import coerce_numbers
-from stakemap.operators.geocoding import LOOKUP_BUDGET, latest_answers, with_lookup_labels
-from stakemap.plans.location_cache import refresh_cache
+from stakemap.plans.location_cache import load_cache_or_empty, refresh_cache
+from stakemap.plans.remote_lookups import Quota, ask_geocoder
 from stakemap.schemas import LOCATION, require_columns
 from stakemap.sources.csv_files import read_holdings_csv
 from stakemap.sources.scratch import materialize
+from stakemap.sources.services import Service
 from stakemap.sources.store import Store, Version
 
 
@@ -32,18 +34,31 @@ def run_extract(
     spark: SparkSession,
     source: str,
     folder: str,
-    responses: DataFrame,
+    geocoder: DataFrame | Service,
     cities: int | None = TOP_CITIES,
-    budget: int | None = LOOKUP_BUDGET,
+    budget: int | None = geocoding.LOOKUP_BUDGET,
     **csv_options,
 ) -> Version:
     """Snapshot the CSV at ``source`` and add its largest cities to the location cache.
 
-    ``responses`` are the stored replies of the geocoder. Returns the new version of the cache,
-    with the tables ``locations``, ``lookups`` (the top cities) and ``report``.
+    The ``geocoder`` is a table of stored replies, or a live service, for which the budget counts
+    per day. Returns the new version of the cache, with the tables ``locations``, ``lookups`` (the
+    top cities) and ``report``.
     """
     snapshot = snapshot_csv(spark, source, folder, **csv_options)
     require_columns(snapshot, (*LOCATION, "marketcap"), "The holdings file")
-    largest = materialize(with_lookup_labels(top_cities(coerce_numbers(snapshot), cities)))
-    answers = latest_answers(responses.join(largest, "full_location", "left_semi"))
+    ranked = top_cities(coerce_numbers(snapshot), cities)
+    largest = materialize(geocoding.with_lookup_labels(ranked))
+    if isinstance(geocoder, DataFrame):
+        answers = geocoding.latest_answers(geocoder.join(largest, "full_location", "left_semi"))
+    else:
+        answers = _live_answers(largest, geocoder, folder, Quota(budget))
     return refresh_cache(largest, answers, folder, budget)
+
+
+def _live_answers(cities: DataFrame, service: Service, folder: str, quota: Quota) -> DataFrame:
+    """The service's answer for each uncached city; ``deferred`` where the quota ran out."""
+    misses = geocoding.cache_misses(cities, load_cache_or_empty(cities.sparkSession, folder))
+    answers = geocoding.latest_answers(ask_geocoder(misses, service, folder, quota))
+    labels = misses.select("full_location").distinct()
+    return labels.join(answers, "full_location", "left").fillna({"outcome": "deferred"})

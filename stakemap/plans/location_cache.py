@@ -15,7 +15,7 @@ from stakemap.schemas import CACHE_COLUMNS, LOCATION, TABLE_SCHEMAS, require_col
 from stakemap.sources.scratch import materialize
 from stakemap.sources.store import Store, Version, read_together
 
-_MAX_APPENDS = 32
+MAX_APPENDS = 32
 
 
 def cache_store(spark: SparkSession, folder: str) -> Store:
@@ -49,7 +49,7 @@ def append_to_cache(rows: DataFrame, folder: str, tag: str = "") -> Version:
     """Publish new rows alone, and only now and then the whole cache, to keep reading it cheap."""
     spark = rows.sparkSession
     store, tables = cache_store(spark, folder), {"added": rows}
-    if len(store.since("locations")) > _MAX_APPENDS:
+    if len(store.since("locations")) > MAX_APPENDS:
         tables["locations"] = stack([load_cache(spark, folder, with_response_id=True), rows])
     return store.publish(tables, tag)
 

@@ -39,18 +39,25 @@ class Quota:
         return max(self.calls - ledger.read_appended("booked").agg(F.sum("calls")).first()[0], 0)
 
 
-def geocode_live(
-    holdings: DataFrame, service: Service, folder: str, quota: Quota | None = None
+def ask_geocoder(
+    misses: DataFrame, service: Service, folder: str, quota: Quota | None = None
 ) -> DataFrame:
-    """Geocode the largest uncached headquarters by ``full_location`` and add them to the cache.
+    """Ask for the ``full_location`` of the largest cities, as far as the quota allows.
 
-    Returns the parsed replies of all runs so far, which are kept in ``<folder>/geocode_replies``.
+    Returns the replies of all runs so far, which are kept in ``<folder>/geocode_replies``.
     """
-    cache = load_cache_or_empty(holdings.sparkSession, folder)
-    misses = materialize(geocoding.cache_misses(city_marketcaps(holdings), cache))
     labels = misses.groupBy("full_location").agg(F.max("total_marketcap").alias("priority"))
     order = largest_first("priority", "full_location")
-    replies = _call(service, labels, ["full_location"], order, folder, "geocode_replies", quota)
+    return _call(service, labels, ["full_location"], order, folder, "geocode_replies", quota)
+
+
+def geocode_live(
+    holdings: DataFrame, service: Service, folder: str, quota: Quota | None = None
+) -> DataFrame:
+    """Spend the quota on uncached headquarters, cache those found and return the parsed replies."""
+    cache = load_cache_or_empty(holdings.sparkSession, folder)
+    misses = materialize(geocoding.cache_misses(city_marketcaps(holdings), cache))
+    replies = ask_geocoder(misses, service, folder, quota)
     lookups = geocoding.resolve(misses, geocoding.latest_answers(replies))
     save_cache(geocoding.append_locations(cache, lookups), folder)
     return geocoding.parse_responses(replies)

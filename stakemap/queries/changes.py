@@ -9,7 +9,7 @@ from stakemap.plans.current_holdings import CurrentHoldings, merge_by_month
 from stakemap.queries.views import ALLOCATION, PLACE, statement, total
 from stakemap.schemas import ATTRIBUTES, SUMMARY
 from stakemap.sources.scratch import scratch_folder
-from stakemap.sources.tables import load, load_all
+from stakemap.sources.tables import load, load_all, load_raw
 
 _NEWEST_FIRST = "ORDER BY changed_at DESC, update_id DESC"
 
@@ -20,9 +20,9 @@ def _holdings_and_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 def merge_holding_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored holdings table after all upserts and deletes are merged into it."""
-    holdings, updates = _holdings_and_updates(spark, data_dir)
+    holdings = load(spark, data_dir, "holdings")
     table = CurrentHoldings.start_from(holdings, scratch_folder(spark), (*ATTRIBUTES, SUMMARY))
-    table.merge(updates)
+    table.merge(load_raw(spark, data_dir, "holding_updates"))
     return table.read()
 
 
@@ -32,7 +32,8 @@ MERGE_HOLDING_UPDATES_SQL = statement("""
 
 def incremental_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored country summary after each monthly batch of updates."""
-    return merge_by_month(*_holdings_and_updates(spark, data_dir), scratch_folder(spark))
+    updates = load_raw(spark, data_dir, "holding_updates")
+    return merge_by_month(load(spark, data_dir, "holdings"), updates, scratch_folder(spark))
 
 
 INCREMENTAL_COUNTRY_SUMMARY_SQL = statement(

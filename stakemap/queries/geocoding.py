@@ -17,7 +17,7 @@ REPORTED_BUDGETS = (5, 50, 5000)
 
 
 def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return city_marketcaps(load(spark, data_dir, "holdings")).drop("num_companies")
+    return city_marketcaps(load(spark, data_dir, "holdings"))
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from stakemap.schemas import ATTRIBUTES, CACHE_COLUMNS, LOCATION, MEASURES
 from stakemap.sources.tables import load, load_all, load_raw
 
 _CITY_TOTALS = f"""
-    SELECT {PLACE}, {total("marketcap")} AS total_marketcap, count(symbol) AS num_companies
+    SELECT {PLACE}, {total("marketcap")} AS total_marketcap
     FROM typed WHERE marketcap IS NOT NULL GROUP BY ALL"""
 
 
@@ -122,7 +122,7 @@ FILTER_NONBLANK_LABEL_SQL = statement(f"""
 
 
 def city_marketcap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market cap and companies of every headquarters location."""
+    """The total market cap of every headquarters location."""
     return cities.city_marketcaps(load(spark, data_dir, "holdings"))
 
 
@@ -130,7 +130,7 @@ CITY_MARKETCAP_SQL = statement(_CITY_TOTALS)
 
 
 def top_by_marketcap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 locations with the most market cap, with their numbers of companies."""
+    """The 20 locations with the most market cap, before they are labelled."""
     return top(city_marketcap(spark, data_dir), cities.by_marketcap(), cities.TOP_CITIES)
 
 

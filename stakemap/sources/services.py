@@ -61,9 +61,10 @@ class HttpService:
     def __call__(self, requests: DataFrame) -> DataFrame:
         reply = StructType.fromDDL("requested_at timestamp, http_status int, body string")
         schema = StructType([*requests.schema, *reply])
-        return requests.repartition(self.tasks).mapInPandas(self._call_each, schema)
+        return requests.repartition(self.tasks).mapInPandas(self.call_in_task, schema)
 
-    def _call_each(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call_in_task(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add the replies to one task's requests."""
         # A lost attempt may have spent its quota, so its requests stay open for a later run.
         if TaskContext.get().attemptNumber():
             return

@@ -183,7 +183,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""
-        return self._fold(self.pieces())
+        return self._fold(self.pieces()) if len(self._paths()) > 1 else self.pieces()
 
     def updated_with(self, rows: DataFrame) -> dict[str, DataFrame]:
         """What the next version must hold to merge the rows into the table."""

@@ -5,6 +5,7 @@ have been seen.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +31,11 @@ def enrich_updates(
     """Append each upsert once, with derived measures and cached coordinates."""
 
     def tables(batch: DataFrame) -> dict[str, DataFrame]:
-        upserts = valid_updates(batch).where("op = 'upsert'").drop("op", "received_at")
+        upserts = valid_updates(clean(batch)).where("op = 'upsert'").drop("op", "received_at")
         return {"enriched": enrich(upserts, cache), "quarantine": invalid_updates(batch)}
 
     store = enriched_store(updates.sparkSession, folder)
-    return publish_batches(clean(updates.dropDuplicates(["update_id"])), store, tables, every)
+    return publish_batches(updates.dropDuplicates(["update_id"]), store, tables, every)
 
 
 def merge_updates(
@@ -44,9 +45,7 @@ def merge_updates(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the current holdings up to date, publishing any reports together with each batch."""
-    return start(
-        clean(updates), table.store, lambda batch, tag: table.merge(batch, tag, reports), every
-    )
+    return start(updates, table.store, partial(table.merge, reports=reports), every)
 
 
 def prices_store(spark: SparkSession, folder: str) -> Store:

@@ -8,7 +8,8 @@ from stakemap.operators import geocoding
 from stakemap.operators.cache_upkeep import match_misspelled
 from stakemap.operators.repeated_runs import schedule_runs
 from stakemap.plans import location_cache
-from tests.support import assert_same_rows, at, column, found, holdings, table
+from stakemap.queries.geocoding import RESOLVE_COORDINATES_SQL, geocode_repeated_runs
+from tests.support import assert_same_rows, at, column, found, holdings, run_sql, table
 
 CITIES = "city string, state string, country string, total_marketcap double, full_location string"
 ANSWERS = "full_location string, outcome string, lat double, lon double"
@@ -99,6 +100,24 @@ def test_scheduled_runs_equal_runs_played_one_by_one(spark, budget, empty_share,
     assert_same_rows(scheduled, _play_runs(queue, budget))
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_the_repeated_runs_query_equals_runs_played_one_by_one(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    misses = run_sql(f"{RESOLVE_COORDINATES_SQL} ORDER BY rank_no", data_dir)
+    played = _play_runs([(miss["full_location"], miss.pop("status")) for miss in misses], 50)
+    expected = [{**misses[int(place)], "run_no": run_no} for place, run_no in played]
+    assert_same_rows(geocode_repeated_runs(spark, data_dir), expected)
+
+
+def test_appended_rows_survive_the_rewrite_of_the_whole_cache(spark, folder, monkeypatch):
+    monkeypatch.setattr(location_cache, "MAX_APPENDS", 1)
+    location_cache.save_cache(table(spark, "location_cache", [{"city": "A"}]), folder)
+    for city in "BCD":
+        location_cache.append_to_cache(table(spark, "location_cache", [{"city": city}]), folder)
+    assert sorted(column(location_cache.load_cache(spark, folder), "city")) == list("ABCD")
+    assert len(location_cache.cache_store(spark, folder).since("locations")) == 2
+
+
 def _edits(left: str, right: str) -> int:
     if not left or not right:
         return len(left + right)

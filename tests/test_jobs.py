@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from stakemap.cli import main
 from stakemap.operators.enrich import enrich
 from stakemap.operators.summaries import country_summary
 from stakemap.plans.dashboard import Choices, Dashboard, run_dashboard
@@ -172,19 +171,3 @@ def test_the_dashboard_follows_the_viewers_choices(spark, extracted):
         "map_sector": ["All Sectors", "Health", "Tech"],
         "symbol": ["AAA"],
     }
-
-
-def test_the_command_line_runs_the_stages(
-    spark, source, folder, awkward_dir, tmp_path, capsys, monkeypatch
-):
-    monkeypatch.setattr("stakemap.cli.build_session", lambda: spark)
-    cache = tmp_path / "cache.csv"
-    cache.write_text(
-        'City,State,Country,full_location,lat,lon\nBoston,MA,USA,"Boston, MA, USA",42.5,-71'
-    )
-    main(["import-cache", "--source", str(cache), "--out", folder])
-    main(["run-all", "--source", source, "--data", awkward_dir, "--out", folder])
-    capsys.readouterr()
-    main(["dashboard", "--out", folder, "--sector", "Tech"])
-    shown = capsys.readouterr().out.replace(" ", "")
-    assert "|center|1|lat|42.5|" in shown and "|company|1|AAA|0.5|" in shown

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stakemap.queries.catalog import catalog
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, rows_of, run_sql
 
 QUERIES = {name: query for name, query in catalog().items() if query.sql}
 
@@ -13,19 +13,18 @@ QUERIES = {name: query for name, query in catalog().items() if query.sql}
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The rows of each selected case. Small queries mostly wait, so several run at a time."""
-    selected = request.session.items
-    cases = [item.callspec.params for item in selected if item.module is request.module]
+    sessions = {"sample_dir": spark, "awkward_dir": spark.newSession()}
+    for key, value in LIKE_A_CLUSTER.items():
+        sessions["awkward_dir"].conf.set(key, value)
+    folders = {data: request.getfixturevalue(data) for data in sessions}
 
-    def run(name: str, data_dir: str) -> list[dict]:
-        return rows_of(QUERIES[name].run(spark, data_dir))
+    def run(name: str, data: str) -> list[dict]:
+        return rows_of(QUERIES[name].run(sessions[data], folders[data]))
 
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
-    }
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

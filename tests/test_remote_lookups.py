@@ -3,17 +3,22 @@
 import io
 import json
 from datetime import date
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.request import Request
 
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from stakemap.operators.weather import city_weather
+from stakemap.plans.extract import run_extract
 from stakemap.plans.location_cache import load_cache, save_cache
 from stakemap.plans.remote_lookups import Quota, fetch_place_details, fetch_weather, geocode_live
+from stakemap.queries.geocoding import RESOLVE_COORDINATES_SQL, geocode_live_service
 from stakemap.sources.services import UNREACHABLE, HttpService, send_request
-from tests.support import assert_same_rows, column, found, holdings, table
+from tests.support import assert_same_rows, column, found, holdings, run_sql, table
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -80,6 +85,32 @@ def test_geocoding_spends_the_quota_on_the_largest_cities(spark, folder, network
     assert sorted(column(load_cache(spark, folder), "city")) == ["B", "C", "D"]
 
 
+def test_the_extract_job_asks_only_for_uncached_top_cities(spark, tmp_path, folder, network):
+    source = tmp_path / "holdings.csv"
+    source.write_text("City,State,Country,Marketcap\nA,,,4\nB,,,3\nC,,,2\nD,,,1")
+    save_cache(table(spark, "location_cache", [{"full_location": "A, ,"}]), folder)
+    service = network.service({"location": "full_location"}, found(1, 2))
+    version = run_extract(spark, str(source), folder, service, cities=3, budget=1)
+    statuses = version.read("lookups").select("city", "status")
+    assert_same_rows(statuses, [("A", "cached"), ("B", "ok"), ("C", "deferred")])
+    assert [call["location"] for call in network.calls()] == ["B, ,"]
+
+
+def test_a_dry_run_gets_the_stored_answers_of_the_largest_misses(spark, sample_dir):
+    misses = run_sql(f"{RESOLVE_COORDINATES_SQL} ORDER BY rank_no", sample_dir)
+    answers = [(row["full_location"], row["status"], row["lat"], row["lon"]) for row in misses]
+    # Locations that share a label need only one call.
+    first_labels = list(dict.fromkeys(answers))[:50]
+    assert_same_rows(geocode_live_service(spark, sample_dir).drop("response_id"), first_labels)
+
+
+def test_a_retried_task_does_not_call_again(network, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(attemptNumber=lambda: 1))
+    service = network.service({"location": "full_location"}, "{}")
+    assert not list(service.call_in_task(iter([pd.DataFrame({"full_location": ["A"]})])))
+    assert not network.calls()
+
+
 def test_a_run_that_dies_keeps_its_calls_booked(spark, folder):
     def dying(requests):
         raise InterruptedError
