@@ -70,10 +70,10 @@ def match_misspelled(holdings: DataFrame, cache: DataFrame) -> DataFrame:
     cached = _patterns(location_points(cache.where("city IS NOT NULL")))
     # Candidates of one location agree on which parts are null, so null order plays no role.
     offers = first_by(
-        cached.withColumnsRenamed(dict(zip(LOCATION, _MATCHED))), ["place", "pattern"], _MATCHED
+        cached.withColumnsRenamed(dict(zip(LOCATION, _MATCHED))), ["pattern", "place"], _MATCHED
     )
     # Size estimates overlook that each name has many patterns, so they must not pick a broadcast.
-    met = _patterns(misses).join(offers.hint("merge"), ["place", "pattern"])
+    met = _patterns(misses).join(offers.hint("merge"), ["pattern", "place"])
     found = met.selectExpr(
         *LOCATION, *_MATCHED, "IF(place = 0, 0, 1) AS edits", *COORDINATES
     )
@@ -81,12 +81,17 @@ def match_misspelled(holdings: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def _patterns(locations: DataFrame) -> DataFrame:
-    """Each location under its folded name (place 0) and with each character or gap left open."""
+    """Each location under its folded name (place 0), and with each character or gap left open.
+
+    A pattern is a digest of the state, the country and the name without the open character.
+    """
     city, state, country = (F.lower(strip(name)) for name in LOCATION)
-    rest = "IF(place = 0, name, left(name, place - 1) || substr(name, place + 1 - slot % 2))"
+    digest = "unhex(md5(region || {}))".format
+    intact = "transform(sequence(0, length(name) + 1), place -> struct(place, whole AS pattern))"
+    one_removed = f"""transform(array_repeat(0, length(name)), (zero, kept) -> struct(
+        kept + 1 AS place, {digest("left(name, kept) || substr(name, kept + 2)")} AS pattern))"""
     return (
         locations.withColumns({"name": city, "region": F.to_json(F.array(state, country))})
-        .withColumn("slot", F.expr("explode(sequence(0, 2 * length(name) + 1))"))
-        .withColumn("place", F.expr("int((slot + 1) DIV 2)"))
-        .selectExpr(*locations.columns, "place", f"unhex(md5(region || {rest})) AS pattern")
+        .withColumn("whole", F.expr(digest("name")))
+        .selectExpr(*locations.columns, f"inline({intact} || {one_removed})")
     )

@@ -146,4 +146,4 @@ def company_drilldown(
 def company_profiles(holdings: DataFrame) -> DataFrame:
     """The profile of every sector and symbol that can be chosen."""
     fields = profile_fields(_selectable(holdings))
-    return format_profiles(first_by(fields, ["sector", "symbol"], ["row_id"]))
+    return format_profiles(first_by(fields, ["symbol", "sector"], ["row_id"]))

@@ -1,41 +1,14 @@
-"""What business summaries name: countries, other places, organisations, products and dates."""
+"""Known names, such as those of countries, found in business summaries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.functions.text import WORD_CHARACTER, joined_words, tokens
-from stakemap.functions.values import strip, total
-from stakemap.operators.joins import join_on, stack
-from stakemap.operators.ranking import first_by
+from stakemap.functions.text import CAPITAL, joined_words, tokens
+from stakemap.functions.values import total
+from stakemap.operators.joins import join_on
 from stakemap.schemas import SUMMARY
 from stakemap.sources.scratch import materialize, spread
 
-# Words that end a company's name, and phrases that one follows.
-_DESIGNATORS = (
-    "AG|Associates|Bank|Brands|Co\\.|Company|Corp\\.?|Corporation|Enterprises|GmbH|Group|Holdings|"
-    "Inc\\.?|Incorporated|Industries|International|Limited|LLC|Ltd|N\\.V\\.|Partners|plc|S\\.A\\.|"
-    "Ventures"
-)
-_DEALS = "acquired|bought|merged with|subsidiary of|took over"
-_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
-
-_CAPITAL = r"[\p{Lu}\p{Lo}]"
-_PROPER = rf"(?!(?:The|A|An|In|It|Its) ){_CAPITAL}[\p{{L}}\p{{M}}\p{{Nd}}&'-]*+"
-_DESIGNATED = rf",? (?:{_DESIGNATORS})(?!{WORD_CHARACTER})"
-_SHAPES = {
-    "product": rf'(?<=["“]){_PROPER}(?: {_PROPER})*+(?=["”])|{_PROPER}(?=[®™])',
-    "organisation": (
-        rf"{_PROPER}(?:(?!{_DESIGNATED}) (?:& )?{_PROPER})*+(?:{_DESIGNATED})++"
-        rf"|(?<=(?:{_DEALS}) ){_PROPER}(?: {_PROPER})*+"
-    ),
-    "date": rf"(?:(?:\d\d? )?(?:{_MONTHS}) (?:\d\d?, )?)?(?:1[6-9]|20)\d\d(?:-\d\d-\d\d)?",
-}
-# One group per shape, in a single pattern so that no two entities overlap.
-_ENTITY = (
-    rf"(?=[\p{{Lu}}\p{{Lo}}\d])(?<!{WORD_CHARACTER})"
-    rf"(?:{'|'.join(f'({shape})' for shape in _SHAPES.values())})(?!{WORD_CHARACTER})"
-)
-
 
 def find_names(texts: DataFrame, names: DataFrame, capitalised: bool = False) -> DataFrame:
     """Count the ``occurrences`` of each ``name``, given as lower-case words, in each ``text``.
@@ -54,7 +27,7 @@ def find_names(texts: DataFrame, names: DataFrame, capitalised: bool = False) ->
     starts = (
         texts.withColumn("text", tokens("text"))
         .selectExpr("*", "posexplode_outer(text) AS (place, token)")
-        .where(F.col("token").rlike(f"^{_CAPITAL}") if capitalised else F.lit(True))
+        .where(F.col("token").rlike(f"^{CAPITAL}") if capitalised else F.lit(True))
         .withColumn("head", F.lower("token"))
         .withColumn("ahead", F.slice("text", F.col("place") + 1, longest))
     )
@@ -81,7 +54,7 @@ def find_names(texts: DataFrame, names: DataFrame, capitalised: bool = False) ->
 def country_mentions(holdings: DataFrame) -> DataFrame:
     """Per country, its mentions, and the weight of all and of foreign holdings that mention it."""
     names = holdings.select("country").distinct().select(joined_words("country").alias("name"))
-    texts = _summaries(holdings, "weight", "country")
+    texts = summary_texts(holdings, "weight", "country")
     return (
         find_names(texts, names)
         .withColumn("is_home", joined_words("country").eqNullSafe(F.col("name")))
@@ -95,45 +68,7 @@ def country_mentions(holdings: DataFrame) -> DataFrame:
     )
 
 
-def named_entities(holdings: DataFrame) -> DataFrame:
-    """Each summary's organisations, products, dates and places, with their ``occurrences``.
-
-    The first three are known by their shape. Places are the headquarters cities and countries of
-    the holdings, found outside the other entities and given in their most common spelling.
-    """
-    texts = _summaries(holdings)
-    by_shape = [
-        part
-        for group, kind in enumerate(_SHAPES, 1)
-        for part in (F.lit(kind), F.regexp_extract_all("text", F.lit(_ENTITY), group))
-    ]
-    shaped = (
-        texts.select("row_id", F.explode(F.create_map(*by_shape)).alias("entity_type", "entities"))
-        .withColumn("entity", F.explode(F.array_remove("entities", "")))
-        .groupBy("row_id", "entity_type", "entity")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    places = materialize(_known_places(holdings))
-    rest = texts.withColumn("text", F.regexp_replace("text", _ENTITY, "0"))
-    placed = (
-        find_names(rest, places, capitalised=True)
-        .join(places, "name")
-        .selectExpr("row_id", "'place' AS entity_type", "entity", "occurrences")
-    )
-    return stack([shaped, placed])
-
-
-def _known_places(holdings: DataFrame) -> DataFrame:
-    """Each headquarters city and country as a ``name``, with its usual spelling as ``entity``."""
-    spellings = (
-        holdings.selectExpr("explode(array(city, country)) AS entity")
-        .groupBy("entity")
-        .count()
-        .withColumns({"name": joined_words("entity"), "entity": strip("entity")})
-    )
-    return first_by(spellings, ["name"], [-F.col("count"), "entity"])
-
-
-def _summaries(holdings: DataFrame, *columns: str) -> DataFrame:
+def summary_texts(holdings: DataFrame, *columns: str) -> DataFrame:
+    """The business summaries as ``text``, with ``row_id`` and the chosen columns."""
     texts = holdings.select("row_id", *columns, F.col(SUMMARY).alias("text"))
     return spread(texts.where("text IS NOT NULL"))

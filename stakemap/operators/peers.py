@@ -70,8 +70,8 @@ def peer_percentiles(holdings: DataFrame) -> DataFrame:
     by_growth = places.where("measure = 'revenuegrowth'").selectExpr(
         "sector", "value AS revenuegrowth", "percentile AS growth_percentile"
     )
-    sized = join_on(companies, by_size, ["sector", "marketcap"], "left")
-    placed = join_on(sized, by_growth, ["sector", "revenuegrowth"], "left")
+    sized = join_on(companies, by_size, ["marketcap", "sector"], "left")
+    placed = join_on(sized, by_growth, ["revenuegrowth", "sector"], "left")
     return placed.drop("marketcap", "revenuegrowth")
 
 

@@ -25,11 +25,11 @@ def dedupe_holdings(holdings: DataFrame, folder: str) -> Version:
 def publish_profiles(holdings: DataFrame, folder: str) -> DataFrame:
     """Publish every company's profile in ``<folder>/profiles``.
 
-    Each file is sorted by sector and symbol, so that a lookup skips most of it.
+    Each file is sorted by symbol and sector, so that a lookup skips most of it.
     """
     profiles = explore.company_profiles(add_derived_measures(holdings))
     store = Store(holdings.sparkSession, f"{folder}/profiles")
-    version = store.publish({"profiles": profiles.sortWithinPartitions("sector", "symbol")})
+    version = store.publish({"profiles": profiles.sortWithinPartitions("symbol", "sector")})
     return version.read("profiles")
 
 

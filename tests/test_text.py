@@ -8,6 +8,7 @@ import pytest
 
 from stakemap.operators import mentions
 from stakemap.operators.enrich import first_rows
+from stakemap.operators.entities import named_entities
 from stakemap.operators.similarity import similar_companies
 from stakemap.schemas import SUMMARY
 from stakemap.sources.tables import load
@@ -63,7 +64,7 @@ def test_named_entities(spark):
         {"country": "North Zanthe "},
     ]
     assert_same_rows(
-        mentions.named_entities(holdings(spark, rows)).drop("row_id"),
+        named_entities(holdings(spark, rows)).drop("row_id"),
         [
             ("organisation", "Zanthe Mills & Sons, Inc.", 1),
             ("organisation", "Belvo Frontier", 1),
@@ -82,7 +83,7 @@ def test_entities_recall_the_names_and_cities_that_summaries_state(spark, sample
     typed = load(spark, sample_dir, "holdings")
     found = {
         (row["row_id"], row["entity_type"], _words(row["entity"]))
-        for row in rows_of(mentions.named_entities(typed))
+        for row in rows_of(named_entities(typed))
     }
     for kind, name in (("organisation", "longname"), ("place", "city")):
         stated = {
