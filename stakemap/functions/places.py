@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stakemap.functions.values import strip
 
+EARTH_RADIUS_KM = 6371.0
 # Web maps are square, which cuts them off at this latitude.
 MERCATOR_LIMIT = 85.0511
 
@@ -29,6 +30,14 @@ def in_range() -> Column:
     return has_coordinates() & F.expr("lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180")
 
 
+def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The distance between two points along a great circle."""
+    along = f"pow(sin(radians({lat_a} - {lat_b}) / 2), 2)"
+    across = f"pow(sin(radians({lon_a} - {lon_b}) / 2), 2)"
+    haversine = f"{along} + cos(radians({lat_a})) * cos(radians({lat_b})) * {across}"
+    return 2 * EARTH_RADIUS_KM * F.expr(f"asin(sqrt(least(abs({haversine}), 1)))")
+
+
 def point_geometry() -> Column:
     """A GeoJSON point in EPSG:4326, which puts the longitude first."""
     return F.expr("named_struct('type', 'Point', 'coordinates', array(lon, lat))")

@@ -82,6 +82,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
+def fold(text: str) -> Column:
+    """The text without padding and in lower case, in which its spelling variants agree."""
+    return F.lower(strip(text))
+
+
 def utc_day(timestamp: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.functions.places import in_range, lookup_label
-from stakemap.functions.values import nan_to_null, strip
+from stakemap.functions.places import distance_km, in_range, lookup_label
+from stakemap.functions.values import fold, nan_to_null
 from stakemap.operators.cities import location_points
 from stakemap.operators.joins import join_on
 from stakemap.operators.ranking import first_by
@@ -34,6 +34,25 @@ def audit_cache(cache: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
+def suspect_points(cache: DataFrame, answers: DataFrame, tolerance_km: float = 25.0) -> DataFrame:
+    """The locations whose cached point is far from the geocoder's answer, though on the globe.
+
+    The ``finding`` is ``swapped`` if exchanging latitude and longitude mends it, else ``distant``.
+    """
+    answered = answers.where(in_range()).selectExpr(
+        "full_location", "lat AS answer_lat", "lon AS answer_lon"
+    )
+    is_swapped = distance_km("lon", "lat", "answer_lat", "answer_lon") <= tolerance_km
+    return (
+        location_points(cache)
+        .join(answered, lookup_label() == F.col("full_location"))
+        .drop("full_location")
+        .withColumn("distance_km", distance_km("lat", "lon", "answer_lat", "answer_lon"))
+        .where(F.col("distance_km") > tolerance_km)
+        .withColumn("finding", F.when(is_swapped, "swapped").otherwise("distant"))
+    )
+
+
 def repair_cache(cache: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per cached location, with its ``repair``.
 
@@ -85,7 +104,7 @@ def _patterns(locations: DataFrame) -> DataFrame:
 
     A pattern is a digest of the state, the country and the name without the open character.
     """
-    city, state, country = (F.lower(strip(name)) for name in LOCATION)
+    city, state, country = map(fold, LOCATION)
     digest = "unhex(md5(region || {}))".format
     intact = "transform(sequence(0, length(name) + 1), place -> struct(place, whole AS pattern))"
     one_removed = f"""transform(array_repeat(0, length(name)), (zero, kept) -> struct(

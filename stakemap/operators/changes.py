@@ -4,16 +4,17 @@ Updates take effect in *change order*: by ``changed_at``, then ``update_id``. Wh
 and how often, never matters.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.functions.values import marker_to_null
+from stakemap.functions.values import marker_to_null, utc_day
 from stakemap.operators.joins import stack
 from stakemap.operators.ranking import last_by
 from stakemap.schemas import quoted
 
 CHANGE_ORDER = ("changed_at", "update_id")
 OPERATIONS = ("upsert", "delete")
+LATE_AFTER_HOURS = 24
 
 
 def valid_updates(updates: DataFrame) -> DataFrame:
@@ -23,8 +24,34 @@ def valid_updates(updates: DataFrame) -> DataFrame:
 
 def invalid_updates(updates: DataFrame) -> DataFrame:
     """The updates, raw or cleaned, that cannot be applied."""
+    return updates.where(_is_invalid())
+
+
+def _is_invalid() -> Column:
     is_unknown = F.col("op").isNull() | ~F.col("op").isin(*OPERATIONS)
-    return updates.where(marker_to_null("symbol").isNull() | is_unknown)
+    return marker_to_null("symbol").isNull() | is_unknown
+
+
+def is_late() -> Column:
+    """Whether an update arrived too long after it took effect; other updates play no role."""
+    delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
+    return delay > LATE_AFTER_HOURS * 3600 * 10**6
+
+
+def feed_health(updates: DataFrame) -> DataFrame:
+    """Per day of arrival: the updates, their extra copies, and how many were invalid or late."""
+    distinct = updates.groupBy(
+        "update_id",
+        utc_day("received_at").alias("received_on"),
+        _is_invalid().alias("is_invalid"),
+        is_late().alias("is_late"),
+    ).count()
+    return distinct.groupBy("received_on").agg(
+        F.expr("count(1) AS num_updates"),
+        F.expr("sum(count - 1) AS num_copies"),
+        F.expr("count_if(is_invalid) AS num_invalid"),
+        F.expr("count_if(is_late) AS num_late"),
+    )
 
 
 def latest_changes(valid: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakemap.functions.ordering import largest_first
+from stakemap.functions.places import EARTH_RADIUS_KM
 from stakemap.functions.values import total
 from stakemap.operators.cities import point_totals
 from stakemap.operators.components import with_component
@@ -22,7 +23,6 @@ from stakemap.operators.totals import sums, without_nan
 from stakemap.schemas import LOCATION
 from stakemap.sources.scratch import materialize
 
-EARTH_RADIUS_KM = 6371.0
 NEIGHBOURHOOD_KM = 25.0
 
 _AXES = ("x", "y", "z")

@@ -1,12 +1,15 @@
 """Checks on the holdings, for the faults that sums and means would pass over in silence."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.functions.values import marker_to_null, to_number
+from stakemap.functions.values import fold, marker_to_null, to_number
 from stakemap.operators.cleaning import clean
 from stakemap.operators.joins import join_on, one_row, stack
-from stakemap.operators.totals import aggregates
+from stakemap.operators.ranking import first_by
+from stakemap.operators.totals import HOLDINGS, WEIGHT, aggregates, subtotals, without_nan
 from stakemap.schemas import ATTRIBUTES, MEASURES, NEEDED_COLUMNS, quoted, require_columns
 from stakemap.sources.scratch import materialize
 
@@ -123,3 +126,24 @@ def split_repeats(marked: DataFrame) -> dict[str, DataFrame]:
         "kept": stack(kept).drop("first_row_id"),
         "set_aside": marked.where("symbol IS NULL OR row_id > first_row_id"),
     }
+
+
+def spelling_variants(
+    holdings: DataFrame, columns: Sequence[str] = ("sector", "industry", "country")
+) -> DataFrame:
+    """The values that differ from a more usual one only by case or padding, with their weight.
+
+    Each gets a bar of its own in the charts, so this is the list to correct them by.
+    """
+    values = holdings.unpivot("weight", list(columns), "column_name", "value")
+    spellings = subtotals(
+        values.where("value IS NOT NULL"), ["column_name", "value"], HOLDINGS | WEIGHT
+    ).withColumn("folded", fold("value"))
+    family = ["column_name", "folded"]
+    usual = first_by(spellings, family, [-F.col("num_holdings"), "value"])
+    variants = spellings.join(usual.selectExpr(*family, "value AS usual_value"), family)
+    return without_nan(
+        variants.where("value != usual_value").select(
+            "column_name", "value", "usual_value", *HOLDINGS, *WEIGHT
+        )
+    )

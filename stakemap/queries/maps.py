@@ -10,6 +10,7 @@ from stakemap.queries.views import (
     PLACE,
     REPLY,
     json_number,
+    kilometres,
     ratio,
     same_place,
     statement,
@@ -33,10 +34,9 @@ _SITES = f"""
     FROM (SELECT p.*, coalesce(sum(marketcap), 0) AS marketcap, sum(weight) AS weight,
                  count(symbol) AS companies
           FROM points p LEFT JOIN typed h ON {same_place("h", "p")} GROUP BY ALL)"""
-_NEIGHBOURS = """
-    SELECT a.site, b.site AS neighbour FROM sites a JOIN sites b
-    ON 2 * 6371 * asin(sqrt(least(1, sin(radians(a.lat - b.lat) / 2) ** 2 + cos(radians(a.lat))
-           * cos(radians(b.lat)) * sin(radians(a.lon - b.lon) / 2) ** 2))) <= 25"""
+_NEIGHBOURS = f"""
+    SELECT a.site, b.site AS neighbour
+    FROM sites a JOIN sites b ON {kilometres("a.lat", "a.lon", "b.lat", "b.lon")} <= 25"""
 
 
 def _holdings_and_cache(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakemap.operators import portfolios
 from stakemap.operators.overlap import overlapping_portfolios
+from stakemap.operators.returns import sector_returns
 from stakemap.plans.allocations import load_allocations, publish_allocations
-from stakemap.queries.views import PLACE, defined, same_place, statement, total
+from stakemap.queries.views import PLACE, defined, ratio, same_place, statement, total
 from stakemap.sources.scratch import scratch_folder
 from stakemap.sources.tables import load, load_all
 
@@ -127,3 +128,33 @@ FUND_LOOK_THROUGH_SQL = statement(
 def capped_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's shares before and after capping every company at 10%."""
     return portfolios.cap_weights(load(spark, data_dir, "portfolio_positions"))
+
+
+def portfolio_sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sector adds to a statement's price return over the following month."""
+    tables = load_all(spark, data_dir, "portfolio_positions", "holdings", "holding_updates")
+    return sector_returns(*tables)
+
+
+PORTFOLIO_SECTOR_RETURNS_SQL = statement(
+    f"""
+    SELECT portfolio_id, as_of, sector, sum(share) AS share,
+           {total("IF(gain IS NULL, NULL, share)")} AS priced_share,
+           {total("share * gain")} AS contribution,
+           {ratio("contribution", "priced_share")} AS sector_return
+    FROM (SELECT *, CASE WHEN opening > 0 AND closing > 0 AND isfinite(opening + closing)
+                         THEN closing / opening - 1 END AS gain FROM priced)
+    GROUP BY portfolio_id, as_of, sector""",
+    priced="""
+    SELECT s.*, first(sector ORDER BY recency) FILTER (day <= as_of) AS sector,
+           first(currentprice ORDER BY recency) FILTER (day <= as_of) AS opening,
+           first(currentprice ORDER BY recency)
+               FILTER (day <= last_day(as_of + INTERVAL 1 MONTH)) AS closing
+    FROM shares s LEFT JOIN (
+        SELECT symbol, IF(op = 'upsert', sector, NULL) AS sector,
+               IF(op = 'upsert', currentprice, NULL) AS currentprice,
+               coalesce(changed_at::DATE, '-infinity') AS day,
+               row_number() OVER (ORDER BY changed_at DESC, update_id DESC) AS recency
+        FROM timeline) USING (symbol)
+    GROUP BY ALL""",
+)

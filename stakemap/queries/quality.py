@@ -1,9 +1,11 @@
-"""Faults in the holdings and in the location cache."""
+"""Faults in the holdings, their updates and the location cache."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakemap.operators import quality
-from stakemap.operators.cache_upkeep import audit_cache
+from stakemap.operators.cache_upkeep import audit_cache, suspect_points
+from stakemap.operators.changes import feed_health
+from stakemap.operators.geocoding import latest_answers
 from stakemap.plans import curated
 from stakemap.queries.views import (
     IN_RANGE,
@@ -11,10 +13,14 @@ from stakemap.queries.views import (
     PLACE,
     VALUES,
     defined,
+    kilometres,
     number,
     same_place,
     statement,
+    stripped,
     text,
+    total,
+    utc,
 )
 from stakemap.schemas import ATTRIBUTES, MEASURES
 from stakemap.sources.scratch import scratch_folder, spread
@@ -99,3 +105,47 @@ LOCATION_CACHE_AUDIT_SQL = statement(f"""
     LEFT JOIN typed h ON {same_place("h", "c")}
     WHERE cache_rows > 1 OR bad_coordinates > 0 OR bad_labels > 0
     GROUP BY c.city, c.state, c.country, cache_rows, bad_coordinates, bad_labels""")
+
+
+def suspect_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cached points that lie over 25 km from the geocoder's answer, and which are swapped."""
+    cache, responses = load_all(spark, data_dir, "location_cache", "geocode_responses")
+    return suspect_points(cache, latest_answers(responses))
+
+
+SUSPECT_COORDINATES_SQL = statement(f"""
+    SELECT p.*, a.lat AS answer_lat, a.lon AS answer_lon,
+           {kilometres("p.lat", "p.lon", "a.lat", "a.lon")} AS distance_km,
+           IF({kilometres("p.lon", "p.lat", "a.lat", "a.lon")} <= 25, 'swapped', 'distant')
+               AS finding
+    FROM points p JOIN (SELECT * FROM answers WHERE {IN_RANGE}) a ON full_location = {LOOKUP_LABEL}
+    WHERE distance_km > 25""")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sectors, industries and countries that case or padding splits off their usual value."""
+    return quality.spelling_variants(load(spark, data_dir, "holdings"))
+
+
+SPELLING_VARIANTS_SQL = statement(f"""
+    SELECT *, first(value) OVER (PARTITION BY column_name, lower({stripped("value")})
+                                 ORDER BY num_holdings DESC, value) AS usual_value
+    FROM (SELECT column_name, value, count(*) AS num_holdings, {total("weight")} AS total_weight
+          FROM typed UNPIVOT (value FOR column_name IN (sector, industry, country)) GROUP BY ALL)
+    QUALIFY value != usual_value""")
+
+
+def update_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many holding updates arrived, and how many were repeated, invalid or late."""
+    return feed_health(load_raw(spark, data_dir, "holding_updates"))
+
+
+UPDATE_FEED_HEALTH_SQL = statement(f"""
+    SELECT {utc("received_at")}::DATE AS received_on, count(DISTINCT update_id) AS num_updates,
+           count(*) - num_updates AS num_copies,
+           count(DISTINCT update_id) FILTER (NOT is_valid) AS num_invalid,
+           count(DISTINCT update_id) FILTER (
+               {utc("received_at")} > {utc("changed_at")} + INTERVAL 24 HOUR) AS num_late
+    FROM (SELECT *, update_id IN (SELECT update_id FROM valid_updates) AS is_valid
+          FROM holding_updates)
+    GROUP BY received_on""")

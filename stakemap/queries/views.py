@@ -53,6 +53,13 @@ def same_place(left: str, right: str) -> str:
     return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in LOCATION)
 
 
+def kilometres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """The distance between two points along a great circle."""
+    return f"""2 * 6371 * asin(sqrt(least(1, abs(sin(radians({lat_a} - {lat_b}) / 2) ** 2
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+        * sin(radians({lon_a} - {lon_b}) / 2) ** 2))))"""
+
+
 def utc(column: str) -> str:
     """An instant as a UTC clock time."""
     return f"make_timestamp(epoch_us({column}))"

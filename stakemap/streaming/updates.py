@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stakemap.operators import prices
-from stakemap.operators.changes import invalid_updates, valid_updates
+from stakemap.operators.changes import invalid_updates, is_late, valid_updates
 from stakemap.operators.cleaning import clean
 from stakemap.operators.enrich import enrich
 from stakemap.operators.live_reports import LiveReport
@@ -62,8 +62,8 @@ def daily_prices(updates: DataFrame, folder: str, every: str | None = None) -> S
     store = prices_store(updates.sparkSession, folder)
 
     def tables(batch: DataFrame) -> dict[str, DataFrame]:
-        on_time = prices.single_bars(batch.where(~prices.is_late()))
-        return {**_bars(store).updated_with(on_time), "late": batch.where(prices.is_late())}
+        on_time = prices.single_bars(batch.where(~is_late()))
+        return {**_bars(store).updated_with(on_time), "late": batch.where(is_late())}
 
     priced = prices.priced_updates(clean(updates)).dropDuplicates(["update_id"])
     return publish_batches(priced, store, tables, every)
