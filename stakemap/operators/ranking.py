@@ -90,7 +90,9 @@ class SortedGroups:
 
     sliced: DataFrame
     by: Sequence[str]
+    num_slices: int
     is_divided: Column
+    is_partitioned: bool = False
 
     @classmethod
     def sort(
@@ -106,7 +108,7 @@ class SortedGroups:
                 "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
             )
         )
-        return cls(sliced, by, _in_divided_group(sliced, by))
+        return cls(sliced, by, *_find_cuts(sliced, by))
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -165,8 +167,12 @@ class SortedGroups:
             .coalesce(1)
             .select(*keys, *[figure.alias(name) for name, figure in carried.items()])
         )
-        joined = join_on(self.sliced, F.broadcast(crossing), keys, "left")
-        return replace(self, sliced=joined.withColumns(results).drop(*carried))
+        rows = self.sliced
+        if self.num_slices > 1 and not self.is_partitioned:
+            # One task per slice; the window's own hash shuffle would give some tasks several.
+            rows = rows.repartitionById(self.num_slices, "_slice")
+        joined = join_on(rows, F.broadcast(crossing), keys, "left")
+        return replace(self, sliced=joined.withColumns(results).drop(*carried), is_partitioned=True)
 
     def _within(self) -> WindowSpec:
         return Window.partitionBy("_slice", *self.by).orderBy("_place")
@@ -175,11 +181,11 @@ class SortedGroups:
         return Window.partitionBy(*self.by).orderBy("_slice")
 
 
-def _in_divided_group(sliced: DataFrame, by: Sequence[str]) -> Column:
-    """A test that holds for every group which ends one slice and begins the next."""
+def _find_cuts(sliced: DataFrame, by: Sequence[str]) -> tuple[int, Column]:
+    """The number of slices, and a test for the groups that end one slice and begin the next."""
     group = f"xxhash64({', '.join(['0', *by])})"
-    ends = sliced.groupBy("_slice").agg(
-        F.expr(f"min_by({group}, _place) AS first"), F.expr(f"max_by({group}, _place) AS last")
-    )
-    divided = {a.last for a, b in pairwise(sorted(ends.collect())) if a.last == b.first}
-    return F.expr(f"{group} IN ({', '.join(map(str, divided))})" if divided else "false")
+    first, last = (F.expr(f"{pick}_by({group}, _place)") for pick in ("min", "max"))
+    ends = sorted(sliced.groupBy("_slice").agg(first.alias("first"), last.alias("last")).collect())
+    divided = {a.last for a, b in pairwise(ends) if a.last == b.first}
+    is_divided = F.expr(f"{group} IN ({', '.join(map(str, divided))})" if divided else "false")
+    return ends[-1]["_slice"] + 1 if ends else 1, is_divided
