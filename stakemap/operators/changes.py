@@ -76,11 +76,10 @@ def apply_changes(companies: DataFrame, changes: DataFrame) -> DataFrame:
 def moved_rows(companies: DataFrame, earlier: DataFrame, incoming: DataFrame) -> DataFrame:
     """The rows that incoming updates take out of the table (``sign`` -1) and put in (``sign`` 1).
 
-    ``earlier`` are the updates that were applied before. Both must be valid.
+    ``incoming`` has one valid update per symbol, and ``earlier`` those that were applied before.
     """
-    touched = incoming.select("symbol").distinct()
     known = stack([companies.withColumn("op", F.lit("upsert")), earlier])
-    known = known.join(touched, "symbol", "left_semi").withColumn("is_known", F.lit(True))
+    known = known.join(incoming, "symbol", "left_semi").withColumn("is_known", F.lit(True))
     values = ", ".join(quoted(name) for name in companies.columns if name in incoming.columns)
     # A company's own row has no change order, which sorts before that of any update.
     row = f"max_by(IF(op = 'upsert', struct({values}), NULL), struct({', '.join(CHANGE_ORDER)}))"

@@ -30,7 +30,7 @@ def issuer_groups(holdings: DataFrame) -> DataFrame:
         "symbol AS a", "smallest AS b"
     )
     weights = listings.groupBy("symbol").agg(F.sum("weight").alias("weight"))
-    symbols = with_component(weights, "symbol", links)
+    symbols = materialize(with_component(weights, "symbol", links))
     issuers = symbols.groupBy("component").agg(
         F.min("symbol").alias("issuer_symbol"),
         F.count("*").alias("num_symbols"),

@@ -70,26 +70,24 @@ class CurrentHoldings:
         )
         version = self.store.draft(tag)
         version.write(
-            {
-                **self._changes.updated_with(valid),
-                **{f"{report.name}_terms": self._terms(report, valid) for report in reports},
-                "quarantine": changes.invalid_updates(updates),
-            }
+            {**self._changes.updated_with(valid), "quarantine": changes.invalid_updates(updates)}
         )
+        incoming = version.read("changes")
+        version.write({f"{report.name}_terms": self._terms(report, incoming) for report in reports})
         for name, by, values, finish in reports:
             version.write({name: finish(from_terms(version.read(f"{name}_terms"), by, [*values]))})
         version.commit()
 
-    def _terms(self, report: LiveReport, valid: DataFrame) -> DataFrame:
+    def _terms(self, report: LiveReport, incoming: DataFrame) -> DataFrame:
         """A report's sums after the updates: those stored by the last merge, plus what moves."""
-        earlier = valid.limit(0) if self._is_untouched() else self._changes.pieces()
-        moved = to_terms(changes.moved_rows(self._start, earlier, valid), report.by, report.values)
+        earlier = incoming.limit(0) if self._is_untouched() else self._changes.pieces()
+        moved = changes.moved_rows(self._start, earlier, incoming)
         last, name = self.store.latest(), f"{report.name}_terms"
         if last.has(name):
             before = last.read(name)
         else:
             before = to_terms(self.read().withColumn("sign", F.lit(1)), report.by, report.values)
-        return merge_terms(stack([before, moved]), report.by)
+        return merge_terms(stack([before, to_terms(moved, report.by, report.values)]), report.by)
 
 
 def merge_by_month(holdings: DataFrame, updates: DataFrame, folder: str) -> DataFrame:

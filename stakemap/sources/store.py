@@ -81,7 +81,8 @@ class Version:
 
 def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     """One scan over the same table of several versions."""
-    return versions[0].spark.read.parquet(*[f"{version.path}/{name}" for version in versions])
+    reader = versions[0].spark.read.schema(versions[0].read(name).schema)
+    return reader.parquet(*[f"{version.path}/{name}" for version in versions])
 
 
 class Store:
@@ -91,9 +92,12 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
+        self._last_draft: Version | None = None
 
     def version(self, name: str) -> Version:
         """The version with this name."""
+        if self._last_draft and self._last_draft.name == name:
+            return self._last_draft
         return Version(self.spark, f"{self.path}/{name}")
 
     def versions(self, tag: str = "") -> Iterator[Version]:
@@ -141,7 +145,10 @@ class Store:
         """The next version, which stays invisible until it is committed."""
         newest = next(self._folder.last_to_first(f"{_NUMBER}*"), "v0")
         number = int(newest[1:].partition("-")[0]) + 1
-        return self.version(f"v{number:08d}-{tag}" if tag else f"v{number:08d}")
+        name = f"v{number:08d}-{tag}" if tag else f"v{number:08d}"
+        # A draft knows the schemas that it wrote, which spares the next batch reading them.
+        self._last_draft = Version(self.spark, f"{self.path}/{name}")
+        return self._last_draft
 
     def publish(self, tables: Mapping[str, DataFrame], tag: str = "") -> Version:
         """Write the tables as the next version and commit it."""
@@ -154,7 +161,7 @@ class KeyedTable:
     """A table with one row per key, which batches update without rewriting it.
 
     A batch stores only its own rows, and ``fold`` reduces the stored pieces to one row per key on
-    reading. Once there are ``max_pieces``, the next batch stores them folded into one.
+    reading. Once there are ``max_pieces``, the next batch also stores them folded into one.
     """
 
     def __init__(
@@ -165,28 +172,35 @@ class KeyedTable:
         self._fold = fold
         self._max_pieces = max_pieces
 
-    def _paths(self) -> list[str]:
-        paths = []
+    def _parts(self) -> list[tuple[Version, str]]:
+        """The pieces since the last fold, newest first, and then that fold."""
+        parts = []
         for version in self._store.versions():
             if version.has(self._whole):
-                return [*paths, f"{version.path}/{self._whole}"]
+                return [*parts, (version, self._whole)]
             if version.has(self._piece):
-                paths.append(f"{version.path}/{self._piece}")
-        return paths
+                parts.append((version, self._piece))
+        return parts
+
+    def _scan(self, parts: list[tuple[Version, str]]) -> DataFrame:
+        if not parts:
+            raise MissingTableError(f"No run has completed {self._piece} in {self._store.path}")
+        newest, name = parts[0]
+        reader = newest.spark.read.schema(newest.read(name).schema)
+        return reader.parquet(*[f"{version.path}/{name}" for version, name in parts])
 
     def pieces(self) -> DataFrame:
         """The stored rows before folding, for readers that only want some keys."""
-        paths = self._paths()
-        if not paths:
-            raise MissingTableError(f"No run has completed {self._piece} in {self._store.path}")
-        return self._store.spark.read.parquet(*paths)
+        return self._scan(self._parts())
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""
-        return self._fold(self.pieces()) if len(self._paths()) > 1 else self.pieces()
+        parts = self._parts()
+        return self._fold(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def updated_with(self, rows: DataFrame) -> dict[str, DataFrame]:
         """What the next version must hold to merge the rows into the table."""
-        if len(self._paths()) < self._max_pieces:
-            return {self._piece: self._fold(rows)}
-        return {self._whole: self._fold(rows.unionByName(self.pieces()))}
+        parts, tables = self._parts(), {self._piece: self._fold(rows)}
+        if len(parts) >= self._max_pieces:
+            tables[self._whole] = self._fold(rows.unionByName(self._scan(parts)))
+        return tables
