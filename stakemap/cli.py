@@ -1,10 +1,12 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,7 @@ from stakemap.operators.geocoding import LOOKUP_BUDGET, latest_answers
 from stakemap.operators.quality import list_problems
 from stakemap.operators.summaries import DIRECTIONS, SECTOR_METRICS
 from stakemap.plans import allocations, curated, deliveries, learning, location_cache
-from stakemap.plans.current_holdings import CurrentHoldings
+from stakemap.plans.current_holdings import CurrentHoldings, merge_by_month
 from stakemap.plans.dashboard import Choices, Dashboard, run_dashboard
 from stakemap.plans.end_to_end import run_all
 from stakemap.plans.extract import run_extract
@@ -43,6 +45,7 @@ _OPTIONS = {
     "out": {"required": True, "help": "the output folder that the jobs share"},
     "inbox": {"required": True, "help": "the folder in which new Parquet files land"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
+    "files-per-batch": {"type": int, "help": "how many new files one batch may take"},
     "cities": {"type": int, "default": TOP_CITIES, "help": "how many cities to geocode"},
     "budget": {"type": int, "default": LOOKUP_BUDGET, "help": "lookups that one run may spend"},
     "single-line": {"action": "store_true", "help": "no field spans lines, so files can be split"},
@@ -182,6 +185,30 @@ def _validate(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     return [list_problems(version.read("quarantine")).groupBy("column_name", "problem").count()]
 
 
+def _dedupe(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Keep each symbol's first row and set the others aside."""
+    kept = curated.dedupe_holdings(_holdings(spark, args), args.out).read("kept")
+    return [kept.groupBy("is_conflicting").count()]
+
+
+def _profiles(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Publish the profile of every company."""
+    return [curated.publish_profiles(_holdings(spark, args), args.out).groupBy("sector").count()]
+
+
+def _history(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Publish each company's classification and headquarters over time."""
+    tables = load_all(spark, args.data, "holdings", "holding_updates")
+    return [curated.publish_history(*tables, args.out)]
+
+
+def _merge_months(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Merge the updates month by month, keeping the country summary after each."""
+    raw = load_raw(spark, args.data, "holding_updates")
+    summaries = merge_by_month(_holdings(spark, args), raw, args.out)
+    return [summaries.orderBy("batch_month", "country")]
+
+
 def _merge(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Merge the holding updates into the table of current holdings."""
     table = _current(spark, args)
@@ -205,7 +232,8 @@ def _learn(spark: SparkSession, args: Arguments) -> list[DataFrame]:
 
 def _stream(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Run a streaming job over the files in an inbox."""
-    stream, out, every = read_inbox(spark, args.inbox, _STREAMS[args.name]), args.out, args.every
+    stream = read_inbox(spark, args.inbox, _STREAMS[args.name], args.files_per_batch)
+    out, every = args.out, args.every
     match args.name:
         case "files":
             query = arriving_files.transform_files(stream, out, every)
@@ -233,25 +261,36 @@ def _query(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     return []
 
 
-# Each command's function, its options, and the names among which its first argument chooses.
+class _Command(NamedTuple):
+    """A command's function, its options, and the names among which its first argument chooses."""
+
+    run: Callable[[SparkSession, Arguments], list[DataFrame]]
+    options: str
+    names: Collection[str] = ()
+
+
 _COMMANDS = {
-    "extract": (_extract, "source out replies geocoder cities budget single-line", None),
-    "transform": (_transform, "out no-csv", None),
-    "dashboard": (_dashboard, "out metric direction country sector symbol map-sector", None),
-    "run-all": (_run_all, "source out replies geocoder cities budget single-line", None),
-    "import-cache": (_import_cache, "source out", None),
-    "backfill-cache": (_backfill_cache, "data out", None),
-    "repair-cache": (_repair_cache, "data out", None),
-    "reenrich": (_reenrich, "out", None),
-    "export-map": (_export_map, "out", None),
-    "ingest-files": (_ingest_files, "data out", None),
-    "transform-files": (_transform_files, "data out", None),
-    "validate": (_validate, "data out", None),
-    "merge": (_merge, "data out", None),
-    "allocations": (_allocations, "data out as-of", None),
-    "learn": (_learn, "data out", _MODELS),
-    "stream": (_stream, "inbox data out budget every", _STREAMS),
-    "query": (_query, "data save", catalog()),
+    "extract": _Command(_extract, "source out replies geocoder cities budget single-line"),
+    "transform": _Command(_transform, "out no-csv"),
+    "dashboard": _Command(_dashboard, "out metric direction country sector symbol map-sector"),
+    "run-all": _Command(_run_all, "source out replies geocoder cities budget single-line"),
+    "import-cache": _Command(_import_cache, "source out"),
+    "backfill-cache": _Command(_backfill_cache, "data out"),
+    "repair-cache": _Command(_repair_cache, "data out"),
+    "reenrich": _Command(_reenrich, "out"),
+    "export-map": _Command(_export_map, "out"),
+    "ingest-files": _Command(_ingest_files, "data out"),
+    "transform-files": _Command(_transform_files, "data out"),
+    "validate": _Command(_validate, "data out"),
+    "dedupe": _Command(_dedupe, "data out"),
+    "profiles": _Command(_profiles, "data out"),
+    "history": _Command(_history, "data out"),
+    "merge": _Command(_merge, "data out"),
+    "merge-months": _Command(_merge_months, "data out"),
+    "allocations": _Command(_allocations, "data out as-of"),
+    "learn": _Command(_learn, "data out", _MODELS),
+    "stream": _Command(_stream, "inbox data out budget every files-per-batch", _STREAMS),
+    "query": _Command(_query, "data save", catalog()),
 }
 
 
@@ -277,7 +316,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in catalog().items():
             print(f"{name:30} {query.purpose}")
         return
-    run = _COMMANDS[args.command][0]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stakemap").setLevel(logging.INFO)
+    run = _COMMANDS[args.command].run
     try:
         tables = run(build_session(), args)
     except (MissingTableError, MissingColumnsError) as missing:

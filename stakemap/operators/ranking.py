@@ -183,9 +183,11 @@ class SortedGroups:
 
 def _find_cuts(sliced: DataFrame, by: Sequence[str]) -> tuple[int, Column]:
     """The number of slices, and a test for the groups that end one slice and begin the next."""
+    if len(sliced.inputFiles()) < 2:
+        return 1, F.lit(False)
     group = f"xxhash64({', '.join(['0', *by])})"
     first, last = (F.expr(f"{pick}_by({group}, _place)") for pick in ("min", "max"))
     ends = sorted(sliced.groupBy("_slice").agg(first.alias("first"), last.alias("last")).collect())
     divided = {a.last for a, b in pairwise(ends) if a.last == b.first}
     is_divided = F.expr(f"{group} IN ({', '.join(map(str, divided))})" if divided else "false")
-    return ends[-1]["_slice"] + 1 if ends else 1, is_divided
+    return ends[-1]["_slice"] + 1, is_divided

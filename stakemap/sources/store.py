@@ -10,6 +10,7 @@ without the mark, and nothing is ever changed or removed::
 A store has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from stakemap.sources.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 _COMPLETE = "_COMPLETE"
 _NUMBER = "v" + "[0-9]" * 8
 
@@ -76,6 +79,7 @@ class Version:
     def commit(self) -> "Version":
         """Show all of the run's tables to readers at once."""
         Folder(self.spark, self.path).touch(_COMPLETE)
+        _log.info("Published %s", self.path)
         return self
 
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: the inbox that they read, and exactly-once output."""
 
+import logging
 from collections.abc import Callable, Mapping
 from itertools import pairwise
 
@@ -11,6 +12,8 @@ from stakemap.schemas import TABLE_SCHEMAS
 from stakemap.sources.scratch import cached
 from stakemap.sources.store import Store
 
+_log = logging.getLogger(__name__)
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
@@ -38,6 +41,7 @@ def start(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id}"
         if store.has_tag(tag):
+            _log.info("Skipping %s, which %s already has", tag, store.path)
             # Stateful operators must still see the rows, to reach the state that follows them.
             batch.write.format("noop").mode("append").save()
         else:
