@@ -13,7 +13,8 @@ from stakemap.sources.scratch import materialize, spread
 def key_phrases(holdings: DataFrame, n: int = 3, min_texts: int = 5) -> DataFrame:
     """Each summary's ``n`` two-word phrases with the highest TF-IDF score.
 
-    Phrases found in fewer than ``min_texts`` summaries are mostly names, and do not count.
+    Phrases found in fewer than ``min_texts`` summaries are mostly names, and do not count. Scores
+    that agree to nine decimals tie, and ties go by phrase.
     """
     texts = holdings.where(F.col(SUMMARY).isNotNull()).select("row_id", SUMMARY)
     listed = spread(texts).select("row_id", phrases(SUMMARY).alias("phrases"))

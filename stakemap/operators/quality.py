@@ -33,8 +33,9 @@ def mark_repeats(holdings: DataFrame) -> DataFrame:
     repeated = (
         keyed.where("_symbol IS NOT NULL")
         .groupBy("_symbol")
-        .agg(F.expr("IF(count(1) > 1, min(row_id), NULL) AS first_row_id"))
-        .where("first_row_id IS NOT NULL")
+        .agg(F.expr("min(row_id) AS first_row_id"), F.expr("count(1) AS num_rows"))
+        .where("num_rows > 1")
+        .drop("num_rows")
     )
     return join_on(keyed, materialize(repeated), ["_symbol"], "left").drop("_symbol")
 

@@ -56,6 +56,7 @@ def top(
         return number_rows(rows, order, by).where(F.col("rank_no") <= n)
     if not by:
         return rows.orderBy(*order).limit(n).withColumn("rank_no", rank_in_task(order))
+    # The optimiser sees the top-n only in a filter on the bare row number, so the cast comes last.
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     kept = rows.withColumn("rank_no", place).where(F.col("rank_no") <= n)
     return kept.withColumn("rank_no", F.col("rank_no").cast("bigint"))

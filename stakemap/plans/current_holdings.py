@@ -15,7 +15,7 @@ from stakemap.operators.joins import stack
 from stakemap.operators.live_reports import LiveReport
 from stakemap.operators.running_sums import from_terms, merge_terms, to_terms
 from stakemap.schemas import ATTRIBUTES
-from stakemap.sources.store import KeyedTable, Store
+from stakemap.sources.store import KeyedTable, Store, read_together
 
 _MONTHLY_SCHEMA = "batch_month date, country string, total_weight double, num_companies bigint"
 
@@ -93,15 +93,18 @@ class CurrentHoldings:
 def merge_by_month(holdings: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Merge the updates by month of arrival, and return the country summary after each month.
 
-    Pass whole months: one that has been merged is skipped.
+    A month that has been merged is skipped, unless more of its updates have arrived since.
     """
     table = CurrentHoldings.start_from(holdings, f"{folder}/monthly", ["country", "weight"])
-    months = updates.select(F.trunc(utc_day("received_at"), "month")).distinct()
-    for (month,) in sorted(months.collect()):
-        table.merge(updates.where(_received_in(month)), f"month{month:%Y%m}", [_summary_of(month)])
-    if not table.store.latest().has("country_summary"):
+    months = updates.groupBy(F.trunc(utc_day("received_at"), "month")).count()
+    versions = []
+    for month, size in sorted(months.collect()):
+        tag = f"month{month:%Y%m}-rows{size}"
+        table.merge(updates.where(_received_in(month)), tag, [_summary_of(month)])
+        versions.append(table.store.latest(tag))
+    if not versions:
         return holdings.sparkSession.createDataFrame([], _MONTHLY_SCHEMA)
-    return table.store.read_appended("country_summary")
+    return read_together(versions, "country_summary")
 
 
 def _summary_of(month: date) -> LiveReport:

@@ -90,6 +90,7 @@ def test_an_extract_that_stops_while_saving_loses_and_doubles_nothing(
 def test_an_absent_cache_is_empty_but_an_unreadable_one_fails(spark, folder):
     assert load_cache_or_empty(spark, folder).isEmpty()
     _cache(spark, folder, BOSTON)
+    # Made-up damage to the stored cache.
     for file in Path(folder).rglob("*.parquet"):
         file.write_text("not Parquet")
     with pytest.raises(Exception, match="(?i)parquet"):

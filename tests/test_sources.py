@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, column, table
 
 
 def _hard_texts(count: int, pieces: list[str]) -> list[str]:
+    """Made-up texts that are dense with the characters that CSV treats specially."""
     rng = random.Random(2)
     return ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(count)]
 

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stakemap.operators import live_reports
-from stakemap.operators.cleaning import clean
 from stakemap.plans.current_holdings import CurrentHoldings, merge_by_month
 from stakemap.plans.location_cache import load_cache, save_cache
 from stakemap.schemas import CSV_HEADERS, NEEDED_COLUMNS, TABLE_SCHEMAS
@@ -88,13 +87,15 @@ def test_a_late_update_neither_overrides_nor_revives(spark, folder, run_with_sto
     assert_same_rows(summary, [("X", 1.0, 1), ("Y", 2.0, 1), (None, 4.0, 1)])
 
 
-def test_a_month_that_is_merged_again_changes_nothing(spark, folder):
+def test_a_month_is_merged_again_only_if_it_has_grown(spark, folder):
     start = holdings(spark, [{"symbol": "A", "country": "X", "weight": 1}])
-    in_january = update(1, "A", (31, 23.5), country="Y", weight=2)
-    in_february = update(2, "A", (31, 23), "delete", delay=1)
-    for known in ([in_january], [in_january, in_february]):
-        summaries = merge_by_month(start, clean(table(spark, "holding_updates", known)), folder)
-    assert_same_rows(summaries, [(date(2024, month, 1), "Y", 2.0, 1) for month in (1, 2)])
+    january = [update(1, "A", (31, 23.5), country="Y", weight=2), update(2, "B", (31, 23.9))]
+    late_in_february = update(3, "A", (31, 23), "delete", delay=1)
+    for known in (january[:1], january, [*january, late_in_february]):
+        summaries = merge_by_month(start, table(spark, "holding_updates", known), folder)
+    countries = [("Y", 2.0, 1), (None, 0.0, 1)]
+    assert_same_rows(summaries, [(date(2024, n, 1), *row) for n in (1, 2) for row in countries])
+    assert len(list(CurrentHoldings(spark, f"{folder}/monthly").store.versions())) == 4
 
 
 def test_a_days_prices_span_batches(spark, folder, run_with_stops):
