@@ -1,12 +1,14 @@
-"""The session and the data folders that the tests share."""
+"""The session, the data folders and the query results that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from stakemap.queries.catalog import catalog
 from stakemap.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import LIKE_A_CLUSTER, settings
+from tests.support import LIKE_A_CLUSTER, rows_of, settings
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +50,33 @@ def awkward_dir(tmp_path_factory):
     path = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(path)
     return str(path)
+
+
+def _compares_with_sql(item: pytest.Item) -> bool:
+    return item.name.startswith("test_query_matches_its_sql[")
+
+
+def pytest_collection_modifyitems(items):
+    """Compare with SQL last, by when the queries have run in the background."""
+    items.sort(key=_compares_with_sql)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark):
+    """The future rows of each query that is to be compared with SQL, by name and data folder.
+
+    Small queries mostly wait, so several run at a time, in sessions that no test reconfigures.
+    """
+    sessions = {"sample_dir": spark.newSession(), "awkward_dir": spark.newSession()}
+    for key, value in LIKE_A_CLUSTER.items():
+        sessions["awkward_dir"].conf.set(key, value)
+
+    def run(name: str, data: str, data_dir: str) -> list[dict]:
+        return rows_of(catalog()[name].run(sessions[data], data_dir))
+
+    pool, results = ThreadPoolExecutor(max_workers=4), {}
+    for item in filter(_compares_with_sql, request.session.items):
+        name, data = item.callspec.params["name"], item.callspec.params["data"]
+        results[name, data] = pool.submit(run, name, data, request.getfixturevalue(data))
+    yield results
+    pool.shutdown(cancel_futures=True)

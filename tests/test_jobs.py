@@ -49,11 +49,11 @@ def _cache(spark, folder, *rows):
     save_cache(table(spark, "location_cache", rows), folder)
 
 
-def _stop_before_commit(monkeypatch, store_name, job):
+def _stop_before_commit(monkeypatch, store, job):
     commit = Version.commit
 
     def stop(version):
-        if f"/{store_name}/" in version.path:
+        if version.path.startswith(store):
             raise InterruptedError
         return commit(version)
 
@@ -75,7 +75,7 @@ def test_an_extract_that_stops_while_saving_loses_and_doubles_nothing(
 ):
     extract = partial(run_extract, spark, source, folder, responses)
     extract(cities=1)
-    _stop_before_commit(monkeypatch, "locations", extract)
+    _stop_before_commit(monkeypatch, f"{folder}/locations", extract)
     assert_same_rows(load_cache(spark, folder), [BOSTON])
 
     version = extract()
@@ -131,7 +131,7 @@ def test_readers_never_get_tables_of_two_transform_runs(spark, extracted, monkey
 
     run_transform(spark, extracted, deliver_csv=False)
     _cache(spark, extracted, BOSTON, BOSTON)
-    _stop_before_commit(monkeypatch, "serving", lambda: run_transform(spark, extracted, False))
+    _stop_before_commit(monkeypatch, extracted, lambda: run_transform(spark, extracted, False))
     assert companies() == {3}
     run_transform(spark, extracted, deliver_csv=False)
     assert companies() == {4}

@@ -1,36 +1,16 @@
 """Every named query that SQL can state returns what DuckDB computes from that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from stakemap.queries.catalog import catalog
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, rows_of, run_sql
-
-QUERIES = {name: query for name, query in catalog().items() if query.sql}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The rows of each selected case. Small queries mostly wait, so several run at a time."""
-    sessions = {"sample_dir": spark, "awkward_dir": spark.newSession()}
-    for key, value in LIKE_A_CLUSTER.items():
-        sessions["awkward_dir"].conf.set(key, value)
-    folders = {data: request.getfixturevalue(data) for data in sessions}
-
-    def run(name: str, data: str) -> list[dict]:
-        return rows_of(QUERIES[name].run(sessions[data], folders[data]))
+from tests.support import assert_same_rows, run_sql
 
-    selected = request.session.items
-    cases = [item.callspec.params for item in selected if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+SQL = {name: query.sql for name, query in catalog().items() if query.sql}
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(request, results, name, data):
-    expected = run_sql(QUERIES[name].sql, request.getfixturevalue(data))
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(request, query_results, name, data):
+    expected = run_sql(SQL[name], request.getfixturevalue(data))
     assert expected
-    assert_same_rows(results[name, data].result(), expected)
+    assert_same_rows(query_results[name, data].result(), expected)

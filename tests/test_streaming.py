@@ -1,7 +1,7 @@
 """Streaming jobs, with copies and late rows across batches, and stops at the worst moments."""
 
 from datetime import date
-from functools import partial
+from functools import partial, partialmethod
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -24,19 +24,20 @@ def run_with_stops(spark, tmp_path, monkeypatch):
     inbox, numbers, commit = tmp_path / "inbox", count(), Version.commit
     inbox.mkdir()
 
-    def die_after(version):
-        commit(version)
-        return die_before(version) if version.tag else version
-
-    def die_before(version):
-        raise InterruptedError("stopped for the test")
+    def die(version, after_commit):
+        is_own_batch = version.tag and version.path.startswith(str(tmp_path))
+        if after_commit or not is_own_batch:
+            commit(version)
+        if is_own_batch:
+            raise InterruptedError("stopped for the test")
+        return version
 
     def run(name, job, *batches):
-        for rows, dying in zip(batches, (die_after, die_before), strict=True):
+        for rows, after_commit in zip(batches, (True, False), strict=True):
             delivery = inbox / f"{next(numbers)}.parquet"
             pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), delivery)
             with monkeypatch.context() as patch:
-                patch.setattr(Version, "commit", dying)
+                patch.setattr(Version, "commit", partialmethod(die, after_commit))
                 with pytest.raises(StreamingQueryException, match="stopped for the test"):
                     job(read_inbox(spark, str(inbox), name)).awaitTermination()
         job(read_inbox(spark, str(inbox), name)).awaitTermination()
