@@ -22,7 +22,7 @@ from stakemap.queries.views import (
     total,
     utc,
 )
-from stakemap.schemas import ATTRIBUTES, MEASURES
+from stakemap.schemas import ATTRIBUTES, HOLDING_COLUMNS, MEASURES
 from stakemap.sources.scratch import scratch_folder, spread
 from stakemap.sources.tables import load, load_all, load_as_stored, load_raw
 
@@ -64,14 +64,15 @@ def holdings_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOLDINGS_COLUMN_PROFILE_SQL = statement(
     f"""
-    SELECT column_name, count(*) - count(raw_text) AS num_null,
+    SELECT column_name, count(row_id) - count(raw_text) AS num_null,
            count(raw_text) - count(cleaned) AS num_markers,
            count(*) FILTER (is_unreadable) AS num_unreadable,
            count(cleaned) - num_unreadable AS num_values,
            IF(column_name IN {MEASURES}, count(DISTINCT value), count(DISTINCT cleaned))
                AS num_distinct,
            min(value) AS min_value, max(value) AS max_value
-    FROM cells GROUP BY column_name""",
+    FROM (SELECT unnest({[*HOLDING_COLUMNS, "exchange_code"]}) AS column_name)
+    LEFT JOIN cells USING (column_name) GROUP BY column_name""",
     cells=_CELLS,
 )
 
