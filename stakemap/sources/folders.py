@@ -1,6 +1,7 @@
 """Folders on whatever file system Spark reads: local disk, HDFS or an object store."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +24,16 @@ class Folder:
         """Whether there is an entry at this relative path."""
         return self._files.exists(self._make_path(self._path, name))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file at this relative path, failing if there is one."""
-        self._files.create(self._make_path(self._path, name), False).close()
+    def touch(self, name: str, content: bytes = b"") -> None:
+        """Create a small file at this relative path, failing if there is one."""
+        with closing(self._files.create(self._make_path(self._path, name), False)) as stream:
+            stream.write(content)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another relative path, which must be free."""
+        old, new = self._make_path(self._path, name), self._make_path(self._path, new_name)
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise OSError(f"Cannot rename {old.toString()} to {new_name}")
 
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
