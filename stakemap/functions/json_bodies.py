@@ -1,9 +1,26 @@
-"""Values of parsed JSON, taken only if they have the right type."""
+"""Strict parsing of JSON text, and its values, taken only if they have the right type."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parse_whole_json(text: Column) -> Column:
+    """The text as a variant, or null unless all of it is one JSON value.
+
+    Spark stops parsing after the first value and ignores what follows. So the text is parsed
+    inside a list that ends with its own hash, and counts only if the hash comes second.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def unseal(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    # The lambda only gives the parsed list a name, so that it is not parsed twice.
+    return F.transform(F.array(sealed), unseal)[0]
+
+
 def json_number(variant: str, path: str) -> Column:
     """The JSON number at a path as a double; null for anything else, a quoted number included."""
     return F.expr(f"""
