@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakemap.llm import decontamination, resharding, revisits, simhash, warc
+from stakemap.llm import (
+    decontamination,
+    quality,
+    resharding,
+    revisits,
+    simhash,
+    tokenization,
+    toxicity,
+    warc,
+)
 from stakemap.llm.batches import text_bytes
 from stakemap.llm.embedding_dedup import find_near_duplicates
+from stakemap.llm.labelled import is_held_out, training_labels
 from stakemap.llm.shards import Shards, row_size
 from stakemap.sources.scratch import scratch_folder
 from stakemap.sources.tables import load_as_stored
@@ -64,6 +74,25 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, learned from the labels that are not held out."""
+    docs, labels = (load_as_stored(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality.fit_quality(docs, training_labels(labels, "quality"))
+    return _with_prediction(model.score(docs), quality.THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels that are not held out."""
+    docs, labels = (load_as_stored(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, training_labels(labels, "toxic"))
+    return _with_prediction(model.score(docs), toxicity.THRESHOLD)
+
+
+def _with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place once the table's files are turned into eight shards of equal size."""
     old = Shards.of_files(spark, f"{data_dir}/documents.parquet")
@@ -110,6 +139,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    docs = load_as_stored(spark, data_dir, "documents")
+    return tokenization.encode(docs, tokenization.read_model())
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(load_as_stored(spark, data_dir, "documents"))
