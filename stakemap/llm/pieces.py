@@ -58,7 +58,7 @@ class PieceCodec:
         self._pairs_cached = 0
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of the text's pieces, without marks for its start or end."""
+        """The ids of the text's pieces, without start or end marks. Unknown runs count once."""
         normal, packed = self._library.normalize(text), []
         for place, part in enumerate(self._reserved.split(normal) if self._reserved else [normal]):
             if place % 2:
@@ -69,7 +69,9 @@ class PieceCodec:
                 else self._cached_ids(chunk)
                 for chunk in self._chunks.findall(part)
             ]
-        return np.frombuffer(b"".join(packed), np.int32)
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        is_unknown = ids == self._library.unk_id()
+        return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. One that the model lacks reads as the unknown piece."""
