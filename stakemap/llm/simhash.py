@@ -7,6 +7,7 @@ any other. Texts of any length are read whole.
 Documents with equal fingerprints enter the join once, so a group of copies costs one key.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice, repeat
 
@@ -121,34 +122,41 @@ def _deal_to_tries(nodes: DataFrame, max_distance: int, trie_keys: int) -> DataF
     """Put the keys into tries of a bounded size, such that any two close keys share one.
 
     A trie holds keys that show one ``path`` on the bits of its ``mask``. One that is too large is
-    split on ``max_distance + 1`` disjoint sets of the bits that vary in it, each in turn taken as
-    its top levels. Close keys cannot differ in all of the sets, so they meet in some subtrie.
+    split on ``max_distance + 1`` disjoint sets of bits, each in turn taken as its top levels. Close
+    keys cannot differ in all of the sets, so they meet in some subtrie.
     """
-    tries, finished = nodes.selectExpr("0L AS mask", "0L AS path", "node"), []
+    root_masks = _root_masks(nodes.count() / trie_keys, max_distance + 1)
+    tries, finished = _descend(nodes.withColumn("submasks", root_masks)), []
     while True:
         sizes = tries.groupBy("mask", "path").agg(
             F.expr("count(*) AS keys"), F.expr("bit_or(node) ^ bit_and(node) AS varying")
         )
         crowded = sizes.where(f"keys > {trie_keys} AND bit_count(varying) > {max_distance}")
-        splits = materialize(_with_submasks(crowded, max_distance + 1, trie_keys))
-        if splits.isEmpty():
+        if crowded.isEmpty():
             return stack([*finished, tries])
+        splits = materialize(_with_submasks(crowded, max_distance + 1))
         finished.append(join_on(tries, splits, ["mask", "path"], "anti"))
-        tries = materialize(
-            join_on(tries, splits, ["mask", "path"])
-            .selectExpr("explode(submasks) AS mask", "node")
-            .selectExpr("mask", "node & mask AS path", "node")
-            .distinct()
-        )
+        tries = materialize(_descend(join_on(tries, splits, ["mask", "path"])).distinct())
+
+
+def _descend(keys: DataFrame) -> DataFrame:
+    masked = keys.selectExpr("explode(submasks) AS mask", "node")
+    return masked.selectExpr("mask", "node & mask AS path", "node")
+
+
+def _root_masks(full_tries: float, sets: int) -> Column:
+    """Just enough bits to leave the tries half full if the keys are evenly spread."""
+    width = min(math.ceil(math.log2(2 * full_tries)), 64 // sets) if full_tries > 1 else 0
+    masks = {(2**width - 1) << (width * number) for number in range(sets)}
+    return F.lit(np.array(sorted(masks), np.uint64).view(np.int64))
 
 
-def _with_submasks(crowded: DataFrame, sets: int, trie_keys: int) -> DataFrame:
-    """Split the root on just enough bits, and a clump of near copies on all that vary in it."""
-    wanted = f"if(mask = 0, ceil(log2(keys / {trie_keys})) + 1, 64)"
+def _with_submasks(crowded: DataFrame, sets: int) -> DataFrame:
+    """A trie that is still crowded holds near copies, and is split on all bits that vary in it."""
     return crowded.selectExpr(
         "*",
         "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1) AS bits",
-        f"int(least({wanted}, bit_count(varying) DIV {sets})) AS width",
+        f"int(bit_count(varying) DIV {sets}) AS width",
     ).selectExpr(
         "mask",
         "path",
