@@ -5,9 +5,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from stakemap.sources.shipping import ship_package
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and bound the bytes per batch unless the session has a bound of its own.
+
+    By default a batch may be ten thousand long texts, and both the JVM and the worker hold on to
+    the buffers that it took.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_bytes(name: str = "text") -> Column:
     """A text column as its UTF-8 bytes; null has none."""

@@ -22,16 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.llm.batches import expand_ranges, portions, text_bytes
+from stakemap.llm.batches import expand_ranges, portions, prepare_workers, text_bytes
 from stakemap.llm.frames import filter_rows
 from stakemap.llm.suffix_array import STOP, SuffixArray
 from stakemap.llm.words import Words, split_words
 from stakemap.operators.joins import join_on, stack
 from stakemap.sources.scratch import materialize, spread
-from stakemap.sources.shipping import ship_package
 
 WINDOW = 10
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 16 * 2**20
 BLOCK_BYTES = 16 * 2**20
 
 _SEPARATORS = bytes(range(128)).translate(None, (string.ascii_letters + string.digits).encode())
@@ -53,8 +52,8 @@ def find_matches(
     gives its place in the document in words and in UTF-8 bytes, and the word of the item at which
     it starts, all counted from 0.
 
-    ``shard_bytes`` bounds the text under one suffix array, and ``block_bytes`` the benchmark text
-    that is broadcast at a time. A larger benchmark takes one pass over the corpus per block.
+    A shard is one Arrow batch, or ``shard_bytes`` of it. ``block_bytes`` bounds the benchmark text
+    that is broadcast at a time; a larger benchmark takes one pass over the corpus per block.
     """
     texts = spread(docs.select("doc_id", "text"))
     return _with_matches(texts, benchmark, window, shard_bytes, block_bytes).drop("text")
@@ -174,7 +173,7 @@ def _with_matches(
     """Search for the last block as the rows stream by, and join in what earlier passes found."""
     if window < 1:
         raise ValueError("A window has at least one word")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     keyed = docs.withColumn("text_hash", F.xxhash64(text_bytes()))
     keys, passes, block = ["doc_id", "text_hash"], [], None
     for following in _blocks(benchmark, window, block_bytes):

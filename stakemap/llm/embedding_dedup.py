@@ -23,12 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.llm.batches import as_lists
+from stakemap.llm.batches import as_lists, prepare_workers
 from stakemap.llm.groups import Forest, with_component_id
 from stakemap.llm.multi_index import MultiIndex, cosines, rescale, row_blocks, to_units
 from stakemap.operators.joins import join_on, stack
 from stakemap.sources.scratch import materialize, spread
-from stakemap.sources.shipping import ship_package
 
 _USABLE = """vec_id IS NOT NULL
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
@@ -80,7 +79,7 @@ def find_near_duplicates(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = materialize(
         embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding")
         .groupBy("vec_id")

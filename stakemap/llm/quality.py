@@ -20,10 +20,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.llm.batches import text_bytes
+from stakemap.llm.batches import prepare_workers, text_bytes
 from stakemap.llm.labelled import labelled_sample
 from stakemap.sources.scratch import spread
-from stakemap.sources.shipping import ship_package
 
 THRESHOLD = 0.7
 SAMPLE_ROWS = 8000
@@ -51,12 +50,12 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` of every row, and as its ``score`` the chance that its text is good."""
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return spread(docs.select("doc_id", "text")).select("doc_id", self._score().alias("score"))
 
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score at least the threshold, with all their columns."""
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.where(self._score() >= threshold)
 
     def savings(self, texts: Iterable[bytes]) -> np.ndarray:

@@ -17,13 +17,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.llm.batches import text_bytes
+from stakemap.llm.batches import prepare_workers, text_bytes
 from stakemap.llm.bit_trie import BitTrie
 from stakemap.llm.frames import filter_rows
 from stakemap.llm.groups import Forest, with_component_id
 from stakemap.operators.joins import join_on, stack
 from stakemap.sources.scratch import materialize, spread
-from stakemap.sources.shipping import ship_package
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -47,7 +46,7 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("A shingle has at least one word, and the distance is from 0 to 63")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = spread(docs.select("doc_id", "text"))
     prints = materialize(texts.select("doc_id", _fingerprints(shingle_words).alias("node")))
     nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))

@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.llm.batches import portions
+from stakemap.llm.batches import portions, prepare_workers
 from stakemap.llm.pieces import codec_for
 from stakemap.sources.scratch import spread
-from stakemap.sources.shipping import ship_package
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -34,7 +33,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     ``round_trip`` is false where the model loses something: what its normalisation changes, what
     it has no piece for, or the character U+2581, which it cannot tell from a space.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(model)
@@ -64,7 +63,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     Control pieces leave no text, null and foreign ids read as the unknown piece, and bytes that
     form no character as U+FFFD.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     @F.arrow_udf("string")
     def decode_pieces(lists: pa.Array) -> pa.Array:

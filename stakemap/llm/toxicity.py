@@ -22,12 +22,11 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.llm.batches import as_lists, portions, valid_text
+from stakemap.llm.batches import as_lists, portions, prepare_workers, valid_text
 from stakemap.llm.frames import filter_rows
 from stakemap.llm.labelled import labelled_sample
 from stakemap.llm.toxicity_features import INSULTS, STEM_LETTERS, Features, Lexicon, Tokens
 from stakemap.sources.scratch import materialize, spread
-from stakemap.sources.shipping import ship_package
 
 THRESHOLD = 0.3
 SAMPLE_ROWS = 12_000
@@ -80,7 +79,7 @@ def fit_toxicity(
     to the calibration, there is nothing to learn, and the model rejects nothing.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     sample, counts = _in_folds(labelled_sample(docs, labels, sample_rows, sample_bytes))
     if min(counts) < 2:
         return ToxicityModel()

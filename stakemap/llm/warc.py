@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stakemap.llm.batches import text_bytes
+from stakemap.llm.batches import prepare_workers, text_bytes
 from stakemap.sources.folders import Folder
-from stakemap.sources.shipping import ship_package
 
 RECORD_SCHEMA = pa.schema(
     {
@@ -96,7 +95,7 @@ def write_archives(
     are percent-encoded. Spark's own writer commits the files, so a lost task leaves none behind.
     """
     spark = records.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +119,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A task holds one whole file, which Spark limits to 2 GB, and unpacks it record by record. The
     digest of a response is computed from its payload. A cut or malformed file fails the job.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
     files = spark.read.format("binaryFile").load(path, **options).select("path", "content")
     return files.mapInArrow(_unpack, from_arrow_schema(RECORD_SCHEMA))
