@@ -1,7 +1,9 @@
 """Folders on whatever file system Spark reads: local disk, HDFS or an object store."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -24,20 +26,53 @@ class Folder:
         """Whether there is an entry at this relative path."""
         return self._files.exists(self._make_path(self._path, name))
 
-    def touch(self, name: str, content: bytes = b"") -> None:
-        """Create a small file at this relative path, failing if there is one."""
-        with closing(self._files.create(self._make_path(self._path, name), False)) as stream:
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below this relative path."""
+        return self._files.getContentSummary(self._make_path(self._path, name)).getLength()
+
+    def touch(self, name: str, content: bytes = b"", replace: bool = False) -> None:
+        """Write a small file at this relative path, by default failing if there is one."""
+        with closing(self._files.create(self._make_path(self._path, name), replace)) as stream:
             stream.write(content)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._make_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes())
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another relative path, which must be free."""
         old, new = self._make_path(self._path, name), self._make_path(self._path, new_name)
         if self._files.exists(new) or not self._files.rename(old, new):
             raise OSError(f"Cannot rename {old.toString()} to {new_name}")
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def swap_in(self, name: str, new_name: str) -> None:
+        """Like ``rename``, but what had the new name is kept as ``<new name>.replaced-<time>``."""
+        if self.has(new_name):
+            now = datetime.now(timezone.utc)
+            self.rename(new_name, f"{new_name}.replaced-{now:%Y%m%dT%H%M%S%f}")
+        self.rename(name, new_name)
+
+    def disown_checksums(self) -> None:
+        """Let the files be edited: on a local disk, Hadoop's checksums would call them corrupt."""
+        if self._files.getUri().getScheme() == "file":
+            plain = self._files.getRawFileSystem()
+            for checksum in plain.globStatus(self._make_path(self._path, ".part-*.crc")):
+                plain.rename(checksum.getPath(), checksum.getPath().suffix(".as-written"))
+
+
+class ScratchFolder(Folder):
+    """A new folder under a name of its own, which lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/stakemap-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,13 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakemap.sources.folders import Folder
+from stakemap.sources.folders import ScratchFolder
 
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -26,9 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder within the shared one, which lasts as long as the application."""
-    path = f"{shared_folder(spark).rstrip('/')}/stakemap-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_this_run()
-    return path
+    return ScratchFolder(spark, shared_folder(spark)).path
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -37,10 +34,34 @@ def materialize(table: DataFrame) -> DataFrame:
     This cuts the lineage, and it shows the planner the table's real size, so that a later join
     broadcasts it only if it is small.
     """
-    spark = table.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _write_and_scan(table, scratch_folder(table.sparkSession), table.sparkSession)
+
+
+class Rounds:
+    """Materializes the states of a loop, keeping only the newest on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._newest: ScratchFolder | None = None
+
+    def advance(self, table: DataFrame) -> DataFrame:
+        """Store the next state, after which the one before can no longer be read."""
+        folder = ScratchFolder(self._spark, shared_folder(self._spark))
+        scan = _write_and_scan(table, folder.path, self._spark)
+        self.close()
+        self._newest = folder
+        return scan
+
+    def close(self) -> None:
+        """Free the last state too."""
+        if self._newest:
+            self._newest.remove()
+        self._newest = None
+
+
+def _write_and_scan(table: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    table.write.parquet(f"{folder}/rows")
+    return reader.read.schema(table.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
