@@ -5,20 +5,27 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from stakemap.functions.ordering import largest_first
 from stakemap.operators.cities import TOP_CITIES, largest_with_points
 from stakemap.operators.enrich import BILLIONS
+from stakemap.operators.ranking import top
 from stakemap.operators.summaries import finish_sector_summary
 from stakemap.operators.totals import without_nan
 from stakemap.schemas import LOCATION
 
 
 class LiveReport(NamedTuple):
-    """The values to sum per group, and how the report is made from their sums and counts."""
+    """The values to sum per group, and how the report is made from their sums and counts.
+
+    Where the groups grow with the table, ``shortlist`` cuts those of each ``bucket`` down to the
+    ones that could appear in the report, so that untouched buckets need not be read again.
+    """
 
     name: str
     by: Sequence[str]
     values: Mapping[str, str]
     finish: Callable[[DataFrame], DataFrame]
+    shortlist: Callable[[DataFrame], DataFrame] | None = None
 
 
 # Every company has the value 1, so that its count is the number of companies.
@@ -53,4 +60,8 @@ def top_cities(cache: DataFrame, n: int = TOP_CITIES) -> LiveReport:
         cities = sums.toDF(*LOCATION, "total_marketcap", "num_companies")
         return largest_with_points(without_nan(cities), cache, n)
 
-    return LiveReport("top_cities", LOCATION, {"marketcap": "marketcap"}, finish)
+    def shortlist(sums: DataFrame) -> DataFrame:
+        order = largest_first("nanvl(marketcap_sum, NULL)", *LOCATION)
+        return top(sums, order, n, ["bucket"]).drop("rank_no")
+
+    return LiveReport("top_cities", LOCATION, {"marketcap": "marketcap"}, finish, shortlist)

@@ -29,11 +29,11 @@ def to_terms(rows: DataFrame, by: Sequence[str], values: Mapping[str, str]) -> D
 
 
 def merge_terms(terms: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One term per group, figure and power. A term whose values have all left disappears."""
+    """One term per group, figure and power. A term that adds up to nothing disappears."""
     merged = terms.groupBy(*by, "figure", "power").agg(
         F.expr("sum(cast(units AS decimal(38))) AS units"), F.expr("sum(count) AS count")
     )
-    return merged.where("count != 0")
+    return merged.where("count != 0 OR units != 0")
 
 
 def from_terms(terms: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -1,10 +1,11 @@
 """The stored table of current holdings, and the jobs that merge updates into it."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakemap.functions.values import utc_day
@@ -15,99 +16,145 @@ from stakemap.operators.joins import stack
 from stakemap.operators.live_reports import LiveReport
 from stakemap.operators.running_sums import from_terms, merge_terms, to_terms
 from stakemap.schemas import ATTRIBUTES
-from stakemap.sources.store import KeyedTable, Store, read_together
+from stakemap.sources.folders import Folder
+from stakemap.sources.growing import GrowingTable
+from stakemap.sources.store import Store, Version, read_together, run_together
 
+BUCKET_ROWS = 100_000
+
+_MOST_BUCKETS = 2**14
 _MONTHLY_SCHEMA = "batch_month date, country string, total_weight double, num_companies bigint"
 
 
 class CurrentHoldings:
-    """One row per symbol, kept in ``<folder>/current``.
+    """One row per symbol, kept in ``<folder>/current`` in buckets by the hash of the symbol.
 
-    The starting table is written once. A merge stores only each symbol's deciding update, so it
-    costs as much as its batch, and the table before it stays readable until it is complete.
+    The starting table is written once. A merge stores only each symbol's deciding update, and its
+    reports read only the buckets of those symbols. The table before it stays readable meanwhile.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, f"{folder}/current")
-        self._changes = KeyedTable(self.store, "changes", changes.latest_changes)
 
     @classmethod
     def start_from(
-        cls, holdings: DataFrame, folder: str, columns: Sequence[str] = ATTRIBUTES
+        cls,
+        holdings: DataFrame,
+        folder: str,
+        columns: Sequence[str] = ATTRIBUTES,
+        bucket_rows: int = BUCKET_ROWS,
     ) -> "CurrentHoldings":
         """Open the table, creating it from each symbol's first row unless it exists."""
         table = cls(holdings.sparkSession, folder)
         if table.store.is_empty():
-            table.store.publish({"start": first_rows(holdings, *columns)}, tag="start")
+            table._buckets = min(math.ceil(holdings.count() / bucket_rows), _MOST_BUCKETS)
+            draft = table.store.draft(tag="start")
+            table._start.add(draft, first_rows(holdings, *columns))
+            Folder(draft.spark, draft.path).touch("buckets", b"%d" % table._buckets)
+            draft.commit()
         return table
 
     @cached_property
-    def _start(self) -> DataFrame:
-        return self.store.latest(tag="start").read("start")
+    def first_version(self) -> Version:
+        """The version that holds the starting table."""
+        return self.store.latest(tag="start")
+
+    @cached_property
+    def _buckets(self) -> int:
+        return int(Folder(self.store.spark, self.first_version.path).read("buckets"))
 
-    def _is_untouched(self) -> bool:
-        return self.store.latest().tag == "start"
+    def _bucket(self, *keys: str) -> Column | None:
+        return F.pmod(F.xxhash64(*keys), F.lit(self._buckets)) if self._buckets > 1 else None
 
-    def read(self) -> DataFrame:
-        """The holdings after all merges, with the deciding ``update_id`` and ``changed_at``."""
-        if self._is_untouched():
-            return self._start.selectExpr(
-                "*", "bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at"
-            )
-        return changes.apply_changes(self._start, self._changes.read())
+    @property
+    def _start(self) -> GrowingTable:
+        return GrowingTable(self.store, "start", partition=self._bucket("symbol"))
 
-    def merge(self, updates: DataFrame, tag: str = "", reports: Sequence[LiveReport] = ()) -> None:
+    @property
+    def _changes(self) -> GrowingTable:
+        return GrowingTable(self.store, "changes", changes.latest_changes, self._bucket("symbol"))
+
+    def read(self, as_of: Version | None = None) -> DataFrame:
+        """The holdings after all merges, with the deciding ``update_id`` and ``changed_at``."""
+        as_of, start = as_of or self.store.latest(), self._start.read(self.first_version)
+        if not self._changes.is_in(as_of):
+            return start.selectExpr("*", "bigint(NULL) AS update_id", "timestamp(NULL) changed_at")
+        return changes.apply_changes(start, self._changes.read(as_of))
+
+    def merge(
+        self,
+        updates: DataFrame,
+        tag: str = "",
+        reports: Sequence[LiveReport] = (),
+        base: Version | None = None,
+    ) -> Version:
         """Merge updates, setting the invalid ones aside as they came in the table ``quarantine``.
 
-        The reports are published with the merge, each under its name. Merging updates again
-        changes nothing, and a batch whose tag is stored is not even read.
+        They are applied to the table as of ``base``, by default the newest version. The reports
+        are published with the merge, each under its name. Merging updates again changes nothing.
         """
-        if tag and self.store.has_tag(tag):
-            return
-        columns = [name for name in self._start.columns if name in updates.columns]
+        base = base or self.store.latest()
+        stored = self._start.read(self.first_version, parts=[]).columns
         valid = changes.valid_updates(clean(updates)).select(
-            *columns, "update_id", "changed_at", "op"
+            *[name for name in stored if name in updates.columns], "update_id", "changed_at", "op"
         )
-        version = self.store.draft(tag)
-        version.write(
-            {**self._changes.updated_with(valid), "quarantine": changes.invalid_updates(updates)}
-        )
-        incoming = version.read("changes")
-        version.write({f"{report.name}_terms": self._terms(report, incoming) for report in reports})
-        for name, by, values, finish in reports:
-            version.write({name: finish(from_terms(version.read(f"{name}_terms"), by, [*values]))})
-        version.commit()
-
-    def _terms(self, report: LiveReport, incoming: DataFrame) -> DataFrame:
-        """A report's sums after the updates: those stored by the last merge, plus what moves."""
-        earlier = incoming.limit(0) if self._is_untouched() else self._changes.pieces()
-        moved = changes.moved_rows(self._start, earlier, incoming)
-        last, name = self.store.latest(), f"{report.name}_terms"
-        if last.has(name):
-            before = last.read(name)
-        else:
-            before = to_terms(self.read().withColumn("sign", F.lit(1)), report.by, report.values)
-        return merge_terms(stack([before, to_terms(moved, report.by, report.values)]), report.by)
+        draft = self.store.draft(tag)
+        add = partial(self._changes.add_to, base if self._changes.is_in(base) else None, draft)
+        set_aside = partial(draft.write, {"quarantine": changes.invalid_updates(updates)})
+        touched, _ = run_together(draft.spark, [partial(add, valid), set_aside])
+        for report in reports:
+            self._report(report, self._moved(base, draft, valid, touched), base, draft)
+        return draft.commit()
+
+    def _moved(self, base: Version, draft: Version, valid: DataFrame, buckets: list[str]):
+        """The rows that the draft's changes take out of their buckets, and put into them."""
+        incoming = draft.spark.read.schema(valid.schema).parquet(f"{draft.path}/changes")
+        incoming = incoming.select(*valid.columns)
+        has_changes = self._changes.is_in(base)
+        earlier = self._changes.pieces(base, buckets) if has_changes else incoming.limit(0)
+        return changes.moved_rows(self._start.read(self.first_version, buckets), earlier, incoming)
+
+    def _report(self, report: LiveReport, moved: DataFrame, base: Version, draft: Version) -> None:
+        """Add what moved to the report's sums, which start anew if the last merge kept none."""
+        name, by, values = report.name, report.by, report.values
+        bucket = self._bucket(*by) if report.shortlist else None
+        terms = GrowingTable(self.store, f"{name}_terms", partial(merge_terms, by=by), bucket)
+        is_kept = terms.is_in(base)
+        rows = moved if is_kept else self.read(draft).withColumn("sign", F.lit(1))
+        touched = terms.add_to(base if is_kept else None, draft, to_terms(rows, by, values))
+        sums = from_terms(terms.read(draft, touched), by, [*values])
+        if bucket is not None:
+            leaders = [report.shortlist(sums.withColumn("bucket", bucket))]
+            if is_kept:
+                untouched = ~F.col("bucket").isin(*map(int, touched))
+                leaders.append(base.read(f"{name}_shortlist").where(untouched))
+            draft.write({f"{name}_shortlist": stack(leaders)})
+            sums = draft.read(f"{name}_shortlist").drop("bucket")
+        draft.write({name: report.finish(sums)})
 
 
 def merge_by_month(holdings: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Merge the updates by month of arrival, and return the country summary after each month.
 
-    A month that has been merged is skipped, unless more of its updates have arrived since.
+    A month that has been merged is skipped. If its updates have changed since, it is merged again
+    into the state before it, and so are all later months.
     """
     table = CurrentHoldings.start_from(holdings, f"{folder}/monthly", ["country", "weight"])
-    months = updates.groupBy(F.trunc(utc_day("received_at"), "month")).count()
-    versions = []
-    for month, size in sorted(months.collect()):
-        tag = f"month{month:%Y%m}-rows{size}"
-        table.merge(updates.where(_received_in(month)), tag, [_summary_of(month)])
-        versions.append(table.store.latest(tag))
-    if not versions:
+    months = updates.groupBy(F.trunc(utc_day("received_at"), "month"))
+    checksums = months.agg(F.expr("sum(cast(xxhash64(update_id) AS decimal(38)))"))
+    versions = [table.first_version]
+    for month, checksum in sorted(checksums.collect()):
+        tag = f"month{month:%Y%m}-after{versions[-1].number}-{int(checksum) % 2**64:x}"
+        versions.append(
+            next(table.store.versions(tag), None)
+            or table.merge(updates.where(_received_in(month)), tag, [_summary(month)], versions[-1])
+        )
+    if len(versions) == 1:
         return holdings.sparkSession.createDataFrame([], _MONTHLY_SCHEMA)
-    return read_together(versions, "country_summary")
+    return read_together(versions[1:], "country_summary")
 
 
-def _summary_of(month: date) -> LiveReport:
+def _summary(month: date) -> LiveReport:
     report = live_reports.country_summary()
     label = F.lit(month).alias("batch_month")
     return report._replace(finish=lambda sums: report.finish(sums).select(label, "*"))

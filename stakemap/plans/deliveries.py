@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from stakemap.operators import deliveries
 from stakemap.operators.enrich import enrich
 from stakemap.operators.summaries import country_summary, sector_summary
+from stakemap.sources.growing import append, read_appended
 from stakemap.sources.scratch import cached, spread
 from stakemap.sources.store import Store, Version
 
@@ -18,15 +19,14 @@ def ingest_files(files: DataFrame, folder: str) -> Store:
     store = Store(files.sparkSession, f"{folder}/ingested")
     files = spread(files)
     if not store.is_empty():
-        files = files.join(store.read_appended("files"), "file_id", "left_anti")
+        files = files.join(read_appended(store, "files"), "file_id", "left_anti")
     with cached(deliveries.parse_files(files)) as parsed:
-        store.publish(
-            {
-                "records": deliveries.good_records(parsed),
-                "quarantine": deliveries.bad_records(parsed),
-                "files": deliveries.audit_files(parsed),
-            }
-        )
+        tables = {
+            "records": deliveries.good_records(parsed),
+            "quarantine": deliveries.bad_records(parsed),
+            "files": deliveries.audit_files(parsed),
+        }
+        append(store, tables)
     return store
 
 

@@ -20,6 +20,7 @@ from stakemap.queries.views import (
     total,
 )
 from stakemap.schemas import ATTRIBUTES
+from stakemap.sources.growing import read_appended
 from stakemap.sources.scratch import scratch_folder
 from stakemap.sources.tables import load, load_raw
 from stakemap.streaming import deliveries, geocoder, updates
@@ -50,7 +51,7 @@ def stream_holding_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country summary of each holdings file, made as the files arrive."""
     folder = scratch_folder(spark)
     _replay(spark, data_dir, "holding_files", partial(deliveries.transform_files, folder=folder))
-    return deliveries.files_store(spark, folder).read_appended("country_summary")
+    return read_appended(deliveries.files_store(spark, folder), "country_summary")
 
 
 def stream_enrich_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def stream_enrich_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, cache = scratch_folder(spark), load(spark, data_dir, "location_cache")
     job = partial(updates.enrich_updates, cache=cache, folder=folder)
     _replay(spark, data_dir, "holding_updates", job)
-    return updates.enriched_store(spark, folder).read_appended("enriched")
+    return read_appended(updates.enriched_store(spark, folder), "enriched")
 
 
 STREAM_ENRICH_UPDATES_SQL = statement(f"""

@@ -2,19 +2,24 @@
 
 Overwriting a table in place loses it if the job fails, and shows readers a mix of two runs. Here
 every run writes a new folder and marks it complete as its last step. Readers ignore folders
-without the mark, and nothing is ever changed or removed::
+without the mark, and no table is ever changed or removed::
 
     serving/v00000001/{enriched,sector_summary,country_summary,_COMPLETE}
     serving/v00000002/enriched        (a run that stopped, or is still writing)
 
-A store has one writer at a time.
+A stream adds a folder per batch. So that it need not list them all, the file ``_RECENT`` names the
+newest ones. A store has one writer at a time.
 """
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +29,8 @@ from stakemap.sources.folders import Folder
 _log = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
+_RECENT = "_RECENT"
+_RECENT_VERSIONS = 64
 _NUMBER = "v" + "[0-9]" * 8
 
 
@@ -31,12 +38,11 @@ class MissingTableError(FileNotFoundError):
     """No run has completed the table that a job wants to read."""
 
 
-def run_together(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:
+def run_together(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> list:
     """Run independent writes as concurrent Spark jobs, so that small ones fill idle cores."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
+    return [write.result() for write in running]
 
 
 class Version:
@@ -52,6 +58,11 @@ class Version:
         """The name of the version's folder: its number, and its tag if it has one."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def number(self) -> int:
+        """The place of the run among all that were started, from 1."""
+        return int(self.name[1:].partition("-")[0])
+
     @property
     def tag(self) -> str:
         """What the run was tagged with, such as the batch that it applied."""
@@ -104,19 +115,36 @@ class Store:
             return self._last_draft
         return Version(self.spark, f"{self.path}/{name}")
 
+    def _recent_names(self) -> list[str]:
+        """The newest drafts, newest first; from a listing if their file is missing or torn."""
+        if self._folder.has(_RECENT):
+            with suppress(ValueError, Py4JJavaError):
+                return json.loads(self._folder.read(_RECENT))
+        return list(islice(self._folder.last_to_first(f"{_NUMBER}*"), _RECENT_VERSIONS))
+
+    def _names(self) -> Iterator[str]:
+        recent = self._recent_names()
+        yield from recent
+        if len(recent) == _RECENT_VERSIONS:
+            listed = self._folder.last_to_first(f"{_NUMBER}*")
+            yield from (name for name in listed if name < recent[-1])
+
+    def _complete(self, names: Iterable[str], tag: str) -> Iterator[Version]:
+        for version in map(self.version, names):
+            if tag in ("", version.tag) and self._folder.has(f"{version.name}/{_COMPLETE}"):
+                yield version
+
     def versions(self, tag: str = "") -> Iterator[Version]:
         """The complete versions, or those with a tag, newest first."""
-        for name in self._folder.last_to_first(f"{_NUMBER}-{tag}" if tag else f"{_NUMBER}*"):
-            if self._folder.has(f"{name}/{_COMPLETE}"):
-                yield self.version(name)
+        return self._complete(self._names(), tag)
 
     def is_empty(self) -> bool:
         """Whether no run has completed yet."""
         return not any(self.versions())
 
     def has_tag(self, tag: str) -> bool:
-        """Whether a run with this tag has completed, which lets a repeated batch be skipped."""
-        return any(self.versions(tag))
+        """Whether a recent run with this tag completed, so that a repeated batch can be skipped."""
+        return any(self._complete(self._recent_names(), tag))
 
     def latest(self, tag: str = "") -> Version:
         """The newest complete version, or the newest with a tag."""
@@ -138,18 +166,13 @@ class Store:
         """A table that each run replaces: as the newest run wrote it."""
         return self.latest().read(name)
 
-    def read_appended(self, name: str) -> DataFrame:
-        """A table that each run adds to: the rows of all runs."""
-        versions = [version for version in self.versions() if version.has(name)]
-        if not versions:
-            raise MissingTableError(f"No run has completed {name} in {self.path}")
-        return read_together(versions, name)
-
     def draft(self, tag: str = "") -> Version:
         """The next version, which stays invisible until it is committed."""
-        newest = next(self._folder.last_to_first(f"{_NUMBER}*"), "v0")
-        number = int(newest[1:].partition("-")[0]) + 1
+        recent = self._recent_names()
+        number = self.version(recent[0]).number + 1 if recent else 1
         name = f"v{number:08d}-{tag}" if tag else f"v{number:08d}"
+        names = [name, *recent][:_RECENT_VERSIONS]
+        self._folder.touch(_RECENT, json.dumps(names).encode(), replace=True)
         # A draft knows the schemas that it wrote, which spares the next batch reading them.
         self._last_draft = Version(self.spark, f"{self.path}/{name}")
         return self._last_draft
@@ -159,52 +182,3 @@ class Store:
         version = self.draft(tag)
         version.write(tables)
         return version.commit()
-
-
-class KeyedTable:
-    """A table with one row per key, which batches update without rewriting it.
-
-    A batch stores only its own rows, and ``fold`` reduces the stored pieces to one row per key on
-    reading. Once there are ``max_pieces``, the next batch also stores them folded into one.
-    """
-
-    def __init__(
-        self, store: Store, name: str, fold: Callable[[DataFrame], DataFrame], max_pieces: int = 16
-    ):
-        self._store = store
-        self._piece, self._whole = name, f"{name}_folded"
-        self._fold = fold
-        self._max_pieces = max_pieces
-
-    def _parts(self) -> list[tuple[Version, str]]:
-        """The pieces since the last fold, newest first, and then that fold."""
-        parts = []
-        for version in self._store.versions():
-            if version.has(self._whole):
-                return [*parts, (version, self._whole)]
-            if version.has(self._piece):
-                parts.append((version, self._piece))
-        return parts
-
-    def _scan(self, parts: list[tuple[Version, str]]) -> DataFrame:
-        if not parts:
-            raise MissingTableError(f"No run has completed {self._piece} in {self._store.path}")
-        newest, name = parts[0]
-        reader = newest.spark.read.schema(newest.read(name).schema)
-        return reader.parquet(*[f"{version.path}/{name}" for version, name in parts])
-
-    def pieces(self) -> DataFrame:
-        """The stored rows before folding, for readers that only want some keys."""
-        return self._scan(self._parts())
-
-    def read(self) -> DataFrame:
-        """The table after the last complete batch."""
-        parts = self._parts()
-        return self._fold(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
-
-    def updated_with(self, rows: DataFrame) -> dict[str, DataFrame]:
-        """What the next version must hold to merge the rows into the table."""
-        parts, tables = self._parts(), {self._piece: self._fold(rows)}
-        if len(parts) >= self._max_pieces:
-            tables[self._whole] = self._fold(rows.unionByName(self._scan(parts)))
-        return tables

@@ -1,12 +1,18 @@
 """Holdings files, transformed as they arrive."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakemap.operators import deliveries
+from stakemap.operators.joins import stack
 from stakemap.operators.summaries import country_summary
+from stakemap.sources.growing import append, read_appended
+from stakemap.sources.scratch import Rounds, cached
 from stakemap.sources.store import Store
-from stakemap.streaming.runner import publish_batches
+from stakemap.streaming.runner import start
 
 
 def files_store(spark: SparkSession, folder: str) -> Store:
@@ -16,15 +22,35 @@ def files_store(spark: SparkSession, folder: str) -> Store:
 
 def transform_files(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each accepted file's good records and country summary, and set the rest aside."""
-
-    def tables(parsed: DataFrame) -> dict[str, DataFrame]:
-        records = deliveries.good_records(deliveries.accepted(parsed))
-        return {
-            "records": records,
-            "country_summary": country_summary(records, by=["file_id"]),
-            "refused": deliveries.refused_files(parsed),
-            "quarantine": deliveries.bad_records(parsed),
-        }
-
-    parsed = deliveries.parse_files(files.dropDuplicates(["file_id"]))
-    return publish_batches(parsed, files_store(files.sparkSession, folder), tables, every)
+    store = files_store(files.sparkSession, folder)
+
+    def publish(batch: DataFrame, tag: str) -> None:
+        with closing(Rounds(store.spark)) as scratch:
+            new = _once_each(batch, scratch.advance(_repeated_ids(batch, store)))
+            with cached(deliveries.parse_files(new)) as parsed:
+                records = deliveries.good_records(deliveries.accepted(parsed))
+                tables = {
+                    "file_ids": new.select("file_id"),
+                    "records": records,
+                    "country_summary": country_summary(records, by=["file_id"]),
+                    "refused": deliveries.refused_files(parsed),
+                    "quarantine": deliveries.bad_records(parsed),
+                }
+                append(store, tables, tag)
+
+    return start(files, store, publish, every)
+
+
+def _repeated_ids(batch: DataFrame, store: Store) -> DataFrame:
+    """The batch's ids that come twice or ``were_seen`` before. No file's text is shuffled."""
+    ids = [batch.selectExpr("file_id", "false AS seen")]
+    if not store.is_empty():
+        in_range = F.col("file_id").between(*batch.agg(F.min("file_id"), F.max("file_id")).first())
+        ids.append(read_appended(store, "file_ids").where(in_range).withColumn("seen", F.lit(True)))
+    counts = stack(ids).groupBy("file_id").agg(F.expr("count(1) AS n"), F.expr("any(seen) AS seen"))
+    return counts.where("n > 1").selectExpr("file_id", "seen AS were_seen")
+
+
+def _once_each(batch: DataFrame, repeated: DataFrame) -> DataFrame:
+    doubled = batch.join(repeated.where("NOT were_seen"), "file_id", "left_semi")
+    return batch.join(repeated, "file_id", "left_anti").union(doubled.dropDuplicates(["file_id"]))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import closing
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakemap.schemas import TABLE_SCHEMAS
-from stakemap.sources.scratch import cached
+from stakemap.sources.growing import GrowingTable, add_all
+from stakemap.sources.scratch import Rounds
 from stakemap.sources.store import Store
 
 _log = logging.getLogger(__name__)
@@ -57,18 +59,21 @@ def start(
     )
 
 
-def publish_batches(
+def append_batches(
     stream: DataFrame,
     store: Store,
-    tables: Callable[[DataFrame], Mapping[str, DataFrame]],
+    tables: Callable[[DataFrame], Mapping[GrowingTable, DataFrame]],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish several tables per batch, all or none, while computing the batch only once."""
+    """Add to several tables per batch, all or none, while computing the batch only once.
+
+    Spark turns adaptive execution off within a stateful stream, so no join there would split a
+    hot key. The batch is therefore written out, and read back by the store's own session.
+    """
 
     def publish(batch: DataFrame, tag: str) -> None:
-        with cached(batch) as rows:
-            rows.count()
-            store.publish(tables(rows), tag)
+        with closing(Rounds(store.spark)) as scratch:
+            add_all(store.draft(tag), tables(scratch.advance(batch)))
 
     return start(stream, store, publish, every)
 

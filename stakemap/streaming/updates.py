@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakemap.operators import prices
@@ -16,8 +17,9 @@ from stakemap.operators.cleaning import clean
 from stakemap.operators.enrich import enrich
 from stakemap.operators.live_reports import LiveReport
 from stakemap.plans.current_holdings import CurrentHoldings
-from stakemap.sources.store import KeyedTable, Store
-from stakemap.streaming.runner import publish_batches, start
+from stakemap.sources.growing import GrowingTable
+from stakemap.sources.store import Store
+from stakemap.streaming.runner import append_batches, start
 
 
 def enriched_store(spark: SparkSession, folder: str) -> Store:
@@ -29,13 +31,16 @@ def enrich_updates(
     updates: DataFrame, cache: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each upsert once, with derived measures and cached coordinates."""
+    store = enriched_store(updates.sparkSession, folder)
 
-    def tables(batch: DataFrame) -> dict[str, DataFrame]:
+    def tables(batch: DataFrame) -> dict[GrowingTable, DataFrame]:
         upserts = valid_updates(clean(batch)).where("op = 'upsert'").drop("op", "received_at")
-        return {"enriched": enrich(upserts, cache), "quarantine": invalid_updates(batch)}
+        return {
+            GrowingTable(store, "enriched"): enrich(upserts, cache),
+            GrowingTable(store, "quarantine"): invalid_updates(batch),
+        }
 
-    store = enriched_store(updates.sparkSession, folder)
-    return publish_batches(updates.dropDuplicates(["update_id"]), store, tables, every)
+    return append_batches(updates.dropDuplicates(["update_id"]), store, tables, every)
 
 
 def merge_updates(
@@ -53,20 +58,21 @@ def prices_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, f"{folder}/daily_prices")
 
 
-def _bars(store: Store) -> KeyedTable:
-    return KeyedTable(store, "bars", prices.merge_bars)
+def _bars(store: Store) -> GrowingTable:
+    """Partitioned by day, so that a day is never rewritten once its updates have stopped."""
+    return GrowingTable(store, "bars", prices.merge_bars, F.col("price_date"))
 
 
 def daily_prices(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each company's daily prices, setting aside the updates that came over a day late."""
     store = prices_store(updates.sparkSession, folder)
 
-    def tables(batch: DataFrame) -> dict[str, DataFrame]:
+    def tables(batch: DataFrame) -> dict[GrowingTable, DataFrame]:
         on_time = prices.single_bars(batch.where(~is_late()))
-        return {**_bars(store).updated_with(on_time), "late": batch.where(is_late())}
+        return {_bars(store): on_time, GrowingTable(store, "late"): batch.where(is_late())}
 
     priced = prices.priced_updates(clean(updates)).dropDuplicates(["update_id"])
-    return publish_batches(priced, store, tables, every)
+    return append_batches(priced, store, tables, every)
 
 
 def load_daily_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial, partialmethod
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +13,20 @@ from stakemap.operators import live_reports
 from stakemap.plans.current_holdings import CurrentHoldings, merge_by_month
 from stakemap.plans.location_cache import load_cache, save_cache
 from stakemap.schemas import CSV_HEADERS, NEEDED_COLUMNS, TABLE_SCHEMAS
+from stakemap.sources.growing import read_appended
 from stakemap.sources.store import Version
 from stakemap.streaming import deliveries, geocoder, updates
 from stakemap.streaming.runner import read_inbox
-from tests.support import arrow_table, assert_same_rows, at, column, found, holdings, table
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    column,
+    found,
+    holdings,
+    settings,
+    table,
+)
 
 
 @pytest.fixture
@@ -56,11 +67,11 @@ def test_each_file_counts_once(spark, folder, run_with_stops):
     sound = (1, "a", at(1), f"{header}\nA,,,,X,,,,,,0.5\nA,,,,X,,,,,,0.25")
     others = [(2, "b", at(1), f'{header}\nB\n"cut'), (3, "c", at(1), "Symbol\nC")]
     job = partial(deliveries.transform_files, folder=folder)
-    run_with_stops("holding_files", job, [sound], [sound, *others])
+    run_with_stops("holding_files", job, [sound, sound], [sound, *others])
     store = deliveries.files_store(spark, folder)
-    assert_same_rows(store.read_appended("country_summary"), [(1, "X", 0.75, 2), (2, None, 0.0, 1)])
-    assert column(store.read_appended("quarantine"), "file_id") == [2]
-    assert column(store.read_appended("refused"), "file_id") == [3]
+    assert_same_rows(read_appended(store, "country_summary"), [(1, "X", 0.75, 2), (2, None, 0.0, 1)])
+    assert column(read_appended(store, "quarantine"), "file_id") == [2]
+    assert column(read_appended(store, "refused"), "file_id") == [3]
 
 
 def test_each_upsert_is_enriched_once(spark, folder, run_with_stops):
@@ -70,9 +81,9 @@ def test_each_upsert_is_enriched_once(spark, folder, run_with_stops):
     job = partial(updates.enrich_updates, cache=cache, folder=folder)
     run_with_stops("holding_updates", job, [first, first], [first, *later])
     store = updates.enriched_store(spark, folder)
-    enriched = store.read_appended("enriched").select("update_id", "weightpercent", "lat")
+    enriched = read_appended(store, "enriched").select("update_id", "weightpercent", "lat")
     assert_same_rows(enriched, [(1, 50.0, 1.0), (2, None, None)])
-    assert column(store.read_appended("quarantine"), "update_id") == [3]
+    assert column(read_appended(store, "quarantine"), "update_id") == [3]
 
 
 def test_a_late_update_neither_overrides_nor_revives(spark, folder, run_with_stops):
@@ -99,6 +110,54 @@ def test_a_month_is_merged_again_only_if_it_has_grown(spark, folder):
     assert len(list(CurrentHoldings(spark, f"{folder}/monthly").store.versions())) == 4
 
 
+def test_a_changed_month_is_replayed_with_all_later_ones(spark, folder):
+    start = holdings(spark, [{"symbol": "A", "country": "X", "weight": 1}])
+    known = [update(1, "B", (5, 0), country="X"), update(2, "A", (40, 0), country="Y", weight=1)]
+    for rows in (known, [*known, update(3, "C", (6, 0), country="Z")]):
+        summaries = merge_by_month(start, table(spark, "holding_updates", rows), folder)
+    months = {1: [("X", 1.0, 2), ("Z", 0.0, 1)], 2: [("X", 0.0, 1), ("Y", 1.0, 1), ("Z", 0.0, 1)]}
+    assert_same_rows(summaries, [(date(2024, n, 1), *row) for n in months for row in months[n]])
+
+
+def test_a_batch_reads_only_the_buckets_that_it_touches(spark, folder):
+    rows = [{"symbol": f"S{n}", "city": f"C{n}", "marketcap": n} for n in range(80)]
+    current = CurrentHoldings.start_from(holdings(spark, rows), folder, bucket_rows=10)
+    reports = [live_reports.top_cities(table(spark, "location_cache", []), n=2)]
+    current.merge(table(spark, "holding_updates", []), reports=reports)
+
+    touched = spark.sql("SELECT pmod(xxhash64('S79'), 8), pmod(xxhash64('C79'), 8)").first()
+    others = [
+        file
+        for name, bucket in zip(("start", "top_cities_terms"), touched)
+        for file in Path(folder).glob(f"current/*/{name}/*/*.parquet")
+        if not file.parent.name.endswith(f"={bucket}")
+    ]
+    assert len(others) == 14
+    for file in others:
+        file.write_text("made unreadable for the test")
+    largest_leaves = table(spark, "holding_updates", [update(1, "S79", (1, 0), "delete")])
+    ranking = CurrentHoldings(spark, folder).merge(largest_leaves, reports=reports)
+    assert_same_rows(ranking.read("top_cities").select("rank_no", "city"), [(1, "C78"), (2, "C77")])
+
+
+def test_a_hot_city_is_split_within_the_running_stream(spark, tmp_path, folder, like_a_cluster):
+    rows = [update(n, f"S{n}", (1, 0), city="Hub" if n % 3 == 0 else n) for n in range(9000)]
+    (inbox := tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table(TABLE_SCHEMAS["holding_updates"], rows), inbox / "0.parquet")
+    cache = table(spark, "location_cache", [("Hub", None, None, "Hub, ,", 1, 2)])
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    with settings(spark, small_tasks):
+        stream = read_inbox(spark, str(inbox), "holding_updates")
+        updates.enrich_updates(stream, cache, folder).awaitTermination()
+    hot = read_appended(updates.enriched_store(spark, folder), "enriched").where("lat = 1")
+    rows_per_task = column(hot.groupBy("_metadata.file_name").count(), "count")
+    assert sum(rows_per_task) == 3000 and len(rows_per_task) > 1
+
+
 def test_a_days_prices_span_batches(spark, folder, run_with_stops):
     noon = update(1, "A", (1, 12), currentprice=5)
     far_ahead = update(2, "A", (99, 0), currentprice=7)
@@ -113,7 +172,7 @@ def test_a_days_prices_span_batches(spark, folder, run_with_stops):
         updates.load_daily_prices(spark, folder),
         [("A", at(1).date(), 9.0, 9.0, 5.0, 5.0, 2), ("A", at(99).date(), 7.0, 7.0, 7.0, 7.0, 1)],
     )
-    assert column(updates.prices_store(spark, folder).read_appended("late"), "update_id") == [4]
+    assert column(read_appended(updates.prices_store(spark, folder), "late"), "update_id") == [4]
 
 
 def test_a_location_is_cached_at_its_first_good_reply(spark, folder, run_with_stops):
