@@ -8,7 +8,9 @@ whatever follows is appended. All quantifiers are possessive, which keeps matchi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakemap.functions.values import marker_to_null, to_number
 from stakemap.operators.cleaning import clean
+from stakemap.operators.column_types import inferred_type
 from stakemap.schemas import CSV_HEADERS, HOLDING_COLUMNS, NEEDED_COLUMNS
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
@@ -43,6 +45,7 @@ def _with_header(files: DataFrame) -> DataFrame:
             "file_id",
             "slice(lines, 2, size(lines)) AS records",
             "IF(is_cut, size(lines) - 1, NULL) AS cut_record_no",
+            "header",
             "size(header) AS width",
             f"array_join(array_except(array({needed}), header), ',') AS missing_columns",
             *[
@@ -53,6 +56,17 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_fields(files: DataFrame) -> DataFrame:
+    """Each record with the quoted and the plain part of its fields, and its ``fault``."""
+    fault = """CASE WHEN place + 1 = cut_record_no THEN 'unclosed_quote'
+                    WHEN size(plain) > width THEN 'too_many_fields' END"""
+    return (
+        files.selectExpr("*", "posexplode_outer(records) AS (place, record)")
+        .selectExpr("*", f"{_parts('record', 1)} AS quoted", f"{_parts('record', 2)} AS plain")
+        .selectExpr("*", f"{fault} AS fault")
+    )
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per data record, and one with a null ``record_no`` for a file that has none.
 
@@ -70,14 +84,8 @@ def parse_files(files: DataFrame) -> DataFrame:
         'fault', fault,
         'record', IF(fault IS NULL, NULL, record),
         'is_short', record IS NOT NULL AND fault IS NULL AND size(plain) < width)"""
-    fault = """CASE WHEN place + 1 = cut_record_no THEN 'unclosed_quote'
-                    WHEN size(plain) > width THEN 'too_many_fields' END"""
-    records = (
-        _with_header(files)
-        .selectExpr("*", "posexplode_outer(records) AS (place, record)")
-        .selectExpr("*", f"{_parts('record', 1)} AS quoted", f"{_parts('record', 2)} AS plain")
-        .selectExpr("*", f"{fault} AS fault")
-        .selectExpr("file_id", "place + 1L AS record_no", *values, f"{shape} AS shape")
+    records = _with_fields(_with_header(files)).selectExpr(
+        "file_id", "place + 1L AS record_no", *values, f"{shape} AS shape"
     )
     return clean(records).select("file_id", "record_no", *HOLDING_COLUMNS, "shape.*")
 
@@ -122,3 +130,32 @@ def audit_files(parsed: DataFrame) -> DataFrame:
                 WHEN bad_records > 0 THEN 'damaged'
                 ELSE 'ok' END AS status""",
     )
+
+
+def column_types(files: DataFrame) -> DataFrame:
+    """For every header field of every file, the type that fits its good records, and its range."""
+    headed = _with_header(files)
+    columns = headed.selectExpr("file_id", "posexplode(header) AS (index, column_name)")
+    text = _UNQUOTE.format(quoted="get(quoted, index)", plain="get(plain, index)")
+    figures = (
+        _with_fields(headed)
+        .where("record IS NOT NULL AND fault IS NULL")
+        .selectExpr("file_id", "quoted", "plain", "explode(sequence(0, width - 1)) AS index")
+        .selectExpr("file_id", "index", f"{text} AS value")
+        .withColumn("value", marker_to_null("value"))
+        .groupBy("file_id", "index")
+        .agg(
+            inferred_type("value").alias("kind"),
+            F.count("value").alias("num_values"),
+            F.min(to_number("value")).alias("min_value"),
+            F.max(to_number("value")).alias("max_value"),
+        )
+    )
+    return columns.join(figures, ["file_id", "index"], "left").selectExpr(
+        "file_id",
+        "index + 1L AS column_no",
+        "column_name",
+        "nvl(kind, 'string') AS inferred_type",
+        "nvl(num_values, 0) AS num_values",
+        *[f"IF(kind = 'string', NULL, {end}) AS {end}" for end in ("min_value", "max_value")],
+    )

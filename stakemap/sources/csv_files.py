@@ -1,14 +1,20 @@
 """CSV with a header, doubled quotes and fields that span lines, as spreadsheets exchange it."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stakemap.functions.values import NULL_MARKERS
 from stakemap.operators.cleaning import blank_markers, clean_cache
-from stakemap.schemas import CSV_HEADERS, column_names
-from stakemap.sources.store import Store
+from stakemap.operators.column_types import with_inferred_types
+from stakemap.schemas import CSV_HEADERS, HOLDING_COLUMNS
+from stakemap.sources.folders import Folder
+from stakemap.sources.scratch import materialize
+from stakemap.sources.store import Store, run_together
 
 # Spark's defaults escape quotes with a backslash and trim values on writing.
 _DIALECT = {
@@ -21,6 +27,70 @@ _DIALECT = {
 _TABLE_NAMES = {header: name for name, header in CSV_HEADERS.items()}
 
 
+class MalformedCsvError(ValueError):
+    """A record has more fields than the header, so reading it would lose some."""
+
+
+class _Source:
+    """CSV files that are parsed twice: once to check them, and once for their values.
+
+    Spark takes a single line ending for all its input. So records are cut at LF, and the CR that
+    this leaves on an unquoted last field is removed. The check parses with trailing white space
+    trimmed, which makes headers with either ending agree, and shows the CRs that are within quotes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, multi_line: bool):
+        self._spark, self._path = spark, path
+        self._options = _DIALECT | ({"multiLine": True, "lineSep": "\n"} if multi_line else {})
+        *names, last = spark.read.csv(path, **self._options).columns or [None]
+        self.names = [*names, last.removesuffix("\r") or f"_c{len(names)}"] if last else []
+        self._fields = [f"field{place}" for place in range(len(self.names))]
+        self._trimmed = self._records(ignoreTrailingWhiteSpace=True, enforceSchema=False)
+        ids = [field for field, name in zip(self._fields, self.names) if name.lower() == "row_id"]
+        too_long, self._has_quoted_cr, self.has_row_numbers = self._trimmed.selectExpr(
+            f"min(IF(width > {len(self.names)}, left(misfit, 200), NULL))",
+            "any(ends_in_cr)",
+            f"count(try_cast({ids[0]} AS bigint)) = count(1)" if ids else "false",
+        ).first()
+        if too_long:
+            raise MalformedCsvError(f"A record in {path} has too many fields: {too_long!r}")
+
+    def _records(self, **options) -> DataFrame:
+        """Each record's fields, ``place`` and ``width``, and whether its last field ends in CR."""
+        names = [*map(str.rstrip, self.names), "_misfit"]
+        schema = StructType([StructField(name, StringType()) for name in names])
+        reader = self._spark.read.option("columnPruning", False).options(**self._options | options)
+        records = reader.csv(self._path, schema, columnNameOfCorruptRecord="_misfit")
+
+        def commas(text: str) -> str:
+            return f"octet_length({text}) - octet_length(replace({text}, ','))"
+
+        fields = f"array({', '.join([*self._fields, 'string(NULL)'])})"
+        within_fields = commas(f"array_join({fields}, '')")
+        width = f"nvl2(misfit, 1 + {commas('misfit')} - ({within_fields}), {len(self.names)})"
+        return (
+            records.toDF(*self._fields, "misfit")
+            .selectExpr("*", "monotonically_increasing_id() AS place", f"{width} AS width")
+            .selectExpr("*", rf"endswith(get({fields}, width - 1), '\r') AS ends_in_cr")
+        )
+
+    def read(self, markers: Iterable[str]) -> DataFrame:
+        """The values as text with markers as nulls, after their ``_place`` in the files."""
+        records = self._records()
+        if self._has_quoted_cr:
+            own = materialize(self._trimmed.where("ends_in_cr").selectExpr("place", "1 AS own"))
+            records = records.join(own, "place", "left")
+            records = records.withColumn("ends_in_cr", F.expr("ends_in_cr AND own IS NULL"))
+        if self.names:
+            records = records.where(r"(ends_in_cr AND width = 1 AND field0 = '\r') IS NOT TRUE")
+        values = [
+            f"IF(ends_in_cr AND width = {number}, left({field}, length({field}) - 1), {field})"
+            for number, field in enumerate(self._fields, 1)
+        ]
+        names = [_TABLE_NAMES.get(header, header) for header in self.names]
+        return blank_markers(records.selectExpr("place", *values).toDF("_place", *names), markers)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -30,27 +100,36 @@ def read_csv(
 ) -> DataFrame:
     """Read a file, or a folder of files with the same header, as text with markers as nulls.
 
-    A file whose fields may span lines cannot be split among tasks. Deliver a large table as many
-    files, or turn ``multi_line`` off if no field holds a line break.
+    Any record may end in LF or CRLF. Fields that a record lacks are null, and one with too many
+    raises ``MalformedCsvError``. A file whose fields may span lines cannot be split among tasks:
+    deliver a large table as many files, or turn ``multi_line`` off if no field holds a line break.
     """
-    lines = {"multiLine": True, "lineSep": _crlf_if_used(spark, path)} if multi_line else {}
-    table = spark.read.csv(path, enforceSchema=False, **lines, **_DIALECT)
-    named = table.toDF(*[_TABLE_NAMES.get(header, header) for header in table.columns])
-    return blank_markers(named, markers)
-
+    return _Source(spark, path, multi_line).read(markers).drop("_place")
 
-def _crlf_if_used(spark: SparkSession, path: str) -> str | None:
-    """CRLF if it ends the header. Left to detect it, Spark also rewrites it within quotes."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else None
 
+def read_holdings_csv(
+    spark: SparkSession,
+    path: str,
+    *,
+    multi_line: bool = True,
+    markers: Iterable[str] = NULL_MARKERS,
+    infer_types: bool = False,
+) -> DataFrame:
+    """Read holdings with any columns, like ``read_csv``, and optionally type the unknown ones.
 
-def read_holdings_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read holdings with any columns. Without a ``row_id`` they get one, in each file's order."""
-    holdings = read_csv(spark, path, **options)
-    if "row_id" in column_names(holdings):
-        return holdings.withColumn("row_id", F.col("row_id").try_cast("bigint"))
-    return holdings.select((F.monotonically_increasing_id() + 1).alias("row_id"), "*")
+    Unless every record has a whole number as ``row_id``, the rows get one in each file's order,
+    and the file's own is kept as ``source_row_id``.
+    """
+    source = _Source(spark, path, multi_line)
+    holdings = source.read(markers)
+    if source.has_row_numbers:
+        holdings = holdings.withColumn("row_id", F.col("row_id").try_cast("bigint"))
+    else:
+        renamed = holdings.withColumnRenamed("row_id", "source_row_id")
+        holdings = renamed.selectExpr("_place + 1 AS row_id", "*")
+    holdings = holdings.drop("_place")
+    extras = [name for name in holdings.columns if name.lower() not in ("row_id", *HOLDING_COLUMNS)]
+    return with_inferred_types(holdings, extras) if infer_types else holdings
 
 
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -65,6 +144,23 @@ def write_csv(table: DataFrame, path: str) -> None:
     named.write.csv(path, quoteAll=len(table.columns) == 1, **_DIALECT)
 
 
+def replace_csv(tables: DataFrame | Mapping[str, DataFrame], path: str) -> None:
+    """Put a table, or a folder of named tables, at a fixed path for other tools to read.
+
+    All files are written beside the path first and then renamed to it at once, so that no reader
+    sees a part of them. What was there is kept as ``<path>.replaced-<time>``.
+    """
+    tables = {"": tables} if isinstance(tables, DataFrame) else tables
+    spark = next(iter(tables.values())).sparkSession
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    parent, staged = parent + slash or "./", f"{name}.new-{uuid.uuid4().hex}"
+    writes = [partial(write_csv, rows, f"{parent}{staged}/{own}") for own, rows in tables.items()]
+    run_together(spark, writes)
+    for own in tables:
+        Folder(spark, f"{parent}{staged}/{own}").disown_checksums()
+    Folder(spark, parent).swap_in(staged, name)
+
+
 def export_csv(table: DataFrame, folder: str) -> str:
     """Publish the table as CSV in place of the folder's earlier export, and return its path."""
     version = Store(table.sparkSession, folder).draft()

@@ -13,6 +13,7 @@ from stakemap.queries.files import ingest_holding_files, transform_holding_files
 from stakemap.queries.streams import stream_holding_files
 from stakemap.schemas import CSV_HEADERS, HOLDING_COLUMNS, LOCATION, MEASURES, NEEDED_COLUMNS
 from stakemap.sources.tables import load
+from stakemap.sources.growing import read_appended
 from tests.support import assert_same_rows, at, column, rows_of, table
 
 NEEDED = [CSV_HEADERS[name] for name in NEEDED_COLUMNS]
@@ -144,11 +145,11 @@ def test_loading_files_again_adds_only_the_new_ones(spark, folder):
     ingest_files(files_of(spark, texts[:2]), folder)
     store = ingest_files(files_of(spark, texts), folder)
     assert_same_rows(
-        store.read_appended("records").select("file_id", "record_no", "symbol", "weight"),
+        read_appended(store, "records").select("file_id", "record_no", "symbol", "weight"),
         [(1, 1, "A", 0.5), (1, 3, "C", None), (3, 1, "D", None)],
     )
     assert_same_rows(
-        store.read_appended("quarantine"),
+        read_appended(store, "quarantine"),
         [(1, 2, "too_many_fields", "1,B,extra"), (3, 2, "unclosed_quote", '"E')],
     )
 
@@ -166,3 +167,26 @@ def test_each_file_is_transformed_as_a_portfolio_of_its_own(spark, folder):
     assert_same_rows(version.read("country_summary"), [(1, "X", 1.0, 2), (2, None, 0.0, 1)])
     assert_same_rows(version.read("refused"), [(3, "Symbol")])
     assert column(version.read("quarantine"), "record_no") == [2]
+
+
+def test_each_column_gets_the_first_type_that_fits_its_good_records(spark):
+    text = (
+        'n,n,gap,huge,flag,"a,b",void\n'
+        " 1,1.,2,9223372036854775808,TRUE,x,NA\n"
+        "-3,2,,1,false,5\n"
+        "x,x,x,x,x,x,x,too many\n"
+    )
+    files = [(1, "a", at(1), text), (2, "b", at(1), "alone"), (3, "c", at(1), '"open')]
+    assert_same_rows(
+        deliveries.column_types(table(spark, "holding_files", files)),
+        [
+            (1, 1, "n", "bigint", 2, -3.0, 1.0),
+            (1, 2, "n", "double", 2, 1.0, 2.0),
+            (1, 3, "gap", "double", 1, 2.0, 2.0),
+            (1, 4, "huge", "double", 2, 1.0, 2.0**63),
+            (1, 5, "flag", "boolean", 2, None, None),
+            (1, 6, "a,b", "string", 2, None, None),
+            (1, 7, "void", "double", 0, None, None),
+            (2, 1, "alone", "string", 0, None, None),
+        ],
+    )

@@ -1,6 +1,7 @@
 """CSV, GeoJSON, the versioned store and scratch space."""
 
 import csv
+import io
 import json
 import random
 from pathlib import Path
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakemap.sources import csv_files, geojson, scratch
-from stakemap.sources.store import KeyedTable, MissingTableError, Store
+from stakemap.sources.folders import Folder
+from stakemap.sources.growing import GrowingTable, add_all, append, read_appended
+from stakemap.sources.store import MissingTableError, Store
 from tests.support import assert_same_rows, column, table
 
 
@@ -41,6 +44,45 @@ def test_reads_what_other_tools_write(spark, tmp_path, line_end):
     assert_same_rows(holdings, [(n, *row) for n, row in enumerate(rows, 1)])
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_any_record_may_end_either_way(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_bytes(b"Symbol,City\r\nA,X\r\nB,Y\nC,Z \r\n\r\nD\r\nE,\r\nF,NA\r\n")
+    (tmp_path / "b.csv").write_bytes(b'Symbol,City\nG,"V, W"\r\n\n"H, I"\r\nJ,U')
+    rows = [("A", "X"), ("B", "Y"), ("C", "Z "), *[(symbol, None) for symbol in "DEF"]]
+    rows += [("G", "V, W"), ("H, I", None), ("J", "U")]
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path), multi_line=multi_line), rows)
+
+
+def test_line_endings_within_quotes_survive_mixed_ones_outside(spark, tmp_path):
+    texts = _hard_texts(500, ["\r", "\n", "\r\n", " ", "a", '"', ","])
+    rows = list(zip(texts, texts[1:]))
+    with open(tmp_path / "in.csv", "w", newline="") as file:
+        for number, row in enumerate([("a", "b"), *rows]):
+            line = io.StringIO()
+            csv.writer(line).writerow(row)
+            file.write(line.getvalue()[:-2] + ["\n", "\r\n", "\r\n\r\n"][number % 3])
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path)), rows)
+
+
+def test_a_text_row_id_is_kept_beside_the_file_order(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Symbol,row_id\nA,r-2\nB,7\n")
+    holdings = csv_files.read_holdings_csv(spark, str(tmp_path))
+    assert holdings.columns == ["row_id", "symbol", "source_row_id"]
+    assert_same_rows(holdings, [(1, "A", "r-2"), (2, "B", "7")])
+
+
+def test_a_record_with_too_many_fields_is_refused(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('Symbol,City\nA,"X, Y"\nB,X,,Y\n')
+    with pytest.raises(csv_files.MalformedCsvError, match="B,X,,Y"):
+        csv_files.read_csv(spark, str(tmp_path))
+
+
+def test_unknown_columns_can_be_typed(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Symbol,lots,p.e,listed,note\n1, 2,1.5,TRUE,3\n2,-3,N/A,,x\n")
+    holdings = csv_files.read_holdings_csv(spark, str(tmp_path), infer_types=True)
+    assert_same_rows(holdings, [(1, "1", 2, 1.5, True, "3"), (2, "2", -3, None, None, "x")])
+
+
 def test_a_single_column_keeps_its_nulls(spark, folder):
     rows = [("a",), (None,), (" ",)]
     csv_files.write_csv(table(spark, "symbol string", rows), folder)
@@ -79,14 +121,14 @@ def test_readers_see_only_complete_versions(spark, folder):
     store = Store(spark, folder)
     with pytest.raises(MissingTableError):
         store.read("numbers")
-    store.publish({"numbers": spark.range(1)}, tag="first")
+    append(store, {"numbers": spark.range(1)}, tag="first")
     store.draft(tag="second").write({"numbers": spark.range(7)})
     assert column(store.read("numbers"), "id") == [0]
     assert store.has_tag("first") and not store.has_tag("second")
 
-    store.publish({"numbers": store.read("numbers").selectExpr("id + 5 AS id")}, tag="second")
+    append(store, {"numbers": store.read("numbers").selectExpr("id + 5 AS id")}, tag="second")
     assert column(store.read("numbers"), "id") == [5]
-    assert sorted(column(store.read_appended("numbers"), "id")) == [0, 5]
+    assert sorted(column(read_appended(store, "numbers"), "id")) == [0, 5]
 
 
 def test_a_failed_write_publishes_nothing(spark, folder):
@@ -96,15 +138,43 @@ def test_a_failed_write_publishes_nothing(spark, folder):
     assert store.is_empty()
 
 
-def test_a_keyed_table_folds_its_pieces_from_time_to_time(spark, folder):
+def test_a_growing_table_merges_only_the_partitions_that_grow(spark, folder):
     store = Store(spark, folder)
-    counts = KeyedTable(
-        store, "counts", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_pieces=2
+    counts = GrowingTable(
+        store, "counts", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), F.col("id"), 2
     )
-    for size in (1, 2, 3, 4):
-        store.publish(counts.updated_with(spark.range(size).selectExpr("id", "1L AS n")))
-    assert_same_rows(counts.read(), [(0, 4), (1, 3), (2, 2), (3, 1)])
-    assert [version.has("counts_folded") for version in store.versions()] == [0, 1, 0, 0]
+    for size in (3, 2, 1, 1, 0, 1):
+        add_all(store.draft(), {counts: spark.range(size).selectExpr("id", "1L AS n")})
+    assert_same_rows(counts.read(), [(0, 5), (1, 2), (2, 1)])
+
+    def written_by(part):
+        return {Path(file).parents[2].name for file in counts.pieces(parts=[part]).inputFiles()}
+
+    expected = [{"v00000004", "v00000006"}, {"v00000002"}, {"v00000001"}]
+    assert [written_by(part) for part in range(3)] == expected
+
+
+def test_a_long_history_is_not_listed_unless_its_index_is_torn(spark, folder, monkeypatch):
+    store = Store(spark, folder)
+    for number in range(70):
+        store.draft(f"batch{number}").commit()
+    append(store, {"numbers": spark.range(1)})
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "last_to_first")
+        append(store, {"numbers": spark.range(2)}, "last")
+        assert store.has_tag("batch69") and read_appended(store, "numbers").count() == 3
+    assert store.latest("batch0").number == 1
+    Path(folder, "_RECENT").write_text('["v000')
+    assert store.draft().number == 73
+
+
+def test_a_loop_keeps_only_its_newest_state_on_disk(spark):
+    rounds = scratch.Rounds(spark)
+    first = rounds.advance(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    assert rounds.advance(first.where("id > 0")).count() == 2
+    assert not any(file.exists() for file in files)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
