@@ -1 +1 @@
-"""MLlib models that fill gaps in the holdings. The same input always gives the same model."""
+"""Models that fill gaps in the holdings. The same input always gives the same model."""

@@ -3,7 +3,7 @@
 from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 CATEGORIES = ("sector", "industry", "country")
 INPUTS = ("ebitda", "fulltimeemployees", "currentprice", "revenuegrowth", *CATEGORIES)
 
-_CATEGORY_SLOTS = 256
+_STEPS = ("text", "index", "flags")
 # exp() of anything within these bounds is positive and finite.
 _LOG_LIMIT = 700
 
@@ -26,8 +26,8 @@ def _log(value: str) -> str:
     return _on_grid(f"ln(IF({value} < double('inf'), {value}, NULL))")
 
 
-def _with_numbers(rows: DataFrame) -> DataFrame:
-    """Add the numeric features. Each case of known inputs has a slope and level of its own."""
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add the features. Each case of known inputs has a slope and level of its own."""
     logs = {
         "_earnings": _log("abs(ebitda)"),
         "_staff": _log("fulltimeemployees"),
@@ -46,27 +46,29 @@ def _with_numbers(rows: DataFrame) -> DataFrame:
         "double(_price IS NULL)",
         _on_grid("greatest(-1, least(1, nvl(revenuegrowth, 0)))"),
     ]
-    return rows.withColumns({name: F.expr(log) for name, log in logs.items()}).withColumn(
+    kinds = {f"_{name}_text": f"nvl('is ' || {name}, 'missing')" for name in CATEGORIES}
+    return rows.withColumns({name: F.expr(sql) for name, sql in (logs | kinds).items()}).withColumn(
         "_numbers", array_to_vector(F.expr(f"array({', '.join(numbers)})"))
     )
 
 
 def train(rows: DataFrame, label: str) -> PipelineModel | None:
-    """Fit positive market caps in one pass over the rows; ``None`` if there are none."""
+    """Fit positive market caps with a level for every category; ``None`` if there are none."""
     if rows.isEmpty():
         return None
+    texts, indexes, flags = ([f"_{name}_{step}" for name in CATEGORIES] for step in _STEPS)
     stages = [
-        FeatureHasher(inputCols=list(CATEGORIES), outputCol="_kinds", numFeatures=_CATEGORY_SLOTS),
-        VectorAssembler(inputCols=["_numbers", "_kinds"], outputCol="_features"),
+        StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=flags),
+        VectorAssembler(inputCols=["_numbers", *flags], outputCol="_features"),
         LinearRegression(
             featuresCol="_features",
             labelCol="_log_cap",
             predictionCol="_predicted",
-            solver="normal",
             regParam=1e-3,
         ),
     ]
-    examples = _with_numbers(rows).withColumn("_log_cap", F.expr(_log(label)))
+    examples = _with_features(rows).withColumn("_log_cap", F.expr(_log(label)))
     return Pipeline(stages=stages).fit(examples)
 
 
@@ -75,7 +77,7 @@ def predict(model: PipelineModel | None, rows: DataFrame, output: str) -> DataFr
     if model is None:
         return rows.withColumn(output, F.lit(None).cast("double"))
     estimate = F.expr(f"exp(greatest(-{_LOG_LIMIT}, least({_LOG_LIMIT}, _predicted)))")
-    return model.transform(_with_numbers(rows)).select(*rows.columns, estimate.alias(output))
+    return model.transform(_with_features(rows)).select(*rows.columns, estimate.alias(output))
 
 
 def quality(label: str, output: str) -> Column:

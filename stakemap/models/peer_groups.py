@@ -1,7 +1,7 @@
 """K-means peer groups by size, head count and growth."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +19,7 @@ FEATURES = {
 }
 SCORES = tuple(f"{name}_z" for name in FEATURES)
 
-_CELLS_PER_DEVIATION = 8
-# Fixed, because the seeding of k-means depends on how its input is partitioned.
-_GRID_PARTITIONS = 8
+_LEAST_GAIN = 0.002
 
 
 def company_features(holdings: DataFrame) -> DataFrame:
@@ -58,22 +56,33 @@ def standardize(features: DataFrame, scaling: DataFrame) -> DataFrame:
 def fit_centers(scores: DataFrame, groups: int = PEER_GROUPS) -> list[list[float]]:
     """The groups' centres, from the smallest companies to the largest.
 
-    K-means iterates over the occupied cells of a fine grid, weighted by their companies. The grid
-    hardly grows with the table, so the companies are read only once.
+    Each step of Lloyd's algorithm is one aggregation over all companies. A group that falls empty
+    gets a new centre, so all are used unless there are fewer distinct companies.
     """
-    on_grid = [f"rint({z} * {_CELLS_PER_DEVIATION}) / {_CELLS_PER_DEVIATION}" for z in SCORES]
-    grid = (
-        scores.groupBy(F.expr(f"array({', '.join(on_grid)})").alias("cell"))
-        .count()
-        .repartition(_GRID_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector(F.col("cell")).alias("features"), "count")
-    )
-    with cached(grid) as cells:
-        if not cells.count():
-            return []
-        model = KMeans(k=groups, weightCol="count", seed=0, tol=0.01, solver="row").fit(cells)
-        return sorted(center.tolist() for center in model.clusterCenters())
+    centers, cost = [], math.inf
+    means = F.array([F.avg(name) for name in SCORES])
+    with cached(scores):
+        while centers := _seeded(scores, centers, groups):
+            members = _with_nearest(scores, centers).groupBy("cluster_no")
+            moved = sorted(members.agg(means.alias("center"), F.sum("distance")).collect())
+            before, cost = cost, sum(distances for *_, distances in moved)
+            if len(moved) == len(centers) and cost >= before * (1 - _LEAST_GAIN):
+                break
+            centers = [group.center for group in moved]
+    return centers
+
+
+def _seeded(scores: DataFrame, centers: list[list[float]], groups: int) -> list[list[float]]:
+    """Add centres as k-means++ does, with the hash of the symbol in place of chance."""
+    while len(centers) < groups:
+        chance = f"(pmod(xxhash64(symbol, {len(centers)}), {2**52}) + 0.5D) / {2**52}"
+        priority = F.struct(F.expr(f"nvl(distance, 1) / -ln({chance})"), "symbol")
+        apart = _with_nearest(scores, centers).where("NOT distance <=> 0")
+        drawn = apart.agg(F.max_by(F.array(*SCORES), priority)).first()[0]
+        if drawn is None:
+            break
+        centers = [*centers, drawn]
+    return sorted(centers)
 
 
 def list_centers(spark: SparkSession, centers: list[list[float]]) -> DataFrame:
@@ -85,10 +94,18 @@ def list_centers(spark: SparkSession, centers: list[list[float]]) -> DataFrame:
 
 def assign(scores: DataFrame, centers: list[list[float]]) -> DataFrame:
     """Add each company's ``cluster_no``: the place of its nearest centre, from 1."""
-    distances = ", ".join(
-        " + ".join(f"pow({score} - {value!r}D, 2)" for score, value in zip(SCORES, center))
-        for center in centers
+    return _with_nearest(scores, centers).drop("distance")
+
+
+def _with_nearest(scores: DataFrame, centers: list[list[float]]) -> DataFrame:
+    """Of centres that are equally near but for rounding, the first wins, so that runs agree."""
+    squared = " + ".join(f"pow({name} - center[{n}], 2)" for n, name in enumerate(SCORES))
+    listed = F.lit(centers).cast("array<array<double>>")
+    is_nearest = "transform(distances, each -> each <= distance * (1 + 1e-9))"
+    return (
+        scores.withColumn("centers", listed)
+        .selectExpr("*", f"transform(centers, center -> {squared}) AS distances")
+        .selectExpr("*", "array_min(distances) AS distance")
+        .selectExpr("*", f"int(array_position({is_nearest}, true)) AS cluster_no")
+        .drop("centers", "distances")
     )
-    nearest = F.expr("int(array_position(distances, array_min(distances)))")
-    measured = scores.withColumn("distances", F.expr(f"array({distances})").cast("array<double>"))
-    return measured.withColumn("cluster_no", nearest).drop("distances")

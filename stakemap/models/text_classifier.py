@@ -1,57 +1,84 @@
-"""Naive Bayes over the words of a business summary, for its sector or its tone."""
+"""Naive Bayes over the words of a business summary, for its sector or its tone.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import Column, DataFrame
+The model is a table with a row for every word seen in training, and it is applied by a join, so
+the vocabulary may be of any size. Weights are whole numbers, which add up alike in any order.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakemap.functions.text import words
+from stakemap.operators.joins import one_row
 from stakemap.schemas import SUMMARY
-from stakemap.sources.scratch import cached
+from stakemap.sources.scratch import materialize
+
+# The word that every summary has. Its counts are those of the labels, and its weights their priors.
+_EVERY_SUMMARY = "*"
+_SMOOTHING = 0.25
+_UNITS_PER_NAT = 2**24
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """The labels, and per ``word`` its ``weights``: a log probability for each label in turn."""
+
+    labels: list[str]
+    words: DataFrame
 
-# The vocabulary bounds the model's size. Words in very few summaries are mostly names.
-_VOCABULARY = 2**16
-_MIN_SUMMARIES = 3
+    def save(self, path: str) -> None:
+        """Write the model as two tables in a new folder."""
+        labels = one_row(self.words.sparkSession, F.lit(self.labels).alias("labels"))
+        labels.write.parquet(f"{path}/labels")
+        self.words.write.parquet(f"{path}/words")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WordModel":
+        """Open a saved model."""
+        labels = spark.read.parquet(f"{path}/labels").first().labels
+        return cls(labels, spark.read.parquet(f"{path}/words"))
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    # Every summary gets the word "*", so that even summaries without words have a feature.
-    return rows.withColumn("_words", F.array_union(F.lit(["*"]), words(SUMMARY)))
 
+def _each_word() -> Column:
+    return F.explode(F.array_union(F.lit([_EVERY_SUMMARY]), words(SUMMARY))).alias("word")
 
-def train(rows: DataFrame, label: str) -> PipelineModel | None:
+
+def train(rows: DataFrame, label: str) -> WordModel | None:
     """Learn a label from the summaries alone; ``None`` if there are no rows."""
-    with cached(_with_words(rows).select("_words", F.col(label).alias("_label"))) as examples:
-        count = examples.count()
-        if not count:
-            return None
-        stages = [
-            StringIndexer(inputCol="_label", outputCol="_class", stringOrderType="alphabetAsc"),
-            CountVectorizer(
-                inputCol="_words",
-                outputCol="_features",
-                vocabSize=_VOCABULARY,
-                minDF=min(_MIN_SUMMARIES, count),
-                binary=True,
-            ),
-            NaiveBayes(
-                featuresCol="_features",
-                labelCol="_class",
-                predictionCol="_predicted",
-                probabilityCol="",
-                rawPredictionCol="",
-            ),
-        ]
-        return Pipeline(stages=stages).fit(examples)
-
-
-def predict(model: PipelineModel | None, rows: DataFrame, output: str) -> DataFrame:
-    """Add the likeliest label of each row's summary, or null without a model."""
+    uses = rows.select(F.col(label).alias("label"), _each_word())
+    counts = materialize(uses.groupBy("word", "label").count())
+    totals = sorted(counts.groupBy("label").sum("count").collect())
+    if not totals:
+        return None
+    by_word = counts.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("counts")
+    )
+    unseen = _SMOOTHING * by_word.count()
+
+    def weight(name: str, total: int) -> Column:
+        count = F.zeroifnull(F.try_element_at("counts", F.lit(name)))
+        chance = (count + _SMOOTHING) / (total + unseen)
+        odds = F.when(F.col("word") == _EVERY_SUMMARY, count).otherwise(chance)
+        return F.floor(F.log(odds) * _UNITS_PER_NAT)
+
+    weights = F.array([weight(*total) for total in totals]).alias("weights")
+    return WordModel([name for name, _ in totals], materialize(by_word.select("word", weights)))
+
+
+def predict(model: WordModel | None, rows: DataFrame, output: str) -> DataFrame:
+    """Add the likeliest label of the summary of each ``row_id``, or null without a model."""
     if model is None:
         return rows.withColumn(output, F.lit(None).cast("string"))
-    label = F.get(F.lit(list(model.stages[0].labels)), F.col("_predicted").cast("int"))
-    return model.transform(_with_words(rows)).select(*rows.columns, label.alias(output))
+    scores = F.array([F.sum(F.col("weights")[place]) for place in range(len(model.labels))])
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    predicted = (
+        rows.select("row_id", _each_word())
+        .join(model.words, "word")
+        .groupBy("row_id")
+        .agg(F.element_at(F.lit(model.labels), best).alias(output))
+    )
+    return rows.join(predicted, "row_id", "left")
 
 
 def quality(label: str, output: str) -> Column:

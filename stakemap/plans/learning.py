@@ -50,8 +50,10 @@ def learn_marketcaps(holdings: DataFrame, folder: str) -> Version:
     return _learn(task, rows, f"{folder}/marketcaps")
 
 
-def load_model(version: Version) -> PipelineModel | None:
+def load_model(version: Version) -> PipelineModel | text_classifier.WordModel | None:
     """The model that one of the jobs above saved; ``None`` if it had nothing to learn from."""
+    if version.has("model/words"):
+        return text_classifier.WordModel.load(version.spark, f"{version.path}/model")
     return PipelineModel.load(f"{version.path}/model") if version.has("model") else None
 
 

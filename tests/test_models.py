@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stakemap.models import peer_groups, text_classifier
+from stakemap.models import marketcap, peer_groups, text_classifier
 from stakemap.plans import learning
 from stakemap.schemas import SUMMARY
 from stakemap.sources.tables import load
@@ -76,6 +76,33 @@ def test_peer_groups_are_tight_and_repeatable(typed, folder):
     assert _predicted(again, "cluster_no") == _predicted(version, "cluster_no")
 
 
+def test_no_word_is_dropped_however_many_there_are(spark):
+    def summary(number):
+        return " ".join(f"w{70 * number + place}" for place in range(70))
+
+    rows = holdings(spark, [{"sector": "AB"[n % 2], SUMMARY: summary(n)} for n in range(1000)])
+    for partitions in (2, 3):
+        model = text_classifier.train(rows.repartition(partitions), "sector")
+        assert model.words.count() == 70_001
+        assert text_classifier.predict(model, rows, "guess").where("guess = sector").count() == 1000
+
+
+def test_close_companies_beside_a_giant_fill_all_groups(spark, folder):
+    close = [(1e9 + n, 1000 + n % 7 / 1000, n % 11 / 1e6) for n in range(600)]
+    rows = [
+        {"symbol": f"S{n}", "marketcap": cap, "fulltimeemployees": staff, "revenuegrowth": growth}
+        for n, (cap, staff, growth) in enumerate([*close, (1e13, 1e6, 1)])
+    ]
+    version = learning.learn_peer_groups(holdings(spark, rows), folder)
+    assert set(_predicted(version, "cluster_no")) == set(range(1, 9))
+
+
+def test_every_category_has_a_level_of_its_own(spark):
+    rows = holdings(spark, [{"industry": n, "marketcap": 10 ** (n % 5)} for n in range(400)])
+    estimates = marketcap.predict(marketcap.train(rows, "marketcap"), rows, "estimate")
+    assert estimates.agg(marketcap.quality("marketcap", "estimate")).first()[0] < 0.01
+
+
 def test_nothing_to_learn_from_predicts_null(spark, folder):
     bare = holdings(spark, [{SUMMARY: "Sells oats"}])
     assert _predicted(learning.learn_sectors(bare, folder), "predicted_sector") == [None]
