@@ -1,74 +1,153 @@
-"""The organisations, products, dates and places that business summaries name."""
+"""The organisations, products, dates and places that business summaries name.
 
-from pyspark.sql import DataFrame
+Names and dates are found by their shape. A name's type comes from the first of these that applies:
+a legal form or a trademark sign, the names that the holdings or the annotators know, and the last
+cue word before it in its sentence, as in "sells ...", "competes with ..." or "stores in ...".
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakemap.functions.text import CAPITAL, WORD_CHARACTER, joined_words
 from stakemap.functions.values import strip
-from stakemap.operators.joins import stack
+from stakemap.operators.joins import join_on, one_row, stack
 from stakemap.operators.mentions import find_names, summary_texts
 from stakemap.operators.ranking import first_by
 from stakemap.sources.scratch import materialize
 
-# Words that end a company's name, and phrases that one follows.
+# Words that end a company's name, and words that go on with "of" within a name.
 _DESIGNATORS = (
     r"AG|Associates|Bank|Brands|Co\.|Company|Corp\.?|Corporation|Enterprises|GmbH|Group|Holdings|"
     r"Inc\.?|Incorporated|Industries|International|Limited|LLC|Ltd|N\.V\.|Partners|plc|S\.A\.|"
     r"Ventures"
 )
-_DEALS = "acquired|bought|merged with|subsidiary of|took over"
+_BEFORE_OF = "Bank|Department|District|Gulf|Institute|Isle|Ministry|Republic|States|University"
+
+# Common words that are capitalised only because they open a sentence.
+_OPENERS = (
+    "A|After|An|As|At|Before|By|During|For|From|In|It|Its|On|Our|Since|The|Their|These|They|This|"
+    "Through|To|Today|Under|We|With"
+)
+
+# The words that announce names of each type.
+_CUES = {
+    "organisation": (
+        "acquired|acquisition|against|bought|clients|competes?|competitors|customers|founded by|"
+        "known as|merged|owned by|partners with|rivals|spun off from|subsidiary|subsidiaries|"
+        "suppliers|took over|venture with"
+    ),
+    "product": (
+        "brands?|designs|develops|distributes|makes|manufactures|markets|offers|platforms?|"
+        "produces|products|provides|sells|services"
+    ),
+    "place": "across|exports to|from|in|near|outside|throughout|within",
+}
+
+# Parts of the world, which no company has as its headquarters.
+_REGIONS = (
+    "Africa|Americas|Asia|Asia Pacific|Australia|Caribbean|Central America|Europe|Latin America|"
+    "Middle East|North America|Oceania|South America"
+)
+
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+_BEFORE_YEARS = "after|before|by|during|early|fiscal|founded|from|in|late|since|through|until"
 _PRODUCT_MARKS = '"“”®™'
 
-_WORD_END = f"(?!{WORD_CHARACTER})"
-_PROPER = rf"(?!(?:The|A|An|In|It|Its) ){CAPITAL}[\p{{L}}\p{{M}}\p{{Nd}}&'-]*+"
-_DESIGNATED = f",? (?:{_DESIGNATORS}){_WORD_END}"
-
-_PRODUCT = f'["“]{_PROPER}(?: {_PROPER})*+["”]|{_PROPER}[®™]'
-_ORGANISATION = (
-    f"{_PROPER}(?:(?!{_DESIGNATED}) (?:& )?{_PROPER})*+(?:{_DESIGNATED})++"
-    f"|(?<=(?:{_DEALS}) ){_PROPER}(?: {_PROPER})*+"
+_WORD_START, _WORD_END = f"(?<!{WORD_CHARACTER})", f"(?!{WORD_CHARACTER})"
+_ANY_CUE = f"(?:{'|'.join(_CUES.values())}){_WORD_END}"
+_LETTER = r"[\p{L}\p{M}\p{Nd}]"
+_PROPER = (
+    rf"(?!(?:{_OPENERS}) )(?:St\. )?\p{{Ll}}{{0,3}}{CAPITAL}"
+    rf"(?:\.(?:\p{{Lu}}\.)++|(?:[&-]?{_LETTER}|'(?!s{_WORD_END}){_LETTER})*+)"
+)
+_RUN = f"{_PROPER}(?: (?:& |de |(?<=(?:{_BEFORE_OF}) )of (?:the )?)?{_PROPER})*+"
+_DESIGNATED = f",? (?:& )?(?:{_DESIGNATORS}){_WORD_END}"
+_COMPANY = (
+    f"{_PROPER}(?:(?!{_DESIGNATED}) (?:& |de |of (?:the )?)?{_PROPER})*+(?:{_DESIGNATED})++"
+    f"(?: (?<=(?:{_BEFORE_OF}) )of {_RUN})?"
+)
+_BRAND = f'["“]{_RUN}["”]|{_RUN}[®™]'
+_YEAR = r"(?:1[6-9]|20)\d\d"
+_DATE = (
+    rf"(?:\d\d? )?(?:{_MONTHS}) (?:\d\d?, )?{_YEAR}|{_YEAR}-\d\d-\d\d"
+    rf"|(?<=\b(?i:{_BEFORE_YEARS}) ){_YEAR}(?! (?!was|has|its|this)\p{{Ll}}{{2,}}s{_WORD_END})"
+)
+# One pattern for all kinds, so that no two entities overlap.
+_ENTITY = f"{_WORD_START}(?![a-z]{{4}}| )(?:{_DATE}|{_BRAND}|{_COMPANY}|{_RUN}){_WORD_END}"
+# A clause starts at a cue word, or after a sentence that does not end in an initial or "St.".
+_CLAUSE_BREAK = (
+    rf"\s(?:(?<!spun off )(?={_ANY_CUE})|(?<=[.!?]\s)(?<!\b(?:\p{{Lu}}|St)\.\s)\s*+(?={CAPITAL}))"
 )
-_DATE = rf"(?:(?:\d\d? )?(?:{_MONTHS}) (?:\d\d?, )?)?(?:1[6-9]|20)\d\d(?:-\d\d-\d\d)?"
-# One pattern for all three, so that no two entities overlap.
-_ENTITY = f"(?![a-z ])(?<!{WORD_CHARACTER})(?:{_PRODUCT}|{_ORGANISATION}|{_DATE}){_WORD_END}"
 
 
-def named_entities(holdings: DataFrame) -> DataFrame:
+def named_entities(holdings: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Each summary's organisations, products, dates and places, with their ``occurrences``.
 
-    The first three are known by their shape. Places are the headquarters cities and countries of
-    the holdings, found outside the other entities and given in their most common spelling.
+    Known places are given in their most common spelling. ``labels`` are annotated summaries. They
+    teach kinds of goods, such as "logic chips", which nothing in their shape would give away.
     """
     texts = summary_texts(holdings)
-    kind = (
-        F.when(F.col("entity").rlike(f"[{_PRODUCT_MARKS}]$"), "product")
-        .when(F.col("entity").rlike(f"^{_DATE}$"), "date")
-        .otherwise("organisation")
+    clauses = texts.select("row_id", F.explode(F.split("text", _CLAUSE_BREAK)).alias("clause"))
+    mentions = (
+        clauses.withColumn("entity", F.explode(F.regexp_extract_all("clause", F.lit(_ENTITY), 0)))
+        .withColumns({"by_shape": _type_by_shape(), "by_cue": _type_by_cue()})
+        .withColumns({"name": joined_words("entity")})
+        .drop("clause")
+    )
+    typed = join_on(mentions, materialize(_known_names(holdings)), ["name"], "left").withColumn(
+        "entity_type", F.coalesce("by_shape", "known_as", "by_cue")
     )
-    shaped = (
-        texts.withColumn("entity", F.explode(F.regexp_extract_all("text", F.lit(_ENTITY), 0)))
-        .withColumns({"entity_type": kind, "entity": F.btrim("entity", F.lit(_PRODUCT_MARKS))})
+    spelling = F.when(F.expr("entity_type = 'place'"), F.col("usual_spelling"))
+    named = (
+        typed.where("entity_type IS NOT NULL")
+        .withColumn("entity", F.coalesce(spelling, F.btrim("entity", F.lit(_PRODUCT_MARKS))))
         .groupBy("row_id", "entity_type", "entity")
         .agg(F.count("*").alias("occurrences"))
     )
-    places = materialize(_known_places(holdings))
-    # A digit stands in for each entity, so that the words around it do not become neighbours.
-    rest = texts.withColumn("text", F.regexp_replace("text", _ENTITY, "0"))
-    placed = (
-        find_names(rest, places, capitalised=True)
-        .join(places, "name")
-        .selectExpr("row_id", "'place' AS entity_type", "entity", "occurrences")
+    if labels is None:
+        return named
+    goods = find_names(texts, _kinds_of_goods(labels)).withColumnRenamed("name", "entity")
+    return stack([named, goods.withColumn("entity_type", F.lit("product"))])
+
+
+def _type_by_shape() -> Column:
+    entity = F.col("entity")
+    return (
+        F.when(entity.rlike(f"[{_PRODUCT_MARKS}]$"), "product")
+        .when(entity.rlike(f"^(?:{_YEAR}|{_DATE})$"), "date")
+        .when(entity.rlike(f"{_DESIGNATED}|^Bank of"), "organisation")
     )
-    return stack([shaped, placed])
 
 
-def _known_places(holdings: DataFrame) -> DataFrame:
-    """Each headquarters city and country as a ``name``, with its usual spelling as ``entity``."""
+def _type_by_cue() -> Column:
+    """The type that the clause's first word announces, unless that word is the name itself."""
+    kind = F.when(F.col("entity").rlike(f"^(?i:{_ANY_CUE}|{_MONTHS})$"), None)
+    for name, cues in _CUES.items():
+        kind = kind.when(F.col("clause").rlike(f"^(?i:{cues}){_WORD_END}"), name)
+    return kind.when(F.col("entity").rlike(r"^\p{Ll}"), "product")
+
+
+def _known_names(holdings: DataFrame) -> DataFrame:
+    """Every company, city, country and region as a ``name``, with its type and usual spelling."""
+    own = holdings.selectExpr("stack(3, 'organisation', longname, 'place', city, 'place', country)")
+    regions = one_row(holdings.sparkSession, F.lit("place"), F.explode(F.lit(_REGIONS.split("|"))))
     spellings = (
-        holdings.selectExpr("explode(array(city, country)) AS entity")
-        .groupBy("entity")
+        own.union(regions)
+        .toDF("known_as", "written")
+        .groupBy("known_as", "written")
         .count()
-        .withColumns({"name": joined_words("entity"), "entity": strip("entity")})
+        .withColumns({"name": joined_words("written"), "usual_spelling": strip("written")})
+    )
+    usual = first_by(spellings, ["name"], [-F.col("count"), "usual_spelling", "known_as"])
+    return usual.select("name", "known_as", "usual_spelling")
+
+
+def _kinds_of_goods(labels: DataFrame) -> DataFrame:
+    """The lower-case phrases that annotators marked more than once, and mostly as products."""
+    return (
+        labels.selectExpr("inline(entities)")
+        .where("entity = lower(entity)")
+        .groupBy(joined_words("entity").alias("name"))
+        .agg(F.expr("count_if(entity_type = 'product') AS votes"), F.expr("count(1) AS marks"))
+        .where("votes > 1 AND 2 * votes > marks")
     )
-    return first_by(spellings, ["name"], [-F.col("count"), "entity"])

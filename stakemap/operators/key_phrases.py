@@ -17,15 +17,15 @@ def key_phrases(holdings: DataFrame, n: int = 3, min_texts: int = 5) -> DataFram
     that agree to nine decimals tie, and ties go by phrase.
     """
     texts = holdings.where(F.col(SUMMARY).isNotNull()).select("row_id", SUMMARY)
-    listed = spread(texts).select("row_id", phrases(SUMMARY).alias("phrases"))
+    counted = materialize(_occurrences(spread(texts).withColumn("phrases", phrases(SUMMARY))))
+    all_texts = counted.where("is_last").agg(F.count("*")).scalar()
     rarities = materialize(
-        listed.selectExpr("explode(array_distinct(phrases)) AS phrase")
-        .groupBy("phrase")
+        counted.groupBy("phrase")
         .count()
         .where(F.col("count") >= min_texts)
-        .select("phrase", F.log(texts.agg(F.count("*")).scalar() / F.col("count")).alias("rarity"))
+        .select("phrase", F.log(all_texts / F.col("count")).alias("rarity"))
     )
-    scored = _occurrences(listed).join(rarities, "phrase")
+    scored = counted.join(rarities, "phrase")
     best = top(
         scored.selectExpr("row_id", "phrase", "occurrences", "occurrences * rarity AS score"),
         largest_first("rint(score * 1e9)", "phrase"),
@@ -36,11 +36,15 @@ def key_phrases(holdings: DataFrame, n: int = 3, min_texts: int = 5) -> DataFram
 
 
 def _occurrences(listed: DataFrame) -> DataFrame:
-    """Count each text's phrases without a shuffle, as the lengths of runs in their sorted list."""
+    """Count each text's phrases without a shuffle, as the lengths of runs in their sorted list.
+
+    One row of each text ``is_last``; for a text without phrases it has a null phrase.
+    """
     repeats = "IF(phrase = get(phrases, place - 1), place + 2 - array_position(phrases, phrase), 1)"
     return (
         listed.withColumn("phrases", F.sort_array("phrases"))
         .selectExpr("*", "posexplode_outer(phrases) AS (place, phrase)")
-        .where("NOT phrase <=> get(phrases, place + 1)")
-        .selectExpr("row_id", "phrase", f"{repeats} AS occurrences")
+        .selectExpr("*", "get(phrases, place + 1) AS next")
+        .where("next IS NULL OR next != phrase")
+        .selectExpr("row_id", "phrase", f"{repeats} AS occurrences", "next IS NULL AS is_last")
     )

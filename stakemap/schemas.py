@@ -50,6 +50,11 @@ TABLE_SCHEMAS = {
         "weight string, received_at timestamp"
     ),
     "summary_labels": "row_id bigint, sentiment string",
+    "summary_entities": "row_id bigint, entities array<struct<entity_type:string,entity:string>>",
+    "place_ids": "place_id bigint, full_location string",
+    "place_responses": (
+        "response_id bigint, place_id bigint, requested_at timestamp, http_status int, body string"
+    ),
 }
 
 

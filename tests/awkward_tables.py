@@ -42,6 +42,14 @@ SUMMARIES = [
 ]
 READINGS = ["61.5", "-3", "1e1", "null", '"7"', "true"]
 BODIES = [None, "", "{}", '{"results": []}', '{"results": [{}]}', '{"results": [', "[]", "7"]
+PLACE_BODIES = [
+    *['{"result": {"name": "Hub", "formatted_address": "1 Hub", "utc_offset": -90}}'] * 3,
+    '{"result": {"name": 7, "formatted_address": null, "utc_offset": "60"}}',
+    '{"result": [{"name": "Hub"}]}',
+    '{"result": {"name": "Hub"}',
+    "{}",
+    None,
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 0, size: int = 600) -> None:
@@ -72,6 +80,12 @@ class _Maker:
             "weather_responses": [self.weather_response(n) for n in self.ids],
             "portfolio_positions": self.with_copies([self.position(n) for n in self.ids]),
             "summary_labels": [(n, pick(["positive", "negative", "GOOD", None])) for n in self.ids],
+            "summary_entities": [(n, pick([None, [("product", "oat milk")]])) for n in self.ids],
+            "place_ids": [(pick(self.few_ids), label(pick(PLACES[:60]))) for _ in self.few_ids],
+            "place_responses": [
+                (n, pick(self.few_ids), self.moment(), pick([200, 200, 404]), pick(PLACE_BODIES))
+                for n in self.ids[::4]
+            ],
         }
 
     def hot(self, key, others: list):

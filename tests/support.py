@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stakemap.operators.cleaning import clean
 from stakemap.schemas import TABLE_SCHEMAS
 
+_ENTITY = pa.struct({"entity_type": pa.string(), "entity": pa.string()})
 _ARROW_TYPES = {
+    "array<struct<entity_type:string,entity:string>>": pa.list_(_ENTITY),
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),

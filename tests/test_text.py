@@ -12,7 +12,7 @@ from stakemap.operators.entities import named_entities
 from stakemap.operators.similarity import similar_companies
 from stakemap.schemas import SUMMARY
 from stakemap.sources.tables import load
-from tests.support import assert_same_rows, holdings, rows_of, table
+from tests.support import assert_same_rows, holdings, rows_of, settings, table
 
 
 def _words(text: str | None) -> tuple[str, ...]:
@@ -79,6 +79,40 @@ def test_named_entities(spark):
     )
 
 
+def test_entities_of_ordinary_prose_are_precise_and_complete(spark):
+    # Made-up summaries, in which [type:name] marks what a reader would pick out.
+    marked = [
+        "[organisation:Pear Inc.] designs, manufactures, and markets phones worldwide. The company "
+        "offers [product:ePhone], a line of smartphones; [product:Slate], a line of computers; and "
+        "wearables comprising [product:Pear Watch]. It runs 2000 stores in [place:Europe], "
+        "[place:Japan] and the [place:United States]. It competes with [organisation:Macrohard] "
+        "and [organisation:Sunsang]. [organisation:Pear] was founded in [date:1976] and is "
+        "headquartered in [place:Cupertino], [place:California].",
+        "[organisation:Bank of Arcadia Corporation], through its subsidiaries, provides loans to "
+        "governments. Its Consumer Banking segment has savers in 1900 branches across "
+        "[place:Canada]. Revenue fell in March. It merged with [organisation:Harrow & Finch] in "
+        "[date:January 2009], and moved from [place:St. Louis] to [place:Charlotte].",
+        "Since [date:1998], [organisation:Nordlys Pharma] has been researching vaccines. Products "
+        "include [product:Vaxora] and [product:Relivia XR]. Customers include the "
+        "[organisation:University of Oslo] and [organisation:Medico]'s clinics near [place:Bergen].",
+    ]
+    mark = re.compile(r"\[(\w+):(.+?)\]")
+    true = {(n, *entity) for n, text in enumerate(marked, 1) for entity in mark.findall(text)}
+    rows = holdings(spark, [{SUMMARY: mark.sub(r"\2", text)} for text in marked])
+    found = {tuple(row.values())[:3] for row in rows_of(named_entities(rows))}
+    assert len(found & true) >= 0.9 * len(found), found - true
+    assert len(found & true) >= 0.85 * len(true), true - found
+
+
+def test_entities_agree_with_annotators_on_summaries_that_were_held_out(spark, sample_dir):
+    labels = load(spark, sample_dir, "summary_entities").where("entities IS NOT NULL")
+    held_out = labels.where("row_id % 3 = 0")
+    true = set(held_out.selectExpr("row_id", "inline(entities)").dropna().collect())
+    entities = named_entities(load(spark, sample_dir, "holdings"), labels.where("row_id % 3 != 0"))
+    found = set(entities.join(held_out, "row_id", "left_semi").drop("occurrences").collect())
+    assert len(found & true) >= 0.85 * max(len(found), len(true)), (len(found), len(true))
+
+
 def test_entities_recall_the_names_and_cities_that_summaries_state(spark, sample_dir):
     typed = load(spark, sample_dir, "holdings")
     found = {
@@ -112,7 +146,7 @@ def test_similar_companies_come_close_to_the_true_best(spark, sample_dir):
         assert row["similarity"] == len(own & other) / len(own | other) > 0
         peers[row["symbol"]].append((-row["similarity"], row["peer_symbol"]))
     assert all(found == sorted(set(found)) and len(found) <= 5 for found in peers.values())
-    assert -sum(score for found in peers.values() for score, _ in found) >= 0.93 * best
+    assert -sum(score for found in peers.values() for score, _ in found) >= 0.99 * best
 
 
 def test_a_crowd_of_identical_summaries_gets_five_peers_each(spark):
@@ -123,7 +157,16 @@ def test_a_crowd_of_identical_summaries_gets_five_peers_each(spark):
     assert {row["similarity"] for row in found} == {1.0}
 
 
-def test_a_few_companies_are_all_compared(spark):
+SMALL_PIECES = {
+    "spark.sql.shuffle.partitions": "200",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+}
+
+
+@pytest.mark.parametrize("layout", [{}, SMALL_PIECES])
+def test_a_few_companies_are_all_compared(spark, layout):
     rows = [{"symbol": s, SUMMARY: text} for s, text in zip("ABC", ["a b c", "c d", "e"])]
-    found = similar_companies(holdings(spark, rows))
+    with settings(spark, layout):
+        found = rows_of(similar_companies(holdings(spark, rows)))
     assert_same_rows(found, [("A", "B", 0.25, 1), ("B", "A", 0.25, 1)])
