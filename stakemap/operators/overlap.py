@@ -2,15 +2,17 @@
 
 This is prefix filtering (Bayardo, Ma and Srikant, 2007) for weights. List each portfolio's symbols
 from the rarest to the most widely held. Two portfolios can only reach the threshold if, at their
-first common symbol, both have that much weight left. So only such leading symbols propose pairs,
-and the symbols that everyone holds propose none unless they carry that weight themselves.
+first common symbol, both have that much weight left. The prefixes run on for some more weight, so
+one common symbol is not enough: a pair must have that extra weight in common within them (Wang, Li
+and Feng, 2012). The symbols that everyone holds stay outside unless they carry most of the weight.
+Portfolios with identical shares, such as copies of a model portfolio, take part only once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakemap.functions.ordering import ascending
-from stakemap.operators.joins import join_on
+from stakemap.operators.joins import join_on, stack
 from stakemap.operators.portfolios import latest_statements, statement_shares
 from stakemap.operators.ranking import SortedGroups
 from stakemap.sources.scratch import materialize
@@ -20,6 +22,8 @@ OVERLAP_THRESHOLD = 0.5
 # Overlaps are compared at this many decimals; the filters allow for that and for summing errors.
 _DECIMALS = 9
 _SLACK = 1e-7
+# A prefix ends where less than this part of the threshold is left.
+_UNREAD = 0.6
 
 
 def overlapping_portfolios(
@@ -30,22 +34,56 @@ def overlapping_portfolios(
     ``block_size`` only spreads the work: it is about how many portfolios meet under one join key.
     """
     shares = statement_shares(latest_statements(positions)).drop("as_of")
-    leading = materialize(_leading_symbols(shares, threshold - _SLACK))
-    candidates = _candidates(leading, threshold - _SLACK, block_size)
+    copies = materialize(_with_model(shares))
+    models = copies.where("portfolio_id = model")
+    distinct = materialize(shares.join(models, "portfolio_id", "left_semi"))
+    with_itself = models.selectExpr(
+        "model AS small", "model AS large", "total AS overlap", "num_companies AS common_companies"
+    )
+    verified = _verify(candidate_pairs(distinct, threshold, block_size), distinct)
+    pairs = stack([verified, with_itself]).where(F.round("overlap", _DECIMALS) >= threshold)
+    for side in ("small", "large"):
+        members = copies.selectExpr(f"model AS {side}", f"portfolio_id AS {side}_id")
+        pairs = join_on(pairs, members, [side])
+    return pairs.where("small != large OR small_id < large_id").selectExpr(
+        "least(small_id, large_id) AS portfolio_a",
+        "greatest(small_id, large_id) AS portfolio_b",
+        "overlap",
+        "common_companies",
+    )
+
+
+def candidate_pairs(
+    shares: DataFrame, threshold: float = OVERLAP_THRESHOLD, block_size: int = 1000
+) -> DataFrame:
+    """The pairs of a ``small`` and a ``large`` portfolio that the filters cannot rule out."""
+    leading = materialize(_leading_symbols(shares, threshold * _UNREAD))
+    return _candidates(leading, threshold, block_size)
+
+
+def _with_model(shares: DataFrame) -> DataFrame:
+    """Each portfolio with its ``model``: the first one with the same 128-bit hash of its shares."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "symbol", "share")) for seed in (1, 2)]
+    contents = materialize(
+        shares.groupBy("portfolio_id", "num_companies").agg(
+            F.array(halves).alias("content"), F.sum("share").alias("total")
+        )
+    )
+    models = contents.groupBy("content").agg(F.min("portfolio_id").alias("model"))
+    return join_on(contents, models, ["content"]).drop("content")
+
+
+def _verify(candidates: DataFrame, shares: DataFrame) -> DataFrame:
     # Only the smaller portfolio of a pair is expanded; its symbols are looked up in the larger.
     small = shares.selectExpr("portfolio_id AS small", "symbol", "share AS small_share")
     large = shares.selectExpr("portfolio_id AS large", "symbol", "share AS large_share")
     return (
         join_on(join_on(candidates, small, ["small"]), large, ["large", "symbol"])
-        .groupBy(
-            F.least("small", "large").alias("portfolio_a"),
-            F.greatest("small", "large").alias("portfolio_b"),
-        )
+        .groupBy("small", "large")
         .agg(
             F.expr("sum(least(small_share, large_share)) AS overlap"),
             F.expr("count(1) AS common_companies"),
         )
-        .where(F.round("overlap", _DECIMALS) >= threshold)
     )
 
 
@@ -67,8 +105,11 @@ def _leading_symbols(shares: DataFrame, needed: float) -> DataFrame:
     )
 
 
-def _candidates(leading: DataFrame, needed: float, block_size: int) -> DataFrame:
-    """The pairs whose common leading symbols, and the weight left after them, could suffice."""
+def _candidates(leading: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The pairs whose common leading symbols, and what else they may share, could suffice.
+
+    Any other common symbol lies after those, and after the prefix that ends first.
+    """
     blocks = (
         leading.groupBy("symbol")
         .count()
@@ -80,13 +121,14 @@ def _candidates(leading: DataFrame, needed: float, block_size: int) -> DataFrame
     every_block = "explode(sequence(0, blocks - 1))"
     small = shared.selectExpr("symbol", "holder AS a", f"{own_block} AS i", f"{every_block} AS j")
     large = shared.selectExpr("symbol", "holder AS b", f"{every_block} AS i", f"{own_block} AS j")
-    at_most = "sum(least(a.share, b.share)) + min(least(a.left_after, b.left_after))"
+    unseen = f"least(min(least(a.left_after, b.left_after)), {threshold * _UNREAD}D)"
+    at_most = f"sum(least(a.share, b.share)) + {unseen}"
     # The hint keeps the blocks in separate tasks; a broadcast would pair them where they lie.
     return (
         small.join(large.hint("merge"), ["symbol", "i", "j"])
         .where("a < b")
         .groupBy(F.col("a.portfolio_id").alias("small"), F.col("b.portfolio_id").alias("large"))
         .agg(F.expr(at_most).alias("at_most"))
-        .where(F.col("at_most") >= needed)
+        .where(F.col("at_most") >= threshold - _SLACK)
         .select("small", "large")
     )

@@ -7,7 +7,7 @@ large part of all positions, so its totals come from aggregation and a join, nev
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakemap.functions.ordering import largest_first
@@ -106,8 +106,8 @@ def turnover(positions: DataFrame) -> DataFrame:
 def active_share(positions: DataFrame, holdings: DataFrame) -> DataFrame:
     """How far each statement departs from the broad portfolio, by company and by sector.
 
-    Both sides total 1, so half their absolute differences is 1 less what they have in common.
-    That only takes the symbols that the statement holds.
+    Half the absolute differences is the mean of both sides' totals less what they have in common,
+    which only takes the symbols that the statement holds. A side without shares totals 0, else 1.
     """
     broad = materialize(
         holdings.where("symbol IS NOT NULL")
@@ -115,9 +115,9 @@ def active_share(positions: DataFrame, holdings: DataFrame) -> DataFrame:
         .agg(F.min_by("sector", "row_id").alias("sector"), F.sum("weight").alias("weight"))
         .withColumn("weight", F.when(is_positive_finite("weight"), F.col("weight")))
     )
-    broad = broad.select(
-        "symbol", "sector", (F.col("weight") / broad.agg(F.sum("weight")).scalar()).alias("broad")
-    )
+    broad_weight = broad.agg(F.sum("weight")).first()[0]
+    most = 1 if broad_weight else 0.5
+    broad = broad.select("symbol", "sector", (F.col("weight") / broad_weight).alias("broad"))
     sectors = (
         join_on(statement_shares(positions), broad, ["symbol"], "left")
         .groupBy(*STATEMENT, "num_companies", "sector")
@@ -128,9 +128,9 @@ def active_share(positions: DataFrame, holdings: DataFrame) -> DataFrame:
         join_on(sectors, broad_sectors, ["sector"], "left")
         .groupBy(*STATEMENT, "num_companies")
         .agg(
-            F.expr("greatest(1 - sum(common), 0) AS active_share"),
+            F.expr(f"greatest({most} - sum(common), 0) AS active_share"),
             F.expr(
-                "greatest(1 - sum(greatest(least(share, nvl(broad, 0)), common)), 0)"
+                f"greatest({most} - sum(greatest(least(share, nvl(broad, 0)), common)), 0)"
                 " AS sector_active_share"
             ),
         )
@@ -172,12 +172,14 @@ def look_through(positions: DataFrame, max_links: int = MAX_FUND_LINKS) -> DataF
 
     Paths are never listed. Each step extends the summed weight from statement to fund by one
     link, and only the result is expanded into the funds' companies. Circles count up to
-    ``max_links``.
+    ``max_links``. Paths of each sign are summed apart until the end, so that infinite weights
+    meet as they would path by path.
     """
     weighted = positions.where("weight IS NOT NULL")
     held = materialize(
         distinct_positions(weighted, "symbol", "fund_id", "weight")
-        .groupBy(*STATEMENT, "symbol", F.expr("IF(symbol IS NULL, fund_id, NULL)").alias("fund_id"))
+        .withColumn("fund_id", F.expr("IF(symbol IS NULL, fund_id, NULL)"))
+        .groupBy(*STATEMENT, "symbol", "fund_id", F.signum("weight").alias("sign"))
         .agg(F.sum("weight").alias("weight"))
     )
     links = held.where("fund_id IS NOT NULL").drop("symbol").withColumn("links", F.lit(1))
@@ -185,7 +187,7 @@ def look_through(positions: DataFrame, max_links: int = MAX_FUND_LINKS) -> DataF
 
     reach = links.where(F.lit(max_links > 0))
     for _ in range(max_links - 1):
-        reach = _own_and_through(links, reach, "fund_id")
+        reach = _own_and_through(links, reach, "fund_id", F.signum("weight").alias("sign"))
     return _own_and_through(direct, reach, "symbol").select(
         *STATEMENT,
         "symbol",
@@ -194,7 +196,7 @@ def look_through(positions: DataFrame, max_links: int = MAX_FUND_LINKS) -> DataF
     )
 
 
-def _own_and_through(own: DataFrame, reach: DataFrame, target: str) -> DataFrame:
+def _own_and_through(own: DataFrame, reach: DataFrame, target: str, *apart: Column) -> DataFrame:
     """What each statement holds itself, plus what the funds within its reach hold."""
     of_funds = own.selectExpr(
         "portfolio_id AS fund_id", "as_of", f"{target} AS held", "weight AS part", "links AS more"
@@ -204,6 +206,6 @@ def _own_and_through(own: DataFrame, reach: DataFrame, target: str) -> DataFrame
     )
     return (
         stack([own, through])
-        .groupBy(*STATEMENT, target)
+        .groupBy(*STATEMENT, target, *apart)
         .agg(F.sum("weight").alias("weight"), F.min("links").alias("links"))
     )

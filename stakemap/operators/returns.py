@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.functions.values import is_positive_finite, ratio, total
+from stakemap.functions.values import is_positive_finite, ratio, total, utc_day
+from stakemap.operators.changes import valid_updates
 from stakemap.operators.history import point_in_time
 from stakemap.operators.portfolios import statement_shares
 from stakemap.schemas import STATEMENT
@@ -14,7 +15,8 @@ def sector_returns(positions: DataFrame, holdings: DataFrame, updates: DataFrame
 
     ``contribution`` is the sector's part of the statement's return, so it adds up over sectors.
     A company counts in its sector of the statement date, and only with a price at both ends;
-    ``priced_share`` says how much of the sector's ``share`` that covers.
+    ``priced_share`` says how much of the sector's ``share`` that covers. Nothing is priced if the
+    month ends after the last day of the updates, since its closing prices are not known yet.
     """
     ends = statement_shares(positions).selectExpr(
         "portfolio_id",
@@ -23,7 +25,9 @@ def sector_returns(positions: DataFrame, holdings: DataFrame, updates: DataFrame
         "share",
         "explode(array(as_of, last_day(add_months(as_of, 1)))) AS as_of",
     )
-    price = F.when(is_positive_finite("currentprice"), F.col("currentprice"))
+    last_day = valid_updates(updates).agg(F.max(utc_day("changed_at"))).first()[0]
+    is_known = is_positive_finite("currentprice") & (F.col("as_of") <= F.lit(last_day))
+    price = F.when(is_known, F.col("currentprice"))
     is_start = F.col("as_of") == F.col("held_from")
     companies = (
         point_in_time(ends, holdings, updates, ["sector", "currentprice"])

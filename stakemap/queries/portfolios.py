@@ -143,6 +143,8 @@ PORTFOLIO_SECTOR_RETURNS_SQL = statement(
            {total("share * gain")} AS contribution,
            {ratio("contribution", "priced_share")} AS sector_return
     FROM (SELECT *, CASE WHEN opening > 0 AND closing > 0 AND isfinite(opening + closing)
+                              AND last_day(as_of + INTERVAL 1 MONTH)
+                                  <= (SELECT max(changed_at)::DATE FROM valid_updates)
                          THEN closing / opening - 1 END AS gain FROM priced)
     GROUP BY portfolio_id, as_of, sector""",
     priced="""

@@ -8,7 +8,7 @@ import pytest
 
 from stakemap.operators import portfolios
 from stakemap.operators.cleaning import clean
-from stakemap.operators.overlap import overlapping_portfolios
+from stakemap.operators.overlap import candidate_pairs, overlapping_portfolios
 from stakemap.plans.allocations import load_allocations, publish_allocations
 from stakemap.sources.tables import load
 from tests.support import assert_same_rows, at, holdings, rows_of, table
@@ -81,6 +81,26 @@ def test_no_overlapping_pair_is_missed(spark, like_a_cluster, threshold):
     assert_same_rows(found, expected)
 
 
+def test_few_pairs_of_unrelated_index_portfolios_are_verified(spark):
+    rng, index = random.Random(3), [f"S{n}" for n in range(500)]
+    statements = {n: {s: rng.uniform(0.5, 2) for s in rng.sample(index, 40)} for n in range(500)}
+    shares = portfolios.statement_shares(positions_of(spark, statements)).drop("as_of")
+    assert candidate_pairs(shares).count() < 0.01 * 500 * 499 / 2
+
+
+def test_without_broad_shares_half_of_the_weight_differs(spark):
+    broad = holdings(spark, [{"symbol": "A", "weight": -1}])
+    departures = portfolios.active_share(positions_of(spark, {1: {"A": 2.0}}), broad)
+    assert_same_rows(departures, [(1, JANUARY, 1, 0.5, 0.5)])
+
+
+def test_an_infinite_link_to_lots_of_both_signs_has_no_weight(spark):
+    lots = [(1, None, 2, "inf"), (2, "A", None, "2"), (2, "A", None, "-1")]
+    rows = [(n, portfolio, JANUARY, *lot, at(1)) for n, (portfolio, *lot) in enumerate(lots)]
+    reached = portfolios.look_through(clean(table(spark, "portfolio_positions", rows)), 2)
+    assert_same_rows(reached.drop("as_of"), [(1, "A", None, 1), (2, "A", 1.0, 0)])
+
+
 def test_funds_are_followed_through_circles_and_up_to_eight_links(spark):
     chain = {n: {n + 1: 0.5} for n in range(1, 10)} | {10: {"DEEP": 1.0}}
     circle = {20: {20: 0.5, "OWN": 1.0, 99: 1.0}}
