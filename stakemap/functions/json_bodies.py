@@ -31,3 +31,14 @@ def json_number(variant: str, path: str) -> Column:
 def json_is_empty(variant: str, path: str) -> Column:
     """Whether the value at a path is absent, null or an empty list."""
     return F.expr(f"nvl(to_json(try_variant_get({variant}, '{path}')), 'null') IN ('null', '[]')")
+
+
+def json_text(variant: str, path: str) -> Column:
+    """The JSON string at a path; null for anything else."""
+    is_text = F.expr(f"schema_of_variant(try_variant_get({variant}, '{path}')) = 'STRING'")
+    return F.when(is_text, F.try_variant_get(variant, path, "string"))
+
+
+def json_is_object(variant: str, path: str) -> Column:
+    """Whether there is a JSON object at a path."""
+    return F.expr(f"startswith(to_json(try_variant_get({variant}, '{path}')), '{{') IS TRUE")

@@ -5,7 +5,7 @@ only ``ok`` is cached, so the others are tried again by the next run. A city tha
 is ``cached`` or ``deferred``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ STATUS_COUNTS = {
     "error": "num_failed",
     "deferred": "num_deferred",
 }
+# A live lookup may also be lost with its executor.
+LIVE_STATUS_COUNTS = STATUS_COUNTS | {"lost": "num_lost"}
+
+_SHAPE = """struct<results: array<struct<
+    geometry: struct<location: struct<lat: variant, lng: variant>>>>>"""
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .otherwise("error")
     )
     return (
-        with_reply(responses)
+        with_reply(responses, _SHAPE)
         .withColumns(
             {
                 "lat": json_number("reply", f"{position}.lat"),
@@ -58,7 +63,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def latest_answers(responses: DataFrame) -> DataFrame:
     """A gazetteer with one row per label: the outcome and position of its latest reply."""
-    latest = last_by(parse_responses(responses), ["full_location"], ["requested_at", "response_id"])
+    return latest_outcomes(parse_responses(responses))
+
+
+def latest_outcomes(parsed: DataFrame) -> DataFrame:
+    """Like ``latest_answers``, from replies that are parsed already."""
+    latest = last_by(parsed, ["full_location"], ["requested_at", "response_id"])
     return latest.select("full_location", "outcome", *COORDINATES)
 
 
@@ -131,10 +141,15 @@ def append_locations(cache: DataFrame, lookups: DataFrame) -> DataFrame:
     return stack([cache, new_cache_rows(lookups)])
 
 
-def run_report(lookups: DataFrame, old_cache: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def run_report(
+    lookups: DataFrame,
+    old_cache: DataFrame,
+    by: Sequence[str] = (),
+    statuses: Mapping[str, str] = STATUS_COUNTS,
+) -> DataFrame:
     """How many lookups ended with each status, and the size of the cache after them."""
     counts = lookups.groupBy(*by).agg(
-        *[F.expr(f"count_if(status = '{key}') AS {name}") for key, name in STATUS_COUNTS.items()]
+        *[F.expr(f"count_if(status = '{key}') AS {name}") for key, name in statuses.items()]
     )
     old_size = old_cache.select(F.count("*")).scalar()
     return counts.withColumn("cache_size", old_size + F.col("num_added"))

@@ -1,22 +1,32 @@
 """The stored replies of remote services, parsed strictly. No body makes a job fail."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakemap.functions.json_bodies import parse_whole_json
 
-def with_reply(responses: DataFrame) -> DataFrame:
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+
+def with_reply(responses: DataFrame, shape: str) -> DataFrame:
     """Add the body as the variant ``reply``, if the call succeeded with a complete JSON object.
 
-    Spark stops parsing after the first value and ignores what follows. So the body is parsed
-    inside a list that ends with its own hash, and counts only if the hash comes second.
+    A variant cannot hold a key twice. Of such a body only the fields of ``shape`` are kept, which
+    is a struct type with variants as leaves, and the last value of a key counts.
     """
-    sealed = F.when(
-        (F.col("http_status") < 400) & F.col("body").rlike(r"\A\s*+\{"),
-        F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"),
-    )
-    reply = F.when(
-        F.expr("try_variant_get(reply, '$[1]', 'bigint') = xxhash64(body)"),
-        F.expr("try_variant_get(reply, '$[0]')"),
-    )
+    is_object = (F.col("http_status") < 400) & F.col("body").rlike(r"\A\s*+\{")
+    reply = F.when(is_object, F.coalesce(parse_whole_json(F.col("body")), _in_shape(shape)))
     # A later filter is not pushed below the generator, where it would parse the body again.
-    return responses.withColumn("reply", sealed).withColumn("reply", F.explode(F.array(reply)))
+    return responses.withColumn("reply", F.explode(F.array(reply)))
+
+
+def _in_shape(shape: str) -> Column:
+    """The body cut down to a shape. Its hash behind it shows that nothing else follows."""
+    sealed = F.expr("""concat('{"body":', body, ',"seal":', xxhash64(body), '}')""")
+    parsed = F.from_json(sealed, f"body {shape}, seal bigint, misfit string", _STRICT)
+    is_whole = parsed.misfit.isNull() & (parsed.seal == F.xxhash64("body"))
+    return F.when(is_whole, F.try_parse_json(F.to_json(parsed.body)))

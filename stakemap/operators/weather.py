@@ -1,6 +1,7 @@
 """Current weather at headquarters, from stored replies of the weather service."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakemap.functions.json_bodies import json_number
 from stakemap.operators.cities import point_totals
@@ -10,20 +11,22 @@ from stakemap.operators.replies import with_reply
 from stakemap.operators.totals import without_nan
 from stakemap.schemas import COORDINATES, LOCATION
 
+_SHAPE = "struct<current: struct<temperature: variant, wind_speed: variant>>"
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Replace each reply's status and body by its ``outcome`` and what it measured."""
+    return with_reply(responses, _SHAPE).select(
+        *responses.drop("http_status", "body").columns,
+        F.expr("IF(reply IS NULL, 'error', 'ok') AS outcome"),
+        json_number("reply", "$.current.temperature").alias("temperature"),
+        json_number("reply", "$.current.wind_speed").alias("wind_speed"),
+    )
+
 
 def latest_readings(responses: DataFrame) -> DataFrame:
     """The latest reading with a temperature per coordinate pair. Failed calls hide nothing."""
-    readings = (
-        with_reply(responses)
-        .select(
-            *COORDINATES,
-            "requested_at",
-            "reading_id",
-            json_number("reply", "$.current.temperature").alias("temperature"),
-            json_number("reply", "$.current.wind_speed").alias("wind_speed"),
-        )
-        .where("temperature IS NOT NULL")
-    )
+    readings = parse_responses(responses).where("temperature IS NOT NULL").drop("outcome")
     return last_by(readings, COORDINATES, ["requested_at", "reading_id"])
 
 

@@ -4,6 +4,8 @@ Each publishes the whole cache as ``locations`` together with what it has to rep
 that version. Until a save is complete, readers get the cache before it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from stakemap.operators import cache_upkeep, geocoding
 from stakemap.operators.cities import city_marketcaps
 from stakemap.operators.joins import join_on, stack
 from stakemap.operators.repeated_runs import schedule_runs
-from stakemap.schemas import CACHE_COLUMNS, LOCATION, TABLE_SCHEMAS, require_columns
+from stakemap.schemas import CACHE_COLUMNS, LOCATION, TABLE_SCHEMAS, quoted, require_columns
+from stakemap.sources.csv_files import read_locations_csv, replace_csv
 from stakemap.sources.scratch import materialize
 from stakemap.sources.store import Store, Version, read_together
 
@@ -45,6 +48,18 @@ def save_cache(cache: DataFrame, folder: str, **reports: DataFrame) -> Version:
     return cache_store(cache.sparkSession, folder).publish({"locations": cache, **reports})
 
 
+def export_cache(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the whole cache as CSV for editing by hand, in place of an earlier export."""
+    replace_csv(load_cache(spark, folder), path)
+
+
+def import_cache(spark: SparkSession, path: str, folder: str) -> Version:
+    """Publish a CSV file, or a folder of them, as the whole cache. Columns bind by name."""
+    rows = read_locations_csv(spark, path)
+    extras = map(quoted, rows.drop(*CACHE_COLUMNS).columns)
+    return save_cache(rows.select(*CACHE_COLUMNS, *extras), folder)
+
+
 def append_to_cache(rows: DataFrame, folder: str, tag: str = "") -> Version:
     """Publish new rows alone, and only now and then the whole cache, to keep reading it cheap."""
     spark = rows.sparkSession
@@ -59,6 +74,7 @@ def refresh_cache(
     answers: DataFrame,
     folder: str,
     budget: int | None = geocoding.LOOKUP_BUDGET,
+    statuses: Mapping[str, str] = geocoding.STATUS_COUNTS,
 ) -> Version:
     """Look up the cities that are not cached, largest first, until the budget is spent.
 
@@ -76,7 +92,7 @@ def refresh_cache(
         geocoding.append_locations(cache, lookups),
         folder,
         lookups=lookups.select("rank_no", *LOCATION, "total_marketcap", "status"),
-        report=geocoding.run_report(lookups, cache),
+        report=geocoding.run_report(lookups, cache, statuses=statuses),
     )
 
 

@@ -2,9 +2,10 @@
 
 A run books its calls in ``<folder>/quota`` before it makes them, and gets failed calls back once
 the replies are stored. A run that dies in between leaves quota unused, but never overdraws it.
+A request whose task died has the outcome ``lost``. It stays charged, as it may have been sent.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -12,15 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakemap.functions.ordering import ascending, largest_first
-from stakemap.operators import geocoding
+from stakemap.operators import geocoding, place_details, weather
 from stakemap.operators.cities import city_marketcaps, location_points
-from stakemap.operators.joins import join_on
-from stakemap.operators.ranking import last_by, top
-from stakemap.operators.replies import with_reply
+from stakemap.operators.joins import join_on, one_row
+from stakemap.operators.ranking import top
 from stakemap.plans.location_cache import load_cache, load_cache_or_empty, save_cache
-from stakemap.schemas import COORDINATES, LOCATION
+from stakemap.schemas import COORDINATES
+from stakemap.sources.growing import append, read_appended
 from stakemap.sources.scratch import materialize
-from stakemap.sources.services import Service
+from stakemap.sources.services import LOST, Service
 from stakemap.sources.store import Store
 
 
@@ -33,10 +34,36 @@ class Quota:
 
     def left(self, spark: SparkSession, folder: str) -> int | None:
         """The calls that no job in this folder has booked yet."""
-        ledger = Store(spark, f"{folder}/quota/{self.day}")
-        if self.calls is None or ledger.is_empty():
-            return self.calls
-        return max(self.calls - ledger.read_appended("booked").agg(F.sum("calls")).first()[0], 0)
+        return None if self.calls is None else max(self.calls - self._booked(spark, folder), 0)
+
+    def book(self, spark: SparkSession, folder: str, calls: int) -> None:
+        """Add to the day's calls, or give some back."""
+        total = F.lit(self._booked(spark, folder) + calls).alias("calls")
+        self._ledger(spark, folder).publish({"booked": one_row(spark, total)})
+
+    def _ledger(self, spark: SparkSession, folder: str) -> Store:
+        return Store(spark, f"{folder}/quota/{self.day}")
+
+    def _booked(self, spark: SparkSession, folder: str) -> int:
+        ledger = self._ledger(spark, folder)
+        return 0 if ledger.is_empty() else ledger.read("booked").first().calls
+
+
+@dataclass(frozen=True)
+class _Lookup:
+    """A kind of request: where replies are kept, what is asked, and how an outcome is found."""
+
+    name: str
+    keys: Sequence[str]
+    parse: Callable[[DataFrame], DataFrame]
+
+    def outcomes(self, replies: DataFrame) -> DataFrame:
+        parsed = self.parse(replies.withColumn("is_lost", F.col("http_status") == LOST))
+        return parsed.withColumn("outcome", F.expr("IF(is_lost, 'lost', outcome)")).drop("is_lost")
+
+
+_GEOCODING = _Lookup("geocode_replies", ["full_location"], geocoding.parse_responses)
+_PLACES = _Lookup("place_replies", ["place_id"], place_details.parse_responses)
 
 
 def ask_geocoder(
@@ -44,11 +71,11 @@ def ask_geocoder(
 ) -> DataFrame:
     """Ask for the ``full_location`` of the largest cities, as far as the quota allows.
 
-    Returns the replies of all runs so far, which are kept in ``<folder>/geocode_replies``.
+    Returns the parsed replies of all runs, which are kept in ``<folder>/geocode_replies``.
     """
     labels = misses.groupBy("full_location").agg(F.max("total_marketcap").alias("priority"))
     order = largest_first("priority", "full_location")
-    return _call(service, labels, ["full_location"], order, folder, "geocode_replies", quota)
+    return _GEOCODING.outcomes(_call(service, _GEOCODING, labels, order, folder, quota))
 
 
 def geocode_live(
@@ -58,39 +85,25 @@ def geocode_live(
     cache = load_cache_or_empty(holdings.sparkSession, folder)
     misses = materialize(geocoding.cache_misses(city_marketcaps(holdings), cache))
     replies = ask_geocoder(misses, service, folder, quota)
-    lookups = geocoding.resolve(misses, geocoding.latest_answers(replies))
+    lookups = geocoding.resolve(misses, geocoding.latest_outcomes(replies))
     save_cache(geocoding.append_locations(cache, lookups), folder)
-    return geocoding.parse_responses(replies)
+    return replies
 
 
 def fetch_place_details(
-    spark: SparkSession, service: Service, folder: str, quota: Quota | None = None
+    place_ids: DataFrame, service: Service, folder: str, quota: Quota | None = None
 ) -> DataFrame:
-    """Ask for the details of cached places, and keep the replies in ``<folder>/place_replies``.
+    """Ask once per place id for the details of the cached locations, by default without a quota.
 
-    Returns every location that has a point, with the ``outcome`` so far: ``ok``, ``no_result``,
-    ``error``, or ``deferred`` while the quota has not reached it.
+    The replies are kept in ``<folder>/place_replies``. The details of every location that has
+    coordinates are published in ``<folder>/place_details``, and returned.
     """
-    keys = ["full_location", *COORDINATES]
-    places = geocoding.with_lookup_labels(location_points(load_cache(spark, folder)))
-    wanted = places.select(*keys).distinct()
-    replies = _call(service, wanted, keys, ascending(*keys), folder, "place_replies", quota)
-    details = "struct<name: string, formatted_address: string, types: array<string>>"
-    return (
-        with_reply(join_on(places, last_by(replies, keys, ["response_id"]), keys, "left"))
-        .withColumn("result", F.try_variant_get("reply", "$.result", details))
-        .selectExpr(
-            *LOCATION,
-            *COORDINATES,
-            """CASE WHEN http_status IS NULL THEN 'deferred'
-                    WHEN reply IS NULL THEN 'error'
-                    WHEN result IS NULL THEN 'no_result'
-                    ELSE 'ok' END AS outcome""",
-            "result.name AS place_name",
-            "result.formatted_address AS address",
-            "array_join(result.types, ',') AS place_types",
-        )
-    )
+    spark = place_ids.sparkSession
+    places = materialize(place_details.with_place_ids(load_cache(spark, folder), place_ids))
+    wanted = places.select("place_id").dropna().distinct()
+    replies = _call(service, _PLACES, wanted, ascending("place_id"), folder, quota or Quota(None))
+    details = place_details.latest_details(places, _PLACES.outcomes(replies))
+    return Store(spark, f"{folder}/place_details").publish({"details": details}).read("details")
 
 
 def fetch_weather(
@@ -102,41 +115,54 @@ def fetch_weather(
     """
     quota = quota or Quota()
     points = location_points(load_cache(spark, folder)).select(*COORDINATES).distinct()
-    name = f"weather_replies/{quota.day}"
-    replies = _call(service, points, COORDINATES, ascending(*COORDINATES), folder, name, quota)
+    lookup = _Lookup(f"weather_replies/{quota.day}", COORDINATES, weather.parse_responses)
+    replies = _call(service, lookup, points, ascending(*COORDINATES), folder, quota)
     return replies.withColumnRenamed("response_id", "reading_id")
 
 
 def _call(
     service: Service,
+    lookup: _Lookup,
     wanted: DataFrame,
-    keys: Sequence[str],
     order: Sequence[Column],
     folder: str,
-    name: str,
     quota: Quota | None,
 ) -> DataFrame:
-    """Send the first open requests that the quota allows, and return all replies ever stored.
+    """Send open requests in order, and return all replies ever stored.
 
-    A request is open until it is answered. One that failed is left alone for the rest of the day.
+    Errors are free, so another wave follows until the quota is charged or no request is open.
     """
     spark, quota = wanted.sparkSession, quota or Quota()
-    ledger, store = Store(spark, f"{folder}/quota/{quota.day}"), Store(spark, f"{folder}/{name}")
+    store, left = Store(spark, f"{folder}/{lookup.name}"), quota.left(spark, folder)
+    while True:
+        requests = materialize(_open_requests(store, lookup, wanted, order, left, quota.day))
+        sent = requests.count()
+        if left:
+            quota.book(spark, folder, sent)
+        replies = append(store, {"replies": service(requests)}).read("replies")
+        errors = lookup.outcomes(replies).where("outcome = 'error'").count() if left else 0
+        if errors:
+            quota.book(spark, folder, -errors)
+        if not errors or sent < left:
+            return read_appended(store, "replies").drop("quota_day")
+        left = errors
+
+
+def _open_requests(
+    store: Store,
+    lookup: _Lookup,
+    wanted: DataFrame,
+    order: Sequence[Column],
+    n: int | None,
+    day: date,
+) -> DataFrame:
+    """The first ``n`` that have no answer. One that failed or was lost waits for the next day."""
     last_id = F.lit(0)
     if not store.is_empty():
-        earlier = store.read_appended("replies")
-        is_settled = F.col("reply").isNotNull() | (F.col("quota_day") == quota.day)
-        wanted = join_on(wanted, with_reply(earlier).where(is_settled), keys, "left_anti")
+        earlier = read_appended(store, "replies")
+        is_settled = F.col("outcome").isin("ok", "no_result") | (F.col("quota_day") == day)
+        settled = lookup.outcomes(earlier).where(is_settled)
+        wanted = join_on(wanted, settled, lookup.keys, "left_anti")
         last_id = F.zeroifnull(earlier.agg(F.max("response_id")).scalar())
-
-    requests = materialize(
-        top(wanted, order, quota.left(spark, folder)).select(
-            (last_id + F.col("rank_no")).alias("response_id"),
-            *keys,
-            F.lit(quota.day).alias("quota_day"),
-        )
-    )
-    ledger.publish({"booked": requests.selectExpr("count(1) AS calls")})
-    replies = store.publish({"replies": service(requests)}).read("replies")
-    ledger.publish({"booked": replies.selectExpr("-count_if(http_status >= 400) AS calls")})
-    return store.read_appended("replies").drop("quota_day")
+    response_id = (last_id + F.col("rank_no")).alias("response_id")
+    return top(wanted, order, n).select(response_id, *lookup.keys, F.lit(day).alias("quota_day"))

@@ -6,9 +6,17 @@ from stakemap.operators import cache_upkeep, geocoding
 from stakemap.operators.cities import by_marketcap, city_marketcaps
 from stakemap.operators.ranking import number_rows
 from stakemap.plans import location_cache
-from stakemap.plans.remote_lookups import geocode_live
+from stakemap.plans.remote_lookups import fetch_place_details, geocode_live
 from stakemap.queries.staging import folder_with_cache
-from stakemap.queries.views import IN_RANGE, LOOKUP_LABEL, PLACE, same_place, statement
+from stakemap.queries.views import (
+    IN_RANGE,
+    LOOKUP_LABEL,
+    PLACE,
+    REPLY,
+    json_number,
+    same_place,
+    statement,
+)
 from stakemap.schemas import CACHE_COLUMNS, LOCATION
 from stakemap.sources.services import RecordedService
 from stakemap.sources.tables import load, load_all
@@ -145,6 +153,36 @@ def geocode_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode_live(holdings, service, folder).drop("requested_at")
 
 
+def place_details_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name, address and time zone of each geocoded headquarters, from stored replies."""
+    ids, responses = load_all(spark, data_dir, "place_ids", "place_responses")
+    service = RecordedService(responses, ["place_id"], ["requested_at", "response_id"])
+    return fetch_place_details(ids, service, folder_with_cache(spark, data_dir))
+
+
+PLACE_DETAILS_LOOKUP_SQL = statement(
+    f"""
+    SELECT {PLACE}, place_id,
+           CASE WHEN place_id IS NULL THEN 'no_id'
+                WHEN response_id IS NOT NULL AND reply IS NULL THEN 'error'
+                WHEN json_type(reply, '$.result') = 'OBJECT' THEN 'ok'
+                ELSE 'no_result' END AS outcome,
+           CASE WHEN json_type(reply, '$.result.name') = 'VARCHAR'
+                THEN reply ->> '$.result.name' END AS place_name,
+           CASE WHEN json_type(reply, '$.result.formatted_address') = 'VARCHAR'
+                THEN reply ->> '$.result.formatted_address' END AS formatted_address,
+           {json_number("$.result.utc_offset")} AS utc_offset
+    FROM places LEFT JOIN latest USING (place_id)""",
+    places=f"""
+    SELECT {PLACE}, max(place_id) AS place_id
+    FROM cache LEFT JOIN place_ids ON place_ids.full_location = {LOOKUP_LABEL}
+    WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL""",
+    latest=f"""
+    SELECT place_id, response_id, {REPLY} FROM place_responses QUALIFY row_number() OVER (
+        PARTITION BY place_id ORDER BY requested_at DESC, response_id DESC) = 1""",
+)
+
+
 def repair_location_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """How compacting the cache to one sound row per location treats each location."""
     folder = folder_with_cache(spark, data_dir)

@@ -1,6 +1,5 @@
 """Remote services, such as a geocoder, as functions from a table of requests to their replies."""
 
-import sys
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -10,15 +9,13 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 
 import pandas as pd
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stakemap.operators.joins import join_on
 from stakemap.operators.ranking import last_by
-
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from stakemap.sources.shipping import ship_package
 
 # Returns the requests with these columns added.
 Service = Callable[[DataFrame], DataFrame]
@@ -26,6 +23,8 @@ REPLY_COLUMNS = ("requested_at", "http_status", "body")
 
 # The status that stands for a timeout or a broken connection.
 UNREACHABLE = 599
+# The status of a request whose task died. It may have been sent, so it is not sent again.
+LOST = 999
 
 
 def send_request(request: urllib.request.Request, timeout: float) -> tuple[int, str | None]:
@@ -59,20 +58,20 @@ class HttpService:
     send: Callable[[urllib.request.Request, float], tuple[int, str | None]] = send_request
 
     def __call__(self, requests: DataFrame) -> DataFrame:
+        ship_package(requests.sparkSession)
         reply = StructType.fromDDL("requested_at timestamp, http_status int, body string")
         schema = StructType([*requests.schema, *reply])
         return requests.repartition(self.tasks).mapInPandas(self.call_in_task, schema)
 
     def call_in_task(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Add the replies to one task's requests."""
-        # A lost attempt may have spent its quota, so its requests stay open for a later run.
-        if TaskContext.get().attemptNumber():
-            return
+        """Add the replies to one task's requests; in a retried task they are all ``LOST``."""
         for batch in batches:
             replies = [self._call(request) for request in batch.to_dict("records")]
             yield batch.join(pd.DataFrame(replies, columns=REPLY_COLUMNS, index=batch.index))
 
     def _call(self, request: Mapping[str, object]) -> tuple[pd.Timestamp, int, str | None]:
+        if TaskContext.get().attemptNumber():
+            return pd.Timestamp.now("UTC"), LOST, None
         time.sleep(self.tasks / self.calls_per_second)
         values = {name: request[column] for name, column in self.parameters.items()}
         query = urlencode({**self.constants, **values})

@@ -27,6 +27,11 @@ def test_outcomes_of_replies(spark):
     broken = [None, "", "oops", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'results': []}"]
     useless = ['{"results": [{}]}', '{"results": "[]"}', '{"results": {}}', '{"results": [null]}']
     useless += [found("1.5", 2), found(1.5, None), found(True, 2), found(float("nan"), 2)]
+    twice = '{"status": 1, "status": 2, '
+    ok += [twice + sound[1:], sound.replace('"lat"', '"lat": 9, "lat"')]
+    empty += [twice + '"results": []}']
+    broken += [twice + '"results": 5}', twice + sound[1:] + "}", twice + found("1.5", 2)[1:]]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
     cases = [
         *[(200, body, "ok", 1.5, 2.0) for body in ok],
         *[(200, body, "no_result", None, None) for body in empty],

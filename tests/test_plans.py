@@ -5,11 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stakemap.operators.enrich import attach_locations
 from stakemap.operators.joins import join_on
 from stakemap.queries.catalog import catalog
 from stakemap.sources.scratch import spread
 from tests.support import settings
 
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 @pytest.fixture
 def plan_of(spark, awkward_dir, like_a_cluster, capsys):
@@ -59,7 +67,20 @@ def test_a_top_n_per_group_is_cut_before_the_shuffle(plan_of, name):
 
 
 def test_a_filter_on_parsed_replies_does_not_parse_them_again(plan_of):
-    assert plan_of("city_current_weather").count("parseJson") == 1
+    # Once as a variant, and once more only for a body that repeats a key.
+    plan = plan_of("city_current_weather")
+    assert (plan.count("parseJson(concat"), plan.count("parseJson")) == (1, 2)
+
+
+def test_the_location_join_splits_a_hot_city(spark, plan_of):
+    rows = spark.range(0, 300_000, numPartitions=16).selectExpr(
+        "string(IF(id % 3 = 0, 0, id)) city", "string(NULL) state", "'X' country", "xxhash64(id) h"
+    )
+    located = attach_locations(rows, rows.where("city = '1'").withColumnRenamed("h", "lat"))
+    result = located.agg(F.count("lat"), F.count_if(F.col("h") != 0))
+    with settings(spark, SMALL_TASKS):
+        assert result.collect() == [(1, 300_000)]
+    assert "skew=true" in plan_of(result)
 
 
 def test_a_hot_join_key_is_split_even_between_aggregations_on_it(spark, plan_of):
@@ -68,13 +89,7 @@ def test_a_hot_join_key_is_split_even_between_aggregations_on_it(spark, plan_of)
     )
     joined = join_on(rows, rows.groupBy("key").count(), ["key"], "left")
     result = joined.groupBy("key").agg(F.max_by("count", "payload").alias("n")).where("n > 1")
-    thresholds = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, thresholds):
+    with settings(spark, SMALL_TASKS):
         assert result.collect() == [(0, 100_000)]
     assert "skew=true" in plan_of(result)
 

@@ -17,7 +17,7 @@ from stakemap.plans.extract import run_extract
 from stakemap.plans.location_cache import load_cache, save_cache
 from stakemap.plans.remote_lookups import Quota, fetch_place_details, fetch_weather, geocode_live
 from stakemap.queries.geocoding import RESOLVE_COORDINATES_SQL, geocode_live_service
-from stakemap.sources.services import UNREACHABLE, HttpService, send_request
+from stakemap.sources.services import LOST, UNREACHABLE, HttpService, send_request
 from tests.support import assert_same_rows, column, found, holdings, run_sql, table
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -80,9 +80,9 @@ def test_geocoding_spends_the_quota_on_the_largest_cities(spark, folder, network
         geocode_live(cities, service, folder, Quota(2, day))
         return sorted(call["location"][0] for call in network.calls()[before:])
 
-    # A's failure is free, which leaves one call for Monday, and A is tried again on Tuesday.
-    assert [asked_on(day) for day in (MONDAY, MONDAY, TUESDAY)] == [["A", "B"], ["C"], ["A", "D"]]
-    assert sorted(column(load_cache(spark, folder), "city")) == ["B", "C", "D"]
+    # A's failure is free, so another city takes its place, and A is tried again on Tuesday.
+    assert ["".join(asked_on(day)) for day in (MONDAY, MONDAY, TUESDAY)] == ["ABC", "", "ADE"]
+    assert sorted(column(load_cache(spark, folder), "city")) == ["B", "C", "D", "E"]
 
 
 def test_the_extract_job_asks_only_for_uncached_top_cities(spark, tmp_path, folder, network):
@@ -100,17 +100,31 @@ def test_a_dry_run_gets_the_stored_answers_of_the_largest_misses(spark, sample_d
     misses = run_sql(f"{RESOLVE_COORDINATES_SQL} ORDER BY rank_no", sample_dir)
     answers = [(row["full_location"], row["status"], row["lat"], row["lon"]) for row in misses]
     # Locations that share a label need only one call.
-    first_labels = list(dict.fromkeys(answers))[:50]
+    labels = list(dict.fromkeys(answers))
+    charged = [place for place, (_, status, *_) in enumerate(labels) if status != "error"]
+    first_labels = labels[: charged[49] + 1]
+    assert len(first_labels) > 50
     assert_same_rows(geocode_live_service(spark, sample_dir).drop("response_id"), first_labels)
 
 
-def test_a_retried_task_does_not_call_again(network, monkeypatch):
+def test_a_retried_task_reports_its_requests_as_lost(network, monkeypatch):
     monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(attemptNumber=lambda: 1))
     service = network.service({"location": "full_location"}, "{}")
-    assert not list(service.call_in_task(iter([pd.DataFrame({"full_location": ["A"]})])))
+    (replies,) = service.call_in_task(iter([pd.DataFrame({"full_location": ["A", "B"]})]))
+    assert replies.http_status.tolist() == [LOST, LOST]
     assert not network.calls()
 
 
+def test_lost_requests_stay_charged_and_are_reported(spark, tmp_path, folder):
+    def losing(requests):
+        reply = ["now() AS requested_at", f"{LOST} AS http_status", "string(NULL) AS body"]
+        return requests.selectExpr("*", *reply)
+
+    (source := tmp_path / "holdings.csv").write_text("City,State,Country,Marketcap\nA,,,4\nB,,,3")
+    report = run_extract(spark, str(source), folder, losing, budget=1).read("report").first()
+    assert (report.num_lost, report.num_failed, report.num_deferred) == (1, 0, 1)
+
+
 def test_a_run_that_dies_keeps_its_calls_booked(spark, folder):
     def dying(requests):
         raise InterruptedError
@@ -130,11 +144,11 @@ def test_services_share_one_quota(spark, folder, network):
     readings = fetch_weather(spark, weather, folder, quota)
     assert column(city_weather(holdings(spark, []), cache, readings), "temperature") == [61.0, 61.0]
 
-    body = '{"result": {"name": "Ay", "types": ["x", "y"]}}'
-    places = network.service({"q": "full_location"}, body)
-    details = fetch_place_details(spark, places, folder, quota)
+    places = network.service({"id": "place_id"}, '{"result": {"name": "Ay", "utc_offset": 60}}')
+    ids = table(spark, "place_ids", [(1, "A, ,"), (2, "B, ,")])
+    details = fetch_place_details(ids, places, folder, quota)
     assert_same_rows(
-        details.select("city", "outcome", "place_name", "place_types"),
-        [("A", "ok", "Ay", "x,y"), ("B", "deferred", None, None)],
+        details.select("city", "outcome", "place_name", "utc_offset"),
+        [("A", "ok", "Ay", 60.0), ("B", "deferred", None, None)],
     )
     assert len(network.calls()) == 3
