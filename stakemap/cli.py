@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stakemap.operators import live_reports
-from stakemap.operators.cities import TOP_CITIES, city_rollup
+from stakemap.operators.cities import TOP_CITIES, city_details, city_rollup
 from stakemap.operators.geocoding import LOOKUP_BUDGET, latest_answers
 from stakemap.operators.quality import list_problems
 from stakemap.operators.summaries import DIRECTIONS, SECTOR_METRICS
@@ -19,14 +19,21 @@ from stakemap.plans import allocations, curated, deliveries, learning, location_
 from stakemap.plans.current_holdings import CurrentHoldings, merge_by_month
 from stakemap.plans.dashboard import Choices, Dashboard, run_dashboard
 from stakemap.plans.end_to_end import run_all
-from stakemap.plans.extract import run_extract
-from stakemap.plans.transform import load_serving_tables, reenrich, run_transform
+from stakemap.plans.extract import compare_with_snapshot, run_extract
+from stakemap.plans.remote_lookups import fetch_place_details
+from stakemap.plans.transform import (
+    csv_folder,
+    load_serving_tables,
+    publish_csv,
+    reenrich,
+    run_transform,
+)
 from stakemap.queries.catalog import catalog
 from stakemap.schemas import ATTRIBUTES, SUMMARY, MissingColumnsError
 from stakemap.session import build_session
-from stakemap.sources.csv_files import read_locations_csv
+from stakemap.sources.csv_files import MalformedCsvError
 from stakemap.sources.geojson import export_points
-from stakemap.sources.services import HttpService
+from stakemap.sources.services import HttpService, RecordedService
 from stakemap.sources.store import MissingTableError
 from stakemap.sources.tables import load, load_all, load_as_stored, load_raw
 from stakemap.streaming import deliveries as arriving_files
@@ -42,6 +49,8 @@ _OPTIONS = {
     "data": {"required": True, "help": "the folder of the input tables, each <name>.parquet"},
     "replies": {"help": "a Parquet table of stored geocoder replies"},
     "geocoder": {"help": f"the URL of a live geocoder, whose key is in ${_KEY_VARIABLE}"},
+    "places": {"help": "the URL of a live place service; by default stored replies answer"},
+    "target": {"required": True, "help": "the folder for the CSV files"},
     "out": {"required": True, "help": "the output folder that the jobs share"},
     "inbox": {"required": True, "help": "the folder in which new Parquet files land"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -49,6 +58,7 @@ _OPTIONS = {
     "cities": {"type": int, "default": TOP_CITIES, "help": "how many cities to geocode"},
     "budget": {"type": int, "default": LOOKUP_BUDGET, "help": "lookups that one run may spend"},
     "single-line": {"action": "store_true", "help": "no field spans lines, so files can be split"},
+    "infer-types": {"action": "store_true", "help": "give unknown columns the types that fit them"},
     "no-csv": {"action": "store_true", "help": "publish Parquet only"},
     "metric": {"choices": SECTOR_METRICS, "default": Choices.metric},
     "direction": {"choices": DIRECTIONS, "default": Choices.direction},
@@ -99,8 +109,12 @@ def _geocoder(spark: SparkSession, args: Arguments) -> DataFrame | HttpService:
         raise SystemExit("stakemap: give either --replies or --geocoder")
     if args.replies:
         return spark.read.parquet(args.replies)
+    return _live_service(args.geocoder, location="full_location")
+
+
+def _live_service(url: str, **parameters: str) -> HttpService:
     headers = {"X-API-Key": os.environ[_KEY_VARIABLE]} if _KEY_VARIABLE in os.environ else {}
-    return HttpService(args.geocoder, {"location": "full_location"}, headers=headers)
+    return HttpService(url, parameters, headers=headers)
 
 
 def _extract_options(spark: SparkSession, args: Arguments) -> dict:
@@ -109,6 +123,7 @@ def _extract_options(spark: SparkSession, args: Arguments) -> dict:
         "cities": args.cities,
         "budget": args.budget,
         "multi_line": not args.single_line,
+        "infer_types": args.infer_types,
     }
 
 
@@ -118,18 +133,40 @@ def _extract(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     return [version.read("lookups").orderBy("rank_no"), version.read("report")]
 
 
+def _compare(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """List the companies in which a new holdings CSV differs from the snapshot."""
+    changes = compare_with_snapshot(spark, args.source, args.out, multi_line=not args.single_line)
+    return [changes.groupBy("change_type").count(), changes.orderBy("symbol")]
+
+
 def _transform(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Publish the enriched table and both summaries."""
     tables = run_transform(spark, args.out, deliver_csv=not args.no_csv)
     return [tables.sector_summary.orderBy("sector"), tables.country_summary.orderBy("country")]
 
 
+def _publish_csv(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Put the serving tables at their fixed CSV paths, as after a re-enrichment."""
+    publish_csv(load_serving_tables(spark, args.out), args.out)
+    print(csv_folder(args.out))
+    return []
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> list[DataFrame]:
-    """Show the data of every dashboard panel."""
+    """Show the data of every dashboard panel, the city details and the pick lists."""
     choices = Choices(**{field.name: getattr(args, field.name) for field in fields(Choices)})
-    overview = run_dashboard(spark, args.out, choices).orderBy("panel", "sort_no")
-    profile = Dashboard(load_serving_tables(spark, args.out), choices).profile().drop("row_id")
-    return [overview, profile.unpivot([], profile.columns, "field", "value")]
+    tables = load_serving_tables(spark, args.out)
+    page = Dashboard(tables, Dashboard(tables, choices).selection())
+    profile = page.profile().drop("row_id")
+    return [
+        run_dashboard(spark, args.out, page.choices).orderBy("panel", "sort_no"),
+        profile.unpivot([], profile.columns, "field", "value"),
+        city_details(page.cities().orderBy("rank_no")),
+        *[
+            entries.orderBy("sort_no").withColumnRenamed("choice", name)
+            for name, entries in page.options().items()
+        ],
+    ]
 
 
 def _run_all(spark: SparkSession, args: Arguments) -> list[DataFrame]:
@@ -139,8 +176,24 @@ def _run_all(spark: SparkSession, args: Arguments) -> list[DataFrame]:
 
 def _import_cache(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Publish a CSV file as the location cache."""
-    cache = read_locations_csv(spark, args.source)
-    return [location_cache.save_cache(cache, args.out).read("locations")]
+    return [location_cache.import_cache(spark, args.source, args.out).read("locations")]
+
+
+def _export_cache(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Write the location cache as CSV, to edit by hand and import again."""
+    location_cache.export_cache(spark, args.out, args.target)
+    return []
+
+
+def _place_details(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Fetch and publish the details of every geocoded headquarters."""
+    if args.places:
+        service = _live_service(args.places, place_id="place_id")
+    else:
+        replies = load(spark, args.data, "place_responses")
+        service = RecordedService(replies, ["place_id"], ["requested_at", "response_id"])
+    details = fetch_place_details(load(spark, args.data, "place_ids"), service, args.out)
+    return [details.groupBy("outcome").count()]
 
 
 def _backfill_cache(spark: SparkSession, args: Arguments) -> list[DataFrame]:
@@ -269,12 +322,18 @@ class _Command(NamedTuple):
     names: Collection[str] = ()
 
 
+_EXTRACT_OPTIONS = "source out replies geocoder cities budget single-line infer-types"
+
 _COMMANDS = {
-    "extract": _Command(_extract, "source out replies geocoder cities budget single-line"),
+    "extract": _Command(_extract, _EXTRACT_OPTIONS),
+    "compare": _Command(_compare, "source out single-line"),
     "transform": _Command(_transform, "out no-csv"),
+    "publish-csv": _Command(_publish_csv, "out"),
     "dashboard": _Command(_dashboard, "out metric direction country sector symbol map-sector"),
-    "run-all": _Command(_run_all, "source out replies geocoder cities budget single-line"),
+    "run-all": _Command(_run_all, _EXTRACT_OPTIONS),
     "import-cache": _Command(_import_cache, "source out"),
+    "export-cache": _Command(_export_cache, "out target"),
+    "place-details": _Command(_place_details, "data out places"),
     "backfill-cache": _Command(_backfill_cache, "data out"),
     "repair-cache": _Command(_repair_cache, "data out"),
     "reenrich": _Command(_reenrich, "out"),
@@ -321,7 +380,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run = _COMMANDS[args.command].run
     try:
         tables = run(build_session(), args)
-    except (MissingTableError, MissingColumnsError) as missing:
-        raise SystemExit(f"stakemap: {missing}") from missing
+    except (MissingTableError, MissingColumnsError, MalformedCsvError) as fault:
+        raise SystemExit(f"stakemap: {fault}") from fault
     for table in tables:
         table.show(args.rows, truncate=args.width)

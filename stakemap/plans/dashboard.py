@@ -1,16 +1,20 @@
 """The dashboard job: the data behind every panel, for one viewer's choices."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakemap.functions.places import location_label
 from stakemap.operators import cities, explore, summaries
 from stakemap.operators.joins import stack
+from stakemap.operators.totals import ALLOCATION
 from stakemap.plans.transform import ServingTables, load_serving_tables
 from stakemap.schemas import COORDINATES, LOCATION
 from stakemap.sources.scratch import cached, materialize
+from stakemap.sources.store import run_together
 
 # All that the overview needs of the enriched table; above all, not the long summaries.
 _OVERVIEW_COLUMNS = (
@@ -58,18 +62,51 @@ class Dashboard:
         served = summaries.serve_countries(self.tables.country_summary, self.tables.enriched)
         return summaries.rank_countries(served)
 
-    def options(self) -> dict[str, DataFrame]:
-        """The entries of each pick list. Symbols are listed once a sector is chosen."""
+    def selection(self) -> Choices:
+        """What each pick list selects: the chosen entry if it is on offer, and else its first.
+
+        The first country and map sector are ``None``, for all. So is the entry of an empty list.
+        """
         enriched, chosen = self.tables.enriched, self.choices
+        country, map_sector = enriched.select(
+            _if_offered("country", chosen.country), _if_offered("sector", chosen.map_sector)
+        ).first()
+        in_country = explore.filter_holdings(enriched, country)
+        sector = _selected(in_country, "sector", chosen.sector)
+        symbol = _selected(in_country.where(F.col("sector") == sector), "symbol", chosen.symbol)
+        return replace(chosen, country=country, sector=sector, symbol=symbol, map_sector=map_sector)
+
+    def options(self) -> dict[str, DataFrame]:
+        """The four pick lists: ``sort_no``, ``choice``, and whether the entry ``is_selected``."""
+        return self._options(self.selection())
+
+    def _options(self, selected: Choices) -> dict[str, DataFrame]:
+        enriched = self.tables.enriched
+        in_sector = enriched.where(F.col("sector") == selected.sector)
         lists = {
             "country": explore.options_with_all(enriched, "country"),
-            "sector": explore.sector_options(enriched, chosen.country),
+            "sector": explore.sector_options(enriched, selected.country),
+            "symbol": explore.symbol_options(in_sector, selected.sector, selected.country),
             "map_sector": explore.options_with_all(enriched, "sector"),
         }
-        if chosen.sector is not None:
-            lists["symbol"] = explore.symbol_options(enriched, chosen.sector, chosen.country)
+        for name, entries in lists.items():
+            is_heading = (F.col("sort_no") == 1) & F.lit(name in ("country", "map_sector"))
+            is_selected = F.when(~is_heading, F.col("choice")).eqNullSafe(getattr(selected, name))
+            lists[name] = entries.withColumn("is_selected", is_selected)
         return lists
 
+    def controls(self) -> DataFrame:
+        """The pick lists and the city details table, with a row per ``panel`` and entry."""
+        selected = self.selection()
+        details = replace(self, choices=selected).cities().withColumn("choice", location_label())
+        panels = self._options(selected) | {
+            "city_details": details.withColumnRenamed("rank_no", "sort_no")
+        }
+        entries = stack(rows.withColumn("panel", F.lit(name)) for name, rows in panels.items())
+        return entries.selectExpr(
+            "panel", "sort_no", "choice AS item", "is_selected IS TRUE AS is_selected", *ALLOCATION
+        )
+
     def company(self) -> DataFrame:
         """The enriched row of the chosen company."""
         chosen = self.choices
@@ -91,6 +128,7 @@ class Dashboard:
 
     def overview(self) -> DataFrame:
         """All panels in one table of ``panel``, ``sort_no``, ``item`` and ``amount``."""
+        markers = materialize(self.cities())
         panels = {
             "headline": _as_entries(
                 self.headline(),
@@ -102,8 +140,8 @@ class Dashboard:
             "sectors": self.sectors().select("rank_no", "sector", "metric_value"),
             "countries": self.countries().select("rank_no", "country", "total_weight"),
             "company": self.company().selectExpr("1L", "symbol", "weight"),
-            "cities": self.cities().select("rank_no", location_label(), "total_marketcap"),
-            "center": _as_entries(self.center(), lat="center_lat", lon="center_lon"),
+            "cities": markers.select("rank_no", location_label(), "total_marketcap"),
+            "center": _as_entries(cities.map_center(markers), lat="center_lat", lon="center_lon"),
         }
         return stack(
             entries.toDF("sort_no", "item", "amount").select(F.lit(panel).alias("panel"), "*")
@@ -111,6 +149,14 @@ class Dashboard:
         )
 
 
+def _if_offered(column: str, choice: str | None) -> Column:
+    return F.max(F.when(F.col(column) == choice, F.col(column)))
+
+
+def _selected(rows: DataFrame, column: str, choice: str | None) -> str | None:
+    return rows.agg(F.coalesce(_if_offered(column, choice), F.min(column))).first()[0]
+
+
 def _as_entries(row: DataFrame, **items: str) -> DataFrame:
     entries = ", ".join(
         f"{place}L, '{item}', double({column})"
@@ -124,3 +170,15 @@ def run_dashboard(spark: SparkSession, folder: str, choices: Choices = Choices()
     tables = load_serving_tables(spark, folder)
     with cached(tables.enriched.select(*_OVERVIEW_COLUMNS)) as enriched:
         return materialize(Dashboard(tables._replace(enriched=enriched), choices).overview())
+
+
+def run_selections(spark: SparkSession, folder: str, views: Mapping[str, Choices]) -> DataFrame:
+    """Read the stored enriched table once and compute the controls of each named view."""
+    tables = load_serving_tables(spark, folder)
+    with cached(tables.enriched.select(*_OVERVIEW_COLUMNS)) as enriched:
+
+        def controls(name: str) -> DataFrame:
+            page = Dashboard(tables._replace(enriched=enriched), views[name])
+            return page.controls().select(F.lit(name).alias("view_name"), "*")
+
+        return materialize(stack(run_together(spark, [partial(controls, name) for name in views])))

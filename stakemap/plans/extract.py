@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakemap.operators import geocoding
 from stakemap.operators.cities import TOP_CITIES, top_cities
 from stakemap.operators.cleaning import coerce_numbers
+from stakemap.operators.snapshots import changed_companies
 from stakemap.plans.location_cache import load_cache_or_empty, refresh_cache
 from stakemap.plans.remote_lookups import Quota, ask_geocoder
 from stakemap.schemas import LOCATION, require_columns
@@ -30,6 +31,18 @@ def snapshot_csv(spark: SparkSession, source: str, folder: str, **csv_options) -
     return store_snapshot(read_holdings_csv(spark, source, **csv_options), folder)
 
 
+def compare_with_snapshot(
+    spark: SparkSession, source: str, folder: str, **csv_options
+) -> DataFrame:
+    """Publish in ``<folder>/snapshot_changes`` how a new holdings CSV differs from the snapshot.
+
+    The snapshot stays as it is, so a delivery can be looked over before it is extracted.
+    """
+    new = require_columns(read_holdings_csv(spark, source, **csv_options), ["symbol"], "The file")
+    changes = changed_companies(snapshot_store(spark, folder).read("holdings"), new)
+    return Store(spark, f"{folder}/snapshot_changes").publish({"changes": changes}).read("changes")
+
+
 def run_extract(
     spark: SparkSession,
     source: str,
@@ -51,14 +64,14 @@ def run_extract(
     largest = materialize(geocoding.with_lookup_labels(ranked))
     if isinstance(geocoder, DataFrame):
         answers = geocoding.latest_answers(geocoder.join(largest, "full_location", "left_semi"))
-    else:
-        answers = _live_answers(largest, geocoder, folder, Quota(budget))
-    return refresh_cache(largest, answers, folder, budget)
+        return refresh_cache(largest, answers, folder, budget)
+    answers = _live_answers(largest, geocoder, folder, Quota(budget))
+    return refresh_cache(largest, answers, folder, None, geocoding.LIVE_STATUS_COUNTS)
 
 
 def _live_answers(cities: DataFrame, service: Service, folder: str, quota: Quota) -> DataFrame:
     """The service's answer for each uncached city; ``deferred`` where the quota ran out."""
     misses = geocoding.cache_misses(cities, load_cache_or_empty(cities.sparkSession, folder))
-    answers = geocoding.latest_answers(ask_geocoder(misses, service, folder, quota))
+    answers = geocoding.latest_outcomes(ask_geocoder(misses, service, folder, quota))
     labels = misses.select("full_location").distinct()
     return labels.join(answers, "full_location", "left").fillna({"outcome": "deferred"})

@@ -3,7 +3,6 @@
 They are published together in ``<folder>/serving``, so readers never get tables of two runs.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,9 @@ from stakemap.operators.summaries import country_summary, sector_summary
 from stakemap.plans.extract import snapshot_store
 from stakemap.plans.location_cache import load_cache
 from stakemap.schemas import LOCATION, NEEDED_COLUMNS, quoted, require_columns
-from stakemap.sources.csv_files import export_csv, write_csv
+from stakemap.sources.csv_files import export_csv, replace_csv
 from stakemap.sources.scratch import materialize
-from stakemap.sources.store import Store, Version, run_together
+from stakemap.sources.store import Store, Version
 
 
 class ServingTables(NamedTuple):
@@ -34,8 +33,13 @@ def serving_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, f"{folder}/serving")
 
 
+def csv_folder(folder: str) -> str:
+    """Where other tools find the last run's tables as CSV, each in a folder of its name."""
+    return f"{folder}/csv"
+
+
 def run_transform(spark: SparkSession, folder: str, deliver_csv: bool = True) -> ServingTables:
-    """Enrich and summarise the stored snapshot. CSV copies go to the version's ``csv`` folder."""
+    """Enrich and summarise the stored snapshot. CSV copies replace those in ``csv_folder``."""
     snapshot = snapshot_store(spark, folder).latest()
     holdings = require_columns(snapshot.read("holdings"), NEEDED_COLUMNS, "The raw snapshot")
     cache = load_cache(spark, folder)
@@ -43,15 +47,18 @@ def run_transform(spark: SparkSession, folder: str, deliver_csv: bool = True) ->
     version = serving_store(spark, folder).draft(tag=snapshot.name)
     version.write({"enriched": enrich(holdings, cache), "locations": cache})
     version.write(_summaries(version.read("enriched")))
-    tables = ServingTables(*map(version.read, ServingTables._fields))
+    tables = ServingTables(*map(version.commit().read, ServingTables._fields))
     if deliver_csv:
-        files = (tables.enriched, *map(_sorted_by_key, tables[1:]))
-        paths = (f"{version.path}/csv/{name}" for name in tables._fields)
-        run_together(spark, [partial(write_csv, *delivery) for delivery in zip(files, paths)])
-    version.commit()
+        publish_csv(tables, folder)
     return tables
 
 
+def publish_csv(tables: ServingTables, folder: str) -> None:
+    """Replace all three tables in ``csv_folder`` at once."""
+    files = (tables.enriched, *map(_sorted_by_key, tables[1:]))
+    replace_csv(dict(zip(tables._fields, files)), csv_folder(folder))
+
+
 def export_summary(summary: DataFrame, folder: str) -> DataFrame:
     """Publish a summary alone as one sorted CSV file, and return the rows that went into it."""
     rows = materialize(summary)

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stakemap.operators.cleaning import coerce_numbers
-from stakemap.operators.deliveries import audit_files, parse_files
+from stakemap.operators.deliveries import audit_files, column_types, parse_files
 from stakemap.operators.enrich import enrich
 from stakemap.operators.joins import stack
 from stakemap.plans.deliveries import ingest_files, transform_files
 from stakemap.plans.extract import snapshot_csv
-from stakemap.plans.location_cache import load_cache, load_cache_or_empty
+from stakemap.plans.location_cache import (
+    export_cache,
+    import_cache,
+    load_cache,
+    load_cache_or_empty,
+)
 from stakemap.plans.transform import load_serving_tables, run_transform
 from stakemap.queries.staging import extracted_folder, folder_with_cache, table_as_csv
 from stakemap.queries.views import statement
 from stakemap.sources import csv_files
+from stakemap.sources.growing import read_appended
 from stakemap.sources.scratch import scratch_folder, spread
 from stakemap.sources.tables import load
 
@@ -28,7 +34,7 @@ SNAPSHOT_RAW_HOLDINGS_SQL = statement("SELECT * FROM blanked")
 def ingest_holding_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all delivered files as one typed table."""
     store = ingest_files(load(spark, data_dir, "holding_files"), scratch_folder(spark))
-    return store.read_appended("records")
+    return read_appended(store, "records")
 
 
 def transform_holding_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +48,11 @@ def holding_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(parse_files(spread(load(spark, data_dir, "holding_files"))))
 
 
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and range of every column of every delivered file, unknown columns included."""
+    return column_types(spread(load(spark, data_dir, "holding_files")))
+
+
 def scan_holdings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings read straight from CSV, with their measures typed."""
     source = table_as_csv(spark, data_dir, "holdings")
@@ -76,6 +87,17 @@ def scan_locations_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_LOCATIONS_OR_EMPTY_SQL = SCAN_LOCATIONS_SQL
 
 
+def export_location_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location cache after it has been exported as CSV and imported again."""
+    folder, path = folder_with_cache(spark, data_dir), f"{scratch_folder(spark)}/cache"
+    export_cache(spark, folder, path)
+    import_cache(spark, path, folder)
+    return load_cache(spark, folder)
+
+
+EXPORT_LOCATION_CACHE_SQL = SCAN_LOCATIONS_SQL
+
+
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table as it is read back from its CSV export."""
     holdings = spread(load(spark, data_dir, "holdings"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stakemap.operators.geocoding import latest_answers
-from stakemap.plans.dashboard import run_dashboard
+from stakemap.plans.dashboard import Choices, run_dashboard, run_selections
 from stakemap.plans.end_to_end import run_all
 from stakemap.plans.extract import run_extract
 from stakemap.plans.location_cache import add_new_locations
@@ -92,6 +92,51 @@ DASHBOARD_JOB_SQL = statement(
 )
 
 
+SAMPLE_VIEWS = {
+    "opening": Choices(),
+    "chosen": Choices(country="Veldoria", sector="Digital Systems", map_sector="Life Sciences"),
+}
+
+
+def dashboard_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pick lists and the city details table, as the page opens and after a viewer's choices."""
+    folder = extracted_folder(spark, data_dir)
+    run_transform(spark, folder, deliver_csv=False)
+    return run_selections(spark, folder, SAMPLE_VIEWS)
+
+
+DASHBOARD_SELECTION_JOB_SQL = statement(
+    f"""
+    SELECT view_name, panel, coalesce(value, heading) AS item,
+           row_number() OVER (PARTITION BY view_name, panel ORDER BY value NULLS FIRST) AS sort_no,
+           value IS NOT DISTINCT FROM selected AS is_selected
+    FROM entries WHERE item IS NOT NULL
+    UNION ALL BY NAME
+    SELECT view_name, 'city_details' AS panel, {LABEL} AS item, false AS is_selected, {ALLOCATION},
+           row_number() OVER (PARTITION BY view_name ORDER BY {BY_MARKETCAP}, lat, lon) AS sort_no
+    FROM views JOIN enriched ON on_map IS NULL OR on_map = sector
+    WHERE lat IS NOT NULL AND lon IS NOT NULL
+    GROUP BY view_name, {PLACE}, lat, lon QUALIFY sort_no <= 20""",
+    views="""
+    SELECT 'chosen' AS view_name, max(country) FILTER (country = 'Veldoria') AS land,
+           'Digital Systems' AS wanted, max(sector) FILTER (sector = 'Life Sciences') AS on_map
+    FROM enriched UNION ALL SELECT 'opening', NULL, NULL, NULL""",
+    offered="""
+    SELECT view_name, sector, symbol, coalesce(
+        max(sector) FILTER (sector = wanted) OVER own, min(sector) OVER own) AS picked
+    FROM views JOIN enriched ON land IS NULL OR land = country
+    WINDOW own AS (PARTITION BY view_name)""",
+    entries="""
+    SELECT view_name, 'country' AS panel, 'All Countries' AS heading, value, land AS selected
+    FROM views, (SELECT country AS value FROM enriched UNION SELECT NULL)
+    UNION SELECT view_name, 'map_sector', 'All Sectors', value, on_map
+    FROM views, (SELECT sector AS value FROM enriched UNION SELECT NULL)
+    UNION SELECT view_name, 'sector', NULL, sector, picked FROM offered
+    UNION SELECT view_name, 'symbol', NULL, symbol, min(symbol) OVER (PARTITION BY view_name)
+    FROM offered WHERE sector = picked""",
+)
+
+
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of the map after extracting and transforming the holdings file."""
     source, folder = table_as_csv(spark, data_dir, "holdings"), folder_with_cache(spark, data_dir)

@@ -32,10 +32,27 @@ def test_from_a_holdings_file_to_the_dashboard(run, tmp_path, folder, awkward_di
     assert "|1|Boston|MA|USA|42.5|-71.0|3.0E9|0.5|1|" in cities
     shown = run("dashboard", out=folder, sector="Tech")
     assert "|center|1|lat|42.5|" in shown and "|growth_text|25.00%|" in shown
+    assert "|Boston|MA|USA|3.0E9|0.5|1|" in shown and "|1|AAA|true|" in shown
     assert "|0|" in run("reenrich", out=folder)
+    assert run("publish-csv", out=folder).strip() == f"{folder}/csv"
+    (tmp_path / "next.csv").write_text(HOLDINGS.replace("Tech", "Fuels"))
+    assert "|AAA|changed|sector|" in run("compare", source=tmp_path / "next.csv", out=folder)
+    assert "|no_id|1|" in run("place-details", data=awkward_dir, out=folder)
     assert run("export-map", out=folder).strip().endswith("geojson/v00000001")
 
 
+def test_the_cache_is_exported_edited_and_imported(run, tmp_path, folder):
+    (tmp_path / "cache.csv").write_text(CACHE + "\n,,,,,")
+    run("import-cache", source=tmp_path / "cache.csv", out=folder)
+    for _ in range(2):
+        run("export-cache", out=folder, target=tmp_path / "export")
+    (exported,) = (tmp_path / "export").glob("*.csv")
+    assert exported.read_text() == CACHE + ".0\n,,,,,\n"
+    exported.write_text(exported.read_text().replace("42.5", "43"))
+    shown = run("import-cache", source=tmp_path / "export", out=folder)
+    assert "|Boston,MA,USA|43.0|-71.0|" in shown and "|NULL" * 6 in shown
+
+
 def test_a_missing_input_ends_with_a_message(run, folder):
     with pytest.raises(SystemExit, match="No run has completed in .*raw"):
         run("transform", out=folder)

@@ -8,9 +8,9 @@ import pytest
 from stakemap.operators.enrich import enrich
 from stakemap.operators.summaries import country_summary
 from stakemap.plans.dashboard import Choices, Dashboard, run_dashboard
-from stakemap.plans.extract import run_extract, snapshot_csv, snapshot_store
+from stakemap.plans.extract import compare_with_snapshot, run_extract, snapshot_csv, snapshot_store
 from stakemap.plans.location_cache import load_cache, load_cache_or_empty, save_cache
-from stakemap.plans.transform import load_serving_tables, reenrich, run_transform, serving_store
+from stakemap.plans.transform import load_serving_tables, reenrich, run_transform
 from stakemap.schemas import MissingColumnsError
 from stakemap.sources.store import MissingTableError, Version
 from tests.support import assert_same_rows, at, column, found, table
@@ -105,9 +105,12 @@ def test_the_transform_names_an_input_that_is_absent(spark, source, folder):
         run_transform(spark, folder)
 
 
-def test_the_transform_delivers_sorted_csv(spark, extracted):
-    run_transform(spark, extracted)
-    delivered = Path(serving_store(spark, extracted).latest().path, "csv")
+def test_the_transform_replaces_its_sorted_csv_at_fixed_paths(spark, extracted):
+    for rows in ([BOSTON, BOSTON], [BOSTON]):
+        _cache(spark, extracted, *rows)
+        run_transform(spark, extracted)
+    delivered = Path(extracted, "csv")
+    assert len(list(delivered.rglob("*.csv"))) == 3
     texts = {path.parent.name: path.read_text().splitlines() for path in delivered.glob("*/*.csv")}
     assert texts["sector_summary"] == [
         "Sector,total_weight,avg_revenue_growth,avg_marketcap_bil,num_companies",
@@ -172,3 +175,33 @@ def test_the_dashboard_follows_the_viewers_choices(spark, extracted):
         "map_sector": ["All Sectors", "Health", "Tech"],
         "symbol": ["AAA"],
     }
+
+
+def test_a_choice_that_is_not_on_offer_falls_back_to_the_first_entry(spark, extracted):
+    tables = run_transform(spark, extracted, deliver_csv=False)
+    choices = Choices(country="USA", sector="Health", map_sector="Oil")
+    controls = Dashboard(tables, choices).controls()
+    assert_same_rows(
+        controls.where("is_selected OR panel = 'city_details'").drop("is_selected"),
+        [
+            ("country", 3, "USA", None, None, None),
+            ("sector", 1, "Tech", None, None, None),
+            ("symbol", 1, "AAA", None, None, None),
+            ("map_sector", 1, "All Sectors", None, None, None),
+            ("city_details", 1, "Boston, MA, USA", 3e9, 0.5, 1),
+        ],
+    )
+
+
+def test_a_new_file_is_compared_with_the_snapshot(spark, tmp_path, extracted):
+    header, aaa, bbb, _ = HOLDINGS.splitlines()
+    lines = [header, aaa.replace("3000000000", "3e9"), bbb.replace("N/A,100,0.25", "1,100,"), bbb]
+    (tmp_path / "new.csv").write_text("\n".join([*lines, "DDD", ",Tech"]))
+    assert_same_rows(
+        compare_with_snapshot(spark, str(tmp_path / "new.csv"), extracted),
+        [
+            ("BBB", "changed", "revenuegrowth,weight", 0.25, None, 2e9, 2e9),
+            ("CCC", "removed", None, 0.125, None, 1e9, None),
+            ("DDD", "added", None, None, None, None, None),
+        ],
+    )
