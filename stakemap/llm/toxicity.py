@@ -33,7 +33,7 @@ SAMPLE_ROWS = 12_000
 SAMPLE_BYTES = 48 * 2**20
 
 _FOLDS = 5
-_CALIBRATION_FOLDS = 2
+_CALIBRATION_FOLDS = (1, 3)
 _PORTION_BYTES = 2**20
 _LEAST_WEIGHT = 0.2
 _SATURATING_USES = 8
@@ -90,7 +90,7 @@ def fit_toxicity(
     # The sample is bounded, and a fixed order makes the trees the same under any partitioning.
     examples = materialize(described.repartition(1).sortWithinPartitions("key"))
 
-    calibrating = F.col("fold") < _CALIBRATION_FOLDS
+    calibrating = F.col("fold").isin(*_CALIBRATION_FOLDS)
     boosting = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=128, seed=0)
     boosting.setMinInstancesPerNode(min(_LEAF_ROWS, min(counts) // 3 + 1))
     boosted = boosting.fit(examples.where(~calibrating))

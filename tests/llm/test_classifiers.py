@@ -25,7 +25,7 @@ def junk(chance):
 def abuse(chance):
     words = prose(chance, chance.randrange(20, 200)).split()
     for _ in range(2 + len(words) // 40):
-        words.insert(chance.randrange(len(words)), "zxarg" + chance.choice(["on", "ish", "el", "y"]))
+        words.insert(chance.randrange(len(words)), "zxarg" + chance.choice(["on", "is", "el", "y"]))
     return " ".join(words)
 
 

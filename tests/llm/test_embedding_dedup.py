@@ -39,12 +39,13 @@ def test_cells_are_visited_from_the_nearest_on():
 
 
 @pytest.mark.parametrize("first_guess", [None, 4])
-def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark, monkeypatch, first_guess):
+def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, monkeypatch, first_guess):
     if first_guess:
         monkeypatch.setattr(MultiIndex, "probes_for", lambda *_: first_guess)
     generator = np.random.default_rng(1)
     units = to_units(generator.standard_normal((1500, 32)))
-    above, below = at_cosine(units[:600], 0.901, generator), at_cosine(units[600:], 0.899, generator)
+    above = at_cosine(units[:600], 0.901, generator)
+    below = at_cosine(units[600:], 0.899, generator)
     vectors = np.concatenate([units, 3 * above, below])
     result, rows, truth = search(spark, vectors, cell_rows=16, target_recall=0.95)
 
@@ -78,7 +79,8 @@ def test_odd_vectors_and_rows(spark):
     rows += [(4, [3.0, 1.0, 0.0]), (5, [3.0, 0.0, 1.0]), (None, [3.0, 1.0]), (6, [1.0])]
     table = frame(spark, VECTORS, rows + list(enumerate(unusable, 10)))
     groups = find_near_duplicates(with_clashes(table, "node", "n_links", "kept")).groups
-    linked = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 1, 4, True), (5, 1, 4, False)]
+    linked = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]
+    linked += [(4, 1, 4, True), (5, 1, 4, False)]
     alone = [(number, 0, number, True) for number in (None, 6, *range(10, 22))]
     assert_same_rows(groups, linked + alone)
 

@@ -75,9 +75,11 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, like_a_cluster):
 
 
 def test_odd_captures_and_clashing_columns(spark):
-    blocked = ["HTTPS://me@Sub.BAD.example.:8080/a#b", "bad.example", "//bad.example" + "/a" * 50_000]
+    blocked = ["HTTPS://me@Sub.BAD.example.:8080/a#b", "bad.example"]
+    blocked += ["//bad.example" + "/a" * 50_000]
     free = [None, "", "http://bad.example.org", "http://ok.example/?bad.example", "http://[::1]/"]
-    rows = [(n, url, at(2)) for n, url in enumerate(blocked + free)] + [(9, "bad.example", None)] * 2
+    rows = [(n, url, at(2)) for n, url in enumerate(blocked + free)]
+    rows += [(9, "bad.example", None)] * 2
     captures = with_clashes(frame(spark, CAPTURES, rows), "blocked", "rule", "row", "_right_url")
     entries = frame(spark, ENTRIES, [("a", "bad.example", "block", at(1), None)]).drop("expires_at")
     kept = drop_blocked(captures, entries)
