@@ -69,7 +69,8 @@ def test_each_file_counts_once(spark, folder, run_with_stops):
     job = partial(deliveries.transform_files, folder=folder)
     run_with_stops("holding_files", job, [sound, sound], [sound, *others])
     store = deliveries.files_store(spark, folder)
-    assert_same_rows(read_appended(store, "country_summary"), [(1, "X", 0.75, 2), (2, None, 0.0, 1)])
+    summaries = read_appended(store, "country_summary")
+    assert_same_rows(summaries, [(1, "X", 0.75, 2), (2, None, 0.0, 1)])
     assert column(read_appended(store, "quarantine"), "file_id") == [2]
     assert column(read_appended(store, "refused"), "file_id") == [3]
 

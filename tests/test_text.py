@@ -94,7 +94,7 @@ def test_entities_of_ordinary_prose_are_precise_and_complete(spark):
         "[date:January 2009], and moved from [place:St. Louis] to [place:Charlotte].",
         "Since [date:1998], [organisation:Nordlys Pharma] has been researching vaccines. Products "
         "include [product:Vaxora] and [product:Relivia XR]. Customers include the "
-        "[organisation:University of Oslo] and [organisation:Medico]'s clinics near [place:Bergen].",
+        "[organisation:University of Oslo] and [organisation:Medico]'s labs near [place:Bergen].",
     ]
     mark = re.compile(r"\[(\w+):(.+?)\]")
     true = {(n, *entity) for n, text in enumerate(marked, 1) for entity in mark.findall(text)}
