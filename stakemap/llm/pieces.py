@@ -12,19 +12,20 @@ way the ids are those that the model was trained with.
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10
 _CACHED_CHUNKS = 2**19
 _CACHED_PAIRS = 2**20
-_LONGEST_CACHED_CHUNK = 64
+_LONGEST_CACHED = 64
 
 # Field numbers and enum values of the model file, which is a protocol buffer.
 _PIECES_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
@@ -49,29 +50,40 @@ class PieceCodec:
             if types[piece] == _NORMAL_PIECE
         }
         self._automaton = self._build_automaton()
-        self._chunks = _chunk_pattern(list(self._scores))
         reserved = sorted((piece for piece in types if types[piece] == _USER_PIECE), reverse=True)
-        self._reserved = reserved and re.compile(f"({'|'.join(map(re.escape, reserved))})")
+        foreign = f"[^{re.escape(''.join(set(''.join(self._scores))))}]"
+        self._outside_pieces = re.compile(f"({'|'.join([*map(re.escape, reserved), foreign])})")
+        self._may_cut = _byte_pairs_to_cut([*self._scores, *reserved])
         self._surfaces = np.array([self._surface(piece) for piece in self._ids], dtype=object)
         self._added_prefix = " " * library.normalize("a").startswith(_SPACE)
-        self._cached_ids = lru_cache(_CACHED_CHUNKS)(self._best_ids)
+        self._cached_ids = lru_cache(_CACHED_CHUNKS)(self._chunk_ids)
         self._pairs_cached = 0
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of the text's pieces, without start or end marks. Unknown runs count once."""
-        normal, packed = self._library.normalize(text), []
-        for place, part in enumerate(self._reserved.split(normal) if self._reserved else [normal]):
-            if place % 2:
-                packed.append(array("i", [self._ids[part]]))
-                continue
-            packed += [
-                self._best_ids(chunk) if len(chunk) > _LONGEST_CACHED_CHUNK
-                else self._cached_ids(chunk)
-                for chunk in self._chunks.findall(part)
-            ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        is_unknown = ids == self._library.unk_id()
-        return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text's pieces, without start or end marks.
+
+        The texts are cut wherever no piece could reach across, which is usually between words.
+        Each distinct chunk is then segmented once.
+        """
+        normal = [self._library.normalize(text).encode() for text in texts]
+        content = np.frombuffer(b"".join(normal), np.uint8)
+        text_starts = np.cumsum([0, *map(len, normal)])
+        is_cut = np.ones(len(content) + 1, bool)
+        is_cut[1:-1] = self._may_cut[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        chunks = chunks.dictionary_encode()
+
+        packed = [
+            self._chunk_ids(chunk) if len(chunk) > _LONGEST_CACHED else self._cached_ids(chunk)
+            for chunk in np.asarray(chunks.dictionary).tolist()
+        ]
+        _, offsets, ids = pa.array(packed, pa.binary()).take(chunks.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int32)[np.searchsorted(cuts, text_starts)] // 4
+        per_text = np.split(np.frombuffer(ids, np.int32), bounds)[1:-1]
+        return list(map(self._one_per_unknown_run, per_text))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. One that the model lacks reads as the unknown piece."""
@@ -91,8 +103,19 @@ class PieceCodec:
         automaton.make_automaton()
         return automaton
 
-    def _best_ids(self, chunk: str) -> bytes:
-        """The packed ids of the best path. Position -1 stands for the start of the chunk."""
+    def _one_per_unknown_run(self, ids: np.ndarray) -> np.ndarray:
+        is_unknown = ids == self._library.unk_id()
+        return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))
+
+    def _chunk_ids(self, chunk: bytes) -> bytes:
+        """The packed ids of a chunk. Reserved pieces and foreign characters stand alone in it."""
+        ids = array("i")
+        for place, part in enumerate(self._outside_pieces.split(chunk.decode())):
+            ids.extend(self._own_ids(part) if place % 2 else self._best_ids(part))
+        return ids.tobytes()
+
+    def _best_ids(self, chunk: str) -> list[int]:
+        """The ids of the best path. Position -1 stands for the start of the chunk."""
         best, last = [-math.inf] * len(chunk) + [0.0], [""] * (len(chunk) + 1)
         is_unigram = self._is_unigram
         for end, (piece, size, score, follows) in self._automaton.iter(chunk):
@@ -104,15 +127,11 @@ class PieceCodec:
                 if allowed:
                     best[end], last[end] = total, piece
 
-        ids, end = array("i"), len(chunk) - 1
+        ids, end = [], len(chunk) - 1
         while end >= 0:
-            piece = last[end] or chunk
-            if piece in self._scores:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(reversed(self._fallback(piece)))
-            end -= len(piece)
-        return ids[::-1].tobytes()
+            ids += reversed(self._own_ids(last[end]))
+            end -= len(last[end])
+        return ids[::-1]
 
     def _may_follow(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best merge first, gives them back."""
@@ -130,10 +149,12 @@ class PieceCodec:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return parts == ([left, right] if left else [right])
 
-    def _fallback(self, characters: str) -> list[int]:
-        """Characters without a piece become their bytes if the model has those, else unknown."""
+    def _own_ids(self, piece: str) -> list[int]:
+        """A character that is no piece becomes its bytes if the model has those, else unknown."""
+        if piece in self._ids:
+            return [self._ids[piece]]
         if "<0x00>" in self._ids:
-            return [self._ids[f"<0x{byte:02X}>"] for byte in characters.encode()]
+            return [self._ids[f"<0x{byte:02X}>"] for byte in piece.encode()]
         return [self._library.unk_id()]
 
     def _surface(self, piece: str) -> bytes:
@@ -151,18 +172,13 @@ def codec_for(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def _chunk_pattern(pieces: list[str]) -> re.Pattern:
-    """Matches stretches that no piece can reach out of: the shortest kind that the model allows."""
-    characters = sorted(set("".join(pieces)))
-    known = re.escape("".join(characters))
-    letters = re.escape("".join(filter(str.isalpha, characters)))
-    others = re.escape("".join(filterfalse(str.isalpha, characters)).replace(_SPACE, ""))
-    if letters and others and _SPACE in characters:
-        for word in (f"[{letters}]+|[{others}]+", f"[{letters}{others}]+"):
-            pattern = re.compile(f"{_SPACE}*(?:{word})|{_SPACE}+|[^{known}]+")
-            if all(map(pattern.fullmatch, pieces)):
-                return pattern
-    return re.compile(f"[{known}]+|[^{known}]+")
+def _byte_pairs_to_cut(pieces: list[str]) -> np.ndarray:
+    """For every two bytes, whether they meet between characters, and within no piece."""
+    may_cut = np.ones((256, 256), bool)
+    may_cut[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        may_cut[pair] = False
+    return may_cut.ravel()
 
 
 def _types(model: bytes, field: int) -> Iterator[int]:

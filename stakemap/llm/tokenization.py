@@ -19,7 +19,7 @@ from stakemap.sources.scratch import spread
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_PORTION_BYTES = 2**20
+_PORTION_BYTES = 4 * 2**20
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -40,7 +40,8 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for portion in portions(batch["text"].fill_null(""), _PORTION_BYTES):
                 texts = batch["text"][portion].to_pylist()
-                ids = [None if text is None else codec.encode(text) for text in texts]
+                encoded = codec.encode([text or "" for text in texts])
+                ids = [None if text is None else own for text, own in zip(texts, encoded)]
                 intact = [own is None or codec.decode(own) == text for own, text in zip(ids, texts)]
                 yield pa.record_batch(
                     {

@@ -15,7 +15,7 @@ from stakemap.llm.tokenization import decode, encode, read_model
 from tests.llm.support import DOCS, by_key, documents, frame, plan_of, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
-AWKWARD = [" ", "   ", "a", "aaaaa", "=", "-----", "\n", "\t", "梦", "😀", "é", "the", "<s>", "42", "\0"]
+AWKWARD = [*" a=\n\t\0梦😀é", "   ", "aaaaa", "-----", "the", "<s>", "42"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=8), max_size=12).map("".join)
 
 
@@ -45,7 +45,7 @@ def unigram_model(pieces):
 @settings(deadline=None, database=None, max_examples=400)
 @given(text=TEXTS)
 def test_a_bpe_model_gives_the_library_ids(model, library, text):
-    ids = codec_for(model).encode(text)
+    (ids,) = codec_for(model).encode([text])
     assert ids.tolist() == library.encode(text)
     assert codec_for(model).decode(ids) == text.replace("▁", " ")
 
@@ -58,7 +58,7 @@ def test_a_unigram_model_gives_the_library_ids():
     codec, library = PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
     for _ in range(500):
         text = "".join(chance.choices([*"aaabbcc dxy", "[SEP]"], k=chance.randrange(14)))
-        ids, expected = codec.encode(text), library.encode(text)
+        (ids,), expected = codec.encode([text]), library.encode(text)
         # Paths with the same pieces in another order tie, and rounding picks one.
         assert sorted(ids.tolist()) == sorted(expected)
         assert codec.decode(np.array(expected, int)) == library.decode(expected)
