@@ -29,6 +29,8 @@ from stakemap.llm.multi_index import MultiIndex, cosines, rescale, row_blocks, t
 from stakemap.operators.joins import join_on, stack
 from stakemap.sources.scratch import materialize, spread
 
+THRESHOLD = 0.9
+
 _USABLE = """vec_id IS NOT NULL
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
     AND exists(embedding, x -> x != 0)"""
@@ -70,7 +72,7 @@ class NearDuplicates:
 
 
 def find_near_duplicates(
-    embeddings: DataFrame, threshold: float = 0.9, settings: IndexSettings = IndexSettings()
+    embeddings: DataFrame, threshold: float = THRESHOLD, settings: IndexSettings = IndexSettings()
 ) -> NearDuplicates:
     """Link the rows (``vec_id``, ``embedding``) whose cosine reaches the threshold.
 
