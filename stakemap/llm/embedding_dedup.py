@@ -4,8 +4,8 @@ Every distinct vector lives in its nearest cell and visits the cells around it.
 compared with residents exactly, in double precision, so there are no false links. Tasks return
 counts and a spanning forest, never pairs.
 
-Large groups stay cheap. Equal vectors are indexed once. Vectors within half the threshold angle
-of one centre form a clump, whose members are all linked and need no comparing. Whatever else
+Large groups stay cheap. Equal vectors are indexed once. Many vectors within half the threshold
+angle of one centre form a clump, whose members are all linked and need no comparing. Whatever else
 crowds a cell is cut into slices, so that no task holds more than a bounded number of vectors.
 
 Vectors that are null, empty, zero or hold a null or non-finite component link with nothing, and
@@ -113,10 +113,10 @@ def _search(nodes: DataFrame, threshold: float, settings: IndexSettings):
     if not len(sample):
         return nodes.selectExpr("node", "copies AS n_links", "node AS root"), 0, 1.0
     _, commonest = max(_by_length(sample["embedding"]), key=lambda group: len(group[0]))
-    units = to_units(commonest)
-    codewords = min(math.sqrt(nodes.count() / settings.cell_rows), len(units) / 4)
+    units, count = to_units(commonest), nodes.count()
+    codewords = min(math.sqrt(count / settings.cell_rows), len(units) / 4)
     index = MultiIndex.fit(units, math.ceil(codewords))
-    centres = _clump_centres(units[:_CLUMP_SAMPLE_ROWS], threshold)
+    centres = _clump_centres(units[:_CLUMP_SAMPLE_ROWS], threshold, settings.slice_rows / count)
     tile_cells = max(1, min(len(index.second), settings.slice_rows // settings.cell_rows // 2))
 
     truth = _true_link_counts(nodes, sample.slice(0, settings.recall_queries), threshold)
@@ -145,14 +145,14 @@ def _clump_cosine(threshold: float) -> float:
     return math.sqrt((1 + threshold) / 2) + 1e-9
 
 
-def _clump_centres(units: np.ndarray, threshold: float) -> np.ndarray:
-    """The centres of the tight groups that are large enough to show in a sample."""
-    least = _clump_cosine(threshold)
+def _clump_centres(units: np.ndarray, threshold: float, share: float) -> np.ndarray:
+    """The centres of the tight groups with this share of a sample; smaller ones cost little."""
+    least, least_rows = _clump_cosine(threshold), max(_LEAST_CLUMP_ROWS, share * len(units))
     blocks = row_blocks(len(units), len(units))
     near = np.concatenate([units[block] @ units.T >= least for block in blocks])
     centres, free = [], np.ones(len(units), bool)
     for row in np.argsort(-near.sum(axis=1), kind="stable"):
-        if free[row] and (members := near[row] & free).sum() >= _LEAST_CLUMP_ROWS:
+        if free[row] and (members := near[row] & free).sum() >= least_rows:
             centres.append(to_units(units[members].mean(axis=0, keepdims=True))[0])
             free &= ~members & (units @ centres[-1] < least)
     return np.reshape(centres, (-1, units.shape[1]))

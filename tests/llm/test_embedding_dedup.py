@@ -73,6 +73,15 @@ def test_copies_clumps_and_crowded_cells_lose_no_link(spark, like_a_cluster):
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in rows)
 
 
+def test_many_small_groups_are_each_found_whole(spark):
+    generator = np.random.default_rng(3)
+    centres = np.repeat(to_units(generator.standard_normal((800, 64))), 5, axis=0)
+    _, rows, _ = search(spark, at_cosine(centres, 0.995, generator))
+    assert [(row["n_links"], row["component_id"]) for row in rows] == [
+        (4, number // 5 * 5) for number in range(4000)
+    ]
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(1, [3.0, 1.0]), (1, [3.0, 1.0]), (2, [3e300, 1e300]), (3, [3e-300, 1e-300])]
