@@ -17,11 +17,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakemap.llm.batches import prepare_workers, text_bytes
 from stakemap.llm.labelled import labelled_sample
+from stakemap.operators.joins import one_row
 from stakemap.sources.scratch import spread
 
 THRESHOLD = 0.7
@@ -48,6 +49,18 @@ class QualityModel:
     intercept: float = 0.0
     slope: float = 0.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """Open a saved model."""
+        dictionaries, *curve = spark.read.parquet(folder).first()
+        return cls(tuple(map(bytes, dictionaries)), *curve)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as a table of one row."""
+        values = vars(self) | {"dictionaries": F.lit([*self.dictionaries]).cast("array<binary>")}
+        row = one_row(spark, *(F.lit(value).alias(name) for name, value in values.items()))
+        row.write.parquet(folder)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` of every row, and as its ``score`` the chance that its text is good."""
         prepare_workers(docs.sparkSession)

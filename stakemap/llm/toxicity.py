@@ -8,6 +8,7 @@ on three folds, and calibrated on the other two.
 Each row is scored by its whole text alone, without a shuffle. Null, empty and blank texts score 0.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,13 +20,14 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakemap.llm.batches import as_lists, portions, prepare_workers, valid_text
 from stakemap.llm.frames import filter_rows
 from stakemap.llm.labelled import labelled_sample
 from stakemap.llm.toxicity_features import INSULTS, STEM_LETTERS, Features, Lexicon, Tokens
+from stakemap.sources.folders import Folder
 from stakemap.sources.scratch import materialize, spread
 
 THRESHOLD = 0.3
@@ -47,6 +49,23 @@ class ToxicityModel:
     features: Broadcast | None = None
     stages: PipelineModel | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Open a saved model."""
+        prepare_workers(spark)
+        plain = json.loads(Folder(spark, folder).read("features.json"))
+        if plain is None:
+            return cls()
+        features = spark.sparkContext.broadcast(Features.from_plain(plain))
+        return cls(features, PipelineModel.load(f"{folder}/stages"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, with its lexicons in a form that people can review."""
+        if self.stages:
+            self.stages.save(f"{folder}/stages")
+        plain = json.dumps(self.features and self.features.value.to_plain(), ensure_ascii=False)
+        Folder(spark, folder).touch("features.json", plain.encode())
+
     def score(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` of every row, and as its ``score`` the chance that its text is toxic."""
         return self._with_score(spread(docs.select("doc_id", "text"))).select("doc_id", "score")

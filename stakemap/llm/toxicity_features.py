@@ -76,6 +76,10 @@ class Lexicon:
     terms: pa.Array
     weights: np.ndarray
 
+    def weigh(self, entries: np.ndarray, versions: np.ndarray) -> np.ndarray:
+        """The weights of the terms with these numbers, each in a version of its own."""
+        return self.weights[entries, versions] if len(entries) else np.zeros(0)
+
 
 @dataclass(frozen=True)
 class Features:
@@ -84,6 +88,23 @@ class Features:
     lexicons: dict[str, Lexicon]
     insults: tuple[str, ...]
 
+    @classmethod
+    def from_plain(cls, plain: dict) -> "Features":
+        """The reverse of ``to_plain``."""
+        lexicons = {
+            kind: Lexicon(pa.array(list(entries), pa.string()), np.array(list(entries.values())))
+            for kind, entries in plain["lexicons"].items()
+        }
+        return cls(lexicons, tuple(plain["insults"]))
+
+    def to_plain(self) -> dict:
+        """The insults and each lexicon's weights by term, as JSON can hold them."""
+        lexicons = {
+            kind: dict(sorted(zip(lexicon.terms.to_pylist(), lexicon.weights.tolist())))
+            for kind, lexicon in self.lexicons.items()
+        }
+        return {"insults": self.insults, "lexicons": lexicons}
+
     def of(self, texts: pa.Array, versions: np.ndarray) -> dict[str, np.ndarray]:
         """The features of each text by name, under the given version of the lexicons."""
         return dict(self._each(Tokens(texts), versions))
@@ -97,7 +118,7 @@ class Features:
         for kind, lexicon in self.lexicons.items():
             entries = pc.index_in(tokens.terms(kind), lexicon.terms).fill_null(-1).to_numpy()
             hits = tokens.places(entries >= 0)
-            weights = lexicon.weights[entries[tokens.spelling[hits]], versions[tokens.owners[hits]]]
+            weights = lexicon.weigh(entries[tokens.spelling[hits]], versions[tokens.owners[hits]])
             hostility[hits] = np.maximum(hostility[hits], weights)
             yield f"{kind}_density", tokens.rate(hits, weights**2)
 

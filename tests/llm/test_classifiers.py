@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from stakemap.llm.labelled import labelled_sample, training_labels
-from stakemap.llm.quality import fit_quality
-from stakemap.llm.toxicity import fit_toxicity
+from stakemap.llm.quality import QualityModel, fit_quality
+from stakemap.llm.toxicity import ToxicityModel, fit_toxicity
 from stakemap.llm.toxicity_features import Features
 from tests.llm.support import DOCS, by_key, documents, frame, plan_of, prose, with_clashes
 from tests.support import assert_same_rows, column, rows_of
@@ -71,6 +71,15 @@ def test_the_quality_model_does_not_depend_on_partitions(spark, quality):
     assert fit_quality(with_clashes(docs, "label").repartition(7), labels.repartition(3)) == quality
 
 
+def test_saved_models_score_as_they_did(spark, tmp_path, quality, toxicity):
+    chance = random.Random(5)
+    docs = documents(spark, [make(chance) for make in (decent, junk, abuse)])
+    for number, model in enumerate([quality, toxicity, QualityModel(), ToxicityModel()]):
+        model.save(spark, str(tmp_path / str(number)))
+        loaded = type(model).load(spark, str(tmp_path / str(number)))
+        assert_same_rows(loaded.score(docs), model.score(docs))
+
+
 def test_long_texts_are_scored_whole(spark, quality, toxicity):
     chance = random.Random(3)
     start = prose(chance, 2000)
