@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_LLOYD_ROUNDS = 8
+_LLOYD_STEPS = 8
 _MOST_DISTANCES_AT_ONCE = 2**21
 
 
@@ -107,7 +107,7 @@ def _nearest_first(points: np.ndarray, codebook: np.ndarray, count: int):
 
 def _codebook(points: np.ndarray, size: int) -> np.ndarray:
     codebook = points[:size].copy()
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         sums, counts = np.zeros_like(codebook), np.zeros(len(codebook))
         for block in row_blocks(len(points), size):
             nearest = _costs(points[block], codebook).argmin(axis=1)

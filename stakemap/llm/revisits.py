@@ -1,7 +1,8 @@
 """Storing each payload of a crawl once, and tracing revisit records back to it.
 
 Only headers are shuffled by digest, and they are aggregated before they are joined, so a payload
-that a third of all pages share is no burden.
+that a third of all pages share is no burden. Payloads meet only the list of replaced record ids,
+which Spark broadcasts if it is short.
 
 Of the responses with one payload, the original is that with the largest ``page_id``, then the
 latest date, then the largest record id; null is smallest. Rows that repeat a record all get the

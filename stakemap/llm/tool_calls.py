@@ -93,7 +93,7 @@ def _canonical(**fields: Column) -> Column:
 def _calls(messages: DataFrame) -> DataFrame:
     """Each call with its ``step``, by Kahn's algorithm over the calls of its own message.
 
-    Each round takes the calls that wait for no open one. Those of earlier turns are done anyway.
+    Each pass takes the calls that wait for no open one. Those of earlier turns are done anyway.
     """
     has_needs = "depends_on" in messages.schema["tool_calls"].dataType.elementType.names
     needs = "c.depends_on" if has_needs else "CAST(NULL AS array<string>)"

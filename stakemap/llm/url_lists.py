@@ -136,8 +136,8 @@ def _as_of(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
     """Join each candidate to the interval of its rule, in each list, that holds its fetch time.
 
     A rule's intervals do not overlap, so neither do their spans per day or per five minutes. A
-    capture descends through those as through a search tree. It is therefore compared with a few
-    hundred spans, even if its host has a third of all captures and a third of all entries.
+    capture descends through those as through a search tree. If entries are dated to the second,
+    it meets a few hundred spans per level, even if its host has a third of all entries.
     """
     covers = "valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)"
     keys = ["rule"]

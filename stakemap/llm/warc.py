@@ -50,7 +50,7 @@ _FIELDS = {
     "refers_to_id": "WARC-Refers-To",
     "refers_to_url": "WARC-Refers-To-Target-URI",
     "refers_to_date": "WARC-Refers-To-Date",
-    "page_id": "WARC-Page-ID",
+    "page_id": "Stakemap-Page-ID",
 }
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
