@@ -5,10 +5,13 @@ but the last returns the documents that it keeps, with their own columns, so an
 empty. Each operator's docstring says what becomes of null texts and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stakemap.llm import decontamination, quality, simhash, tokenization, toxicity
 from stakemap.llm.labelled import training_labels
+from stakemap.session import build_session
 from stakemap.sources.scratch import materialize
 from stakemap.sources.tables import load_as_stored
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and keep its result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--out", required=True, help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
