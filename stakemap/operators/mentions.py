@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.functions.text import CAPITAL, joined_words, tokens
+from stakemap.functions.text import joined_words, tokens
 from stakemap.functions.values import total
 from stakemap.operators.joins import join_on
 from stakemap.schemas import SUMMARY
 from stakemap.sources.scratch import materialize, spread
 
+_HEAD_SLOT = "pmod(xxhash64(head), 65536)"
 
-def find_names(texts: DataFrame, names: DataFrame, capitalised: bool = False) -> DataFrame:
+
+def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Count the ``occurrences`` of each ``name``, given as lower-case words, in each ``text``.
 
     A text is read from the left, taking the longest name at each word and going on behind it. The
@@ -24,11 +26,13 @@ def find_names(texts: DataFrame, names: DataFrame, capitalised: bool = False) ->
         .distinct()
     )
     longest = F.coalesce(names.agg(F.max("span")).scalar(), F.lit(0))
+    # Words that start no name, the commonest ones above all, are dropped before they are shuffled.
+    slots = names.agg(F.collect_set(F.expr(_HEAD_SLOT))).first()[0]
     starts = (
         texts.withColumn("text", tokens("text"))
         .selectExpr("*", "posexplode_outer(text) AS (place, token)")
-        .where(F.col("token").rlike(f"^{CAPITAL}") if capitalised else F.lit(True))
         .withColumn("head", F.lower("token"))
+        .where(f"{_HEAD_SLOT} IN ({', '.join(map(str, [-1, *slots]))})")
         .withColumn("ahead", F.slice("text", F.col("place") + 1, longest))
     )
     matches = (
