@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakemap.operators.joins import join_on
-from stakemap.sources.scratch import Rounds, materialize
+from stakemap.sources.scratch import NewestOnly, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,12 +14,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     one leader merge. A star of any size takes one step, and a long chain a logarithmic number of
     them. A component is named after one of its nodes.
     """
-    steps, rounds = [], Rounds(links.sparkSession)
-    links = rounds.advance(_undirected(links))
+    steps, state = [], NewestOnly(links.sparkSession)
+    links = state.advance(_undirected(links))
     while not steps or not links.isEmpty():
         steps.append(materialize(_leaders(links, seed=len(steps))))
-        links = rounds.advance(_undirected(_follow(_follow(links, "a", steps[-1]), "b", steps[-1])))
-    rounds.close()
+        links = state.advance(_undirected(_follow(_follow(links, "a", steps[-1]), "b", steps[-1])))
+    state.close()
 
     # Resolving from the last step backwards keeps every join as small as its step.
     components = steps.pop()

@@ -15,7 +15,7 @@ from stakemap.operators.geocoding import LOOKUP_BUDGET
 from stakemap.operators.joins import join_on
 from stakemap.operators.ranking import SortedGroups, number_rows, top
 from stakemap.schemas import CACHE_COLUMNS
-from stakemap.sources.scratch import Rounds, materialize
+from stakemap.sources.scratch import NewestOnly, materialize
 
 
 def schedule_runs(lookups: DataFrame, budget: int = LOOKUP_BUDGET) -> DataFrame:
@@ -53,15 +53,15 @@ def _takes(reachable: DataFrame, budget: int) -> DataFrame:
 
 def _chain(following: DataFrame) -> DataFrame:
     """The starts that are reached from label 1, numbered as ``run_no``."""
-    rounds = Rounds(following.sparkSession)
-    jumps = rounds.advance(following.withColumn("run_no", F.expr("IF(start = 1, 1L, NULL)")))
+    state = NewestOnly(following.sparkSession)
+    jumps = state.advance(following.withColumn("run_no", F.expr("IF(start = 1, 1L, NULL)")))
     stride = 1
     while not jumps.where("start = 1 AND following IS NOT NULL").isEmpty():
         onward = jumps.selectExpr("start AS following", "following AS further")
         reached = jumps.where("run_no IS NOT NULL").selectExpr(
             "following AS start", f"run_no + {stride} AS reached_in"
         )
-        jumps = rounds.advance(
+        jumps = state.advance(
             join_on(jumps, onward, ["following"], "left")
             .join(reached, "start", "left")
             .selectExpr("start", "further AS following", "nvl(run_no, reached_in) AS run_no")

@@ -37,7 +37,7 @@ def materialize(table: DataFrame) -> DataFrame:
     return _write_and_scan(table, scratch_folder(table.sparkSession), table.sparkSession)
 
 
-class Rounds:
+class NewestOnly:
     """Materializes the states of a loop, keeping only the newest on disk."""
 
     def __init__(self, spark: SparkSession):

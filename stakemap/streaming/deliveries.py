@@ -10,7 +10,7 @@ from stakemap.operators import deliveries
 from stakemap.operators.joins import stack
 from stakemap.operators.summaries import country_summary
 from stakemap.sources.growing import append, read_appended
-from stakemap.sources.scratch import Rounds, cached
+from stakemap.sources.scratch import NewestOnly, cached
 from stakemap.sources.store import Store
 from stakemap.streaming.runner import start
 
@@ -25,7 +25,7 @@ def transform_files(files: DataFrame, folder: str, every: str | None = None) ->
     store = files_store(files.sparkSession, folder)
 
     def publish(batch: DataFrame, tag: str) -> None:
-        with closing(Rounds(store.spark)) as scratch:
+        with closing(NewestOnly(store.spark)) as scratch:
             new = _once_each(batch, scratch.advance(_repeated_ids(batch, store)))
             with cached(deliveries.parse_files(new)) as parsed:
                 records = deliveries.good_records(deliveries.accepted(parsed))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakemap.schemas import TABLE_SCHEMAS
 from stakemap.sources.growing import GrowingTable, add_all
-from stakemap.sources.scratch import Rounds
+from stakemap.sources.scratch import NewestOnly
 from stakemap.sources.store import Store
 
 _log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def append_batches(
     """
 
     def publish(batch: DataFrame, tag: str) -> None:
-        with closing(Rounds(store.spark)) as scratch:
+        with closing(NewestOnly(store.spark)) as scratch:
             add_all(store.draft(tag), tables(scratch.advance(batch)))
 
     return start(stream, store, publish, every)

@@ -169,11 +169,11 @@ def test_a_long_history_is_not_listed_unless_its_index_is_torn(spark, folder, mo
 
 
 def test_a_loop_keeps_only_its_newest_state_on_disk(spark):
-    rounds = scratch.Rounds(spark)
-    first = rounds.advance(spark.range(3))
+    state = scratch.NewestOnly(spark)
+    first = state.advance(spark.range(3))
     files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
     assert all(file.exists() for file in files)
-    assert rounds.advance(first.where("id > 0")).count() == 2
+    assert state.advance(first.where("id > 0")).count() == 2
     assert not any(file.exists() for file in files)
 
 
