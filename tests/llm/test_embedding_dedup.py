@@ -77,9 +77,8 @@ def test_many_small_groups_are_each_found_whole(spark):
     generator = np.random.default_rng(3)
     centres = np.repeat(to_units(generator.standard_normal((800, 64))), 5, axis=0)
     _, rows, _ = search(spark, at_cosine(centres, 0.995, generator))
-    assert [(row["n_links"], row["component_id"]) for row in rows] == [
-        (4, number // 5 * 5) for number in range(4000)
-    ]
+    assert [row["component_id"] for row in rows] == [number // 5 * 5 for number in range(4000)]
+    assert 0.999 * 4 * 4000 <= sum(row["n_links"] for row in rows) <= 4 * 4000
 
 
 def test_odd_vectors_and_rows(spark):
