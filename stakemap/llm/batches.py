@@ -1,6 +1,6 @@
 """Handing texts to Python workers in portions of a bounded size."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from stakemap.sources.shipping import ship_package
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2 * 2**20
+_BATCH_BYTES = 2**20
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the package, and bound the bytes per batch unless the session has a bound of its own.
 
     By default a batch may be ten thousand long texts, and both the JVM and the worker hold on to
-    the buffers that it took.
+    the buffers that it took. Arrays for a small batch also reuse memory instead of mapping more.
     """
     ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
@@ -36,13 +36,27 @@ def valid_text(name: str = "text") -> Column:
 
 
 def portions(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
-    """Cut an array into runs of whole texts, of at most ``most_bytes`` plus one text each."""
+    """Cut an array into even runs of whole texts, of at most ``most_bytes`` plus one text each."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    portion = (np.cumsum(sizes) - sizes) // most_bytes
+    total = sizes.sum() + 1
+    portion = (np.cumsum(sizes) - sizes) * -(-total // most_bytes) // total
     cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
 
+def at_least(batches: Iterable[pa.Array], least_bytes: int) -> Iterator[pa.Array]:
+    """Join consecutive arrays until they have so many bytes, or no more follow."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield pa.concat_arrays(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
 def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For all members of the half-open ranges: the number of the range, and the member."""
     sizes = stops - starts

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakemap.llm.batches import expand_ranges, portions, prepare_workers, text_bytes
+from stakemap.llm.batches import at_least, expand_ranges, portions, prepare_workers, text_bytes
 from stakemap.llm.frames import filter_rows
 from stakemap.llm.suffix_array import STOP, SuffixArray
 from stakemap.llm.words import Words, split_words
@@ -30,8 +30,8 @@ from stakemap.operators.joins import join_on, stack
 from stakemap.sources.scratch import materialize, spread
 
 WINDOW = 10
-SHARD_BYTES = 16 * 2**20
-BLOCK_BYTES = 16 * 2**20
+SHARD_BYTES = 8 * 2**20
+BLOCK_BYTES = 8 * 2**20
 
 _SEPARATORS = bytes(range(128)).translate(None, (string.ascii_letters + string.digits).encode())
 _FOUND = """struct<n_words: bigint, matches: array<struct<
@@ -52,8 +52,8 @@ def find_matches(
     gives its place in the document in words and in UTF-8 bytes, and the word of the item at which
     it starts, all counted from 0.
 
-    A shard is one Arrow batch, or ``shard_bytes`` of it. ``block_bytes`` bounds the benchmark text
-    that is broadcast at a time; a larger benchmark takes one pass over the corpus per block.
+    ``shard_bytes`` bounds the text under one suffix array, and ``block_bytes`` the benchmark text
+    that is broadcast at a time. A larger benchmark takes one pass over the corpus per block.
     """
     texts = spread(docs.select("doc_id", "text"))
     return _with_matches(texts, benchmark, window, shard_bytes, block_bytes).drop("text")
@@ -104,6 +104,7 @@ class _Block:
 
     def __init__(self, items: list[tuple[str, bytes]], window: int):
         words = _words([text for _, text in items])
+        self.size = sum(len(text) for _, text in items)
         self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
         self.vocabulary = pc.unique(words.values)
         self.tokens, self.origins = self._encode(words)
@@ -160,9 +161,11 @@ def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Bl
 
 def _search(block: Broadcast, shard_bytes: int) -> Column:
     @F.arrow_udf(_FOUND)
-    def search_shards(texts: pa.Array) -> pa.Array:
-        shards = (texts[portion].to_pylist() for portion in portions(texts, shard_bytes))
-        return pa.concat_arrays([block.value.search(shard) for shard in shards])
+    def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Every suffix is sought in every shard, so a shard should not be smaller than the block.
+        for texts in at_least(batches, min(block.value.size, shard_bytes)):
+            for portion in portions(texts, shard_bytes):
+                yield block.value.search(texts[portion].to_pylist())
 
     return search_shards(text_bytes())
 

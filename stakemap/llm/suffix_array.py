@@ -21,14 +21,14 @@ class SuffixArray:
         self, patterns: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each ``patterns[start:start + length]``, the range of ``order`` where it occurs."""
-        low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
-        alive, depth = np.arange(len(starts)), 0
-        while len(alive):
+        by_token = np.searchsorted(self.tokens[self.order], np.arange(patterns.max() + 2))
+        low, high = by_token[patterns[starts]], by_token[patterns[starts] + 1]
+        alive, depth = np.arange(len(starts)), 1
+        while len(alive := alive[(low[alive] < high[alive]) & (depth < lengths[alive])]):
             wanted = patterns[starts[alive] + depth]
             low[alive] = self._bisect(low[alive], high[alive], depth, wanted)
             high[alive] = self._bisect(low[alive], high[alive], depth, wanted + 1)
             depth += 1
-            alive = alive[(low[alive] < high[alive]) & (depth < lengths[alive])]
         return low, high
 
     def maximal_matches(
