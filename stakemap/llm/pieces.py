@@ -1,31 +1,20 @@
-"""Cutting one text into the pieces of a SentencePiece model, and putting it together again.
+"""A SentencePiece model as an encoder and decoder of batches of texts."""
 
-An Aho-Corasick automaton over all pieces reads the text once. At each character its output links
-name every piece that ends there, and each of those relaxes the best score of that position.
-
-For a unigram model that is the whole of Viterbi's algorithm. A BPE model's scores are only an
-order of merges, but its encoding is the one path on which the merges would leave any two
-neighbours as they are. So there a piece may relax a position only after such a neighbour. Either
-way the ids are those that the model was trained with.
-"""
-
-import math
 import re
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
+from stakemap.llm.viterbi import Segmenter
+
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10
-_CACHED_CHUNKS = 2**19
-_CACHED_PAIRS = 2**20
-_LONGEST_CACHED = 64
+_WITHIN_CHARACTER = range(0x80, 0xC0)
 
 # Field numbers and enum values of the model file, which is a protocol buffer.
 _PIECES_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
@@ -34,131 +23,77 @@ _UNIGRAM_MODEL, _BPE_MODEL = 1, 2
 
 
 class PieceCodec:
-    """An encoder and decoder. The SentencePiece library only lists the pieces and normalises."""
+    """The SentencePiece library only lists the pieces and normalises; it never segments."""
 
     def __init__(self, model: bytes):
         self._library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
         model_type = next(_types(model, _TRAINER_FIELD), _UNIGRAM_MODEL)
         if model_type not in (_UNIGRAM_MODEL, _BPE_MODEL):
             raise ValueError("Only unigram and BPE models are supported")
-        self._is_unigram = model_type == _UNIGRAM_MODEL
-        self._ids = {library.id_to_piece(number): number for number in range(len(library))}
-        types = dict(zip(self._ids, _types(model, _PIECES_FIELD)))
-        self._scores = {
-            piece: library.get_score(number)
-            for piece, number in self._ids.items()
-            if types[piece] == _NORMAL_PIECE
-        }
-        self._automaton = self._build_automaton()
-        reserved = sorted((piece for piece in types if types[piece] == _USER_PIECE), reverse=True)
-        foreign = f"[^{re.escape(''.join(set(''.join(self._scores))))}]"
-        self._outside_pieces = re.compile(f"({'|'.join([*map(re.escape, reserved), foreign])})")
-        self._may_cut = _byte_pairs_to_cut([*self._scores, *reserved])
-        self._surfaces = np.array([self._surface(piece) for piece in self._ids], dtype=object)
-        self._added_prefix = " " * library.normalize("a").startswith(_SPACE)
-        self._cached_ids = lru_cache(_CACHED_CHUNKS)(self._chunk_ids)
-        self._pairs_cached = 0
-
-    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """The ids of each text's pieces, without start or end marks.
-
-        The texts are cut wherever no piece could reach across, which is usually between words.
-        Each distinct chunk is then segmented once.
-        """
-        normal = [self._library.normalize(text).encode() for text in texts]
-        content = np.frombuffer(b"".join(normal), np.uint8)
-        text_starts = np.cumsum([0, *map(len, normal)])
-        is_cut = np.ones(len(content) + 1, bool)
+        ids = list(range(len(library)))
+        pieces = library.id_to_piece(ids)
+        listed = list(zip(pieces, library.get_score(ids), _types(model, _PIECES_FIELD)))
+        normal = {piece: score for piece, score, kind in listed if kind == _NORMAL_PIECE}
+        reserved = sorted(piece.encode() for piece, _, kind in listed if kind == _USER_PIECE)
+
+        # Where no piece fits, a path goes on byte by byte, at a penalty for each character.
+        unknown = min(normal.values()) - _UNKNOWN_PENALTY
+        scores = {bytes([byte]): unknown * (byte not in _WITHIN_CHARACTER) for byte in range(256)}
+        numbers = {byte: library.piece_to_id(f"<0x{byte.hex().upper()}>") for byte in scores}
+        numbers |= dict(zip(map(str.encode, pieces), ids))
+        scores |= dict(zip(map(str.encode, normal), normal.values())) | dict.fromkeys(reserved, 0.0)
+        if model_type == _BPE_MODEL:
+            self._segmenter = Segmenter(dict.fromkeys(scores, 0.0), merges=normal)
+        else:
+            self._segmenter = Segmenter(scores, merges={})
+
+        self._ids = np.array([numbers[piece] for piece in scores], np.int32)
+        self._may_cut = _byte_pairs_to_cut(list(scores))
+        self._reserved = reserved and re.compile(b"|".join(map(re.escape, reversed(reserved))))
+        self._surfaces = pa.array(map(self._surface, ids, pieces), pa.binary())
+        self._added_prefix = b" " * library.normalize("a").startswith(_SPACE)
+
+    def encode(self, texts: Sequence[str | None]) -> pa.ListArray:
+        """The ids of each text's pieces, without start or end marks. Unknown runs count once."""
+        chunks, first_chunks = self._chunks(texts)
+        distinct = chunks.dictionary_encode()
+        pieces = self._segmenter.segment(distinct.dictionary).take(distinct.indices)
+        ids, bounds = self._ids[pieces.values.to_numpy()], pieces.offsets.to_numpy()[first_chunks]
+
+        is_unknown = ids == self._library.unk_id()
+        repeats = np.setdiff1d(np.flatnonzero(is_unknown[1:] & is_unknown[:-1]) + 1, bounds)
+        offsets = pa.array(bounds - np.searchsorted(repeats, bounds), pa.int32())
+        is_null = pa.array([text is None for text in texts], pa.bool_())
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, repeats), mask=is_null)
+
+    def decode(self, lists: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids. One that the model lacks reads as the unknown piece."""
+        ids = lists.values.fill_null(-1).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._library.unk_id())
+        surfaces = pa.ListArray.from_arrays(lists.offsets, self._surfaces.take(known))
+        joined = pc.if_else(lists.is_valid(), pc.binary_join(surfaces, b""), None).to_pylist()
+        return [
+            None if text is None else text.removeprefix(self._added_prefix).decode(errors="replace")
+            for text in joined
+        ]
+
+    def _chunks(self, texts: Sequence[str | None]) -> tuple[pa.Array, np.ndarray]:
+        """Cut the texts wherever no piece could reach across, and say where each one starts."""
+        normal = [self._library.normalize(text or "").encode() for text in texts]
+        joined, text_starts = b"".join(normal), np.cumsum([0, *map(len, normal)])
+        content, is_cut = np.frombuffer(joined, np.uint8), np.ones(len(joined) + 1, bool)
         is_cut[1:-1] = self._may_cut[content[:-1].astype(np.uint16) << 8 | content[1:]]
         is_cut[text_starts] = True
+        for start, stop in pairwise(text_starts) if self._reserved else ():
+            for found in self._reserved.finditer(joined, start, stop):
+                is_cut[found.start() : found.end()] = False
+                is_cut[[found.start(), found.end()]] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        chunks = chunks.dictionary_encode()
+        return chunks, np.searchsorted(cuts, text_starts)
 
-        packed = [
-            self._chunk_ids(chunk) if len(chunk) > _LONGEST_CACHED else self._cached_ids(chunk)
-            for chunk in np.asarray(chunks.dictionary).tolist()
-        ]
-        _, offsets, ids = pa.array(packed, pa.binary()).take(chunks.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int32)[np.searchsorted(cuts, text_starts)] // 4
-        per_text = np.split(np.frombuffer(ids, np.int32), bounds)[1:-1]
-        return list(map(self._one_per_unknown_run, per_text))
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids. One that the model lacks reads as the unknown piece."""
-        known = np.where((ids >= 0) & (ids < len(self._ids)), ids, self._library.unk_id())
-        text = b"".join(self._surfaces[known].tolist()).decode(errors="replace")
-        return text.removeprefix(self._added_prefix)
-
-    def _build_automaton(self) -> ahocorasick.Automaton:
-        """Outputs a piece, its length, its score, and which pieces it is known to follow or not.
-
-        Every character of a piece is entered on its own too, so that a path always exists.
-        """
-        unknown = min(self._scores.values()) - _UNKNOWN_PENALTY
-        automaton = ahocorasick.Automaton()
-        for piece, score in (dict.fromkeys("".join(self._scores), unknown) | self._scores).items():
-            automaton.add_word(piece, (piece, len(piece), score if self._is_unigram else 0.0, {}))
-        automaton.make_automaton()
-        return automaton
-
-    def _one_per_unknown_run(self, ids: np.ndarray) -> np.ndarray:
-        is_unknown = ids == self._library.unk_id()
-        return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))
-
-    def _chunk_ids(self, chunk: bytes) -> bytes:
-        """The packed ids of a chunk. Reserved pieces and foreign characters stand alone in it."""
-        ids = array("i")
-        for place, part in enumerate(self._outside_pieces.split(chunk.decode())):
-            ids.extend(self._own_ids(part) if place % 2 else self._best_ids(part))
-        return ids.tobytes()
-
-    def _best_ids(self, chunk: str) -> list[int]:
-        """The ids of the best path. Position -1 stands for the start of the chunk."""
-        best, last = [-math.inf] * len(chunk) + [0.0], [""] * (len(chunk) + 1)
-        is_unigram = self._is_unigram
-        for end, (piece, size, score, follows) in self._automaton.iter(chunk):
-            total = best[end - size] + score
-            if total > best[end]:
-                allowed = is_unigram or follows.get(last[end - size])
-                if allowed is None:
-                    allowed = follows[last[end - size]] = self._may_follow(last[end - size], piece)
-                if allowed:
-                    best[end], last[end] = total, piece
-
-        ids, end = [], len(chunk) - 1
-        while end >= 0:
-            ids += reversed(self._own_ids(last[end]))
-            end -= len(last[end])
-        return ids[::-1]
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces, best merge first, gives them back."""
-        self._pairs_cached = (self._pairs_cached + 1) % _CACHED_PAIRS
-        if not self._pairs_cached:
-            for *_, follows in self._automaton.values():
-                follows.clear()
-        parts = list(left + right)
-        while merges := [
-            (-self._scores[pair], place)
-            for place, pair in enumerate(map(str.__add__, parts, parts[1:]))
-            if pair in self._scores
-        ]:
-            _, place = min(merges)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
-
-    def _own_ids(self, piece: str) -> list[int]:
-        """A character that is no piece becomes its bytes if the model has those, else unknown."""
-        if piece in self._ids:
-            return [self._ids[piece]]
-        if "<0x00>" in self._ids:
-            return [self._ids[f"<0x{byte:02X}>"] for byte in piece.encode()]
-        return [self._library.unk_id()]
-
-    def _surface(self, piece: str) -> bytes:
-        number = self._ids[piece]
+    def _surface(self, number: int, piece: str) -> bytes:
         if self._library.is_byte(number):
             return bytes.fromhex(piece[3:5])
         if self._library.is_control(number) or self._library.is_unknown(number):
@@ -168,15 +103,15 @@ class PieceCodec:
 
 @lru_cache(maxsize=1)
 def codec_for(model: bytes) -> PieceCodec:
-    """A worker's codec, which keeps its caches from one task to the next."""
+    """A worker's codec, which lasts from one task to the next."""
     return PieceCodec(model)
 
 
-def _byte_pairs_to_cut(pieces: list[str]) -> np.ndarray:
+def _byte_pairs_to_cut(pieces: list[bytes]) -> np.ndarray:
     """For every two bytes, whether they meet between characters, and within no piece."""
     may_cut = np.ones((256, 256), bool)
-    may_cut[:, 0x80:0xC0] = False
-    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+    may_cut[:, _WITHIN_CHARACTER] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece)}:
         may_cut[pair] = False
     return may_cut.ravel()
 

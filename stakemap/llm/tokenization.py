@@ -8,7 +8,6 @@ import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from stakemap.sources.scratch import spread
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 2 * 2**20
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -40,13 +39,12 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for portion in portions(batch["text"].fill_null(""), _PORTION_BYTES):
                 texts = batch["text"][portion].to_pylist()
-                encoded = codec.encode([text or "" for text in texts])
-                ids = [None if text is None else own for text, own in zip(texts, encoded)]
-                intact = [own is None or codec.decode(own) == text for own, text in zip(ids, texts)]
+                ids = codec.encode(texts)
+                intact = [text == again for text, again in zip(texts, codec.decode(ids))]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][portion],
-                        "token_ids": pa.array(ids, pa.list_(pa.int32())),
+                        "token_ids": ids,
                         "round_trip": pa.array(intact, pa.bool_()),
                     }
                 )
@@ -68,11 +66,6 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode_pieces(lists: pa.Array) -> pa.Array:
-        codec = codec_for(model)
-        texts = (
-            codec.decode(np.asarray(ids.values.fill_null(-1))) if ids.is_valid else None
-            for ids in lists
-        )
-        return pa.array(texts, pa.string())
+        return pa.array(codec_for(model).decode(lists), pa.string())
 
     return encoded.select("doc_id", decode_pieces("token_ids").alias("text"))

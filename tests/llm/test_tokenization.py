@@ -4,18 +4,19 @@ import math
 import random
 import struct
 
-import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stakemap.llm.aho_corasick import NONE, Automaton
 from stakemap.llm.pieces import PieceCodec, codec_for
 from stakemap.llm.tokenization import decode, encode, read_model
 from tests.llm.support import DOCS, by_key, documents, frame, plan_of, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
-AWKWARD = [*" a=\n\t\0梦😀é", "   ", "aaaaa", "-----", "the", "<s>", "42"]
+AWKWARD = [*" a=\n\t\0梦😀é", "   ", "aaaaa", "-----", "the", "<s>", "42", "=" * 300, "ther" * 70]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=8), max_size=12).map("".join)
 
 
@@ -43,11 +44,23 @@ def unigram_model(pieces):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(text=TEXTS)
-def test_a_bpe_model_gives_the_library_ids(model, library, text):
-    (ids,) = codec_for(model).encode([text])
-    assert ids.tolist() == library.encode(text)
-    assert codec_for(model).decode(ids) == text.replace("▁", " ")
+@given(texts=st.lists(TEXTS, max_size=4))
+def test_a_bpe_model_gives_the_library_ids(model, library, texts):
+    ids = codec_for(model).encode(texts)
+    assert ids.to_pylist() == [library.encode(text) for text in texts]
+    assert codec_for(model).decode(ids) == [text.replace("▁", " ") for text in texts]
+
+
+def test_output_links_name_every_pattern_that_ends_at_a_byte():
+    chance = random.Random(0)
+    patterns = list({bytes(chance.choices(b"\x11\x12\x21", k=n % 5 + 1)) for n in range(60)})
+    automaton, state, text = Automaton(patterns), 0, bytes(chance.choices(b"\x11\x12\x21x", k=400))
+    for end, byte in enumerate(text, 1):
+        found = [automaton.longest[state := automaton.step(state, byte)]]
+        while found[-1] != NONE:
+            found.append(automaton.shorter[found[-1]])
+        ending = sorted(filter(text[:end].endswith, patterns), key=len, reverse=True)
+        assert [patterns[number] for number in found[:-1]] == ending
 
 
 def test_a_unigram_model_gives_the_library_ids():
@@ -56,12 +69,13 @@ def test_a_unigram_model_gives_the_library_ids():
     pieces = [(name, math.log(chance.random()) - 1, 1) for name in names]
     model = unigram_model([("<unk>", 0, 2), ("<s>", 0, 3), ("[SEP]", 0, 4), *pieces])
     codec, library = PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
-    for _ in range(500):
-        text = "".join(chance.choices([*"aaabbcc dxy", "[SEP]"], k=chance.randrange(14)))
-        (ids,), expected = codec.encode([text]), library.encode(text)
-        # Paths with the same pieces in another order tie, and rounding picks one.
-        assert sorted(ids.tolist()) == sorted(expected)
-        assert codec.decode(np.array(expected, int)) == library.decode(expected)
+    parts = [*"aaabbcc dxé", "[SEP]"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(500)]
+    texts += ["".join(chance.choices(["abc", "abbc"], k=200))]
+    expected = library.encode(texts)
+    # Paths with the same pieces in another order tie, and rounding picks one.
+    assert list(map(sorted, codec.encode(texts).to_pylist())) == list(map(sorted, expected))
+    assert codec.decode(pa.array(expected)) == [library.decode(ids) for ids in expected]
 
 
 def test_documents_survive_a_round_trip_without_a_shuffle(spark, model, library):
