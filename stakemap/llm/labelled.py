@@ -32,10 +32,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select(valid_text().alias("text"), "label")
-        .where(F.col("text").rlike(r"\S") & (F.octet_length("text") <= max_bytes // 4))
         .distinct()
         .withColumn("key", F.xxhash64("text", "label"))
-    )
+    ).where(F.col("text").rlike(r"\S") & (F.octet_length("text") <= max_bytes // 4))
     sizes = examples.select("key", F.octet_length("text")).orderBy("key").limit(max_rows).collect()
     totals = accumulate(size for _, size in sizes)
     fitting = [key for (key, _), total in zip(sizes, totals) if total <= max_bytes]
