@@ -28,7 +28,17 @@ _TABLE_NAMES = {header: name for name, header in CSV_HEADERS.items()}
 
 
 class MalformedCsvError(ValueError):
-    """A record has more fields than the header, so reading it would lose some."""
+    """The files have no common header, or a record has more fields than that."""
+
+
+def _header_names(as_read: list[str]) -> list[str]:
+    """Take a CR off the last name. Like Spark, number a name that is then blank or repeated."""
+    if not as_read:
+        return []
+    names, last = as_read[:-1], as_read[-1].removesuffix("\r")
+    if not last or last.lower() in map(str.lower, names):
+        last = f"{last or '_c'}{len(names)}"
+    return [*names, last]
 
 
 class _Source:
@@ -42,10 +52,13 @@ class _Source:
     def __init__(self, spark: SparkSession, path: str, multi_line: bool):
         self._spark, self._path = spark, path
         self._options = _DIALECT | ({"multiLine": True, "lineSep": "\n"} if multi_line else {})
-        *names, last = spark.read.csv(path, **self._options).columns or [None]
-        self.names = [*names, last.removesuffix("\r") or f"_c{len(names)}"] if last else []
+        self.names = _header_names(spark.read.csv(path, **self._options).columns)
         self._fields = [f"field{place}" for place in range(len(self.names))]
-        self._trimmed = self._records(ignoreTrailingWhiteSpace=True, enforceSchema=False)
+        # Spark cannot compare headers with a padded name, or one that it has numbered.
+        is_odd = any(name.endswith((f"{n}", " ", "\t")) for n, name in enumerate(self.names))
+        if not self.names or is_odd and self._headers_differ():
+            raise MalformedCsvError(f"The files in {path} do not share one header")
+        self._trimmed = self._records(ignoreTrailingWhiteSpace=True, enforceSchema=is_odd)
         ids = [field for field, name in zip(self._fields, self.names) if name.lower() == "row_id"]
         too_long, self._has_quoted_cr, self.has_row_numbers = self._trimmed.selectExpr(
             f"min(IF(width > {len(self.names)}, left(misfit, 200), NULL))",
@@ -55,6 +68,17 @@ class _Source:
         if too_long:
             raise MalformedCsvError(f"A record in {path} has too many fields: {too_long!r}")
 
+    def _headers_differ(self) -> bool:
+        options = self._options | {"header": False, "ignoreTrailingWhiteSpace": True}
+        schema = ", ".join(f"{field} string" for field in [*self._fields, "surplus"])
+        records = self._spark.read.csv(self._path, schema, **options).selectExpr(
+            "_metadata.file_path AS file",
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+            "struct(*) AS record",
+        )
+        headers = records.groupBy("file").agg(F.min_by("record", "place")).drop("file")
+        return len(records.inputFiles()) > 1 and headers.distinct().count() > 1
+
     def _records(self, **options) -> DataFrame:
         """Each record's fields, ``place`` and ``width``, and whether its last field ends in CR."""
         names = [*map(str.rstrip, self.names), "_misfit"]
@@ -65,7 +89,7 @@ class _Source:
         def commas(text: str) -> str:
             return f"octet_length({text}) - octet_length(replace({text}, ','))"
 
-        fields = f"array({', '.join([*self._fields, 'string(NULL)'])})"
+        fields = f"array({', '.join(self._fields)})"
         within_fields = commas(f"array_join({fields}, '')")
         width = f"nvl2(misfit, 1 + {commas('misfit')} - ({within_fields}), {len(self.names)})"
         return (
@@ -81,8 +105,7 @@ class _Source:
             own = materialize(self._trimmed.where("ends_in_cr").selectExpr("place", "1 AS own"))
             records = records.join(own, "place", "left")
             records = records.withColumn("ends_in_cr", F.expr("ends_in_cr AND own IS NULL"))
-        if self.names:
-            records = records.where(r"(ends_in_cr AND width = 1 AND field0 = '\r') IS NOT TRUE")
+        records = records.where(r"(ends_in_cr AND width = 1 AND field0 = '\r') IS NOT TRUE")
         values = [
             f"IF(ends_in_cr AND width = {number}, left({field}, length({field}) - 1), {field})"
             for number, field in enumerate(self._fields, 1)

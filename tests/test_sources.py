@@ -77,6 +77,17 @@ def test_a_record_with_too_many_fields_is_refused(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path))
 
 
+def test_blank_repeated_and_padded_names_are_read(spark, tmp_path):
+    for name, end in (("a.csv", b"\n"), ("b.csv", b"\r\n")):
+        (tmp_path / name).write_bytes(b',x,x,"y ",' + end + b"1,2,3,4," + end)
+    rows = csv_files.read_csv(spark, str(tmp_path))
+    assert rows.columns == ["_c0", "x1", "x2", "y ", "_c4"]
+    assert_same_rows(rows, [("1", "2", "3", "4", None)] * 2)
+    (tmp_path / "c.csv").write_text(",x,x,z,\n")
+    with pytest.raises(csv_files.MalformedCsvError, match="one header"):
+        csv_files.read_csv(spark, str(tmp_path))
+
+
 def test_unknown_columns_can_be_typed(spark, tmp_path):
     (tmp_path / "in.csv").write_text("Symbol,lots,p.e,listed,note\n1, 2,1.5,TRUE,3\n2,-3,N/A,,x\n")
     holdings = csv_files.read_holdings_csv(spark, str(tmp_path), infer_types=True)
