@@ -55,6 +55,7 @@ _FIELDS = {
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _NOT_IN_FIELDS = re.compile(r"[\x00-\x20\x7f]")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _BATCH_BYTES = 4 * 2**20
 
 
@@ -93,6 +94,7 @@ def write_archives(
 
     Lengths and block digests are computed afresh. Spaces and control characters in header values
     are percent-encoded. Spark's own writer commits the files, so a lost task leaves none behind.
+    The folder is marked ``_SUCCESS`` only once all files have their final names.
     """
     spark = records.sparkSession
     prepare_workers(spark)
@@ -105,12 +107,13 @@ def write_archives(
 
     lines = records.select(*RECORD_SCHEMA.names).mapInArrow(members, "member binary")
     writer = lines.selectExpr("string(member)").write.option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, compression="none", lineSep="\0")
+    writer.option(_MARK_SUCCESS, False).text(folder, compression="none", lineSep="\0")
 
     files = Folder(spark, folder)
     names = list(files.last_to_first("part-*.txt"))
     with ThreadPoolExecutor() as pool:
         list(pool.map(files.rename, names, [name.replace(".txt", ".warc.gz") for name in names]))
+    files.touch("_SUCCESS", replace=True)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -108,6 +108,18 @@ def test_a_cut_archive_fails_rather_than_lose_records(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_archives_count_as_complete_only_under_their_final_names(spark, tmp_path, monkeypatch):
+    def lose_connection(*_):
+        raise OSError("connection lost")
+
+    written = records(spark, [(1, "u", "<p>")])
+    write_archives(written, str(tmp_path / "whole"))
+    monkeypatch.setattr("stakemap.sources.folders.Folder.rename", lose_connection)
+    with pytest.raises(OSError, match="connection lost"):
+        write_archives(written, str(tmp_path / "stopped"))
+    assert [marker.parent.name for marker in tmp_path.glob("*/_SUCCESS")] == ["whole"]
+
+
 def test_no_pages_make_no_records(spark, folder):
     write_archives(deduplicate(records(spark, [])), folder)
     assert rows_of(resolve_revisits(read_archives(spark, folder))) == []
