@@ -57,8 +57,10 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
         }
     )
     keys = ["record_id", "record_type", "payload_digest"]
-    unchanged = join_on(records.select(*RECORD_SCHEMA.names), replaced.select(*keys), keys, "anti")
-    return stack([unchanged, revisits.drop("original")])
+    marks = replaced.select(*keys, F.lit(True).alias("is_replaced")).distinct()
+    # Spark would push an anti join below the digests, and compute them again for each of its keys.
+    marked = join_on(records.select(*RECORD_SCHEMA.names), marks, keys, "left")
+    return stack([marked.where("is_replaced IS NULL"), revisits]).select(*RECORD_SCHEMA.names)
 
 
 def deduplicate_archives(

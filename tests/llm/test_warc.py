@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 
 from stakemap.llm.revisits import deduplicate, deduplicate_archives, resolve_revisits
 from stakemap.llm.warc import page_records, read_archives, write_archives
-from tests.llm.support import by_key, frame, with_clashes
+from tests.llm.support import by_key, frame, plan_of, with_clashes
 from tests.support import assert_same_rows, rows_of
 
 PAGES = "page_id bigint, url string, html string"
@@ -108,6 +108,12 @@ def test_a_cut_archive_fails_rather_than_lose_records(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_a_payload_is_digested_once_on_its_way_into_an_archive(spark, tmp_path):
+    frame(spark, PAGES, [(1, "u", "same"), (2, "u", "same")]).write.parquet(str(tmp_path / "in"))
+    pages = spark.read.parquet(str(tmp_path / "in"))
+    assert plan_of(deduplicate(page_records(pages, NOON))).count("sha1(") == 1
+
+
 def test_archives_count_as_complete_only_under_their_final_names(spark, tmp_path, monkeypatch):
     def lose_connection(*_):
         raise OSError("connection lost")
