@@ -130,7 +130,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{scratch_folder(spark)}/archives"
     records = warc.page_records(load_as_stored(spark, data_dir, "pages"))
     warc.write_archives(revisits.deduplicate(records), folder)
-    return revisits.resolve_revisits(warc.read_archives(spark, folder)).selectExpr(
+    return revisits.resolve_revisits(warc.read_headers(spark, folder)).selectExpr(
         "page_id",
         "original.payload_bytes",
         "payload_digest",

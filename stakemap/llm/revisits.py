@@ -13,7 +13,14 @@ beyond those of a record are ignored.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakemap.llm.warc import RECORD_SCHEMA, read_archives, record_id, write_archives
+from stakemap.llm.warc import (
+    RECORD_SCHEMA,
+    headers_of,
+    read_archives,
+    read_headers,
+    record_id,
+    write_archives,
+)
 from stakemap.operators.joins import join_on, stack
 from stakemap.sources.scratch import materialize
 
@@ -21,13 +28,10 @@ from stakemap.sources.scratch import materialize
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The records without their payloads, each with the ``original`` response of its digest.
 
-    That is a struct of ``page_id``, ``date``, ``record_id``, ``url`` and ``payload_bytes``.
+    That is a struct of ``page_id``, ``date``, ``record_id``, ``url`` and ``payload_bytes``. A table
+    of headers does as well as one of records.
     """
-    headers = materialize(
-        records.select(*RECORD_SCHEMA.names)
-        .withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
-        .drop("payload")
-    )
+    headers = materialize(headers_of(records))
     originals = (
         headers.where("record_type = 'response' AND payload_digest IS NOT NULL")
         .groupBy("payload_digest")
@@ -42,11 +46,23 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     Payloads under ``min_payload_bytes`` are cheaper to repeat than to refer to, and stay responses.
     Revisits that were there before are pointed at the original too.
     """
+    return _replace_copies(records, resolve_revisits(records), min_payload_bytes)
+
+
+def deduplicate_archives(
+    spark: SparkSession, source: str, folder: str, min_payload_bytes: int = 0
+) -> None:
+    """Copy the responses and revisits of some archives into a new folder, each payload once."""
+    records, resolved = read_archives(spark, source), resolve_revisits(read_headers(spark, source))
+    write_archives(_replace_copies(records, resolved, min_payload_bytes), folder)
+
+
+def _replace_copies(records: DataFrame, resolved: DataFrame, min_payload_bytes: int) -> DataFrame:
     is_copy = F.expr(f"""record_type = 'response'
         AND NOT record_id <=> original.record_id
         AND original.payload_bytes >= {min_payload_bytes:d}""")
     is_resolved_revisit = F.expr("record_type = 'revisit' AND original IS NOT NULL")
-    replaced = materialize(resolve_revisits(records).where(is_copy | is_resolved_revisit))
+    replaced = materialize(resolved.where(is_copy | is_resolved_revisit))
     revisits = replaced.withColumns(
         {
             "record_type": F.lit("revisit"),
@@ -61,10 +77,3 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     # Spark would push an anti join below the digests, and compute them again for each of its keys.
     marked = join_on(records.select(*RECORD_SCHEMA.names), marks, keys, "left")
     return stack([marked.where("is_replaced IS NULL"), revisits]).select(*RECORD_SCHEMA.names)
-
-
-def deduplicate_archives(
-    spark: SparkSession, source: str, folder: str, min_payload_bytes: int = 0
-) -> None:
-    """Copy the responses and revisits of some archives into a new folder, each payload once."""
-    write_archives(deduplicate(read_archives(spark, source), min_payload_bytes), folder)

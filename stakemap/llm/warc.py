@@ -1,7 +1,8 @@
 """Reading and writing web archives in the WARC 1.1 format (ISO 28500).
 
 A table of records has the columns of ``RECORD_SCHEMA``. A ``response`` holds its payload. A
-``revisit`` holds only the payload's digest, and names the response that has the payload.
+``revisit`` holds only the payload's digest, and names the response that has the payload. A table
+of headers has ``payload_bytes`` in place of the payload.
 """
 
 import base64
@@ -12,6 +13,9 @@ import re
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -38,6 +42,7 @@ RECORD_SCHEMA = pa.schema(
         "payload": pa.binary(),
     }
 )
+HEADER_SCHEMA = pa.schema([*list(RECORD_SCHEMA)[:-1], ("payload_bytes", pa.int64())])
 RECORDS_PER_FILE = 20_000
 
 # The header fields that the standard gives these columns. The page id is an extension field.
@@ -55,6 +60,7 @@ _FIELDS = {
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _NOT_IN_FIELDS = re.compile(r"[\x00-\x20\x7f]")
+_RECORD_START = b"WARC/"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _BATCH_BYTES = 4 * 2**20
 
@@ -119,13 +125,39 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The responses and revisits of all ``.warc`` and ``.warc.gz`` files below a path.
 
-    A task holds one whole file, which Spark limits to 2 GB, and unpacks it record by record. The
-    digest of a response is computed from its payload. A cut or malformed file fails the job.
+    A compressed file streams through its task, and may have any size. An uncompressed one is held
+    whole, which Spark limits to 2 GB. The digest of a response is computed from its payload. A cut
+    or malformed file fails the job.
+    """
+    return _read(spark, path, RECORD_SCHEMA)
+
+
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_archives``, but each payload is only measured and digested where it is read."""
+    return _read(spark, path, HEADER_SCHEMA)
+
+
+def headers_of(records: DataFrame) -> DataFrame:
+    """The headers of a table of records. A table of headers stays as it is."""
+    if "payload" in records.columns:
+        records = records.withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+    return records.select(*HEADER_SCHEMA.names)
+
+
+def _read(spark: SparkSession, path: str, schema: pa.Schema) -> DataFrame:
+    """Spark unpacks a gzip file in one task and in order, as pieces between record starts.
+
+    A payload may hold such a start too, so the pieces are joined again and cut by their lengths.
     """
     prepare_workers(spark)
-    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
-    files = spark.read.format("binaryFile").load(path, **options).select("path", "content")
-    return files.mapInArrow(_unpack, from_arrow_schema(RECORD_SCHEMA))
+    packed = spark.read.text(
+        path, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
+    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
+    pieces = plain.select("path", "content").union(
+        packed.selectExpr("_metadata.file_path", "binary(value)")
+    )
+    return pieces.mapInArrow(partial(_unpack, schema=schema), from_arrow_schema(schema))
 
 
 def _base32(sha1: Column) -> Column:
@@ -168,21 +200,35 @@ def _member(record: dict, level: int) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Rejoined(io.RawIOBase):
+    """The pieces of a file as one stream, with the record starts put back between them."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if (size := self._current.readinto(buffer)) or (piece := next(self._pieces, None)) is None:
+            return size
+        self._current = io.BytesIO(_RECORD_START + piece)
+        return self._current.readinto(buffer)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
     records, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = pa.BufferReader(content.as_buffer())
-            if path.endswith(".gz"):
-                stream = pa.CompressedInputStream(stream, "gzip")
-            for fields, block in _raw_records(io.BufferedReader(stream, 2**18), path):
-                if fields.get("warc-type") in ("response", "revisit"):
-                    records.append(_record(fields, block))
-                    size += len(block) + sum(map(len, fields.values()))
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
-                    records, size = [], 0
-    yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
+    for path, own in groupby(pieces, itemgetter(0)):
+        stream = io.BufferedReader(_Rejoined(map(itemgetter(1), own)))
+        for fields, block in _raw_records(stream, path):
+            if fields.get("warc-type") in ("response", "revisit"):
+                records.append(_record(fields, block))
+                size += len(block) + sum(map(len, fields.values()))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(records, schema)
+                records, size = [], 0
+    yield pa.RecordBatch.from_pylist(records, schema)
 
 
 def _raw_records(stream: BinaryIO, path: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -196,7 +242,7 @@ def _raw_records(stream: BinaryIO, path: str) -> Iterator[tuple[dict[str, str],
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip(" \t")
         length = fields.get("content-length", "")
-        if not version.startswith(b"WARC/") or not length.isdecimal():
+        if not version.startswith(_RECORD_START) or not length.isdecimal():
             raise ValueError(f"{path} has a malformed record header")
         if len(block := stream.read(int(length))) < int(length):
             raise ValueError(f"{path} ends within a record")
@@ -212,6 +258,7 @@ def _record(fields: dict[str, str], block: bytes) -> dict:
     record["http_headers"] = block[:payload_from]
     if record["record_type"] == "response":
         record["payload"] = block[payload_from:]
+        record["payload_bytes"] = len(block) - payload_from
         record["payload_digest"] = _digest(record["payload"])
     elif record["payload_digest"]:
         record["payload_digest"] = record["payload_digest"].upper().removeprefix("SHA1:")

@@ -7,12 +7,13 @@ import zlib
 from datetime import datetime, timezone
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from stakemap.llm.revisits import deduplicate, deduplicate_archives, resolve_revisits
-from stakemap.llm.warc import page_records, read_archives, write_archives
+from stakemap.llm.warc import headers_of, page_records, read_archives, read_headers, write_archives
 from tests.llm.support import by_key, frame, plan_of, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, column, rows_of, settings
 
 PAGES = "page_id bigint, url string, html string"
 NOON = datetime(2024, 5, 1, 12, tzinfo=timezone.utc)
@@ -108,6 +109,26 @@ def test_a_cut_archive_fails_rather_than_lose_records(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("missing_bytes", [3, 30])
+def test_a_cut_gzip_member_fails_too(spark, tmp_path, missing_bytes):
+    member = gzip.compress(foreign("response", "a", bytes(range(256))))
+    (tmp_path / "cut.warc.gz").write_bytes(member + member[:-missing_bytes])
+    with pytest.raises(Py4JJavaError, match="Unexpected end of input"):
+        read_archives(spark, str(tmp_path)).collect()
+
+
+def test_compressed_files_stream_whatever_their_size_and_payloads(spark, tmp_path):
+    head, inner = b"HTTP/1.1 200 OK\r\n\r\n", foreign("response", "inner", b"\xff\xfe")
+    payloads = [inner * 3, b"WARC/", b"WWARWARC/WARC/WARC", bytes(range(256)) * 9000, b""]
+    for name in "ab":
+        packed = (gzip.compress(foreign("response", name, head + each)) for each in payloads)
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(packed))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        read = read_archives(spark, str(tmp_path))
+        assert sorted(column(read, "payload")) == sorted(payloads * 2)
+        assert_same_rows(read_headers(spark, str(tmp_path)), headers_of(read))
+
+
 def test_a_payload_is_digested_once_on_its_way_into_an_archive(spark, tmp_path):
     frame(spark, PAGES, [(1, "u", "same"), (2, "u", "same")]).write.parquet(str(tmp_path / "in"))
     pages = spark.read.parquet(str(tmp_path / "in"))
