@@ -4,12 +4,21 @@ import json
 import operator
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
-_NESTING = {"required", "properties", "additionalProperties", "items"}
+Schema = Mapping | bool
+
+_ANNOTATIONS = set(
+    """$schema $id $comment $defs definitions title description default examples format deprecated
+    readOnly writeOnly discriminator""".split()
+)
+_NESTING = {"allOf", "required", "properties", "additionalProperties", "prefixItems", "items"}
+_HOLD_A_SCHEMA = {"additionalProperties", "items", "not"}
+_HOLD_SCHEMAS = {"allOf", "anyOf", "oneOf", "prefixItems"}
+_EXACT = "decimal(38, 18)"
 
 # For each keyword that bounds a measure: the type it applies to, and the comparison that breaks it.
 _BOUNDS = {
@@ -21,6 +30,8 @@ _BOUNDS = {
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
 }
 
 # The characters with which JSON text of each type can start.
@@ -34,23 +45,57 @@ _FIRST_CHARACTERS = {
 }
 
 
-def violations(value: Column, schema: Mapping | bool) -> Column:
+def violations(value: Column, schema: Schema) -> Column:
     """What a variant breaks, as sorted texts such as ``$.filter.tags[0]: type``; null breaks none.
 
-    Supported are ``type``, ``enum``, ``const``, ``anyOf``, ``pattern``, the bounds on numbers,
-    lengths and item counts, ``required``, ``properties``, ``additionalProperties`` and ``items``.
-    Any other rule raises a ValueError rather than go unchecked.
+    Supported are ``type``, ``enum``, ``const``, ``pattern``, ``multipleOf``, ``uniqueItems``, the
+    bounds on numbers, lengths and sizes, ``required``, ``properties``, ``additionalProperties``,
+    ``prefixItems``, ``items``, ``allOf``, ``anyOf``, ``oneOf``, ``not``, and a ``$ref`` into the
+    same schema that is not recursive. Any other rule raises a ValueError rather than go unchecked.
     """
-    return F.array_sort(_violations(value, schema, F.lit("$")))
+    return F.array_sort(F.array_distinct(_violations(value, _inlined(schema, schema), F.lit("$"))))
 
 
-def _violations(value: Column, schema: Mapping | bool, path: Column) -> Column:
+def _inlined(schema: Schema, root: Schema, followed: tuple[str, ...] = ()) -> Schema:
+    """The schema without annotations, and with the target of each ``$ref`` under ``allOf``."""
+    if isinstance(schema, bool):
+        return schema
+    rules = {keyword: schema[keyword] for keyword in schema if keyword not in _ANNOTATIONS}
+    for keyword, setting in rules.items():
+        if keyword in _HOLD_A_SCHEMA:
+            rules[keyword] = _inlined(setting, root, followed)
+        elif keyword in _HOLD_SCHEMAS:
+            rules[keyword] = [_inlined(each, root, followed) for each in setting]
+        elif keyword == "properties":
+            rules[keyword] = {name: _inlined(setting[name], root, followed) for name in setting}
+    if (pointer := rules.pop("$ref", None)) is not None:
+        if pointer in followed:
+            raise ValueError(f"The schema refers to {pointer!r} recursively")
+        target = _inlined(_target(pointer, root), root, (*followed, pointer))
+        rules["allOf"] = [*rules.get("allOf", []), target]
+    return rules
+
+
+def _target(pointer: str, root: Schema) -> Schema:
+    """The part of the schema that a JSON pointer names (RFC 6901)."""
+    part = {"#": root}
+    for step in unquote(pointer).split("/"):
+        name = step.replace("~1", "/").replace("~0", "~")
+        try:
+            part = part[int(name) if isinstance(part, list) else name]
+        except (LookupError, TypeError):
+            raise ValueError(f"The schema has nothing at {pointer!r}") from None
+    return part
+
+
+def _violations(value: Column, schema: Schema, path: Column) -> Column:
     if isinstance(schema, bool):
         found = [_report(F.lit(not schema), path, "not allowed")]
     else:
-        rules = [keyword for keyword in schema if keyword not in _ANNOTATIONS | _NESTING]
+        rules = [keyword for keyword in schema if keyword not in _NESTING]
         found = [_report(_breaks(value, rule, schema[rule]), path, rule) for rule in rules]
-        found.extend(_within(value, schema, path))
+        found.extend(_violations(value, part, path) for part in schema.get("allOf", []))
+        found.extend([*_among_members(value, schema, path), *_among_items(value, schema, path)])
     none = F.array().cast("array<string>")
     return F.when(value.isNull(), none).otherwise(F.flatten(F.array_compact(F.array(none, *found))))
 
@@ -59,6 +104,10 @@ def _report(is_broken: Column, path: Column, rule: str) -> Column:
     return F.when(is_broken, F.array(F.concat(path, F.lit(f": {rule}"))))
 
 
+def _fits(value: Column, schema: Schema) -> Column:
+    return F.size(_violations(value, schema, F.lit(""))) == 0
+
+
 def _has_type(value: Column, name: str) -> Column:
     if name == "integer":
         return _has_type(value, "number") & (_as(value, "double") % 1 == 0)
@@ -81,30 +130,40 @@ def _breaks(value: Column, keyword: str, setting) -> Column:
         choices = map(json.dumps, setting if keyword == "enum" else [setting])
         return ~_any(F.to_json(value) == F.to_json(F.parse_json(F.lit(each))) for each in choices)
     if keyword == "anyOf":
-        return ~_any(F.size(violations(value, option)) == 0 for option in setting)
+        return ~_any(_fits(value, option) for option in setting)
+    if keyword == "oneOf":
+        return sum((_fits(value, option).cast("int") for option in setting), F.lit(0)) != 1
+    if keyword == "not":
+        return _fits(value, setting)
     if keyword == "pattern":
         return _has_type(value, "string") & ~_as(value, "string").rlike(setting)
+    if keyword == "multipleOf":
+        # In decimals where they suffice, since in doubles 0.3 is no multiple of 0.1.
+        exactly = F.try_mod(_as(value, _EXACT), F.lit(str(setting)).try_cast(_EXACT))
+        rest = F.coalesce(exactly, F.try_mod(_as(value, "double"), F.lit(setting)))
+        return _has_type(value, "number") & (rest != 0)
+    if keyword == "uniqueItems":
+        items = F.transform(_as(value, "array<variant>"), lambda item: F.to_json(item))
+        return F.lit(setting) & (F.array_size(F.array_distinct(items)) < F.array_size(items))
     if keyword in _BOUNDS:
         applies_to, exceeds = _BOUNDS[keyword]
         measures = {
             "number": _as(value, "double"),
             "string": F.length(_as(value, "string")),
             "array": F.array_size(_as(value, "array<variant>")),
+            "object": F.array_size(F.map_keys(_as(value, "map<string, variant>"))),
         }
         return _has_type(value, applies_to) & exceeds(measures[applies_to], setting)
     raise ValueError(f"The schema keyword {keyword!r} is not supported")
 
 
-def _within(value: Column, schema: Mapping, path: Column) -> Iterator[Column]:
-    """The violations among an object's members and an array's items; null for other values."""
+def _among_members(value: Column, schema: Mapping, path: Column) -> Iterator[Column]:
+    """The violations within an object; null for other values."""
     members, properties = _as(value, "map<string, variant>"), schema.get("properties", {})
 
-    def check_member(name: Column, rules: Mapping | bool) -> Column:
+    def check_member(name: Column, rules: Schema) -> Column:
         return _violations(F.try_element_at(members, name), rules, F.concat_ws(".", path, name))
 
-    def check_item(item: Column, place: Column) -> Column:
-        return _violations(item, schema["items"], F.format_string("%s[%d]", path, place))
-
     for name in map(F.lit, schema.get("required", [])):
         yield _report(~F.map_contains_key(members, name), F.concat_ws(".", path, name), "required")
     for name, rules in properties.items():
@@ -112,5 +171,17 @@ def _within(value: Column, schema: Mapping, path: Column) -> Iterator[Column]:
     if (for_others := schema.get("additionalProperties", True)) is not True:
         others = F.filter(F.map_keys(members), lambda name: ~name.isin(*properties))
         yield F.flatten(F.transform(others, lambda name: check_member(name, for_others)))
+
+
+def _among_items(value: Column, schema: Mapping, path: Column) -> Iterator[Column]:
+    """The violations within an array; null for other values."""
+    items, leading = _as(value, "array<variant>"), schema.get("prefixItems", [])
+
+    def check_item(item: Column, place: Column, rules: Schema) -> Column:
+        return _violations(item, rules, F.format_string("%s[%d]", path, place))
+
+    for place, rules in enumerate(leading):
+        yield check_item(F.get(items, place), F.lit(place), rules)
     if "items" in schema:
-        yield F.flatten(F.transform(_as(value, "array<variant>"), check_item))
+        found = F.transform(items, lambda item, place: check_item(item, place, schema["items"]))
+        yield F.flatten(F.filter(found, lambda _, place: place >= len(leading)))

@@ -133,8 +133,49 @@ def test_schema_violations_name_their_path_and_rule(spark):
     texts = frame(spark, "text string", [(text,) for text in expected])
     rows = by_key(texts.withColumn("found", violations(F.parse_json("text"), schema)), "text")
     assert {text: row["found"] for text, row in rows.items()} == expected
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.parse_json("text"), {"oneOf": []})
+
+
+def test_schemas_may_be_composed_and_refer_to_their_parts(spark):
+    schema = {
+        "$defs": {
+            "price": {"type": "number", "multipleOf": 0.1},
+            "a/b": {"prefixItems": [{"type": "string"}], "items": {"$ref": "#/$defs/price"}},
+        },
+        "allOf": [{"minProperties": 1}, {"maxProperties": 2}],
+        "properties": {
+            "cost": {"$ref": "#/$defs/price", "not": {"const": 0}},
+            "row": {"$ref": "#/$defs/a~1b", "uniqueItems": True},
+            "$ref": {"oneOf": [{"type": "integer"}, {"type": "number", "minimum": 5}]},
+        },
+    }
+    expected = {
+        '{"cost": 0.3, "row": ["a", 1, 0.7]}': [],
+        '{"$ref": 5.5, "row": []}': [],
+        "{}": ["$: minProperties"],
+        '{"a": 1, "b": 2, "c": null}': ["$: maxProperties"],
+        '{"cost": 0.35}': ["$.cost: multipleOf"],
+        '{"cost": 0}': ["$.cost: not"],
+        '{"row": [1, "a"]}': ["$.row[0]: type", "$.row[1]: type"],
+        '{"row": ["a", 2, 2.0]}': ["$.row: uniqueItems"],
+        '{"$ref": 7}': ["$.$ref: oneOf"],
+        '{"$ref": 0.5}': ["$.$ref: oneOf"],
+    }
+    texts = frame(spark, "text string", [(text,) for text in expected])
+    rows = by_key(texts.withColumn("found", violations(F.parse_json("text"), schema)), "text")
+    assert {text: row["found"] for text, row in rows.items()} == expected
+
+
+@pytest.mark.parametrize(
+    "schema, reason",
+    [
+        ({"items": {"contains": {}}}, "contains"),
+        ({"properties": {"next": {"$ref": "#"}}}, "recursively"),
+        ({"$ref": "other.json#/$defs/a"}, "nothing at"),
+    ],
+)
+def test_a_rule_that_cannot_be_checked_is_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        violations(F.parse_json("text"), schema)
 
 
 def test_no_messages_make_no_events(spark):
