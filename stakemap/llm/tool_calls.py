@@ -3,7 +3,8 @@
 A message has ``conv_id``, ``turn``, ``role`` and ``text``. An assistant's message may have
 ``tool_calls``: structs of ``id``, ``name``, ``arguments`` (JSON text) and, optionally,
 ``depends_on`` (ids of calls). A message with the role ``tool`` is a result, and its
-``tool_call_id`` names the call. Ids count within one conversation.
+``tool_call_id`` names the call. Ids count within one conversation. A table without these two
+columns is read as if they were null.
 
 Calls and results meet in a hash join on conversation and id, so even a huge conversation is spread
 over all tasks, and plain messages are not shuffled. Only Spark's own functions are used.
@@ -20,6 +21,11 @@ from stakemap.operators.joins import join_on, stack
 from stakemap.sources.scratch import materialize
 
 _ID = ["conv_id", "call_id"]
+_END_OF_TURN = 2**31 - 1
+_OPTIONAL_COLUMNS = {
+    "tool_call_id": "string",
+    "tool_calls": "array<struct<id: string, name: string, arguments: string>>",
+}
 _PROBLEMS = {
     "unknown_tool": "kind = 'call' AND argument_errors IS NULL",
     "malformed_arguments": "is_malformed",
@@ -42,13 +48,17 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
     ``json`` is the event with sorted keys, no spacing, and one spelling for each string and
     decimal. ``problems`` lists what is wrong with it, and ``argument_errors`` what breaks the
-    schema. A dependency is unmet if no call up to that turn has the id. Calls in or behind a cycle
-    come last in their turn. Null or blank arguments are ``{}``, and malformed ones stay text.
+    schema. A dependency is unmet if no call that sorts earlier has the id; a null turn sorts first.
+    Calls in or behind a cycle come last in their turn. Null or blank arguments are ``{}``, and
+    malformed ones stay text.
 
     Nothing is dropped: repeated messages give repeated events, and a repeated id is a problem of
     all that bear it, with the results placed at the first call. A null id links with nothing, a
     null ``conv_id`` is a conversation of its own, and other columns are ignored.
     """
+    for name, kind in _OPTIONAL_COLUMNS.items():
+        if name not in map(str.lower, messages.columns):
+            messages = messages.withColumn(name, F.lit(None).cast(kind))
     is_result = F.expr("role <=> 'tool'")
     calls, results = _calls(messages), _results(messages.where(is_result))
     uses = stack([_checked(calls, tools), results])
@@ -173,10 +183,12 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
         )
     )
     made = links.where("calls > 0").selectExpr("conv_id", "call_id AS needed", "first_call")
-    needs = calls.selectExpr(*_ID, "turn", "explode(array_compact(needs)) AS needed")
+    # Messages that share a turn are not ordered among each other, so the steps must be compared.
+    waits_until = f"struct(turn, if(is_cyclic, {_END_OF_TURN}, step) AS step) AS waits_until"
+    needs = calls.selectExpr(*_ID, waits_until, "explode(array_compact(needs)) AS needed")
     unmet = (
         join_on(needs, made, ["conv_id", "needed"], "left")
-        .where("first_call IS NULL OR first_call.turn > turn")
+        .where("first_call IS NULL OR struct(first_call.turn, first_call.step) >= waits_until")
         .selectExpr(*_ID, "true AS is_unmet")
     )
     facts = (F.max(name).alias(name) for name in ("calls", "results", "first_call", "is_unmet"))

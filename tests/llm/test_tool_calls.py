@@ -86,6 +86,18 @@ def test_cycles_come_last_and_a_later_turn_cannot_be_waited_for(spark):
     assert found == [("early", ["unmet_dependency"]), *stuck, ("late", [])]
 
 
+@pytest.mark.parametrize("turn, turn_of_needed", [(1, 1), (None, 1), (None, None)])
+def test_tied_and_null_turns_hide_no_dependency_that_is_out_of_order(spark, turn, turn_of_needed):
+    messages = [asks(1, turn, call("a", "b")), asks(1, turn_of_needed, call("b"))]
+    events = link_tool_calls(frame(spark, MESSAGES, messages), TOOLS)
+    assert column(events.where("array_contains(problems, 'unmet_dependency')"), "call_id") == ["a"]
+
+
+def test_a_log_without_tool_columns_is_all_plain_messages(spark):
+    messages = frame(spark, MESSAGES, [(1, 0, "user", "hi")]).drop("tool_calls", "tool_call_id")
+    assert column(link_tool_calls(messages, TOOLS), "json") == ['{"content":"hi","role":"user"}']
+
+
 def test_json_is_canonical(spark):
     long = 'é"\n' * 300_000
     spaced = ' { "b" : [1.50, {"z": null, "a": "\\u00e9"}],\n "a": true } '
