@@ -3,7 +3,9 @@
 A list is a log of entries: ``list_name``, ``pattern``, ``action`` (block, allow or remove),
 ``effective_at`` and, optionally, ``expires_at``. A pattern is a host, which covers its subdomains,
 and optionally a path, which covers the paths below it. Case in hosts, schemes, ports, user names,
-queries and fragments do not matter. Everything here is built from Spark's own functions.
+queries and fragments do not matter. Nor can a URL dodge a rule by its spelling: escaped letters are
+decoded, ``.`` and ``..`` in a path are resolved, and a backslash is a slash, as in a browser.
+Everything here is built from Spark's own functions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +16,8 @@ from stakemap.operators.joins import join_on
 from stakemap.sources.scratch import materialize
 
 _URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+# A percent sign that escapes neither an unreserved character of RFC 3986 nor one beyond ASCII.
+_KEPT_PERCENT = "(?i)%(?!2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E|[89A-F][0-9A-F])"
 _RULE = ["list_name", "rule"]
 _VERDICT = ["action", "list_name", "rule", "valid_from", "valid_to"]
 _DAY = 86_400
@@ -99,13 +103,29 @@ def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _part(url: str, group: int) -> Column:
+    written = F.regexp_extract(F.replace(url, F.lit("\\"), F.lit("/")), _URL, group)
+    protected = F.replace(F.regexp_replace(written, _KEPT_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(protected)
+
+
 def _labels(url: str) -> Column:
-    labels = F.split(F.lower(F.regexp_extract(url, _URL, 1)), r"\.")
+    labels = F.split(F.lower(_part(url, 1)), r"\.")
     return F.array_remove(F.array_remove(labels, ""), "*")
 
 
 def _segments(url: str) -> Column:
-    return F.array_remove(F.split(F.rtrim(F.regexp_extract(url, _URL, 2)), "/"), "")
+    def walk(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    def resolve(segments: Column) -> Column:
+        walked = F.aggregate(segments, F.array().cast("array<string>"), walk)
+        return F.when(F.array_contains(segments, ".."), walked).otherwise(segments)
+
+    written = F.array_remove(F.array_remove(F.split(F.rtrim(_part(url, 2)), "/"), ""), ".")
+    # The lambda only gives the segments a name, so that the URL is not parsed twice.
+    return F.transform(F.array(written), resolve)[0]
 
 
 def _rule(labels: Column, segments: Column) -> Column:
@@ -118,9 +138,9 @@ def _period(seconds: int) -> Column:
 
 def _candidate_rules(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Every ``rule`` that would cover a capture and is no longer than the lists' longest."""
-    most_labels, most_segments = intervals.select(
-        F.coalesce(F.max(F.size(_labels("rule"))), F.lit(1)),
-        F.coalesce(F.max(F.size(_segments("rule"))), F.lit(0)),
+    most_labels, most_segments = intervals.selectExpr(
+        "coalesce(max(size(split(substring_index(rule, '/', 1), '[.]'))), 1)",
+        "coalesce(max(size(split(rule, '/')) - 1), 0)",
     ).first()
     host, path = F.expr("slice(labels, -n_labels, n_labels)"), F.slice("segments", 1, "n_segments")
     return (

@@ -87,6 +87,17 @@ def test_odd_captures_and_clashing_columns(spark):
     assert judge_captures(captures, entries).columns.count("blocked") == 1
 
 
+def test_no_spelling_of_a_url_dodges_a_rule(spark):
+    patterns = ["bad.example", "a.example/ads", "a.example/caf%C3%A9", "a.example/c++/x%2Fy"]
+    blocked = ["b%61d%2Eexample", "http://bad.example\\@a.example/", "a.example/%41/../%61ds"]
+    blocked += ["a.example/./x/%2e%2E/../ads/", "a.example/café", "a.example/c++/x%2Fy/100%"]
+    free = ["a.example/ads/..", "a.example/%2561ds", "a.example/c++/x/y", "a.example/%zz%ff%", None]
+    captures = frame(spark, CAPTURES, [(0, url, at(2)) for url in blocked + free])
+    entries = frame(spark, ENTRIES, [("a", pattern, "block", at(1)) for pattern in patterns])
+    expected = [(url, url in blocked) for url in blocked + free]
+    assert_same_rows(judge_captures(captures, entries).select("url", "blocked"), expected)
+
+
 def test_empty_tables(spark):
     captures, entries = frame(spark, CAPTURES, [(1, "a.example", at(1))]), frame(spark, ENTRIES, [])
     assert column(judge_captures(captures, entries), "blocked") == [False]
