@@ -1,15 +1,21 @@
 """The named corpus queries and the pipeline, on the sample tables and on made-up odd ones."""
 
 import random
+import zlib
 
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from stakemap.llm import queries
+from stakemap.llm.tokenization import read_model
 from stakemap.sources.scratch import materialize
-from tests.llm.support import documents, frame, prose, with_clashes
+from tests.llm.support import DOCS, by_key, documents, frame, prose, with_clashes
 from tests.llm.test_classifiers import abuse, decent, junk
+from tests.llm.test_simhash import plain_fingerprint, smallest_reachable
 from tests.support import assert_same_rows, column, rows_of
 
 
@@ -36,6 +42,50 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_dir, query,
     assert sum(row["predicted"] == row[label] for row in rows) >= 0.93 * len(rows)
 
 
+def stored(data_dir, table, key, value):
+    """The ids of a table in order, and their values."""
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").sort_by(key)
+    return rows[key].to_pylist(), rows[value].to_pylist()
+
+
+def test_sample_fingerprints_and_groups_equal_brute_force(spark, sample_dir):
+    ids, texts = stored(sample_dir, "documents", "doc_id", "text")
+    prints = np.array([plain_fingerprint(text) for text in texts], np.uint64)
+    links = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= 2, 1))
+    firsts = [ids[place] for place in smallest_reachable(len(ids), links)]
+    expected = zip(ids, (f"{each:016x}" for each in prints), firsts)
+    assert_same_rows(queries.simhash_groups(spark, sample_dir), expected)
+
+
+def test_sample_embeddings_get_nearly_all_links_and_no_others(spark, sample_dir):
+    ids, vectors = stored(sample_dir, "embeddings", "vec_id", "embedding")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    truth = (units @ units.T >= 0.9).sum(axis=1) - 1
+    rows = by_key(queries.embedding_groups(spark, sample_dir), "vec_id")
+    found = np.array([rows[vec_id]["n_links"] for vec_id in ids])
+    assert (found <= truth).all() and found.sum() >= 0.95 * truth.sum()
+
+
+def test_sample_documents_fill_eight_even_shards(spark, sample_dir):
+    ids, texts = stored(sample_dir, "documents", "doc_id", "text")
+    rows = by_key(queries.resharded_documents(spark, sample_dir))
+    contents = [(text or "").encode() for text in texts]
+    expected = {key: (len(each) + 1, zlib.crc32(each)) for key, each in zip(ids, contents)}
+    assert {key: (row["size"], row["text_crc32"]) for key, row in rows.items()} == expected
+    sizes = [row["size"] for row in rows.values()]
+    for shard in range(8):
+        own = [row for row in rows.values() if row["shard"] == shard]
+        assert sorted(row["slot"] for row in own) == list(range(len(own)))
+        assert abs(sum(row["size"] for row in own) - sum(sizes) / 8) <= max(sizes)
+
+
+def test_sample_tokens_equal_those_of_the_sentencepiece_library(spark, sample_dir):
+    ids, texts = stored(sample_dir, "documents", "doc_id", "text")
+    library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
+    rows = by_key(queries.document_tokens(spark, sample_dir))
+    assert [rows[doc_id]["token_ids"] for doc_id in ids] == library.encode(texts, num_threads=1)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     """Labelled documents, then one for each filter to remove, with ids from 300 on."""
@@ -66,6 +116,18 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, corpus):
     assert len(clean ^ {row["doc_id"] for row in tokens}) <= 5
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_null_empty_long_and_repeated_rows(spark, corpus, name):
+    chance = random.Random(1)
+    twice, without_id = (403, prose(chance, 99)), (None, prose(chance, 99))
+    odd = [(400, None), (401, ""), (402, prose(chance, 200_000)), twice, twice, without_id]
+    labelled = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 300")
+    docs = labelled.unionByName(frame(spark, DOCS, odd), allowMissingColumns=True)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
+    kept = [400, 402, 403, None] if name == "near_dedup" else [doc_id for doc_id, _ in odd]
+    assert_same_rows(result.select("doc_id").where("(doc_id < 300) IS NOT TRUE"), zip(kept))
+
+
 def test_an_empty_corpus_passes_every_stage(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = spark.read.parquet(f"{corpus}/{name}.parquet").limit(0)
