@@ -21,7 +21,7 @@ from stakemap.operators.joins import join_on, stack
 from stakemap.operators.ranking import top
 from stakemap.operators.totals import sums, without_nan
 from stakemap.schemas import LOCATION
-from stakemap.sources.scratch import materialize
+from stakemap.sources.scratch import NewestOnly, materialize
 
 NEIGHBOURHOOD_KM = 25.0
 
@@ -90,19 +90,22 @@ def _cell(level: int, prefix: str = "") -> str:
 def _within_radius(
     points: DataFrame, figures: Sequence[str] = (), links_only: bool = False
 ) -> DataFrame:
-    """Pair each point with boxes that together hold each point within its radius exactly once.
+    """For each point, subtotals that together count each point within its radius exactly once.
 
-    A pair also links the level 0 cells ``a`` and ``b`` of the point and the box. With
-    ``links_only``, the search between two such cells ends once they are linked.
+    With ``links_only``, the level 0 cells ``a`` and ``b`` that such points link instead; the search
+    between two cells ends once they are linked. Of a finished level only its findings stay on disk.
     """
     nearest = " + ".join(f"pow(greatest(low_{a} - {a}, {a} - high_{a}, 0), 2)" for a in _AXES)
     farthest = " + ".join(f"pow(greatest({a} - low_{a}, high_{a} - {a}), 2)" for a in _AXES)
     touches, covers = (F.expr(squared) <= _RADIUS**2 for squared in (nearest, farthest))
 
+    keys = ("a", "b") if links_only else _AXES
     found, probes, members = [], _surrounding_cells(points), points
+    last_crowded, last_probes, last_members = (NewestOnly(points.sparkSession) for _ in range(3))
     for level in range(_DEEPEST + 1):
         members = members.withColumn("cell", F.expr(_cell(level)))
-        crowded = materialize(_crowded_cells(members, figures).where(F.lit(level < _DEEPEST)))
+        can_open = F.lit(level < _DEEPEST)
+        crowded = last_crowded.advance(_crowded_cells(members, figures).where(can_open))
         single = join_on(members, crowded.select("cell"), ["cell"], "left_anti").selectExpr(
             "cell", *figures, *[f"{a} AS {end}_{a}" for a in _AXES for end in ("low", "high")]
         )
@@ -110,17 +113,18 @@ def _within_radius(
         met = join_on(probes, boxes, ["parent"]).selectExpr(
             "*", f"{_cell(0)} AS a", f"{_cell(0, 'low_')} AS b"
         )
-        found.append(met.where(covers))
+        covered = met.where(covers).select(*keys, *figures)
         if crowded.isEmpty():
             break
+        findings = covered.distinct() if links_only else covered.groupBy(*keys).agg(*sums(figures))
+        found.append(materialize(findings))
         undecided = met.where(touches & ~covers)
         if links_only:
-            linked = found[-1].select("a", "b").distinct()
-            undecided = join_on(undecided, linked, ["a", "b"], "left_anti")
-        probes = materialize(undecided.selectExpr(*_AXES, "cell AS parent"))
+            undecided = join_on(undecided, found[-1], keys, "left_anti")
+        probes = last_probes.advance(undecided.selectExpr(*_AXES, "cell AS parent"))
         opened = probes.selectExpr("parent AS cell").distinct()
-        members = materialize(join_on(members, opened, ["cell"], "left_semi"))
-    return stack(found)
+        members = last_members.advance(join_on(members, opened, ["cell"], "left_semi"))
+    return stack([*found, covered])
 
 
 def _surrounding_cells(points: DataFrame) -> DataFrame:

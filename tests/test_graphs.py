@@ -2,7 +2,10 @@
 
 import math
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from stakemap.operators import proximity
@@ -73,6 +76,11 @@ def test_neighbourhood_totals_in_crowds_at_the_pole_and_across_the_meridian(site
     assert_same_rows(proximity.nearby_totals(*sited), expected)
 
 
+def test_a_search_of_many_levels_needs_only_the_probes_of_its_last(sited):
+    files = [Path(urlparse(file).path) for file in proximity.nearby_totals(*sited).inputFiles()]
+    assert len({file.parent for file in files if "parent" in pq.read_schema(file).names}) == 1
+
+
 def test_metro_areas_follow_chains_of_neighbours(sited, neighbours):
     areas = _groups((n, m) for n, near in enumerate(neighbours) for m in near)
     expected = [(f"{n:04}", f"{max(area):04}", len(area)) for area in areas for n in area]
