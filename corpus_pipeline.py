@@ -2,7 +2,8 @@
 
 The data folder holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Every stage
 but the last returns the documents that it keeps, with their own columns, so an empty input stays
-empty. Each operator's docstring says what becomes of null texts and repeated rows.
+empty. Texts of any length are read whole. Only deduplication looks at ids: it leaves one row per
+``doc_id``, null included. The other stages treat each row by itself, repeated or not.
 """
 
 import argparse
@@ -11,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakemap.llm import decontamination, quality, simhash, tokenization, toxicity
 from stakemap.llm.labelled import training_labels
+from stakemap.llm.stages import run_resumably
 from stakemap.session import build_session
-from stakemap.sources.scratch import materialize
+from stakemap.sources.scratch import materialize, scratch_folder
 from stakemap.sources.tables import load_as_stored
 
+TABLES = ("documents", "labels", "benchmark")
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the compression classifier rejects. A null text is scored as an empty one."""
@@ -65,12 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline from the command line, and keep its result."""
+    """Run the pipeline from the command line, and report how many documents each stage leaves."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="the folder of the input tables")
     parser.add_argument("--out", required=True, help="a new folder for the tokens")
-    args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.out)
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, to resume from")
+    args, spark = parser.parse_args(), build_session()
+    folder = args.stages or scratch_folder(spark)
+    for name, rows in run_resumably(spark, STAGES, args.data, TABLES, folder):
+        print(f"{name}: {rows.count()} documents")
+    rows.write.parquet(args.out)
 
 
 if __name__ == "__main__":
