@@ -7,7 +7,8 @@ A message has ``conv_id``, ``turn``, ``role`` and ``text``. An assistant's messa
 columns is read as if they were null.
 
 Calls and results meet in a hash join on conversation and id, so even a huge conversation is spread
-over all tasks, and plain messages are not shuffled. Only Spark's own functions are used.
+over all tasks. Plain messages are not shuffled, and arguments meet only the list of faulty ids,
+which Spark broadcasts if it is short. Only Spark's own functions are used.
 """
 
 from collections.abc import Mapping
@@ -31,10 +32,10 @@ _PROBLEMS = {
     "malformed_arguments": "is_malformed",
     "invalid_arguments": "size(argument_errors) > 0",
     "repeated_call_id": "calls > 1",
-    "missing_result": "kind = 'call' AND coalesce(results, 0) = 0",
+    "missing_result": "kind = 'call' AND (call_id IS NULL OR results = 0)",
     "repeated_result": "results > 1",
     "orphan_result": "kind = 'result' AND coalesce(calls, 0) = 0",
-    "unmet_dependency": "kind = 'call' AND is_unmet",
+    "unmet_dependency": "is_unmet",
     "cyclic_dependency": "is_cyclic",
 }
 
@@ -61,8 +62,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
             messages = messages.withColumn(name, F.lit(None).cast(kind))
     is_result = F.expr("role <=> 'tool'")
     calls, results = _calls(messages), _results(messages.where(is_result))
-    uses = stack([_checked(calls, tools), results])
-    linked = join_on(uses, _links(calls, results).hint("shuffle_hash"), _ID, "left")
+    links = _links(calls, results)
+    linked_calls = join_on(_checked(calls, tools), _faulty_ids(calls, links), _ID, "left")
+    linked = stack([linked_calls, join_on(results, links.hint("shuffle_hash"), _ID, "left")])
 
     is_answer = "kind = 'result' AND calls > 0"
     problems = (F.when(F.expr(holds), name) for name, holds in _PROBLEMS.items())
@@ -171,8 +173,8 @@ def _results(messages: DataFrame) -> DataFrame:
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """A row per id: its numbers of calls and results, its first call, and whether that can run."""
-    links = materialize(
+    """A row per id: its numbers of calls and results, and its first call."""
+    return materialize(
         stack([calls, results])
         .where("call_id IS NOT NULL")
         .groupBy(*_ID)
@@ -182,6 +184,10 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
             F.expr("min(struct(turn, step, tool)) FILTER (WHERE kind = 'call') AS first_call"),
         )
     )
+
+
+def _faulty_ids(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """A row per called id that has not just one call and one result, or an unmet dependency."""
     made = links.where("calls > 0").selectExpr("conv_id", "call_id AS needed", "first_call")
     # Messages that share a turn are not ordered among each other, so the steps must be compared.
     waits_until = f"struct(turn, if(is_cyclic, {_END_OF_TURN}, step) AS step) AS waits_until"
@@ -191,5 +197,6 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
         .where("first_call IS NULL OR struct(first_call.turn, first_call.step) >= waits_until")
         .selectExpr(*_ID, "true AS is_unmet")
     )
-    facts = (F.max(name).alias(name) for name in ("calls", "results", "first_call", "is_unmet"))
-    return stack([links, unmet.dropna(subset="call_id")]).groupBy(*_ID).agg(*facts)
+    unpaired = links.where("calls > 1 OR calls = 1 AND results != 1")
+    facts = (F.max(name).alias(name) for name in ("calls", "results", "is_unmet"))
+    return materialize(stack([unpaired, unmet.dropna(subset="call_id")]).groupBy(*_ID).agg(*facts))

@@ -98,6 +98,12 @@ def test_a_log_without_tool_columns_is_all_plain_messages(spark):
     assert column(link_tool_calls(messages, TOOLS), "json") == ['{"content":"hi","role":"user"}']
 
 
+def test_arguments_are_not_shuffled_while_faults_are_few(spark):
+    messages = frame(spark, MESSAGES, [asks(1, 1, call("a"), call("b")), answers(1, 2, "a")])
+    plan = plan_of(link_tool_calls(messages, TOOLS).where("kind = 'call'"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_json_is_canonical(spark):
     long = 'é"\n' * 300_000
     spaced = ' { "b" : [1.50, {"z": null, "a": "\\u00e9"}],\n "a": true } '
