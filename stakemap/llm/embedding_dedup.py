@@ -46,10 +46,15 @@ _VISITORS_PER_RESIDENT = 8
 class IndexSettings:
     """The bounds and aims of a search.
 
-    The codebooks are fitted on at most ``sample_rows`` vectors, chosen by hash, and sized for
-    ``cell_rows`` vectors per cell. ``recall_queries`` of those vectors are compared with all rows,
-    and more cells are visited until ``target_recall`` of their links are found. A task holds about
-    ``slice_rows`` residents at most, and eight times as many visitors.
+    Each codebook has ``sqrt(distinct vectors / cell_rows)`` codewords. They are fitted on a sample
+    chosen by hash: ``sample_rows`` vectors or ``codeword_rows`` per codeword, whichever is more,
+    but at most half of all. The rest are held out to judge the index by, since a vector lies
+    unusually close to codewords that it helped to fit.
+
+    ``recall_queries`` held-out vectors are compared with all rows, and more cells are visited until
+    ``target_recall`` of their links are found.
+
+    A task holds about ``slice_rows`` residents at most, and eight times as many visitors.
     """
 
     target_recall: float = 0.98
@@ -57,6 +62,7 @@ class IndexSettings:
     recall_queries: int = 500
     cell_rows: int = 64
     slice_rows: int = 4096
+    codeword_rows: int = 32
 
 
 @dataclass(frozen=True)
@@ -108,20 +114,21 @@ def find_near_duplicates(
 
 def _search(nodes: DataFrame, threshold: float, settings: IndexSettings):
     """The links, the number of cells that each vector visited, and the recall."""
-    by_hash = nodes.orderBy(F.xxhash64("node"), "node")
-    sample = by_hash.limit(settings.sample_rows).toArrow()
-    if not len(sample):
+    count = nodes.count()
+    if not count:
         return nodes.selectExpr("node", "copies AS n_links", "node AS root"), 0, 1.0
+    codewords = math.ceil(math.sqrt(count / settings.cell_rows))
+    sample_rows = max(settings.sample_rows, settings.codeword_rows * codewords)
+    sample, held_out = _draw(nodes, min(sample_rows, math.ceil(count / 2)))
     _, commonest = max(_by_length(sample["embedding"]), key=lambda group: len(group[0]))
-    units, count = to_units(commonest), nodes.count()
-    codewords = min(math.sqrt(count / settings.cell_rows), len(units) / 4)
-    index = MultiIndex.fit(units, math.ceil(codewords))
+    units = to_units(commonest)
+    index = MultiIndex.fit(units, min(codewords, math.ceil(len(units) / 4)))
     centres = _clump_centres(units[:_CLUMP_SAMPLE_ROWS], threshold, settings.slice_rows / count)
     tile_cells = max(1, min(len(index.second), settings.slice_rows // settings.cell_rows // 2))
 
-    truth = _true_link_counts(nodes, sample.slice(0, settings.recall_queries), threshold)
-    trials = np.resize(units, (_CALIBRATION_ROWS, units.shape[1]))
-    probes = index.probes_for(trials, threshold, settings.target_recall)
+    queries, _ = _draw(held_out, settings.recall_queries)
+    truth = _true_link_counts(nodes, queries, threshold)
+    probes = _first_probes(held_out, index, units.shape[1], threshold, settings.target_recall)
     while True:
         placed = materialize(_place(nodes, index, probes, centres, threshold))
         compared = _compare(_deal(placed, tile_cells, settings.slice_rows), threshold)
@@ -132,6 +139,25 @@ def _search(nodes: DataFrame, threshold: float, settings: IndexSettings):
         probes = min(2 * probes, index.cell_count)
 
 
+def _draw(nodes: DataFrame, rows: int) -> tuple[pa.Table, DataFrame]:
+    """The first rows in the order of their hashes, and the range of hashes that follows them."""
+    key = F.xxhash64("node")
+    drawn = nodes.select("node", "embedding", key.alias("key")).orderBy("key").limit(rows).toArrow()
+    return drawn, nodes.where(key > pc.max(drawn["key"]).as_py()) if len(drawn) else nodes
+
+
+def _first_probes(
+    held_out: DataFrame, index: MultiIndex, length: int, threshold: float, recall: float
+) -> int:
+    """How many cells unseen vectors of the index's length must visit; all, if there are none."""
+    trials, _ = _draw(held_out.where(F.size("embedding") == length), _CALIBRATION_ROWS)
+    if not len(trials):
+        return index.cell_count
+    ((_, vectors),) = _by_length(trials["embedding"])
+    units = np.resize(to_units(vectors), (_CALIBRATION_ROWS, length))
+    return index.probes_for(units, threshold, recall)
+
+
 def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the places of the vectors that have it, and those as a matrix."""
     lengths = pc.list_value_length(vectors).to_numpy()

@@ -55,6 +55,37 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, monkeypa
     assert 4 < result.probes < 50
 
 
+@pytest.mark.parametrize("sample", [{}, {"codeword_rows": 4}], ids=["grown", "thin"])
+def test_recall_holds_for_vectors_that_the_codebooks_never_saw(spark, sample):
+    generator = np.random.default_rng(4)
+    units = to_units(generator.standard_normal((2500, 64)))
+    vectors = np.concatenate([units, at_cosine(units, 0.905, generator)])
+    settings = {"sample_rows": 280, "cell_rows": 1, "recall_queries": 70, **sample}
+    result, rows, truth = search(spark, vectors, **settings)
+
+    recall = sum(row["n_links"] for row in rows) / truth.sum()
+    assert recall >= 0.97
+    assert result.recall == pytest.approx(recall, abs=0.03)
+
+
+def test_the_sample_grows_with_the_codebooks_and_holds_no_trial(spark, monkeypatch):
+    seen, fit = {}, MultiIndex.fit
+
+    def noting_fit(units, codewords):
+        seen.update(sample=units, codewords=codewords)
+        return fit(units, codewords)
+
+    def noting_probes(index, units, *_):
+        seen.update(trials=units)
+        return 1
+
+    monkeypatch.setattr(MultiIndex, "fit", noting_fit)
+    monkeypatch.setattr(MultiIndex, "probes_for", noting_probes)
+    search(spark, np.random.default_rng(5).standard_normal((1600, 32)), sample_rows=40, cell_rows=4)
+    assert (seen["codewords"], len(seen["sample"])) == (20, 20 * 32)
+    assert (seen["trials"] @ seen["sample"].T).max() < 0.99
+
+
 def test_copies_clumps_and_crowded_cells_lose_no_link(spark, like_a_cluster):
     generator = np.random.default_rng(2)
     centres = to_units(generator.standard_normal((60, 16)))
@@ -93,5 +124,10 @@ def test_odd_vectors_and_rows(spark):
     assert_same_rows(groups, linked + alone)
 
 
+def test_one_distinct_vector_leaves_none_to_hold_out(spark):
+    table = frame(spark, VECTORS, [(1, [3.0, 1.0]), (2, [3.0, 1.0])])
+    assert_same_rows(find_near_duplicates(table).groups, [(1, 1, 1, True), (2, 1, 1, False)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(frame(spark, VECTORS, [])).groups.count() == 0
