@@ -58,7 +58,9 @@ def dedup_embeddings(
     """Group embeddings by cosine, and report the recall that was measured."""
     found = embedding_dedup.find_near_duplicates(spark.read.parquet(embeddings), threshold)
     found.groups.write.parquet(out)
-    print(f"Recall {found.recall:.3f} with {found.probes} cells visited per vector")
+    recall = "not measured" if found.recall is None else f"{found.recall:.3f}"
+    print(f"Recall {recall} with {found.probes} cells visited per vector")
+    print(f"{found.linked_queries} sampled vectors had links for the index to find")
 
 
 def decontaminate(

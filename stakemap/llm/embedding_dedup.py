@@ -39,6 +39,7 @@ _NO_CLUMP = -1
 _CLUMP_SAMPLE_ROWS = 4096
 _LEAST_CLUMP_ROWS = 4
 _CALIBRATION_ROWS = 2000
+_MOST_QUERIES_AT_ONCE = 8000
 _VISITORS_PER_RESIDENT = 8
 
 
@@ -51,8 +52,10 @@ class IndexSettings:
     but at most half of all. The rest are held out to judge the index by, since a vector lies
     unusually close to codewords that it helped to fit.
 
-    ``recall_queries`` held-out vectors are compared with all rows, and more cells are visited until
-    ``target_recall`` of their links are found.
+    Held-out vectors are compared with all rows: ``recall_queries`` at first, then further blocks
+    until ``linked_queries`` outside clumps have links, or ``most_recall_queries`` were asked, so
+    that a table without links is not compared in all pairs. More cells are visited until
+    ``target_recall`` of the links are found. Those within a clump need no index and do not count.
 
     A task holds about ``slice_rows`` residents at most, and eight times as many visitors.
     """
@@ -63,18 +66,22 @@ class IndexSettings:
     cell_rows: int = 64
     slice_rows: int = 4096
     codeword_rows: int = 32
+    linked_queries: int = 200
+    most_recall_queries: int = 64_000
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """``groups`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept``, in a row per id.
 
-    ``recall`` was measured by brute force, and is 1 if the queries have no links.
+    ``recall`` was measured by brute force, on ``linked_queries`` vectors that have links for the
+    index to find. It is None if no query had any.
     """
 
     groups: DataFrame
     probes: int
-    recall: float
+    recall: float | None
+    linked_queries: int
 
 
 def find_near_duplicates(
@@ -98,7 +105,7 @@ def find_near_duplicates(
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    links, probes, recall = _search(nodes, threshold, settings)
+    links, probes, recall, linked_queries = _search(nodes, threshold, settings)
 
     edges = links.selectExpr("node AS a", "root AS b")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -109,14 +116,14 @@ def find_near_duplicates(
         "coalesce(component_id, vec_id) AS component_id",
     )
     kept = F.expr("vec_id <=> component_id")
-    return NearDuplicates(groups.withColumn("kept", kept), probes, recall)
+    return NearDuplicates(groups.withColumn("kept", kept), probes, recall, linked_queries)
 
 
 def _search(nodes: DataFrame, threshold: float, settings: IndexSettings):
-    """The links, the number of cells that each vector visited, and the recall."""
+    """The links, the cells visited per vector, the recall and how many queries it rests on."""
     count = nodes.count()
     if not count:
-        return nodes.selectExpr("node", "copies AS n_links", "node AS root"), 0, 1.0
+        return nodes.selectExpr("node", "copies AS n_links", "node AS root"), 0, None, 0
     codewords = math.ceil(math.sqrt(count / settings.cell_rows))
     sample_rows = max(settings.sample_rows, settings.codeword_rows * codewords)
     sample, held_out = _draw(nodes, min(sample_rows, math.ceil(count / 2)))
@@ -126,16 +133,15 @@ def _search(nodes: DataFrame, threshold: float, settings: IndexSettings):
     centres = _clump_centres(units[:_CLUMP_SAMPLE_ROWS], threshold, settings.slice_rows / count)
     tile_cells = max(1, min(len(index.second), settings.slice_rows // settings.cell_rows // 2))
 
-    queries, _ = _draw(held_out, settings.recall_queries)
-    truth = _true_link_counts(nodes, queries, threshold)
+    truths = _linked_queries(nodes, held_out, centres, threshold, settings)
     probes = _first_probes(held_out, index, units.shape[1], threshold, settings.target_recall)
     while True:
         placed = materialize(_place(nodes, index, probes, centres, threshold))
-        compared = _compare(_deal(placed, tile_cells, settings.slice_rows), threshold)
-        links = materialize(stack([compared, _clump_links(placed)]) if len(centres) else compared)
-        recall = _recall(links, truth)
-        if recall >= settings.target_recall or probes == index.cell_count:
-            return links, probes, recall
+        compared = materialize(_compare(_deal(placed, tile_cells, settings.slice_rows), threshold))
+        recall = min((_recall(compared, truth) for truth in truths if truth), default=None)
+        if recall is None or recall >= settings.target_recall or probes == index.cell_count:
+            clumps = [materialize(_clump_links(placed))] if len(centres) else []
+            return stack([compared, *clumps]), probes, recall, sum(map(len, truths))
         probes = min(2 * probes, index.cell_count)
 
 
@@ -184,6 +190,16 @@ def _clump_centres(units: np.ndarray, threshold: float, share: float) -> np.ndar
     return np.reshape(centres, (-1, units.shape[1]))
 
 
+def _clumps_of(units: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """For each vector, the number of the first clump that it lies in."""
+    clumps = np.full(len(units), _NO_CLUMP)
+    for number, centre in enumerate(centres):
+        if len(centre) == units.shape[1]:
+            inside = units @ centre >= _clump_cosine(threshold)
+            clumps[inside & (clumps == _NO_CLUMP)] = number
+    return clumps
+
+
 def _place(
     nodes: DataFrame, index: MultiIndex, probes: int, centres: np.ndarray, threshold: float
 ) -> DataFrame:
@@ -192,11 +208,8 @@ def _place(
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for places, vectors in _by_length(batch["embedding"]):
-                units, clumps = to_units(vectors), np.full(len(places), _NO_CLUMP)
-                for number, centre in enumerate(centres):
-                    if len(centre) == units.shape[1]:
-                        inside = units @ centre >= _clump_cosine(threshold)
-                        clumps[inside & (clumps == _NO_CLUMP)] = number
+                units = to_units(vectors)
+                clumps = _clumps_of(units, centres, threshold)
                 placed = batch.take(places).append_column("clump", pa.array(clumps))
                 yield placed.append_column("cells", as_lists(index.nearest_cells(units, probes)))
 
@@ -274,10 +287,45 @@ def _meetings(task: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield visitors[block], residents
 
 
-def _true_link_counts(nodes: DataFrame, queries: pa.Table, threshold: float) -> dict[int, int]:
-    """By brute force, how many other rows link with each query that has any links."""
+def _linked_queries(
+    nodes: DataFrame,
+    held_out: DataFrame,
+    centres: np.ndarray,
+    threshold: float,
+    settings: IndexSettings,
+) -> tuple[dict[int, int], dict[int, int]]:
+    """The true link counts of held-out vectors outside clumps, and of those inside.
+
+    They are judged apart, since one vector beside a clump gives a link to all of its members.
+    """
+    free, clumped = {}, {}
+    rows = settings.recall_queries
+    left = max(rows, settings.most_recall_queries)
+    while rows:
+        queries, held_out = _draw(held_out, rows)
+        truth = _true_link_counts(nodes, queries, centres, threshold)
+        for places, vectors in _by_length(queries["embedding"]):
+            clumps = _clumps_of(to_units(vectors), centres, threshold)
+            for node, clump in zip(queries["node"].take(places).to_pylist(), clumps):
+                if node in truth:
+                    (free if clump == _NO_CLUMP else clumped)[node] = truth[node]
+        if len(free) >= settings.linked_queries or len(queries) < rows:
+            break
+        left -= rows
+        rows = min(4 * rows, _MOST_QUERIES_AT_ONCE, left)
+    return free, clumped
+
+
+def _true_link_counts(
+    nodes: DataFrame, queries: pa.Table, centres: np.ndarray, threshold: float
+) -> dict[int, int]:
+    """By brute force, how many other rows outside its clump link with each query, if any do."""
     asked = {
-        matrix.shape[1]: (queries["node"].to_numpy()[places], matrix)
+        matrix.shape[1]: (
+            queries["node"].to_numpy()[places],
+            matrix,
+            _clumps_of(to_units(matrix), centres, threshold)[:, None],
+        )
         for places, matrix in _by_length(queries["embedding"])
     }
 
@@ -286,20 +334,23 @@ def _true_link_counts(nodes: DataFrame, queries: pa.Table, threshold: float) ->
             for places, vectors in _by_length(batch["embedding"]):
                 if vectors.shape[1] not in asked:
                     continue
-                askers, matrix = asked[vectors.shape[1]]
+                askers, matrix, own = asked[vectors.shape[1]]
                 ids, copies = (batch[name].to_numpy()[places] for name in ("node", "copies"))
+                clumps = _clumps_of(to_units(vectors), centres, threshold)
                 for block in row_blocks(len(ids), len(askers)):
                     linked = cosines(matrix, vectors[block]) >= threshold
-                    counts = (linked & (askers[:, None] != ids[block])) @ copies[block]
-                    yield pa.record_batch({"node": askers, "n_links": counts}).filter(counts > 0)
+                    hit = linked.any(axis=1)
+                    others = askers[hit, None] != ids[block]
+                    outside = (own[hit] == _NO_CLUMP) | (own[hit] != clumps[block])
+                    counts = (linked[hit] & others & outside) @ copies[block]
+                    links = pa.record_batch({"node": askers[hit], "n_links": counts})
+                    yield links.filter(counts > 0)
 
     return _totals(nodes.mapInArrow(count_links, "node bigint, n_links bigint"))
 
 
 def _recall(links: DataFrame, truth: dict[int, int]) -> float:
     """The share of the queries' links found, over all links or per query, whichever is lower."""
-    if not truth:
-        return 1.0
     found = _totals(links.where(f"node IN ({', '.join(map(str, truth))})"))
     per_query = sum(found.get(node, 0) / count for node, count in truth.items()) / len(truth)
     return min(per_query, sum(found.values()) / sum(truth.values()))

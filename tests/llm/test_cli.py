@@ -34,3 +34,10 @@ def test_shards_can_be_resharded(spark, tmp_path, run):
     run("reshard", documents="two", out="one", shards=1)
     sizes = [Shards.load(spark, str(tmp_path / name)).sizes() for name in ("two", "one")]
     assert sizes == [{0: 6, 1: 6}, {0: 12}]
+
+
+def test_recall_is_not_claimed_without_a_link_to_measure_it_on(spark, tmp_path, run, capsys):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [-1.0, 0.0])]
+    frame(spark, "vec_id int, embedding array<double>", rows).write.parquet(str(tmp_path / "apart"))
+    run("dedup-embeddings", embeddings="apart", out="groups")
+    assert "Recall not measured" in capsys.readouterr().out

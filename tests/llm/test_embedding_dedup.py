@@ -86,6 +86,23 @@ def test_the_sample_grows_with_the_codebooks_and_holds_no_trial(spark, monkeypat
     assert (seen["trials"] @ seen["sample"].T).max() < 0.99
 
 
+@pytest.mark.parametrize(
+    "clump_rows, settings",
+    [(0, {"recall_queries": 5}), (600, {"slice_rows": 256, "target_recall": 0.95})],
+    ids=["alone", "beside_a_clump"],
+)
+def test_missing_rare_links_widens_the_search(spark, monkeypatch, clump_rows, settings):
+    monkeypatch.setattr(MultiIndex, "probes_for", lambda *_: 1)
+    generator = np.random.default_rng(6)
+    units = to_units(generator.standard_normal((1200, 32)))
+    partners = at_cosine(units[:10], 0.901, generator)
+    clump = at_cosine(np.repeat(units[-1:], clump_rows, axis=0), 0.995, generator)
+    result, rows, _ = search(spark, np.concatenate([partners, units, clump]), **settings)
+
+    assert sum(row["n_links"] for row in rows[:10]) >= 9
+    assert result.recall == 1 and 0 < result.linked_queries <= 20
+
+
 def test_copies_clumps_and_crowded_cells_lose_no_link(spark, like_a_cluster):
     generator = np.random.default_rng(2)
     centres = to_units(generator.standard_normal((60, 16)))
