@@ -1,12 +1,16 @@
 """Mentions, entities and similar summaries."""
 
 import re
+import time
+import uuid
 from collections import Counter, defaultdict
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from stakemap.operators import mentions
+from stakemap.operators import mentions, similarity
 from stakemap.operators.enrich import first_rows
 from stakemap.operators.entities import named_entities
 from stakemap.operators.similarity import similar_companies
@@ -170,3 +174,28 @@ def test_a_few_companies_are_all_compared(spark, layout):
     with settings(spark, layout):
         found = rows_of(similar_companies(holdings(spark, rows)))
     assert_same_rows(found, [("A", "B", 0.25, 1), ("B", "A", 0.25, 1)])
+
+
+def _made_up_companies(count: int, prefix: str = "S") -> list[dict]:
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 12)) for _ in range(count)]
+    return [{"symbol": f"{prefix}{n}", SUMMARY: text} for n, text in enumerate(texts)]
+
+
+def test_waves_and_uncoded_words_give_the_same_peers(spark, monkeypatch):
+    companies = holdings(spark, _made_up_companies(400))
+    at_once = rows_of(similar_companies(companies, window=32, least_gain=1))
+    monkeypatch.setattr(similarity, "_COMPANIES_PER_WAVE", 200)
+    monkeypatch.setattr(similarity, "_WORD_CODES", 5)
+    assert_same_rows(similar_companies(companies, window=32, least_gain=1), at_once)
+
+
+def test_the_search_for_peers_leaves_no_shuffle_files(spark):
+    marker, began = uuid.uuid4().hex, time.time()
+    found = similar_companies(holdings(spark, _made_up_companies(50, marker)))
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    for local in disks.localDirsString():
+        for file in Path(local).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                assert file.stat().st_mtime < began or marker.encode() not in file.read_bytes()
+    assert found.count() == 50 * 5
