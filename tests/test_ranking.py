@@ -68,3 +68,16 @@ def test_medians(rows, value):
         groups.setdefault(row["kind"], []).append(row["v"])
     expected = [(kind, statistics.median(values)) for kind, values in groups.items()]
     assert_same_rows(medians(rows, ["kind"], F.expr(value), "median"), expected)
+
+
+def test_chained_steps_do_not_run_all_slices_in_one_task(rows, capsys):
+    chained = (
+        SortedGroups.sort(rows, largest_first("x", "id"), ["kind"])
+        .with_previous("previous", F.col("x"))
+        .where("NOT x <=> previous")
+        .with_sums(turns=F.lit(1))
+    )
+    assert chained.num_slices > 1
+    chained.rows().explain()
+    plan = capsys.readouterr().out
+    assert "Exchange SinglePartition" in plan and "Coalesce" not in plan
