@@ -24,6 +24,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# One task reads a whole file. This is 10 MB of usual holdings, and 600 MB at 30 kB a record.
+_RECORDS_PER_FILE = 20_000
 _TABLE_NAMES = {header: name for name, header in CSV_HEADERS.items()}
 
 
@@ -161,10 +163,11 @@ def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write the table as a new folder of CSV files, each with a header."""
+    """Write the table as a new folder of CSV files of bounded length, each with a header."""
     named = table.toDF(*[CSV_HEADERS.get(name, name) for name in table.columns])
+    writer = named.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
     # A null that is alone on its line would leave a blank line, which readers skip.
-    named.write.csv(path, quoteAll=len(table.columns) == 1, **_DIALECT)
+    writer.csv(path, quoteAll=len(table.columns) == 1, **_DIALECT)
 
 
 def replace_csv(tables: DataFrame | Mapping[str, DataFrame], path: str) -> None:

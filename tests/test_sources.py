@@ -114,6 +114,14 @@ def test_an_export_supersedes_the_one_before(spark, folder):
     assert_same_rows(csv_files.read_csv(spark, path), [("B",)])
 
 
+def test_a_large_partition_is_exported_as_short_files(spark, folder):
+    rows = spark.range(0, 50_000, numPartitions=1).selectExpr("string(id)", r"'a\n' || id AS text")
+    path = csv_files.export_csv(rows, folder)
+    files = [io.StringIO(file.read_text()) for file in Path(path).glob("*.csv")]
+    assert sorted(len(list(csv.DictReader(file))) for file in files) == [10_000, 20_000, 20_000]
+    assert_same_rows(csv_files.read_csv(spark, path), rows)
+
+
 def test_geojson_has_one_valid_feature_per_line(spark, folder):
     schema = "city string, state string, lat double, lon double"
     points = table(spark, schema, [("A\n", None, 1, 2)])
