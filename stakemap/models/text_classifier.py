@@ -1,7 +1,8 @@
 """Naive Bayes over the words of a business summary, for its sector or its tone.
 
 The model is a table with a row for every word seen in training, and it is applied by a join, so
-the vocabulary may be of any size. Weights are whole numbers, which add up alike in any order.
+the vocabulary may be of any size. Only its commonest words are broadcast: they make up most of any
+text, and would be hot join keys. Weights are whole numbers, which add up alike in any order.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakemap.functions.text import words
-from stakemap.operators.joins import one_row
+from stakemap.operators.joins import one_row, stack
 from stakemap.schemas import SUMMARY
 from stakemap.sources.scratch import materialize
 
@@ -18,6 +19,9 @@ from stakemap.sources.scratch import materialize
 _EVERY_SUMMARY = "*"
 _SMOOTHING = 0.25
 _UNITS_PER_NAT = 2**24
+# The broadcast words take about this much room: a weight for each label, and the word itself.
+_BROADCAST_BYTES = 8 * 2**20
+_WEIGHT_BYTES, _WORD_BYTES = 8, 64
 
 
 @dataclass(frozen=True)
@@ -66,6 +70,16 @@ def train(rows: DataFrame, label: str) -> WordModel | None:
     return WordModel([name for name, _ in totals], materialize(by_word.select("word", weights)))
 
 
+def _with_weights(uses: DataFrame, model: WordModel) -> DataFrame:
+    """The uses of known words, with their weights. Those of common words stay in their task."""
+    room = _BROADCAST_BYTES // (_WEIGHT_BYTES * len(model.labels) + _WORD_BYTES)
+    likeliest = model.words.orderBy(F.array_max("weights").desc(), "word").limit(room)
+    common = F.broadcast(materialize(likeliest))
+    others = uses.join(common, "word", "left_anti")
+    # Rare words have much the same weights, so a model may be small on disk and huge in memory.
+    return stack([uses.join(common, "word"), others.join(model.words.hint("merge"), "word")])
+
+
 def predict(model: WordModel | None, rows: DataFrame, output: str) -> DataFrame:
     """Add the likeliest label of the summary of each ``row_id``, or null without a model."""
     if model is None:
@@ -73,8 +87,7 @@ def predict(model: WordModel | None, rows: DataFrame, output: str) -> DataFrame:
     scores = F.array([F.sum(F.col("weights")[place]) for place in range(len(model.labels))])
     best = F.array_position(scores, F.array_max(scores)).cast("int")
     predicted = (
-        rows.select("row_id", _each_word())
-        .join(model.words, "word")
+        _with_weights(rows.select("row_id", _each_word()), model)
         .groupBy("row_id")
         .agg(F.element_at(F.lit(model.labels), best).alias(output))
     )

@@ -1,6 +1,7 @@
 """The models: held-out quality, no leaks, repeatability, and tables with little to learn from."""
 
 import math
+import re
 import statistics
 
 import numpy as np
@@ -119,3 +120,24 @@ def test_a_single_example_is_enough(spark, folder):
     assert caps == pytest.approx([5, 5], rel=0.01)
     groups = learning.learn_peer_groups(rows, folder).read("predictions")
     assert_same_rows(groups, [("A", 0.0, 0.0, 0.0, 1)])
+
+
+def _told_apart_by_rare_words(spark):
+    rows = [{"sector": "ABC"[n % 3], SUMMARY: f"the firm makes item{n}"} for n in range(90)]
+    return holdings(spark, rows).select("row_id", "sector", SUMMARY)
+
+
+def test_common_words_are_taken_out_before_the_shuffle(spark, like_a_cluster, capsys):
+    rows = _told_apart_by_rare_words(spark)
+    text_classifier.predict(text_classifier.train(rows, "sector"), rows, "guess").explain()
+    plan = capsys.readouterr().out
+    sent = re.findall(r"(?s)Exchange hashpartitioning\(word.*?(LeftAnti|Generate|FileScan)", plan)
+    assert sorted(sent) == ["FileScan", "LeftAnti"]
+
+
+@pytest.mark.parametrize("room", [0, 1000, 10**6])
+def test_words_count_whether_or_not_they_are_broadcast(spark, monkeypatch, room):
+    monkeypatch.setattr(text_classifier, "_BROADCAST_BYTES", room)
+    rows = _told_apart_by_rare_words(spark)
+    guessed = text_classifier.predict(text_classifier.train(rows, "sector"), rows, "guess")
+    assert_same_rows(guessed, rows.withColumn("guess", F.col("sector")))
