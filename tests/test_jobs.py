@@ -10,7 +10,7 @@ from stakemap.operators.summaries import country_summary
 from stakemap.plans.dashboard import Choices, Dashboard, run_dashboard
 from stakemap.plans.extract import compare_with_snapshot, run_extract, snapshot_csv, snapshot_store
 from stakemap.plans.location_cache import load_cache, load_cache_or_empty, save_cache
-from stakemap.plans.transform import load_serving_tables, reenrich, run_transform
+from stakemap.plans.transform import csv_folder, load_serving_tables, reenrich, run_transform
 from stakemap.schemas import MissingColumnsError
 from stakemap.sources.store import MissingTableError, Version
 from tests.support import assert_same_rows, at, column, found, table
@@ -205,3 +205,18 @@ def test_a_new_file_is_compared_with_the_snapshot(spark, tmp_path, extracted):
             ("DDD", "added", None, None, None, None, None),
         ],
     )
+
+
+def test_the_holdings_of_a_crowded_city_are_published_in_short_files(spark, tmp_path, folder):
+    header, in_boston, *_ = HOLDINGS.splitlines(keepends=True)
+    (tmp_path / "crowded.csv").write_text(header + in_boston * 45_000)
+    snapshot_csv(spark, str(tmp_path / "crowded.csv"), folder)
+    _cache(spark, folder, BOSTON)
+    run_transform(spark, folder)
+
+    def records(name: str) -> list[int]:
+        files = Path(csv_folder(folder), name).glob("*.csv")
+        return [len(file.read_text().splitlines()) - 1 for file in files]
+
+    assert sum(records("enriched")) == 45_000 and max(records("enriched")) <= 20_000
+    assert records("sector_summary") == records("country_summary") == [1]
