@@ -1,10 +1,11 @@
 """Typed holdings with derived measures and the coordinates of their headquarters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from stakemap.operators.cleaning import coerce_numbers
-from stakemap.operators.joins import join_on
+from stakemap.operators.joins import left_join_evenly
 from stakemap.operators.ranking import first_by
 from stakemap.schemas import LOCATION, MEASURES, column_names, quoted, require_columns
 
@@ -18,6 +19,13 @@ def add_derived_measures(holdings: DataFrame) -> DataFrame:
     )
 
 
+def _row_hash(holdings: DataFrame) -> Column:
+    """Differs from row to row, but not in a retried task. With a ``row_id``, no text is read."""
+    kinds = (NumericType, StringType)
+    names = [field.name for field in holdings.schema if isinstance(field.dataType, kinds)]
+    return F.xxhash64("row_id") if "row_id" in names else F.xxhash64(*map(quoted, names))
+
+
 def attach_locations(holdings: DataFrame, cache: DataFrame) -> DataFrame:
     """Pair each holding with every cache row of its location, or with nulls if there is none.
 
@@ -30,7 +38,8 @@ def attach_locations(holdings: DataFrame, cache: DataFrame) -> DataFrame:
         names = {name: name + suffix for name in table.columns if name.lower() in clashes}
         return table.withColumnsRenamed(names) if names else table
 
-    return join_on(suffixed(holdings, "_x"), suffixed(cache, "_y"), LOCATION, "left")
+    rows = suffixed(holdings, "_x")
+    return left_join_evenly(rows, suffixed(cache, "_y"), LOCATION, _row_hash(rows))
 
 
 def enrich(holdings: DataFrame, cache: DataFrame) -> DataFrame:

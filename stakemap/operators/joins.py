@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakemap.sources.scratch import estimated_bytes
+
+# About 12 MB of usual holdings in a shuffle.
+_ROWS_PER_SLICE = 50_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,6 +26,32 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def left_join_evenly(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], row_hash: Column
+) -> DataFrame:
+    """The rows of a left ``join_on``, with those of a crowded key shared among tasks.
+
+    Adaptive execution splits a partition only once it is both large and several times the median.
+    Here the left keys are counted first, so the left table must give the same rows when read twice.
+    A crowded key is cut into slices by ``row_hash``, and its right rows are copied to each slice.
+    The list of such keys has at most one row per full slice, so it is broadcast.
+    """
+    is_broadcast = estimated_bytes(right) <= left.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if is_broadcast or left.isStreaming:
+        return join_on(left, right, keys, "left")
+
+    counts = left.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SLICE).alias("_slices"))
+    crowded = F.broadcast(counts.where("_slices > 1"))
+    slices = F.expr("nvl(_slices, 1)")
+
+    def sliced(table: DataFrame, number: Column) -> DataFrame:
+        return join_on(table, crowded, keys, "left").withColumn("_slice", number).drop("_slices")
+
+    dealt = sliced(left, F.pmod(row_hash, slices))
+    copies = sliced(right, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_on(dealt, copies, [*keys, "_slice"], "left").drop("_slice")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)

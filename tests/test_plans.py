@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stakemap.operators.enrich import attach_locations
 from stakemap.operators.joins import join_on
 from stakemap.queries.catalog import catalog
-from stakemap.sources.scratch import spread
-from tests.support import settings
+from stakemap.schemas import LOCATION
+from stakemap.sources.scratch import materialize, spread
+from tests.support import settings, table
 
 SMALL_TASKS = {
     "spark.sql.shuffle.partitions": "64",
@@ -83,6 +84,42 @@ def test_the_location_join_splits_a_hot_city(spark, plan_of):
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("identity", ["row_id", "`ticker.no`"])
+def test_no_task_of_the_location_join_gets_a_crowded_city_whole(spark, like_a_cluster, identity):
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr(
+        f"id AS {identity}",
+        "CASE WHEN id < 240000 THEN 'Crowded' WHEN id < 300000 THEN 'Uncached' "
+        "WHEN id >= 360000 THEN string(id) END AS city",
+        "string(NULL) AS state",
+        "'X' AS country",
+    )
+    cities = ["Crowded", "Crowded", None, "360000", "Unheld"]
+    cache = table(
+        spark,
+        "city string, state string, country string, lat double",
+        [(city, None, "X", float(lat)) for lat, city in enumerate(cities)],
+    )
+    unmerged = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, unmerged):
+        located = attach_locations(rows.withColumn("tags", F.expr("map('a', 1)")), cache)
+        located = materialize(located.drop("tags").withColumn("task", F.spark_partition_id()))
+    assert located.groupBy("task").count().agg(F.max("count")).first()[0] < 240_000
+
+    found, plain = located.drop("task"), join_on(rows, cache, LOCATION, "left")
+    assert found.dtypes == plain.dtypes
+    assert found.count() == 640_000 and plain.exceptAll(found).isEmpty()
+
+
+def test_holdings_are_neither_counted_nor_shuffled_for_a_small_cache(spark, plan_of):
+    rows = spark.range(10**9).selectExpr("string(id) city", "string(NULL) state", "'X' country")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = plan_of(attach_locations(rows, rows.limit(3).withColumn("lat", F.lit(1.0))))
+    assert "BroadcastHashJoin" in plan and not re.search("hashpartitioning|Aggregate", plan)
+
+
 def test_a_hot_join_key_is_split_even_between_aggregations_on_it(spark, plan_of):
     rows = spark.range(0, 300_000, numPartitions=16).selectExpr(
         "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload"
@@ -100,3 +137,10 @@ def test_only_a_scan_of_too_few_files_is_spread(spark, folder, plan_of):
         spark.range(0, 1000, numPartitions=files).write.parquet(f"{folder}/{files}")
         plan = plan_of(spread(spark.read.parquet(f"{folder}/{files}")))
         assert ("Exchange" in plan) == (files < cores)
+
+
+def test_a_larger_scan_is_spread_over_more_tasks(spark, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    for megabytes_per_core, tasks_per_core in ((10, 1), (100, 7)):
+        longs = spark.range(0, cores * megabytes_per_core * 2**20 // 8, numPartitions=2)
+        assert f"RoundRobinPartitioning({cores * tasks_per_core})" in plan_of(spread(longs))
